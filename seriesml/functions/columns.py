@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +24,13 @@ def quoted(name: str) -> str:
 
 def double_array(names: Iterable[str]) -> Column:
     """The named columns as one array of doubles. One SQL string is far cheaper to build than a column per name."""
-    return F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in names) + ")")
+    values = ", ".join(f"double({quoted(name)})" for name in names)
+    return F.expr(f"array({values})").cast("array<double>")
+
+
+def evaluated_once(*columns: Column) -> Column:
+    """The columns, behind a generator, so that later filters are not pushed into them and repeat their work."""
+    return F.inline_outer(F.array(F.struct(*columns)))
 
 
 def finite(column: Column | str) -> Column:
@@ -46,6 +54,10 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def count_true(conditions: Iterable[Column]) -> Column:
     """How many of the conditions hold in a row; a null condition does not."""
     return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

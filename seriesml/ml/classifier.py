@@ -14,6 +14,7 @@ from seriesml.ml.features import FeatureModel, FeatureStage
 from seriesml.ml.forest import FEATURES, ForestClassifier, ForestModel, ForestSettings
 from seriesml.ml.scaling import ImputingScaler, ImputingScalerModel
 from seriesml.operators.history import BACKLOG_ORDER, HISTORY_ORDER, behind_history
+from seriesml.operators.lookup import Lookup
 from seriesml.schema import HISTORY_LIMIT
 from seriesml.storage import Versions, materialize
 
@@ -43,9 +44,9 @@ class Classifier:
 
     def score_backlog(self, history: DataFrame, new: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
         """Score ``new`` readings in time order, behind their provider's history. Both have the history columns."""
-        rows = self.features.known(behind_history(history, new))
-        derived = self.features.transform_backlog(rows, BACKLOG_ORDER, limit)
-        return self.score_derived(derived.where(F.col("is_new")))
+        concerned = Lookup(materialize(new.select("provider").distinct()), ["provider"])
+        rows = self.features.known(behind_history(concerned.join(history, "left_semi"), new))
+        return self.score_derived(self.features.transform_backlog(rows, BACKLOG_ORDER, "is_new", limit))
 
     def score_online(self, history: DataFrame, new: DataFrame, arrival: str, limit: int = HISTORY_LIMIT) -> DataFrame:
         """Score ``new`` readings in order of ``arrival``: each as the newest row, before it is sorted into history."""

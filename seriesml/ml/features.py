@@ -14,7 +14,7 @@ from seriesml.ml.persistence import StoredModel
 from seriesml.operators.features import WINDOWS, FeatureSpec, add_features, add_online_features, rolling_by_size
 from seriesml.operators.lookup import Lookup
 from seriesml.operators.sampling import automatic_plan, configured_plan
-from seriesml.schema import SIGNALS, require_columns
+from seriesml.schema import SIGNALS, numeric_columns, require_columns
 from seriesml.storage import materialize
 
 # Each distinct size adds a column per signal and statistic.
@@ -73,16 +73,16 @@ class FeatureModel(StoredModel):
 
     def predictors(self, df: DataFrame) -> list[str]:
         """What a model may learn from: the signals of ``df``, its series key if numeric, and the derived features."""
-        numeric = {field.name for field in df.schema if isinstance(field.dataType, T.NumericType)}
+        numeric = numeric_columns(df)
         raw = dict.fromkeys((*SIGNALS, *self.spec.signals, self.spec.series))
         return [*(name for name in raw if name in numeric), *self.spec.names]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return add_features(self._planned(dataset), self._wide_spec(self.spec.order))
 
-    def transform_backlog(self, df: DataFrame, order: Sequence[str], history_limit: int) -> DataFrame:
-        """Like ``transform`` in another ``order``, with each row seeing at most ``history_limit`` rows."""
-        return add_features(self._planned(df), self._wide_spec(order), history_limit)
+    def transform_backlog(self, df: DataFrame, order: Sequence[str], is_new: str, history_limit: int) -> DataFrame:
+        """The features of the rows flagged ``is_new``, each seeing up to ``history_limit`` rows in ``order``."""
+        return add_features(self._planned(df), self._wide_spec(order), history_limit, only=F.col(is_new))
 
     def transform_online(self, df: DataFrame, order: Sequence[str], arrival: str, history_limit: int) -> DataFrame:
         """The features that rows get in order of ``arrival``; see :func:`add_online_features`."""

@@ -23,13 +23,14 @@ from seriesml.functions.trees import BYTES_PER_NODE, NODE_COLUMNS, Pruning, Tree
 from seriesml.ml.persistence import StoredModel
 from seriesml.operators.lookup import broadcast_limit
 from seriesml.operators.reshape import POSITION, positions, with_names
-from seriesml.storage import cached, materialize, new_folder
+from seriesml.storage import cached, materialize, scratch_folder
 
 FEATURES = "features"
 SEED = 42
 # MLlib grows no deeper than this.
 DEEPEST = 30
-_ROWS_PER_PARTITION = 50_000
+# Every partition sends a histogram per open node to the shuffle, so few and large ones train fastest.
+_ROWS_PER_PARTITION = 250_000
 _MIN_TREES_PER_FIT = 25
 
 
@@ -38,7 +39,8 @@ class ForestSettings:
     """Settings of a bootstrapped Gini forest that tries ``floor(sqrt(n_features))`` predictors per split.
 
     ``class_weight`` is ``"balanced"`` or ``None``. Rows are counted as often as the bootstrap drew them. ``max_bins``
-    is how many quantiles of a predictor MLlib considers as split points.
+    is how many quantiles of a predictor MLlib considers as split points. Unlimited trees grow with the data; on very
+    large archives, ``min_weight_fraction_leaf`` bounds the leaves of a tree to its inverse.
     """
 
     class_weight: str | None = "balanced"
@@ -47,6 +49,7 @@ class ForestSettings:
     min_samples_split: int = 2
     n_estimators: int = 100
     max_bins: int = 32
+    min_weight_fraction_leaf: float = 0.0
 
     def __post_init__(self) -> None:
         unusable = [name for name, value in asdict(self).items() if not _is_usable(name, value)]
@@ -68,6 +71,8 @@ def _is_usable(name: str, value: object) -> bool:
         return value in ("balanced", None)
     if value is None:
         return name == "max_depth"
+    if name == "min_weight_fraction_leaf":
+        return 0 <= value < 0.5
     return isinstance(value, int) and value >= (2 if name in ("min_samples_split", "max_bins") else 1)
 
 
@@ -111,6 +116,7 @@ class Examples:
             numTrees=len(trees),
             maxDepth=settings.pruning.max_depth,
             minInstancesPerNode=settings.min_samples_leaf,
+            minWeightFractionPerNode=settings.min_weight_fraction_leaf,
             maxBins=settings.max_bins,
             featureSubsetStrategy=str(math.isqrt(self.n_features)),
             impurity="gini",
@@ -120,7 +126,7 @@ class Examples:
         if settings.class_weight == "balanced":
             forest.setWeightCol("weight")
         # The saved form is the only way in which MLlib hands its nodes to Python.
-        folder = new_folder(self.rows.sparkSession, "trees")
+        folder = scratch_folder(self.rows.sparkSession)
         forest.fit(self.rows).save(folder)
         node = F.col("nodeData")
         weight = node["impurityStats"][0] + node["impurityStats"][1]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from abc import abstractmethod
 from typing import Any
 
 from pyspark.ml import Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,7 +43,10 @@ class _Writer(MLWriter):
         for name, table in tables.items():
             table.write.parquet(f"{path}/{name}")
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"settings": settings, "tables": schemas})
+        # A pipeline finds the reader for a stage by the class that its metadata names.
+        model_type = type(self.model)
+        metadata = {"class": f"{model_type.__module__}.{model_type.__name__}", "settings": settings, "tables": schemas}
+        self.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(metadata))).write.text(f"{path}/metadata")
 
 
 class _Reader(MLReader):

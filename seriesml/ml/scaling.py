@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seriesml.functions.columns import count_true, finite, quoted
 from seriesml.ml.persistence import StoredModel
 from seriesml.operators.reshape import POSITION, VALUE, stacked
+from seriesml.schema import NOT_PREDICTORS, numeric_columns
 
 METHODS = ("minmax", "standard", "none")
 
@@ -35,17 +36,19 @@ class ImputingScaler(Estimator):
 
     ``minmax`` maps the training range to [0, 1], ``standard`` to mean 0 and deviation 1, and ``none`` only fills. A
     constant column gets divisor 1. Results replace the columns, or go into one array ``output_col`` if that is given.
-    Columns that are wholly null in training become null, and are left out of the array.
+    Columns that are wholly null in training become null, and are left out of the array. By default all numeric columns
+    other than ids and the label are taken, which lets this stage follow one whose columns depend on the data.
     """
 
-    def __init__(self, columns: Sequence[str], method: str = "minmax", output_col: str | None = None):
+    def __init__(self, columns: Sequence[str] | None = None, method: str = "minmax", output_col: str | None = None):
         super().__init__()
         if method not in METHODS:
             raise ValueError(f"Unknown scaler '{method}'; choose from {', '.join(METHODS)}")
-        self.columns, self.method, self.output_col = list(columns), method, output_col
+        self.columns, self.method, self.output_col = columns, method, output_col
 
     def _fit(self, dataset: DataFrame) -> ImputingScalerModel:
-        present = stacked(dataset, self.columns).withColumn(VALUE, finite(VALUE))
+        columns = list(self.columns or (name for name in numeric_columns(dataset) if name not in NOT_PREDICTORS))
+        present = stacked(dataset, columns).withColumn(VALUE, finite(VALUE))
         rows = present.groupBy(POSITION).agg(
             F.count(VALUE) / F.count("*"), F.avg(VALUE), F.min(VALUE), F.max(VALUE), F.var_pop(VALUE)
         )
@@ -55,8 +58,8 @@ class ImputingScaler(Estimator):
                 # A summed mean can stray from a constant by a last bit, which would make the column vary.
                 mean = min(max(mean, low), high)
                 std = math.sqrt(variance * share) if low < high else 0.0
-                statistics[self.columns[position]] = ColumnStatistics(mean, low, high, std)
-        return ImputingScalerModel(self.columns, self.method, self.output_col, statistics)
+                statistics[columns[position]] = ColumnStatistics(mean, low, high, std)
+        return ImputingScalerModel(columns, self.method, self.output_col, statistics)
 
 
 def _literal(number: float) -> str:
@@ -78,9 +81,8 @@ class ImputingScalerModel(StoredModel):
 
     def was_filled(self) -> Column:
         """Evaluated before ``transform``: for each kept column, whether its value will be replaced by the mean."""
-        return F.expr(f"array({', '.join(f'{_is_finite(name)} IS NOT TRUE' for name in self.kept_columns)})").cast(
-            "array<boolean>"
-        )
+        flags = ", ".join(f"{_is_finite(name)} IS NOT TRUE" for name in self.kept_columns)
+        return F.expr(f"array({flags})").cast("array<boolean>")
 
     def n_outside(self) -> Column:
         """Evaluated before ``transform``: how many finite values lie outside their training range."""

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK = "_block"
 CONTEXT = "_context"
@@ -24,7 +25,7 @@ BEFORE, WITHIN, AFTER = "_before", "_within", "_after"
 MIN_BLOCK_ROWS_SETTING = "spark.seriesml.minBlockRows"
 MIN_BLOCK_ROWS = 10_000
 MAX_BLOCKS = 32_768
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 16
 _SAMPLES_PER_BLOCK = 32
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -56,8 +57,13 @@ class Blocks:
         n_rows = df.count()
         n_blocks = min(max_blocks, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
         block_rows = max(int(conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))), math.ceil(n_rows / n_blocks))
-        block, is_long = _assign(df, series, order, block_rows) if n_rows > block_rows else (F.lit(0), None)
-        return cls(df.withColumn(BLOCK, block), tuple(series), tuple(order), n_rows, is_long)
+        series_hash = F.xxhash64(F.lit(0), *series)
+        key = F.struct(series_hash.alias("series"), *(F.col(name).alias(f"key{i}") for i, name in enumerate(order)))
+        cuts = _sample_cuts(df, key, block_rows) if n_rows > block_rows else []
+        if not cuts:
+            return cls(df.withColumn(BLOCK, F.lit(0)), tuple(series), tuple(order), n_rows, None)
+        is_long = series_hash.isin(sorted({json.loads(cut)["series"] for cut in cuts}))
+        return cls(_with_block(df, F.when(is_long, key), cuts), tuple(series), tuple(order), n_rows, is_long)
 
     @property
     def window(self) -> WindowSpec:
@@ -174,12 +180,8 @@ class Blocks:
         return rows.withColumn("_key", key).join(F.broadcast(small), "_key", "left").drop("_key")
 
 
-def _assign(
-    df: DataFrame, series: Sequence[str], order: Sequence[str], block_rows: int
-) -> tuple[Column, Column | None]:
-    """Expressions for a row's block and for whether its series is cut, with the cut points fixed as literals."""
-    series_hash = F.xxhash64(F.lit(0), *series)
-    key = F.struct(series_hash.alias("series"), *(F.col(name).alias(f"key{i}") for i, name in enumerate(order)))
+def _sample_cuts(df: DataFrame, key: Column, block_rows: int) -> list[str]:
+    """Ascending keys, as JSON, that lie about ``block_rows`` rows apart inside the series which are that long."""
     step = min(_SAMPLES_PER_BLOCK, block_rows)
     sample = df.sample(step / block_rows, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
 
@@ -187,20 +189,21 @@ def _assign(
         well_inside_series = sampled["series"] == F.get("keys", index - math.ceil(step / 2))["series"]
         return (index % step == 0) & well_inside_series
 
-    text = sample.select(F.to_json(F.filter("keys", is_cut), _EXACT_TIMES)).first()[0]
-    hashes = [cut["series"] for cut in json.loads(text)]
-    if not hashes:
-        return F.lit(0), None
-    cuts = F.sort_array(F.from_json(F.lit(text), sample.schema["keys"].dataType, _EXACT_TIMES))
-    is_long = series_hash.isin(sorted(set(hashes)))
-    return F.when(is_long, _count_at_most(cuts, len(hashes), key)).otherwise(0), is_long
+    return sample.select(F.transform(F.filter("keys", is_cut), lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
 
 
-def _count_at_most(ascending: Column, length: int, key: Column) -> Column:
-    """How many elements of a sorted array are at most ``key``, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(length.bit_length()))])
+def _with_block(df: DataFrame, key: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add as ``BLOCK`` how many of the ``cuts`` are at most ``key``.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per step, each holding the cuts that the step can probe. Unlike a loop
+    in a higher-order function it compiles, which makes it about ten times faster.
+    """
+    # With the very type of the parsed cuts, the key is not converted again at every step.
+    cuts_type = T.ArrayType(df.select(key).schema.toNullable()[0].dataType)
+    rows = df.withColumns({"_key": key.cast(cuts_type.elementType), BLOCK: F.lit(0)})
+    for power in reversed(range(len(cuts).bit_length())):
+        probed = cuts[(1 << power) - 1 :: 2 << power]
+        cut = F.get(F.from_json(F.lit(f"[{','.join(probed)}]"), cuts_type, _EXACT_TIMES), BLOCK)
+        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(F.col("_key") >= cut, 1).otherwise(0))
+    # The generator stops optimizer rules from inlining the steps, which would double the expression with each.
+    return rows.withColumn(BLOCK, F.explode_outer(F.array(BLOCK))).drop("_key")

@@ -226,5 +226,5 @@ def approximate_areas(
     accepted, bunched = estimates.where("close").drop("close"), estimates.where(~F.col("close")).select(*keys)
     if bunched.isEmpty():
         return accepted
-    exact = threshold_table(Lookup(bunched, keys).join(scores, "left_semi"), keys)
+    exact = threshold_table(Lookup(bunched, keys).join(scores, "left_semi") if keys else scores, keys)
     return accepted.unionByName(exact.groupBy(*keys).agg(*areas(_precision())))

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seriesml.functions.rolling import STATISTICS, arrival_tape, window_statistics
 from seriesml.operators.blocks import BLOCK, CONTEXT, MAX_BLOCKS, Blocks
@@ -91,18 +92,23 @@ class FeatureSpec:
         return max((*windows, *(lag for _, lag in self.differences.values())), default=0)
 
 
-def add_features(df: DataFrame, spec: FeatureSpec = FeatureSpec(), history_limit: int | None = None) -> DataFrame:
+def add_features(
+    df: DataFrame, spec: FeatureSpec = FeatureSpec(), history_limit: int | None = None, only: Column | None = None
+) -> DataFrame:
     """Add the features of ``spec``, each row seeing the rows before it in its series' order.
 
     If ``df`` has a ``windows`` column, rolling features of sizes that it does not list are null. With a
-    ``history_limit``, a row sees at most that many earlier rows, and ``n_history`` tells how many.
+    ``history_limit``, a row sees at most that many earlier rows, and ``n_history`` tells how many. With ``only``, the
+    rows that fail that condition are seen but not returned.
     """
     blocks = Blocks.cut(_checked(df, spec), [spec.series], spec.order)
+    wanted = F.lit(True) if only is None else only.eqNullSafe(True)
     if spec.rolling or history_limit is not None:
         rows = blocks.with_context(spec.reach if history_limit is None else history_limit)
+        rows = rows.withColumn(CONTEXT, F.col(CONTEXT) | ~wanted)
         return _widen(_sorted_by_block(rows, spec), spec, history_limit, by_arrival=False)
     changes = {name: F.col(signal) - F.col(name) for name, (signal, _) in spec.differences.items()}
-    return blocks.with_lags(spec.differences).withColumns(changes)
+    return blocks.with_lags(spec.differences).where(wanted).withColumns(changes)
 
 
 def add_online_features(
@@ -167,6 +173,9 @@ def _latest_of_earlier_blocks(blocks: Blocks, spec: FeatureSpec, keep: int) -> D
 
     Only a block's own latest ``keep`` rows can be among them, so a series' task sees a bounded number of rows.
     """
+    candidates = blocks.ends_of_long_blocks(spec.order, keep)
+    # Spark hands zoned times over in the session's zone, but takes them back only in UTC.
+    declared = to_arrow_schema(candidates.schema)
 
     def hand_on(ends: pa.Table) -> pa.Table:
         ends = ends.take(_by_time(ends, *spec.order))
@@ -177,9 +186,9 @@ def _latest_of_earlier_blocks(blocks: Blocks, spec: FeatureSpec, keep: int) -> D
         for members in np.split(by_block, starts[1:])[:-1]:
             handed_on.append(np.sort(np.concatenate([handed_on[-1], members]))[-keep:])
         targets = pa.array(np.repeat(numbers, [len(rows) for rows in handed_on]))
-        return ends.take(np.concatenate(handed_on)).set_column(ends.column_names.index(BLOCK), BLOCK, targets)
+        copies = ends.take(np.concatenate(handed_on)).set_column(ends.column_names.index(BLOCK), BLOCK, targets)
+        return copies.cast(declared)
 
-    candidates = blocks.ends_of_long_blocks(spec.order, keep)
     return candidates.groupBy(spec.series).applyInArrow(hand_on, candidates.schema)
 
 

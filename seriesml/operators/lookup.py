@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesml.functions.columns import quoted
 from seriesml.operators.blocks import Blocks
 
 BROADCAST_BYTES_SETTING = "spark.seriesml.broadcastBytes"
@@ -31,11 +32,15 @@ class Lookup:
         return (size or 0) <= broadcast_limit(self.table)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table onto ``rows``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        """Append the table's columns to ``rows``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         A small table is broadcast. Of a large one only the entries of hot keys are, whose number is bounded, and the
         remaining rows meet theirs in a shuffle that no key dominates.
         """
+        joined = self._joined(rows, how)
+        return joined.select(*map(quoted, dict.fromkeys([*rows.columns, *joined.columns])))
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.keys, how)
         is_hot = Blocks.cut(rows, self.keys, order=()).is_long

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import count_true, double_array, finite, hour_start, is_binary, to_epoch_micros
+from seriesml.functions.columns import any_of, double_array, finite, hour_start, is_binary, to_epoch_micros
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.cleaning import finite_signals, placed
 from seriesml.operators.lookup import Lookup
-from seriesml.operators.quantiles import QUARTILES, approximate_quantiles, box_statistics, exact_quantiles
+from seriesml.operators.quantiles import QUARTILES, approximate_quantiles, box_statistics, exact_quantiles, value_counts
 from seriesml.operators.reshape import POSITION, VALUE, positions, stacked, with_names
 from seriesml.operators.sampling import in_seconds
 from seriesml.operators.splits import Fold, TimeSplit, first_fitting_fold
@@ -60,7 +60,8 @@ def describe(df: DataFrame) -> DataFrame:
         extremes = F.min(name).alias("min"), F.max(name).alias("max")
         return [F.count(name).alias("n"), F.avg(name).alias("mean"), std.alias("std"), *extremes]
 
-    quartiles = exact_quantiles(stacked(numbers, names), [POSITION], VALUE).drop("n")
+    counts = value_counts(stacked(numbers, names), [POSITION], VALUE)
+    quartiles = exact_quantiles(counts, [POSITION], VALUE).drop("n")
     return (
         _row_per_column(numbers, "column_name", {name: moments(name) for name in names})
         .join(with_names(quartiles, names, "column_name"), "column_name", "left")
@@ -189,7 +190,7 @@ def provider_overview(readings: DataFrame, gap_profile: DataFrame) -> DataFrame:
 
 def audit(readings: DataFrame) -> DataFrame:
     """Per provider, how many rows lack a time, label or signal, repeat a time, or were filed after a later one."""
-    bad_signal = count_true(finite(signal).isNull() for signal in SIGNALS) > 0
+    bad_signal = any_of(finite(signal).isNull() for signal in SIGNALS)
     rows = readings.where(F.col("provider").isNotNull()).withColumn("bad_signal", bad_signal)
     return (
         Blocks.cut(rows, ["provider"], ["row_id"])

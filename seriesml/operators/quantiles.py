@@ -1,19 +1,19 @@
 """Exact quantiles and box-plot statistics for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here a large group is cut into ranges of
-its values, the ranges are counted, and only those that hold a wanted rank are sorted.
+Spark's ``percentile`` gathers all distinct values of a group in one task. Here one pass counts the distinct values,
+which for sensor readings are few. A group that still has many is cut into ranges, and only the ranges that hold a
+wanted rank are sorted.
 """
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesml.operators.blocks import AFTER, BEFORE, BLOCK, WITHIN, Blocks
+from seriesml.functions.columns import any_of, total
+from seriesml.operators.blocks import AFTER, BEFORE, WITHIN, Blocks
 from seriesml.operators.lookup import Lookup
 from seriesml.storage import materialize
 
@@ -25,31 +25,32 @@ FENCE_SLACK = 1e-9
 SKETCH_ACCURACY = 10_000
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The stored ``count`` of each value per group. Null counts 0, so that a group without values keeps a row."""
+    return materialize(df.groupBy(*keys, value).agg(F.count(value).alias("count")))
+
+
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float] = QUARTILES
+    counts: DataFrame, keys: Sequence[str], value: str, shares: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
-    """One row per group with values: their number ``n`` and a column for each ``name: p`` of ``shares``.
+    """From :func:`value_counts`, one row per group with values: their number ``n``, and each ``name: p`` of ``shares``.
 
-    Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted values. Nulls are ignored.
+    Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted values.
     """
-    blocks = Blocks.cut(df.where(F.col(value).isNotNull()).select(*keys, value), keys, [value])
-    before, within, after = F.col(BEFORE), F.col(WITHIN), F.col(AFTER)
+    blocks = Blocks.cut(counts.where(F.col(value).isNotNull()), keys, [value])
+    before, within, after, count = map(F.col, (BEFORE, WITHIN, AFTER, "count"))
 
     def touches_wanted_rank(start: Column, end: Column, n: Column) -> Column:
-        return reduce(operator.or_, ((share * (n - 1)).between(start - 1, end) for share in shares.values()))
+        return any_of((share * (n - 1)).between(start - 1, end) for share in shares.values())
 
-    counts = (
-        blocks.with_extents()
-        .where(within.isNull() | touches_wanted_rank(before, before + within, before + within + after))
-        .groupBy(*keys, BLOCK, BEFORE, AFTER, value)
-        .count()
-    )
     so_far = blocks.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = blocks.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = counts.withColumns(
-        {"_end": before + F.sum("count").over(so_far), "n": before + F.sum("count").over(whole) + after}
+    ranked = (
+        blocks.with_extents(count)
+        .where(within.isNull() | touches_wanted_rank(before, before + within, before + within + after))
+        .withColumns({"_end": before + F.sum(count).over(so_far), "n": before + F.sum(count).over(whole) + after})
     )
-    start, end, n = F.col("_end") - F.col("count"), F.col("_end"), F.col("n")
+    start, end, n = F.col("_end") - count, F.col("_end"), F.col("n")
 
     def value_at(rank: Column) -> Column:
         return F.max(F.when((start <= rank) & (rank < end), F.col(value).cast("double")))
@@ -73,18 +74,18 @@ def approximate_quantiles(value: Column | str, shares: Mapping[str, float] = QUA
 
 def box_statistics(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: ``n``, exact quartiles, the extreme values within the fences and the number of outliers beyond."""
-    values = df.where(F.col(value).isNotNull()).select(*keys, value)
-    quartiles = Lookup(materialize(exact_quantiles(values, keys, value)), keys)
+    counts = value_counts(df, keys, value)
+    quartiles = Lookup(materialize(exact_quantiles(counts, keys, value)), keys)
     x, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
     inside = x.between(q1 - reach - FENCE_SLACK, q3 + reach + FENCE_SLACK)
     return (
-        quartiles.join(values)
+        quartiles.join(counts)
         .groupBy(*keys)
         .agg(
             *(F.first(name).alias(name) for name in ("n", *QUARTILES)),
             F.min(F.when(inside, x)).alias("whisker_low"),
             F.max(F.when(inside, x)).alias("whisker_high"),
-            F.count_if(~inside).alias("n_outliers"),
+            total(F.when(~inside, F.col("count"))).alias("n_outliers"),
         )
     )

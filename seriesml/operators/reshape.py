@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import double_array
@@ -16,9 +16,11 @@ from seriesml.functions.columns import double_array
 POSITION, VALUE = "_position", "_value"
 
 
-def stacked(df: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
+def stacked(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """One row per row and column: the column's ``POSITION`` in ``columns``, and its ``VALUE`` as a double."""
-    return df.select(*keep, F.posexplode(double_array(columns)).alias(POSITION, VALUE))
+    # Packing the columns first leaves the generator a narrow input, so it is compiled however wide the table is.
+    packed = df.select(*keep, double_array(columns).alias("_values"))
+    return packed.select(*keep, F.posexplode_outer("_values").alias(POSITION, VALUE))
 
 
 def with_names(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

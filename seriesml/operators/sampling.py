@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seriesml.functions.columns import MICROS_PER_SECOND, as_column, micros_between
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.lookup import Lookup
-from seriesml.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles
+from seriesml.operators.quantiles import QUARTILES, approximate_quantiles, exact_quantiles, value_counts
 from seriesml.schema import TIME_ORDER
 from seriesml.storage import materialize
 
@@ -39,30 +39,42 @@ def gaps(readings: DataFrame, series: str = "provider", order: Sequence[str] = T
     return lagged.withColumn("gap", micros_between("gap_start", time))
 
 
-def _modal_gaps(spaced: DataFrame, series: str) -> DataFrame:
-    """Each series' number of gaps and its commonest, the smallest on ties.
+def _modal_gap() -> Column:
+    """Aggregate over gap counts: the commonest gap, the smallest on ties.
 
     Built-in ``mode`` would gather all distinct gaps of a series in one task.
     """
-    counts = spaced.groupBy(series, "gap").agg(F.count("gap").alias("n"))
-    commonest = F.min_by("gap", F.struct(-F.col("n"), "gap"))
-    return counts.groupBy(series).agg(F.sum("n").alias("n"), commonest.alias("modal_gap"))
+    return F.min_by("gap", F.struct(-F.col("count"), "gap")).alias("modal_gap")
+
+
+def _modal_gaps(spaced: DataFrame, series: str) -> DataFrame:
+    counts = spaced.groupBy(series, "gap").agg(F.count("gap").alias("count"))
+    return counts.groupBy(series).agg(F.sum("count").alias("n"), _modal_gap())
+
+
+def _deviation() -> Column:
+    """Aggregate over gap counts: the sample deviation. Squares are summed as integers, so regular gaps lose no digits."""
+    gap, count = F.col("gap"), F.col("count")
+    n, span, squares = F.sum(count), F.sum(gap * count), F.sum(gap.cast("decimal(19, 0)") * gap * count)
+    remainder = F.try_mod(span, n)
+    whole_mean = F.try_divide((span - remainder).cast("decimal(19, 0)"), n).cast("decimal(19, 0)")
+    around_whole_mean = (squares - whole_mean * (span + remainder)).cast("double")
+    return F.sqrt(F.try_divide(around_whole_mean - F.try_divide(remainder**2, n), n - 1))
 
 
 def gap_profile(readings: DataFrame, series: str = "provider", order: Sequence[str] = TIME_ORDER) -> DataFrame:
     """One row per series: the number ``n`` of its gaps and the exact ``GAP_STATISTICS``, in seconds."""
-    spaced = materialize(gaps(readings, series, order).select(series, "gap"))
-    moments = spaced.groupBy(series).agg(
-        F.avg("gap").alias("mean"),
-        F.when(F.min("gap") < F.max("gap"), F.stddev_samp("gap")).when(F.count("gap") > 1, 0.0).alias("std"),
+    counts = value_counts(gaps(readings, series, order), [series], "gap")
+    summary = counts.groupBy(series).agg(
+        F.sum("count").alias("n"),
+        F.try_divide(F.sum(F.col("gap") * F.col("count")), F.sum("count")).alias("mean"),
+        _deviation().alias("std"),
         F.min("gap").alias("min"),
         F.max("gap").alias("max"),
+        _modal_gap(),
     )
-    return (
-        moments.join(_modal_gaps(spaced, series), series)
-        .join(exact_quantiles(spaced, [series], "gap").drop("n"), series, "left")
-        .select(series, "n", *(in_seconds(name).alias(name) for name in GAP_STATISTICS))
-    )
+    profile = summary.join(exact_quantiles(counts, [series], "gap").drop("n"), series, "left")
+    return profile.select(series, "n", *(in_seconds(name).alias(name) for name in GAP_STATISTICS))
 
 
 def approximate_gap_profile(readings: DataFrame) -> DataFrame:

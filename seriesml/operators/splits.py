@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import count_true, from_epoch_micros, to_epoch_micros, total
-from seriesml.operators.blocks import BEFORE, WITHIN, Blocks
+from seriesml.functions.columns import any_of, count_true, from_epoch_micros, to_epoch_micros, total
+from seriesml.operators.blocks import BLOCK, Blocks
 from seriesml.operators.cleaning import placed
 from seriesml.operators.quantiles import SKETCH_ACCURACY
 from seriesml.schema import N_FOLDS, TEST_FRACTION, TIME_ORDER
@@ -28,12 +28,9 @@ class Timeline:
 
     def before(self, positions: Sequence[int]) -> list[Column]:
         """For each position, the predicate that selects the readings before it."""
-        start, within = F.col(BEFORE), F.col(WITHIN)
-        holds_position = count_true((start <= place) & (place < start + within) for place in positions) > 0
         found = (
-            self._blocks.with_extents()
-            .where(within.isNull() | holds_position)
-            .withColumn("position", start + F.row_number().over(self._blocks.window) - 1)
+            self._rows_near(positions)
+            .withColumn("position", F.col("start") + F.row_number().over(self._blocks.window) - 1)
             .where(F.col("position").isin(list(positions)))
             .select("position", to_epoch_micros("datetime"), "row_id")
             .collect()
@@ -41,9 +38,27 @@ class Timeline:
         predicates = {position: _precedes(micros, row_id) for position, micros, row_id in found}
         return [predicates.get(position, F.lit(True)) for position in positions]
 
+    def _rows_near(self, positions: Sequence[int]) -> DataFrame:
+        """The blocks that hold the positions, with the ``start`` of each. Their time ranges let the scan skip the rest."""
+        rows = self._blocks.rows
+        if self._blocks.is_long is None:
+            return rows.withColumn("start", F.lit(0))
+        first, last = to_epoch_micros(F.min("datetime")), to_epoch_micros(F.max("datetime"))
+        start, starts, ranges = 0, [F.lit(None).cast("long")], []
+        for block, size, *bounds in sorted(rows.groupBy(BLOCK).agg(F.count("*"), first, last).collect()):
+            if any(start <= position < start + size for position in positions):
+                starts.append(F.when(F.col(BLOCK) == block, start))
+                ranges.append(F.col("datetime").between(*map(_time, bounds)))
+            start += size
+        return rows.where(any_of(ranges)).withColumn("start", F.coalesce(*starts)).where(F.col("start").isNotNull())
+
+
+def _time(micros: int) -> Column:
+    return from_epoch_micros(F.lit(micros))
+
 
 def _precedes(micros: int, row_id: int) -> Column:
-    time, cut = F.col("datetime"), from_epoch_micros(F.lit(micros))
+    time, cut = F.col("datetime"), _time(micros)
     return (time < cut) | ((time == cut) & (F.col("row_id") < row_id))
 
 

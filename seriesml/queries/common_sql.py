@@ -67,7 +67,12 @@ def long_format(table: str, columns: Sequence[str], name: str, keep: str = "") -
 def trailing(signal: str, statistic: str, size: int | str) -> str:
     """A statistic over the last ``size`` rows of window ``w``, null unless all have a value."""
     frame = f"OVER (w ROWS {size} - 1 PRECEDING)"
-    return f"CASE WHEN count({signal}) {frame} = {size} THEN {AGGREGATES[statistic]}({signal}) {frame} END"
+    result = f"{AGGREGATES[statistic]}({signal}) {frame}"
+    # Summing makes the moments of a constant vary in their last bits, which scaling would blow up.
+    of_constant = {"mean": f"min({signal}) {frame}", "std": f"0 * {result}"}
+    if statistic in of_constant:
+        result = f"if(min({signal}) {frame} = max({signal}) {frame}, {of_constant[statistic]}, {result})"
+    return f"CASE WHEN count({signal}) {frame} = {size} THEN {result} END"
 
 
 def rolling_columns(

@@ -33,7 +33,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's labelled 2 x 2 matrix, which is also written as CSV."""
     output = new_folder(spark, "confusion")
     counts = write_table(metrics.confusion(_log(spark, data_dir), _MODEL), f"{output}/counts")
-    write_confusion_csv(counts, _MODEL, f"{output}/confusion_matrix")
+    write_confusion_csv(counts, _MODEL, output)
     return metrics.labelled_matrix(counts, _MODEL)
 
 

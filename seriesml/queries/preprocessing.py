@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import is_binary
+from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import balanced_weight, class_counts
 from seriesml.ml.scaling import ImputingScaler
-from seriesml.operators.features import add_features
+from seriesml.operators.features import FeatureSpec, add_features
 from seriesml.operators.profiling import column_boxes, statistics_per_fold
 from seriesml.operators.splits import forward_folds
 from seriesml.plans import preparation
@@ -59,6 +61,13 @@ def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_boxes(scaler.transform(derived), scaler.kept_columns, "feature")
 
 
+def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test rows as model input: the standard features, filled and standardized as fitted on the training rows."""
+    split = split_archive(spark, data_dir)
+    fitted = Pipeline(stages=[FeatureStage(FeatureSpec().sizes), ImputingScaler(method="standard")]).fit(split.train)
+    return fitted.transform(split.test).select("row_id", "process", *STANDARD_FEATURES)
+
+
 def prepare_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store model-ready training and test tables, and summarize every feature in them."""
     return preparation.prepare_feature_tables(spark, archive(spark, data_dir), new_folder(spark, "feature-tables"))

@@ -1,28 +1,47 @@
 """The preprocessing queries in plain DuckDB SQL."""
 
 from seriesml.operators.features import FeatureSpec
-from seriesml.queries.common_sql import FOLDS, SPLIT, boxes, difference_columns, each, long_format, split_by_time
+from seriesml.queries.common_sql import (
+    FOLDS,
+    SPLIT,
+    boxes,
+    difference_columns,
+    each,
+    long_format,
+    rolling_columns,
+    split_by_time,
+)
+from seriesml.queries.features import STANDARD_FEATURES
 from seriesml.queries.features_sql import LEARNT_PLANS, TRAINING_CELLS, rolling_by_size
 from seriesml.schema import SIGNALS
 
 _OF_TRAIN = "FILTER (split = 'train') OVER ()"
-_FILLED = f"""{SPLIT},
-filled AS (
-    SELECT row_id, split, {each(f"coalesce({{0}}, avg({{0}}) {_OF_TRAIN}) AS filled_{{0}}", SIGNALS)},
-           {each(f"({{0}} IS NULL AND count({{0}}) {_OF_TRAIN} > 0)::INT", SIGNALS, " + ")} AS n_filled,
-           {each(f"min({{0}}) {_OF_TRAIN} AS low_{{0}}, max({{0}}) {_OF_TRAIN} AS high_{{0}}", SIGNALS)}
-    FROM marked)"""
+_STANDARDIZED = f"""(filled_{{0}} - avg(filled_{{0}}) {_OF_TRAIN})
+    / if(low_{{0}} = high_{{0}}, 1, stddev_pop(filled_{{0}}) {_OF_TRAIN}) AS {{0}}"""
 
 
-def _from_filled(expression: str, extra: str = "") -> str:
-    return f"WITH {_FILLED} SELECT row_id, split, {each(expression + ' AS {0}', SIGNALS)}{extra} FROM filled"
+def _filled(table: str, columns: tuple[str, ...]) -> str:
+    return f"""(
+    SELECT *, {each(f"coalesce({{0}}, avg({{0}}) {_OF_TRAIN}) AS filled_{{0}}", columns)},
+           {each(f"({{0}} IS NULL AND count({{0}}) {_OF_TRAIN} > 0)::INT", columns, " + ")} AS n_filled,
+           {each(f"min({{0}}) {_OF_TRAIN} AS low_{{0}}, max({{0}}) {_OF_TRAIN} AS high_{{0}}", columns)}
+    FROM {table})"""
 
 
-FILLED_SIGNALS = _from_filled("CASE WHEN low_{0} IS NOT NULL THEN filled_{0} END", ", n_filled")
-MINMAX_SCALED_SIGNALS = _from_filled("(filled_{0} - low_{0}) / if(low_{0} = high_{0}, 1, high_{0} - low_{0})")
-STANDARDIZED_SIGNALS = _from_filled(
-    f"(filled_{{0}} - avg(filled_{{0}}) {_OF_TRAIN}) / if(low_{{0}} = high_{{0}}, 1, stddev_pop(filled_{{0}}) {_OF_TRAIN})"
-)
+def _signals(template: str, extra: str = "") -> str:
+    return f"WITH {SPLIT} SELECT row_id, split, {each(template, SIGNALS)}{extra} FROM {_filled('marked', SIGNALS)}"
+
+
+FILLED_SIGNALS = _signals("CASE WHEN low_{0} IS NOT NULL THEN filled_{0} END AS {0}", ", n_filled")
+MINMAX_SCALED_SIGNALS = _signals("(filled_{0} - low_{0}) / if(low_{0} = high_{0}, 1, high_{0} - low_{0}) AS {0}")
+STANDARDIZED_SIGNALS = _signals(_STANDARDIZED)
+
+STANDARDIZED_TEST_FEATURES = f"""WITH {SPLIT},
+derived AS (
+    SELECT *, {rolling_columns()}, {difference_columns()} FROM marked
+    WINDOW w AS (PARTITION BY split, provider ORDER BY datetime, row_id))
+SELECT row_id, process, {each(_STANDARDIZED, STANDARD_FEATURES)}
+FROM {_filled("derived", STANDARD_FEATURES)} QUALIFY split = 'test'"""
 
 CLASS_WEIGHTS = f"""WITH {SPLIT}
 SELECT row_id, process,

@@ -16,6 +16,8 @@ REQUIRED_FIELDS = (*SIGNALS, "datetime", "provider")
 TIME_ORDER = ("datetime", "row_id")
 # The name that a row index gets when a CSV is loaded and exported again without care.
 STRAY_INDEX = "Unnamed: 0"
+# Numeric columns that identify or label a reading, and so must never be learnt from.
+NOT_PREDICTORS = ("row_id", "arrival_id", "request_id", "source_id", "seq", STRAY_INDEX, "process")
 
 TEST_FRACTION = 0.2
 N_FOLDS = 5
@@ -41,3 +43,7 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
     absent = [name for name in names if name not in present]
     if absent:
         raise ValueError(f"The input has no '{absent[0]}' column")
+
+
+def numeric_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, T.NumericType)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesml.functions.columns import evaluated_once
 from seriesml.functions.parsing import ASCII_WHITE_SPACE, parse_decimal, parse_integer, parse_label, parse_timestamp
 from seriesml.operators.lookup import Lookup
 from seriesml.schema import READINGS_SCHEMA, REQUIRED_FIELDS, STRAY_INDEX
@@ -65,7 +66,7 @@ def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         Lookup(headers, _file_keys(lines))
         .join(filled)
         .where(F.col("line_id") != F.col("header_id"))
-        .withColumn("fields", F.split("line_text", ","))
+        .select("*", evaluated_once(F.split("line_text", ",").alias("fields")))
     )
 
 
@@ -95,16 +96,23 @@ def check_exports(lines: DataFrame) -> DataFrame:
 
 def parse_exports(lines: DataFrame) -> DataFrame:
     """Every data line with its values under ``READINGS_SCHEMA``, and the ``reason`` to refuse it, if any."""
-    texts = F.struct(*(_trimmed(F.get("fields", F.col("index")[name])).alias(name) for name in READINGS_SCHEMA.names))
-    text = F.col("texts")
+    places = F.array(*(F.col("index")[name] for name in READINGS_SCHEMA.names))
+    given = F.transform(places, lambda place: _trimmed(F.get("fields", place)))
+    texts = F.transform(given, lambda field: F.when(~F.lower(field).isin(*NULL_SPELLINGS), field))
+    text = {name: F.col("texts")[i] for i, name in enumerate(READINGS_SCHEMA.names)}
     values = {field.name: _PARSERS[field.dataType.simpleString()](text[field.name]) for field in READINGS_SCHEMA}
-    reason = F.when(_is_ragged(), "wrong number of fields")
+    reason = F.when(F.col("is_ragged"), "wrong number of fields")
     for name in values:
-        reason = reason.when(F.col(name).isNull() & ~F.lower(text[name]).isin(*NULL_SPELLINGS), f"invalid {name}")
+        reason = reason.when(F.col(name).isNull() & text[name].isNotNull(), f"invalid {name}")
         if name in _NEVER_NULL:
             reason = reason.when(F.col(name).isNull(), f"missing {name}")
-    typed = _data_lines(lines, _headers(lines)).withColumn("texts", texts).withColumns(values)
-    return typed.select("file_name", "line_id", "line_text", *values, reason.alias("reason"))
+    origin = ("file_name", "line_id", "line_text")
+    return (
+        _data_lines(lines, _headers(lines))
+        .select(*origin, _is_ragged().alias("is_ragged"), texts.alias("texts"))
+        .select("*", evaluated_once(*(value.alias(name) for name, value in values.items())))
+        .select(*origin, *values, reason.alias("reason"))
+    )
 
 
 def ingest_exports(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesml.operators.curves import pr_points, roc_points, summarize, threshold_table
+from seriesml.operators.metrics import labelled_matrix
 from seriesml.schema import DECISION_THRESHOLD
 from seriesml.storage import materialize, write_tables
 
-# The labelled 2 x 2 matrix, to be filled with tn, fp, fn and tp.
-CONFUSION_CSV = ",Predicted Negative,Predicted Positive\nActual Negative,%s,%s\nActual Positive,%s,%s"
+CONFUSION_HEADER = ("", "Predicted Negative", "Predicted Positive")
 
 
 def _folder_name(key: str) -> Column:
@@ -21,13 +21,12 @@ def _folder_name(key: str) -> Column:
     return F.concat_ws("-", readable, F.lower(F.hex(F.xxhash64(key))))
 
 
-def write_confusion_csv(counts: DataFrame, keys: Sequence[str], folder: str) -> None:
-    """Write one CSV file per row of confusion counts, in a subfolder per key, replacing earlier files."""
-    files = counts.select(
-        *(_folder_name(key).alias(key) for key in keys), F.format_string(CONFUSION_CSV, "tn", "fp", "fn", "tp")
-    )
-    # Each value is already a whole CSV document, so the writer must not quote it.
-    files.write.mode("overwrite").partitionBy(*keys).csv(folder, quote="\0", sep="\t", lineSep="\n")
+def write_confusion_csv(counts: DataFrame, keys: Sequence[str], output: str) -> None:
+    """Write one CSV file per row of confusion counts to ``output/confusion_matrix``, in a subfolder per key."""
+    rows = labelled_matrix(counts.withColumns({key: _folder_name(key) for key in keys}), keys)
+    together = rows.repartition(*keys) if keys else rows.coalesce(1)
+    headed = together.sortWithinPartitions(*keys, "actual").toDF(*keys, *CONFUSION_HEADER)
+    headed.write.mode("overwrite").partitionBy(*keys).csv(f"{output}/confusion_matrix", header=True, emptyValue="")
 
 
 def write_report(
@@ -41,5 +40,5 @@ def write_report(
         "roc_curve": lambda: roc_points(thresholds, keys),
     }
     metrics = write_tables(scores.sparkSession, output, tables)["metrics"]
-    write_confusion_csv(metrics, keys, f"{output}/confusion_matrix")
+    write_confusion_csv(metrics, keys, output)
     return metrics

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesml.functions.columns import evaluated_once
 from seriesml.functions.parsing import parse_decimal, parse_integer, parse_json_object, parse_timestamp
 from seriesml.operators.cleaning import first_missing
 from seriesml.schema import REQUIRED_FIELDS, SIGNALS, require_columns
 from seriesml.storage import cached, write_table
 
 
-def _evaluated_once(*columns: Column) -> Column:
-    """The columns, behind a generator. Later filters then cannot be pushed into them and repeat their parsing."""
-    return F.inline_outer(F.array(F.struct(*columns)))
-
-
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Every request with its typed fields and a ``verdict``. Works on streams too.
 
@@ -35,8 +31,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         verdict = verdict.when(text[name].isNull(), "missing").when(F.col(name).isNull(), "invalid")
     texts = parse_json_object(F.col("body"), REQUIRED_FIELDS).alias("texts")
     return (
-        requests.select("request_id", "body", _evaluated_once(texts))
-        .select("*", _evaluated_once(*values))
+        requests.select("request_id", "body", evaluated_once(texts))
+        .select("*", evaluated_once(*values))
         .withColumns({"verdict": verdict.otherwise("ok"), "field": F.when(text.isNotNull(), first_missing())})
         .drop("texts")
     )

@@ -1,4 +1,4 @@
-"""Tables and folders on the file system that the whole cluster shares. Nothing here deletes a path."""
+"""Tables and folders on the file system that the whole cluster shares."""
 
 from __future__ import annotations
 
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seriesml.concurrency import concurrently
 
+_RUN_ID = uuid.uuid4().hex
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -27,10 +29,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared root."""
+    """An unused path under the shared root, for output that is kept."""
     return f"{shared_root(spark)}/seriesml/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in a folder that this run makes under the shared root, and that goes when the application ends."""
+    folder = f"{shared_root(spark)}/seriesml/scratch-{_RUN_ID}"
+    files, path = _locate(spark, folder)
+    if not files.exists(path):
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+    return f"{folder}/{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,7 +80,7 @@ def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several uses. Unlike a cache, the copy outlives executors and prunes by column."""
-    return write_table(df, new_folder(df.sparkSession, "table"))
+    return write_table(df, scratch_folder(df.sparkSession))
 
 
 @contextmanager

@@ -8,7 +8,7 @@ operators, which spread even a dominant provider over the cluster and give the s
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -55,12 +55,15 @@ def _decode(records: DataFrame) -> DataFrame:
     return finite_signals(decoded).select(*HISTORY_COLUMNS)
 
 
-def _records(columns) -> np.ndarray:
-    return np.rec.fromarrays(list(columns), dtype=_DTYPE).view(np.ndarray).view(_DTYPE)
+def _records(columns: Sequence[Sequence]) -> np.ndarray:
+    records = np.empty(len(columns[0]), _DTYPE)
+    for name, column in zip(_DTYPE.names, columns):
+        records[name] = column
+    return records
 
 
 def _frame_records(frame: pd.DataFrame) -> np.ndarray:
-    return _records(frame[name].to_numpy() for name in _DTYPE.names)
+    return _records([frame[name].to_numpy() for name in _DTYPE.names])
 
 
 def _fold(history: np.ndarray, arrivals: np.ndarray, limit: int) -> np.ndarray:

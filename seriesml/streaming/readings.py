@@ -5,7 +5,7 @@ Each job sets incomplete readings aside in ``output/quarantine`` before they can
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -27,16 +27,16 @@ def _quarantine(arrivals: DataFrame, output: str, batch_id: int) -> None:
 def start_history(
     arrivals: DataFrame,
     output: str,
+    tables: Mapping[str, Callable[[DataFrame, DataFrame], DataFrame]] | None = None,
     limit: int = HISTORY_LIMIT,
     seed: str | None = None,
     every: str | None = None,
-    **tables: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> StreamingQuery:
     """Keep each provider's history, and append ``derive(history, accepted)`` to ``output/name`` for each table."""
 
     def handle(batch: DataFrame, history: DataFrame, batch_id: int) -> None:
         _quarantine(batch, output, batch_id)
-        for name, derive in tables.items():
+        for name, derive in (tables or {}).items():
             batches.append_batch(derive(history, complete(batch)), f"{output}/{name}", batch_id)
 
     return start_with_history(arrivals, as_live(complete(arrivals)), handle, output, limit, seed, every=every)
@@ -58,13 +58,13 @@ def start_features(
     def features(history: DataFrame, accepted: DataFrame) -> DataFrame:
         return online_features(history, accepted, spec).select("arrival_id", "provider", *spec.names)
 
-    return start_history(arrivals, output, limit, seed, every, features=features)
+    return start_history(arrivals, output, {"features": features}, limit, seed, every)
 
 
 def start_late_report(arrivals: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append to ``output/late`` every reading that is older than one which arrived before it."""
     # The latest reading is all it takes, and a history of two always has it beside the last arrival.
-    return start_history(arrivals, output, limit=2, every=every, late=late_arrivals)
+    return start_history(arrivals, output, {"late": late_arrivals}, limit=2, every=every)
 
 
 def start_scaling(arrivals: DataFrame, scaler_path: str, output: str, every: str | None = None) -> StreamingQuery:

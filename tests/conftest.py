@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from tests.support import SHORT_BLOCKS, settings
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,3 +33,17 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture
+def short_blocks(spark):
+    """Cut series into blocks of a few rows, and Arrow batches likewise."""
+    with settings(spark, {**SHORT_BLOCKS, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        yield

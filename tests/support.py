@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,7 +10,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from seriesml.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from seriesml.operators.lookup import BROADCAST_BYTES_SETTING
@@ -34,6 +37,21 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A DataFrame of literal rows. Arrow keeps NaN apart from null, and needs no Python worker to read them."""
+    columns = T.StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
+
+
+def rows_of(df: DataFrame, *order: str) -> list[dict]:
+    return sorted(df.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
+
+
+def column(rows: list[dict], name: str) -> list:
+    return [row[name] for row in rows]
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

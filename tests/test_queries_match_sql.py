@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes, with the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from seriesml.queries import (
@@ -24,7 +26,7 @@ from seriesml.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, run_sql, settings, TINY_LIMITS
+from tests.support import TINY_LIMITS, assert_same_table, run_sql, settings
 
 CASES = [
     (ingestion.check_export_schemas, ingestion_sql.EXPORT_CHECKS),
@@ -70,6 +72,7 @@ CASES = [
     (preprocessing.balanced_class_weights, preprocessing_sql.CLASS_WEIGHTS),
     (preprocessing.fold_preprocessing, preprocessing_sql.STATISTICS_PER_FOLD),
     (preprocessing.feature_box_stats, preprocessing_sql.SCALED_FEATURE_BOXES),
+    (preprocessing.standardized_features, preprocessing_sql.STANDARDIZED_TEST_FEATURES),
     (preprocessing.prepare_feature_tables, preprocessing_sql.PREPARED_FEATURE_SUMMARY),
     (history.tail_per_series, history_sql.LATEST_READINGS),
     (history.extract_history, history_sql.STARTING_HISTORY),
@@ -103,12 +106,32 @@ CASES = [
 each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 
 
-@each_case
-def test_matches_sql(spark, medium_data, query, sql):
-    assert_same_table(query(spark, medium_data).toArrow(), run_sql(medium_data, sql))
+def run_ahead(request, session, data_dir):
+    """Start the queries of the selected tests side by side; on small tables they mostly wait for job scheduling."""
+    queries = [item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(lambda run: run(session, data_dir).toArrow(), query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
 
+@pytest.fixture(scope="class")
+def given_results(request, spark, medium_data):
+    yield from run_ahead(request, spark, medium_data)
 
-@each_case
-def test_matches_sql_with_short_blocks_and_no_broadcast(spark, small_data, query, sql):
+
+@pytest.fixture(scope="class")
+def odd_results(request, spark, odd_data):
     with settings(spark, TINY_LIMITS):
-        assert_same_table(query(spark, small_data).toArrow(), run_sql(small_data, sql))
+        yield from run_ahead(request, spark, odd_data)
+
+
+class TestOnGivenTables:
+    @each_case
+    def test_matches_sql(self, given_results, medium_data, query, sql):
+        assert_same_table(given_results[query].result(), run_sql(medium_data, sql))
+
+
+class TestOnOddTablesWithShortBlocksAndNoBroadcast:
+    @each_case
+    def test_matches_sql(self, odd_results, odd_data, query, sql):
+        assert_same_table(odd_results[query].result(), run_sql(odd_data, sql))

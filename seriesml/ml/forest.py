@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesml.concurrency import concurrently
+from seriesml.concurrency import MAX_CONCURRENT_JOBS, concurrently
 from seriesml.functions.columns import is_binary, ratio
 from seriesml.functions.trees import BYTES_PER_NODE, NODE_COLUMNS, Pruning, Trees, deepest, from_nodes, votes
 from seriesml.ml.persistence import StoredModel
@@ -31,7 +31,7 @@ SEED = 42
 DEEPEST = 30
 # Every partition sends a histogram per open node to the shuffle, so few and large ones train fastest.
 _ROWS_PER_PARTITION = 250_000
-_MIN_TREES_PER_FIT = 25
+_MIN_ROWS_TIMES_TREES_PER_FIT = 400_000
 
 
 @dataclass(frozen=True)
@@ -104,8 +104,9 @@ class Examples:
         """
         spark = self.rows.sparkSession
         if n_fits is None:
-            idle = spark.sparkContext.defaultParallelism // self.n_partitions
-            n_fits = max(1, min(idle, settings.n_estimators // _MIN_TREES_PER_FIT))
+            room = min(MAX_CONCURRENT_JOBS, spark.sparkContext.defaultParallelism // self.n_partitions)
+            worthwhile = sum(self.counts.values()) * settings.n_estimators // _MIN_ROWS_TIMES_TREES_PER_FIT
+            n_fits = max(1, min(room, worthwhile, settings.n_estimators))
         bounds = [settings.n_estimators * i // n_fits for i in range(n_fits + 1)]
         parts = concurrently(spark, lambda trees: self._grow_trees(settings, trees), map(range, bounds, bounds[1:]))
         return ForestModel(settings, reduce(DataFrame.unionByName, parts))

@@ -14,7 +14,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import count_true, finite, quoted
+from seriesml.functions.columns import CONSTANT_TOLERANCE, count_true, finite, quoted
 from seriesml.ml.persistence import StoredModel
 from seriesml.operators.reshape import POSITION, VALUE, stacked
 from seriesml.schema import NOT_PREDICTORS, numeric_columns
@@ -30,6 +30,10 @@ class ColumnStatistics(NamedTuple):
     max: float
     std: float
 
+    @property
+    def is_constant(self) -> bool:
+        return math.isclose(self.min, self.max, rel_tol=CONSTANT_TOLERANCE)
+
 
 class ImputingScaler(Estimator):
     """Fills missing and non-finite values of ``columns`` with their training mean, then scales without clipping.
@@ -57,8 +61,7 @@ class ImputingScaler(Estimator):
             if share:
                 # A summed mean can stray from a constant by a last bit, which would make the column vary.
                 mean = min(max(mean, low), high)
-                std = math.sqrt(variance * share) if low < high else 0.0
-                statistics[columns[position]] = ColumnStatistics(mean, low, high, std)
+                statistics[columns[position]] = ColumnStatistics(mean, low, high, math.sqrt(variance * share))
         return ImputingScalerModel(columns, self.method, self.output_col, statistics)
 
 
@@ -99,8 +102,9 @@ class ImputingScalerModel(StoredModel):
             return "double(NULL)"
         mean, low, high, std = self.statistics[name]
         origin, unit = {"minmax": (low, high - low), "standard": (mean, std), "none": (0.0, 1.0)}[self.method]
+        unit = 1.0 if self.statistics[name].is_constant or not unit else unit
         filled = f"if({_is_finite(name)}, {quoted(name)}, {_literal(mean)})"
-        return f"({filled} - {_literal(origin)}) / {_literal(unit or 1.0)}"
+        return f"({filled} - {_literal(origin)}) / {_literal(unit)}"
 
     def _state(self):
         return {name: getattr(self, name) for name in ("columns", "method", "output_col", "statistics")}, {}

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import any_of, double_array, finite, hour_start, is_binary, to_epoch_micros
+from seriesml.functions.columns import any_of, double_array, finite, hour_start, is_binary, to_epoch_micros, varies
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.cleaning import finite_signals, placed
 from seriesml.operators.lookup import Lookup
@@ -81,13 +81,11 @@ def describe_approximately(df: DataFrame, signals: Sequence[str] = SIGNALS) -> D
 
 def _pearson(pairs: DataFrame, n_positions: int, x: str, y: str) -> DataFrame:
     """For every ``POSITION``, the number of complete pairs and their correlation; null if a side is constant."""
-    # Variances of a constant can come out a hair above zero when partial results are merged; extremes cannot.
-    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     found = (
         pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
         .groupBy(POSITION)
-        .agg(F.count("*").alias("n_pairs"), F.when(varies, r).alias("r"))
+        .agg(F.count("*").alias("n_pairs"), F.when(varies(x) & varies(y), r).alias("r"))
         .withColumn("r", F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")))
     )
     return positions(pairs.sparkSession, n_positions).join(found, POSITION, "left").fillna(0, ["n_pairs"])

@@ -1,5 +1,6 @@
 """The preprocessing queries in plain DuckDB SQL."""
 
+from seriesml.functions.columns import CONSTANT_TOLERANCE
 from seriesml.operators.features import FeatureSpec
 from seriesml.queries.common_sql import (
     FOLDS,
@@ -53,7 +54,8 @@ SELECT fold, feature, count(x) AS n_present, avg(x) AS mean, min(x) AS min, max(
 FROM cells JOIN folds ON seq < n_fit GROUP BY ALL"""
 
 _FITTED = "SELECT feature, avg(x) AS fill, min(x) AS low, max(x) AS high FROM cells"
-_SCALED = "(coalesce(x, fill) - low) / if(low = high, 1, high - low)"
+_UNIT = f"if(high - low <= {CONSTANT_TOLERANCE} * abs(high), 1, high - low)"
+_SCALED = f"(coalesce(x, fill) - low) / {_UNIT}"
 
 SCALED_FEATURE_BOXES = f"""WITH {split_by_time(test_fifths=2)}, {TRAINING_CELLS},
 scaled AS MATERIALIZED (SELECT feature, {_SCALED} AS x FROM cells JOIN ({_FITTED} GROUP BY ALL) USING (feature))
@@ -72,7 +74,7 @@ cells AS MATERIALIZED (
 sizes AS (SELECT split, count(*) AS n_rows FROM known GROUP BY split),
 fitted AS (SELECT *, unnest(['train', 'test']) AS split FROM ({_FITTED} WHERE split = 'train' GROUP BY ALL)),
 totals AS (
-    SELECT split, feature, n_rows, n_rows - count(x) AS n_filled, fill, low, if(low = high, 1, high - low) AS unit,
+    SELECT split, feature, n_rows, n_rows - count(x) AS n_filled, fill, low, {_UNIT} AS unit,
            coalesce(sum(x), 0) AS total, min(x) AS smallest, max(x) AS largest
     FROM fitted JOIN sizes USING (split) LEFT JOIN cells USING (split, feature)
     GROUP BY split, feature, n_rows, fill, low, high)

@@ -67,7 +67,7 @@ def study(spark: SparkSession, options: Options) -> DataFrame:
 
 def seed_history(spark: SparkSession, options: Options) -> None:
     """Store the latest training readings as the history that scoring starts from."""
-    _history(spark, options).initialize(split_by_time(load_readings(spark, options.input, options.output)).train)
+    _history(spark, options).initialize(split_by_time(load_readings(spark, options.input)).train)
 
 
 def merge_history(spark: SparkSession, options: Options) -> None:
@@ -98,7 +98,7 @@ def monitor(spark: SparkSession, options: Options) -> None:
 def retrain(spark: SparkSession, options: Options) -> DataFrame:
     """Refit the stored model on the given readings if the monitor shows that it has degraded."""
     daily = monitoring.daily_table(spark, f"{options.output}/monitor").read()
-    readings = load_readings(spark, options.input, options.output)
+    readings = load_readings(spark, options.input)
     return retraining.retrain_if_degraded(daily, readings, options.model, options.output)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from seriesml.functions.columns import finite, quoted
 
 ASCII_WHITE_SPACE = " \t\n\r\f\v"
+# How CSV files spell a missing value, in lower case.
+NULL_SPELLINGS = ("", "nan", "na", "n/a", "null")
 
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
@@ -25,6 +27,10 @@ _STANDARD_JSON = {
 }
 
 
+def is_null_spelling(text: Column) -> Column:
+    return F.lower(text).isin(*NULL_SPELLINGS)
+
+
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, with an optional exponent."""
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))

@@ -71,7 +71,8 @@ def balanced_accuracy() -> Column:
     return _averaged(F.signum(tn + fp), F.signum(tp + fn))["recall"]
 
 
-def matthews_correlation() -> Column:
+def mcc() -> Column:
+    """The Matthews correlation between labels and predictions."""
     tn, fp, fn, tp = _counts()
     return ratio(tp * tn - fp * fn, F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)))
 

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seriesml.ml.features import FeatureModel, FeatureStage
 from seriesml.ml.forest import FEATURES, ForestClassifier, ForestModel, ForestSettings

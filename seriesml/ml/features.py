@@ -41,7 +41,7 @@ class FeatureStage(Estimator):
         require_columns(dataset, (*self.spec.order, series))
         if isinstance(windows, Mapping):
             schema = T.StructType([dataset.schema[series], T.StructField(WINDOWS, T.ArrayType(T.LongType()))])
-            windows = dataset.sparkSession.createDataFrame([(key, list(sizes)) for key, sizes in windows.items()], schema)
+            windows = dataset.sparkSession.createDataFrame(list(windows.items()), schema)
         if isinstance(windows, DataFrame):
             plan = materialize(configured_plan(windows, series))
             sizes = plan.select(F.explode(WINDOWS).alias("size"))

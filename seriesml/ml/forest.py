@@ -59,7 +59,8 @@ class ForestSettings:
     @classmethod
     def from_stored(cls, params: Mapping[str, object]) -> ForestSettings:
         """Settings from a stored search. Null or unusable ones mean unweighted, and otherwise the defaults."""
-        return cls(**{"class_weight": None, **{name: value for name, value in params.items() if _is_usable(name, value)}})
+        usable = {name: value for name, value in params.items() if _is_usable(name, value)}
+        return cls(**{"class_weight": None, **usable})
 
     @property
     def pruning(self) -> Pruning:
@@ -210,9 +211,10 @@ class ForestModel(StoredModel):
     def _tree_groups(self) -> Iterator[Broadcast]:
         """The trees, broadcast. A forest grows with its training data, so a large one comes in groups that fit."""
         if self._whole is None:
-            n_groups = math.ceil(self.nodes.count() * BYTES_PER_NODE / broadcast_limit(self.nodes))
+            n_trees, size = self.settings.n_estimators, self.nodes.count() * BYTES_PER_NODE
+            n_groups = min(n_trees, math.ceil(size / broadcast_limit(self.nodes)))
             if n_groups > 1:
-                for trees in np.array_split(range(self.settings.n_estimators), min(n_groups, self.settings.n_estimators)):
+                for trees in np.array_split(range(n_trees), n_groups):
                     yield _broadcast(self.nodes.where(F.col("tree").isin(trees.tolist())))
                 return
             self._whole = _broadcast(self.nodes)

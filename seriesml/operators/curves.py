@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import ratio, total
-from seriesml.functions.scores import balanced_accuracy, class_scores, macro_scores, matthews_correlation, named
+from seriesml.functions.scores import OUTCOMES, balanced_accuracy, class_scores, macro_scores, mcc, named
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.lookup import Lookup
 from seriesml.operators.metrics import usable_scores
@@ -81,9 +81,8 @@ def _per_positive(amount: Column) -> Column:
 
 
 def _counts_at(threshold: float) -> list[Column]:
-    alarm = F.col("threshold") >= threshold
-    cells = (("tn", ~alarm, "negatives"), ("fp", alarm, "negatives"), ("fn", ~alarm, "positives"), ("tp", alarm, "positives"))
-    return [total(F.when(side, F.col(label))).alias(name) for name, side, label in cells]
+    predicted, rows = (F.col("threshold") >= threshold).cast("int"), (F.col("negatives"), F.col("positives"))
+    return [total(F.when(predicted == guess, rows[label])).alias(name) for name, (label, guess) in OUTCOMES.items()]
 
 
 def _nearest_precision(target: float) -> Column:
@@ -110,7 +109,7 @@ def summarize(thresholds: DataFrame, keys: Sequence[str], threshold: float = DEC
         "tp",
         *named(macro_scores(), "_macro"),
         *named(class_scores(1), "_binary"),
-        matthews_correlation().alias("mcc"),
+        mcc().alias("mcc"),
         balanced_accuracy().alias("balanced_accuracy"),
         "ap",
         "auroc",

@@ -32,7 +32,7 @@ def episodes(df: DataFrame, series: Sequence[str], order: Sequence[str], *aggreg
 
 
 def process_episodes(readings: DataFrame) -> DataFrame:
-    """When each vessel's process was active, with its mean temperature, peak level and whether a start was signalled."""
+    """When each vessel's process was active, its mean temperature and peak level, and if a start was signalled."""
     return episodes(
         placed(readings),
         ["provider"],

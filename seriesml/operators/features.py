@@ -143,12 +143,16 @@ def rolling_by_size(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, spec, history_limit=None, by_arrival=False):
-            for size in chunk.listed_sizes():
-                rows = np.flatnonzero(chunk.is_own & chunk.uses(size))
-                results = chunk.statistics(size, rows)
-                derived = [_nullable(results[key]) for key in names.values()]
-                columns = [*chunk.batch.select(kept).take(rows).columns, pa.repeat(size, len(rows)), *derived]
-                yield pa.record_batch(columns, [*kept, "window_size", *names])
+            rows, sizes = chunk.listed_sizes()
+            rows, sizes = rows[chunk.is_own[rows]], sizes[chunk.is_own[rows]]
+            results = {key: np.full(len(rows), np.nan) for key in names.values()}
+            for size in np.unique(sizes[sizes <= chunk.n_earlier[rows] + 1]).tolist():
+                places = np.flatnonzero(sizes == size)
+                for key, values in chunk.statistics(size, rows[places]).items():
+                    results[key][places] = values
+            given = chunk.batch.select(kept).take(rows).columns
+            columns = [*given, pa.array(sizes, pa.int64()), *map(_nullable, results.values())]
+            yield pa.record_batch(columns, [*kept, "window_size", *names])
 
     added = [T.StructField("window_size", T.LongType()), *(T.StructField(name, T.DoubleType()) for name in names)]
     schema = T.StructType([*blocks.rows.select(kept).schema, *added])
@@ -249,16 +253,17 @@ class _Chunk:
         else:
             self.by_time = self.tape = self.place = index
 
-    def listed_sizes(self) -> list[int]:
-        return pc.unique(self.batch[WINDOWS].flatten()).to_pylist()
+    def listed_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the size of every entry in the ``WINDOWS`` lists."""
+        lists = self.batch[WINDOWS]
+        return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
     def uses(self, size: int) -> np.ndarray:
         """Which rows belong to a series that has windows of this size."""
         if WINDOWS not in self.batch.column_names:
             return np.ones(len(self.batch), bool)
-        lists = self.batch[WINDOWS]
-        owners = pc.list_parent_indices(lists).to_numpy()
-        return np.bincount(owners[lists.flatten().to_numpy() == size], minlength=len(lists)) > 0
+        rows, sizes = self.listed_sizes()
+        return np.bincount(rows[sizes == size], minlength=len(self.batch)) > 0
 
     def statistics(self, size: int, rows: np.ndarray) -> dict[tuple[str, str], np.ndarray]:
         """By signal and statistic, the results for ``rows``; NaN where the window is not used or not full."""

@@ -51,11 +51,11 @@ def behind_history(history: DataFrame, new: DataFrame) -> DataFrame:
 def merge_arrivals(history: DataFrame, arrivals: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
     """The history after complete ``arrivals``: each provider's last arrival, however late, and its latest others.
 
-    Merging arrivals one by one, in several increments or all at once gives the same table.
+    Merging arrivals one by one, in several increments or all at once gives the same table. Providers without arrivals
+    pass through unsorted.
     """
-    last = materialize(arrivals.groupBy("provider").agg(F.max("arrival_id").alias("last_id")))
-    new = Lookup(last, ["provider"]).join(as_live(arrivals))
-    merged = history.select(*HISTORY_COLUMNS, F.lit(False).alias("is_last")).unionByName(
-        new.select(*HISTORY_COLUMNS, (F.col("arrival_id") == F.col("last_id")).alias("is_last"))
-    )
-    return latest_per_series(merged, limit, ("is_last", *HISTORY_ORDER)).select(*HISTORY_COLUMNS)
+    last = Lookup(materialize(arrivals.groupBy("provider").agg(F.max("arrival_id").alias("last_id"))), ["provider"])
+    old = last.join(history, "left_semi").withColumn("is_last", F.lit(False))
+    new = last.join(as_live(arrivals)).withColumn("is_last", F.col("arrival_id") == F.col("last_id"))
+    merged = latest_per_series(old.unionByName(new.select(old.columns)), limit, ("is_last", *HISTORY_ORDER))
+    return last.join(history, "left_anti").unionByName(merged.select(history.columns))

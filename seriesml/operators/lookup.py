@@ -12,7 +12,7 @@ from seriesml.functions.columns import quoted
 from seriesml.operators.blocks import Blocks
 
 BROADCAST_BYTES_SETTING = "spark.seriesml.broadcastBytes"
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -154,7 +154,7 @@ def traces(readings: DataFrame) -> DataFrame:
 def hourly_traces(readings: DataFrame) -> DataFrame:
     """The traces condensed to the range and mean of every hour that has readings."""
     summaries = {"min": F.min, "mean": F.avg, "max": F.max}
-    columns = (summary(signal).alias(f"{signal}_{name}") for signal in MAIN_SIGNALS for name, summary in summaries.items())
+    columns = (summaries[name](signal).alias(f"{signal}_{name}") for signal in MAIN_SIGNALS for name in summaries)
     return (
         placed(readings)
         .where(is_binary("process"))

@@ -53,7 +53,7 @@ def _modal_gaps(spaced: DataFrame, series: str) -> DataFrame:
 
 
 def _deviation() -> Column:
-    """Aggregate over gap counts: the sample deviation. Squares are summed as integers, so regular gaps lose no digits."""
+    """Aggregate over gap counts: the sample deviation. Integer sums keep regular gaps from losing digits."""
     gap, count = F.col("gap"), F.col("count")
     n, span, squares = F.sum(count), F.sum(gap * count), F.sum(gap.cast("decimal(19, 0)") * gap * count)
     remainder = F.try_mod(span, n)

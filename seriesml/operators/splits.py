@@ -39,7 +39,7 @@ class Timeline:
         return [predicates.get(position, F.lit(True)) for position in positions]
 
     def _rows_near(self, positions: Sequence[int]) -> DataFrame:
-        """The blocks that hold the positions, with the ``start`` of each. Their time ranges let the scan skip the rest."""
+        """The blocks that hold the positions, each with its ``start``. Their time ranges reach the scan."""
         rows = self._blocks.rows
         if self._blocks.is_long is None:
             return rows.withColumn("start", F.lit(0))

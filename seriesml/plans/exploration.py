@@ -14,7 +14,7 @@ from seriesml.storage import write_table, write_tables
 
 def explore(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
     """Store the profile tables of the readings in ``output``, and return the stored overview per provider."""
-    readings = load_readings(spark, source, output)
+    readings = load_readings(spark, source)
     measured = readings.select(*READINGS_SCHEMA.names).drop("row_id")
     tables = {
         "columns": lambda: profiling.column_profile(measured),

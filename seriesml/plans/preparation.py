@@ -84,7 +84,7 @@ def prepare_feature_tables(
     ``series``, and ``was_filled`` for each predictor. Everything is fitted on the training rows and stored as the
     pipeline model ``output/preprocessing``. Test rows of providers without training rows go to ``output/set_aside``.
     """
-    split = split_by_time(load_readings(spark, source, output), test_fraction)
+    split = split_by_time(load_readings(spark, source), test_fraction)
     training = TrainingSet.derive(split.train, stage)
     features = training.features
     scaler = ImputingScaler(features.predictors(split.train), scaling).fit(training.derived)

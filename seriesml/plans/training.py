@@ -15,6 +15,7 @@ from seriesml.operators.curves import summarize, threshold_table
 from seriesml.operators.splits import split_by_time
 from seriesml.schema import N_FOLDS, TEST_FRACTION
 from seriesml.sources.tables import load_readings
+from seriesml.storage import materialize
 
 
 def model_store(spark: SparkSession, output: str) -> ModelStore:
@@ -66,7 +67,7 @@ def train(
     test_fraction: float = TEST_FRACTION,
 ) -> Trained:
     """Fit one forest, by default the class-balanced one, on the training split."""
-    split = split_by_time(load_readings(spark, source, output), test_fraction)
+    split = split_by_time(load_readings(spark, source), test_fraction)
     return fit_and_store(split.train, model_name, output, settings, stage)
 
 
@@ -84,7 +85,7 @@ def tune_and_train(
 
     Results are kept in ``output/search``. A run that finds them there skips the search, whatever its grid or input.
     """
-    readings = split_by_time(load_readings(spark, source, output), test_fraction).train
+    readings = split_by_time(load_readings(spark, source), test_fraction).train
     results = SearchStore(spark, f"{output}/search").load_or_run(lambda: search_grid(readings, grid, n_folds, stage))
     return results, fit_and_store(readings, model_name, output, results.best_settings(), stage)
 
@@ -93,7 +94,7 @@ def train_from_search(
     spark: SparkSession, source: DataFrame | str, results: SearchResults, model_name: str, output: str
 ) -> DataFrame:
     """Fit the best candidate of stored searches. Returns it with the model's summary, or no row without trials."""
-    winner = results.overall_winner().drop("search_name")
+    winner = materialize(results.overall_winner().drop("search_name"))
     best = winner.first()
     types = {"n_train": "long", "n_trees": "int", "train_auroc": "double"}
     figures = dict.fromkeys(types)

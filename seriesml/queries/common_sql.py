@@ -38,7 +38,8 @@ test AS (SELECT * FROM marked WHERE split = 'test')"""
 SPLIT = split_by_time(test_fifths=1)
 HISTORY = f"""{SPLIT},
 history AS (
-    SELECT * FROM train QUALIFY row_number() OVER (PARTITION BY provider ORDER BY datetime DESC, row_id DESC) <= 1000)"""
+    SELECT * FROM train
+    QUALIFY row_number() OVER (PARTITION BY provider ORDER BY datetime DESC, row_id DESC) <= 1000)"""
 FOLDS = """folds AS (
     SELECT fold::INT AS fold, m - (5 - fold) * (m // 6) AS n_fit, m // 6 AS n_validate
     FROM (SELECT unnest(range(5)) AS fold, count(*) AS m FROM train))"""
@@ -61,7 +62,8 @@ def sizes_for(gap: str) -> str:
 
 def long_format(table: str, columns: Sequence[str], name: str, keep: str = "") -> str:
     """A subquery with a row per row and column: the column's name as ``name``, and its value as ``x``."""
-    return "(" + each(f"SELECT '{{0}}' AS {name}, {{0}}::DOUBLE AS x, {keep} FROM {table}", columns, " UNION ALL ") + ")"
+    selects = each(f"SELECT '{{0}}' AS {name}, {{0}}::DOUBLE AS x, {keep} FROM {table}", columns, " UNION ALL ")
+    return f"({selects})"
 
 
 def trailing(signal: str, statistic: str, size: int | str) -> str:
@@ -116,7 +118,8 @@ def class_scores(hits: str = "tp", false_alarms: str = "fp", misses: str = "fn",
     )
 
 
-CONFUSION = """count(*) FILTER (process = 0 AND predicted = 0) AS tn, count(*) FILTER (process = 0 AND predicted = 1) AS fp,
+CONFUSION = """
+    count(*) FILTER (process = 0 AND predicted = 0) AS tn, count(*) FILTER (process = 0 AND predicted = 1) AS fp,
     count(*) FILTER (process = 1 AND predicted = 0) AS fn, count(*) FILTER (process = 1 AND predicted = 1) AS tp"""
 # DuckDB skips a range test that the Parquet statistics settle, and those ignore NaN.
 IS_PROBABILITY = "isfinite(probability) AND probability BETWEEN 0 AND 1"

@@ -65,7 +65,8 @@ JOIN {_auroc("model_name, provider")} USING (model_name, provider)"""
 PRECISION_RECALL_POINTS = f"""WITH {_POINTS}
 SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY threshold NULLS LAST) AS point_no, threshold,
        "precision", recall
-FROM (SELECT model_name, threshold, "precision", recall FROM points UNION ALL SELECT model_name, NULL, 1, 0 FROM counts)"""
+FROM (SELECT model_name, threshold, "precision", recall FROM points
+      UNION ALL SELECT model_name, NULL, 1, 0 FROM counts)"""
 
 ROC_POINTS = f"""WITH {_POINTS},
 kept AS (
@@ -95,7 +96,8 @@ ordered AS (
     SELECT *, row_number() OVER (ORDER BY datetime, sample_id, process, probability) AS seq FROM scored
     WHERE provider IS NOT NULL AND datetime IS NOT NULL),
 starts AS (
-    SELECT *, process > lag(process, 1, 0) OVER (PARTITION BY model_name, provider ORDER BY seq) AS starts FROM ordered),
+    SELECT *, process > lag(process, 1, 0) OVER (PARTITION BY model_name, provider ORDER BY seq) AS starts
+    FROM ordered),
 runs AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY model_name, provider ORDER BY seq) AS episode_no FROM starts)
 SELECT model_name, provider, episode_no, min(datetime) AS start_time, count(*) AS n_rows,

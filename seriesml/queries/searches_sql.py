@@ -16,7 +16,8 @@ last_attempts AS (
 TRIAL_SCORES = f"""WITH {_TRIALS}
 SELECT trial_id, candidate_id, fold, tn, fp, fn, tp, {each('"{0}"', SCORES)} FROM trials"""
 
-_MEASURE = """SELECT candidate_id, '{0}' AS measure, search_name, if(isfinite("{0}"), "{0}", NULL) AS x FROM last_attempts"""
+_MEASURE = """
+SELECT candidate_id, '{0}' AS measure, search_name, if(isfinite("{0}"), "{0}", NULL) AS x FROM last_attempts"""
 CANDIDATE_SUMMARY = f"""WITH {_TRIALS}
 SELECT candidate_id, measure, search_name, count(x) AS n_folds, avg(x) AS mean, stddev_pop(x) AS std,
        CASE WHEN measure NOT IN {TIMES}

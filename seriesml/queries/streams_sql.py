@@ -15,7 +15,8 @@ _DIFFERENCES = ", ".join(
 )
 _FEATURES_OF_SEEN = f"""earlier AS (
     SELECT *, coalesce(max(struct_pack(datetime, source, source_id, {", ".join(MAIN_SIGNALS)}), 119) OVER (
-        PARTITION BY provider ORDER BY source, source_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), []) AS latest
+        PARTITION BY provider ORDER BY source, source_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), []) AS latest
     FROM seen),
 newest_first AS (
     SELECT *, {each("[{0}] || list_transform(latest, lambda r: r.{0}) AS {0}_list", MAIN_SIGNALS)}

@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import evaluated_once
-from seriesml.functions.parsing import ASCII_WHITE_SPACE, parse_decimal, parse_integer, parse_label, parse_timestamp
+from seriesml.functions.parsing import (
+    ASCII_WHITE_SPACE,
+    is_null_spelling,
+    parse_decimal,
+    parse_integer,
+    parse_label,
+    parse_timestamp,
+)
 from seriesml.operators.lookup import Lookup
 from seriesml.schema import READINGS_SCHEMA, REQUIRED_FIELDS, STRAY_INDEX
 from seriesml.storage import cached, materialize, write_table
 
-# Spellings of a missing value, in lower case.
-NULL_SPELLINGS = ("", "nan", "na", "n/a", "null")
 _NEVER_NULL = ("row_id", "datetime", "provider")
 _PARSERS = {"bigint": parse_integer, "double": parse_decimal, "int": parse_label, "timestamp_ntz": parse_timestamp}
 
@@ -25,8 +30,9 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files that ``path`` names, be it a file, a folder or a pattern."""
     # Generated ids rise within a split of a file only, so the split's offset goes first. Storing them fixes them.
     line_id = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("number"))
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     lines = spark.read.text(path, lineSep="\n").select(
-        line_id.alias("line_id"), "_metadata.file_path", "_metadata.file_name", F.col("value").alias("line_text")
+        line_id.alias("line_id"), "_metadata.file_path", file_name.alias("file_name"), F.col("value").alias("line_text")
     )
     return materialize(lines)
 
@@ -98,7 +104,7 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     """Every data line with its values under ``READINGS_SCHEMA``, and the ``reason`` to refuse it, if any."""
     places = F.array(*(F.col("index")[name] for name in READINGS_SCHEMA.names))
     given = F.transform(places, lambda place: _trimmed(F.get("fields", place)))
-    texts = F.transform(given, lambda field: F.when(~F.lower(field).isin(*NULL_SPELLINGS), field))
+    texts = F.transform(given, lambda field: F.when(~is_null_spelling(field), field))
     text = {name: F.col("texts")[i] for i, name in enumerate(READINGS_SCHEMA.names)}
     values = {field.name: _PARSERS[field.dataType.simpleString()](text[field.name]) for field in READINGS_SCHEMA}
     reason = F.when(F.col("is_ragged"), "wrong number of fields")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from seriesml.sources.exports import ingest_exports
-from seriesml.storage import first_file
+from seriesml.functions.parsing import is_null_spelling
+from seriesml.schema import READINGS_SCHEMA, require_columns
+from seriesml.storage import first_file, materialize
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,14 +28,33 @@ def with_file_position(table: DataFrame, name: str) -> DataFrame:
     return table.withColumn(name, stored_at)
 
 
-def load_readings(spark: SparkSession, source: DataFrame | str, output: str) -> DataFrame:
-    """Labelled readings from a DataFrame, or from the Parquet or CSV files at a path.
+def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Readings from CSV files that share one header, whose first column is the row id, under ``READINGS_SCHEMA``.
 
-    Files named ``*.csv``, also compressed, need a header and an unnamed index column. They are checked against the
-    declared schema and converted once; the typed table and the refused lines are stored in ``output/ingested``.
+    Missing and non-finite values stay, as in a stored table. A value that does not fit its type, a ragged line or a
+    file with another header fails the job; such exports go through :func:`ingest_exports` first.
+    """
+    index, *names = spark.read.csv(path, header=True).columns
+    # Spark calls an unnamed first column "_c0", but checks each file's header against the name as it is written.
+    layout = T.StructType([T.StructField(name, T.StringType()) for name in (index.removeprefix("_c0"), *names)])
+    texts = spark.read.csv(path, layout, header=True, enforceSchema=False, mode="FAILFAST").toDF("row_id", *names)
+    require_columns(texts, READINGS_SCHEMA.names)
+
+    def typed(field: T.StructField) -> Column:
+        text = F.trim(field.name)
+        refusal = F.raise_error(F.format_string(f"'%s' is not a valid {field.name}", text))
+        return F.when(~is_null_spelling(text), F.coalesce(text.try_cast(field.dataType), refusal)).alias(field.name)
+
+    return texts.select(*map(typed, READINGS_SCHEMA))
+
+
+def load_readings(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+    """Labelled readings from a DataFrame, or from the Parquet or CSV files at a path. Row ids must be unique.
+
+    Files named ``*.csv``, also compressed, are parsed once, because jobs scan their input several times.
     """
     if isinstance(source, DataFrame):
         return source
     if "csv" in first_file(spark, source).lower().split(".")[1:]:
-        return ingest_exports(spark, source, f"{output}/ingested").drop("file_name")
+        return materialize(read_readings_csv(spark, source))
     return spark.read.parquet(source)

@@ -73,7 +73,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+def write_tables(
+    spark: SparkSession, folder: str, tables: Mapping[str, Callable[[], DataFrame]]
+) -> dict[str, DataFrame]:
     """Build and store independent tables side by side, each under its name, and return them as read back."""
     return dict(zip(tables, concurrently(spark, lambda name: write_table(tables[name](), f"{folder}/{name}"), tables)))
 

@@ -8,6 +8,7 @@ operators, which spread even a dominant provider over the cluster and give the s
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -38,8 +39,8 @@ _RECORD = T.StructType(
 _STATE = T.StructType([T.StructField(field.name, T.ArrayType(field.dataType)) for field in _RECORD])
 _NUMPY_TYPES = {"bigint": np.int64, "boolean": np.bool_, "double": np.float64}
 _DTYPE = np.dtype([(field.name, _NUMPY_TYPES[field.dataType.simpleString()]) for field in _RECORD])
-# How many rows a partition may hold while it reduces its arrivals.
-_MAX_HELD_ROWS = 200_000
+# How many Arrow batches a partition holds at once while it reduces its arrivals.
+_FRAMES_PER_FOLD = 100
 
 Handler = Callable[[DataFrame, DataFrame, int], None]
 
@@ -83,13 +84,8 @@ def _history_before_batch(arrivals: DataFrame, limit: int, seed: str | None, see
     nothing = np.empty(0, _DTYPE)
 
     def reduce_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = nothing
-        for frame in frames:
-            if len(held) > _MAX_HELD_ROWS:
-                yield pd.DataFrame(held)
-                held = nothing
-            held = _fold(nothing, np.concatenate([held, _frame_records(frame)]), limit)
-        yield pd.DataFrame(held)
+        for group in itertools.batched(frames, _FRAMES_PER_FOLD):
+            yield pd.DataFrame(_fold(nothing, np.concatenate([_frame_records(frame) for frame in group]), limit))
 
     def update(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         history, new = _records(state.get) if state.exists else nothing, nothing

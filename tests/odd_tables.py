@@ -60,16 +60,17 @@ def _readings(rng: random.Random, shift: timedelta) -> list[dict]:
 
 def _export_lines() -> list[tuple[str, str | None]]:
     good = "{},0,28.5,0.0,1e2,.5,-1,{},2025-01-01 00:00:00,7"
+    plain = good.format(9, 0)
     lines = [
         HEADER,
         *(good.format(i, label) for i, label in enumerate(("0", "1", "", "NaN", "2", "1.0", "yes", "+1"))),
         *(good.format(row_id, 0) for row_id in ("", "-4", "+4", "4.0", "9" * 19, "NA", " 5\t")),
-        *(good.format(9, 0).replace("28.5", text) for text in ("n/a", "NULL", "", "inf", "1e999", "2.5f", "0x1F", "5.")),
-        *(good.format(9, 0).replace("00:00:00", text) for text in ("24:00:00", "00:00", "00:00:00Z", "00:00:00.1234567")),
-        good.format(9, 0).replace("01-01 00:00:00", "03-30T02:30:00.25") + "\r",
-        good.format(9, 0).replace("01-01", "02-30"),
-        good.format(9, 0).replace("28.5", "28,5"),
-        good.format(9, 0).replace("28.5", " 28.5"),
+        *(plain.replace("28.5", text) for text in ("n/a", "NULL", "", "inf", "1e999", "2.5f", "0x1F", "5.")),
+        *(plain.replace("00:00:00", text) for text in ("24:00:00", "00:00", "00:00:00Z", "00:00:00.1234567")),
+        plain.replace("01-01 00:00:00", "03-30T02:30:00.25") + "\r",
+        plain.replace("01-01", "02-30"),
+        plain.replace("28.5", "28,5"),
+        plain.replace("28.5", " 28.5"),
         *(good.format(1, 1),) * 2,
         *(HEADER, None, "", " \t\r", ",", "junk " * 3000),
     ]
@@ -135,11 +136,11 @@ def _searches(rng: random.Random) -> tuple[list[dict], list[dict], list[dict]]:
     candidates = [{"candidate_id": i, "search_name": name, "params": params} for i, name in enumerate(names)]
     fits = ((0, 0), (0, 1), (1, 0), (1, 1), (2, 0), (2, 0), (4, 3), (4, 3), (99, 7))
     trials = [
-        {"trial_id": i, "candidate_id": c, "fold": f, "fit_seconds": (1.5 * i, None, math.nan)[i % 3], "score_seconds": None}
-        for i, (c, f) in enumerate(fits)
+        {"trial_id": i, "candidate_id": candidate, "fold": fold, "fit_seconds": (1.5 * i, None, math.nan)[i % 3]}
+        for i, (candidate, fold) in enumerate(fits)
     ]
     outcomes = [(rng.choice((0, 0, 1, None, 3)), rng.choice((0, 1, None))) for _ in range(40)]
-    by_trial = {0: outcomes, 1: [(0, 0)], 2: [(0, 0)], 3: outcomes, 4: outcomes, 6: [(1, None)], 7: [(1, 1)], 50: outcomes}
+    by_trial = {**dict.fromkeys((0, 3, 4, 50), outcomes), 1: [(0, 0)], 2: [(0, 0)], 6: [(1, None)], 7: [(1, 1)]}
     predictions = [
         {"trial_id": trial, "example_id": 0, "process": label, "predicted": predicted}
         for trial, pairs in by_trial.items()
@@ -168,13 +169,15 @@ def odd_tables() -> dict[str, pa.Table]:
     candidates, trials, predictions = _searches(rng)
     params = pa.struct({name: text if name == "class_weight" else whole for name in candidates[0]["params"]})
     plans = {1: [45, 1, None, 45, 0], 2: [2, 500], -3: [-1], 4: None, 77: [3]}
+    archived, arriving = _readings(rng, timedelta()), _readings(rng, timedelta(hours=1))
+    labelled = {"provider": long, "datetime": TIME, "process": whole}
     tables = {
         "readings": (
-            [{"row_id": 3 * i - 5, **row, "status": None} for i, row in enumerate(_readings(rng, timedelta()))],
+            [{"row_id": 3 * i - 5, **row, "status": None} for i, row in enumerate(archived)],
             {"row_id": long, **SIGNAL_TYPES, "process": whole, "datetime": TIME, "provider": long},
         ),
         "live_readings": (
-            [{"arrival_id": 7 * i, "received_at": START, **row} for i, row in enumerate(_readings(rng, timedelta(hours=1)))],
+            [{"arrival_id": 7 * i, "received_at": START, **row} for i, row in enumerate(arriving)],
             {"arrival_id": long, "received_at": TIME, **SIGNAL_TYPES, "datetime": TIME, "provider": long},
         ),
         "export_lines": (
@@ -187,7 +190,7 @@ def odd_tables() -> dict[str, pa.Table]:
         ),
         "score_log": (
             _scores(rng),
-            {"sample_id": long, "model_name": text, "provider": long, "datetime": TIME, "process": whole, "probability": real},
+            {"sample_id": long, "model_name": text, **labelled, "probability": real},
         ),
         "window_plans": (
             [{"provider": provider, "windows": sizes} for provider, sizes in plans.items()],
@@ -198,11 +201,15 @@ def odd_tables() -> dict[str, pa.Table]:
             trials,
             {"trial_id": long, "candidate_id": long, "fold": whole, "fit_seconds": real, "score_seconds": real},
         ),
-        "trial_predictions": (predictions, {"trial_id": long, "example_id": long, "process": whole, "predicted": whole}),
+        "trial_predictions": (
+            predictions,
+            {"trial_id": long, "example_id": long, "process": whole, "predicted": whole},
+        ),
         "events": (_events(rng), {"event_id": long, "ts": TIME, "user_id": long, "event_type": text, "value": real}),
     }
     return {
-        name: pa.Table.from_pylist(rng.sample(rows, len(rows)), pa.schema(types)) for name, (rows, types) in tables.items()
+        name: pa.Table.from_pylist(rng.sample(rows, len(rows)), pa.schema(types))
+        for name, (rows, types) in tables.items()
     }
 
 

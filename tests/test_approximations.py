@@ -81,7 +81,8 @@ def test_scores_bunched_in_one_bin_are_ranked_exactly(spark):
         for model, width in (("bunched", 1e-9), ("spread", 0.4))
         for label in rng.random(500) < 0.1
     ]
-    estimates = rows_of(approximate_areas(table(spark, scores, "model string, process int, probability double"), ["model"]), "model")
+    log = table(spark, scores, "model string, process int, probability double")
+    estimates = rows_of(approximate_areas(log, ["model"]), "model")
     assert column(estimates, "auroc") == approx([auroc(scores[:500]), auroc(scores[500:])], abs=0.002)
     assert estimates[0]["ap"] == approx(average_precision(scores[:500]))
 

@@ -21,7 +21,8 @@ SPEC = FeatureSpec(roll=["value", "level"], sizes=[2, 3], diff=["value", "level"
 @pytest.fixture
 def minutely(spark):
     values, levels = [10, 12, 15, 13, 16, 20, 22, 25, 23, 26], [1, 2, 3, 2, 4, 3, 4, 5, 4, 6]
-    return table(spark, [(i, START + timedelta(minutes=i), "AB"[i // 5], values[i], levels[i]) for i in range(10)], SCHEMA)
+    rows = [(i, START + timedelta(minutes=i), "AB"[i // 5], values[i], levels[i]) for i in range(10)]
+    return table(spark, rows, SCHEMA)
 
 
 def disorderly_rows(n=240):
@@ -40,7 +41,7 @@ def disorderly_rows(n=240):
 
 def sampled_every(seconds_by_provider, n):
     return [
-        {"row_id": i * 10 + j, "datetime": START + timedelta(seconds=i * gap), "provider": provider, "value": i, "level": j}
+        (i * 10 + j, START + timedelta(seconds=i * gap), provider, i, j)
         for j, (provider, gap) in enumerate(seconds_by_provider.items())
         for i in range(n)
     ]
@@ -100,7 +101,8 @@ def test_online_features_equal_processing_arrivals_one_by_one(spark, short_block
 
 
 def test_a_late_row_is_newest_online_but_in_its_place_in_batch(spark):
-    given = table(spark, [(i, START + timedelta(minutes=m), "A", 10 * m, 0) for i, m in enumerate((1, 3, 2, 4))], SCHEMA)
+    rows = [(i, START + timedelta(minutes=minute), "A", 10 * minute, 0) for i, minute in enumerate((1, 3, 2, 4))]
+    given = table(spark, rows, SCHEMA)
     assert column(rows_of(add_online_features(given, SPEC, "row_id"), "row_id"), "value_diff_1") == [None, 20, -10, 10]
     assert column(rows_of(add_features(given, SPEC), "row_id"), "value_diff_1") == [None, 10, 10, 10]
 

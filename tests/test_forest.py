@@ -91,7 +91,7 @@ def test_a_single_class_is_learnt_but_no_label_at_all_is_an_error(labelled):
 
 
 def test_unusable_settings_are_refused_unless_they_come_from_a_stored_search():
-    stored = {"class_weight": "heavy", "max_depth": 0, "min_samples_leaf": None, "min_samples_split": 1, "n_estimators": -5}
+    stored = dict(class_weight="heavy", max_depth=0, min_samples_leaf=None, min_samples_split=1, n_estimators=-5)
     assert ForestSettings.from_stored(stored) == ForestSettings(class_weight=None)
     for name, value in stored.items():
         with pytest.raises(ValueError, match=name):

@@ -8,6 +8,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from seriesml.operators.cleaning import incomplete, normalize
@@ -55,7 +56,7 @@ def mutations(body, n):
     for _ in range(n):
         text = body
         for _ in range(rng.randint(1, 2)):
-            at = rng.choice((0, len(text), rng.randrange(len(text)), rng.randrange(len(text)), rng.randrange(len(text))))
+            at = rng.choice((0, len(text), *rng.sample(range(len(text)), 3)))
             text = text[:at] + rng.choice(pieces) + text[at + rng.randint(0, 1) :]
         yield text
 
@@ -64,8 +65,9 @@ def test_verdicts_agree_with_a_standard_json_parser(spark):
     good = request_body()
     repeated_names = [good[:-1] + tail for tail in (', "value": 2}', ', "value": null}', ', "\\u0076alue": "x"}')]
     breakouts = [good + tail for tail in ("]}", '], "items": [' + good, '], "corrupt": null, "x": [1', ", 1")]
-    unusual = [request_body(corrupt="x", _guard="y", items=[]), good.replace("1.5", "1e999"), good.replace("1.5", "1E-3")]
-    bodies = [*request_bodies(), *repeated_names, *breakouts, *unusual, *mutations(request_body(more=[{"a": "b"}]), 4000)]
+    unusual = [request_body(corrupt="x", _guard="y", items=[]), *(good.replace("1.5", n) for n in ("1e999", "1E-3"))]
+    mutated = mutations(request_body(more=[{"a": "b"}]), 4000)
+    bodies = [*request_bodies(), *repeated_names, *breakouts, *unusual, *mutated]
     requests = table(spark, enumerate(bodies), "request_id long, body string")
     for row, body in zip(rows_of(validate_requests(requests), "request_id"), bodies, strict=True):
         expected = expected_result(body)
@@ -84,15 +86,16 @@ def test_a_folder_of_exports_is_loaded_by_each_files_own_header(spark, tmp_path)
     exports, output = tmp_path / "exports", str(tmp_path / "output")
     exports.mkdir()
     usual = [f"{i},0,{i}.5,0,0,0,-1,0,2025-01-01 00:00:00,1" for i in range(300)]
-    (exports / "long.csv").write_text("\n".join([HEADER, *usual, "", HEADER, "7,0,hot,0,0,0,-1,0,2025-01-01 00:00:00,1"]))
-    (exports / "other.csv.gz").write_bytes(gzip.compress(b",provider,datetime,value\r\n0,2,2025-01-02T03:04:05,n/a\r\n1,2\r\n"))
+    (exports / "long.csv").write_text("\n".join([HEADER, *usual, "", HEADER, usual[7].replace("7.5", "hot")]))
+    reordered = b",provider,datetime,value\r\n0,2,2025-01-02T03:04:05,n/a\r\n1,2\r\n"
+    (exports / "a b+c.csv.gz").write_bytes(gzip.compress(reordered))
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         ingest_exports(spark, str(exports), output)
-        *long, other = rows_of(ingest_exports(spark, str(exports), output), "file_name", "row_id")
+        other, *long = rows_of(ingest_exports(spark, str(exports), output), "file_name", "row_id")
 
     assert column(long, "value") == [i + 0.5 for i in range(300)]
-    given = {"file_name": "other.csv.gz", "row_id": 0, "provider": 2, "datetime": datetime(2025, 1, 2, 3, 4, 5)}
+    given = {"file_name": "a b+c.csv.gz", "row_id": 0, "provider": 2, "datetime": datetime(2025, 1, 2, 3, 4, 5)}
     assert other == {**dict.fromkeys(READINGS_SCHEMA.names), **given}
     refused = rows_of(spark.read.parquet(f"{output}/quarantine"), "reason")
     assert column(refused, "reason") == ["invalid value", "missing row_id", "wrong number of fields"]
@@ -100,13 +103,24 @@ def test_a_folder_of_exports_is_loaded_by_each_files_own_header(spark, tmp_path)
 
 
 def test_readings_load_alike_from_csv_and_parquet(spark, tmp_path):
-    (tmp_path / "readings.csv").write_text(f"{HEADER}\n4,0.0,28.5,0.0,0.0,0.0,-1.0,1,2025-01-01 00:00:00,1\n")
-    from_csv = load_readings(spark, str(tmp_path / "readings.csv"), str(tmp_path))
+    lines = [HEADER + ",Unnamed: 0", "4,0,28.5,0,0,0,-1,1,2025-01-01 00:00:00,1,9", '"5",,inf,NaN,n/a,1e2, 1 ,,,2,9']
+    (tmp_path / "readings.csv").write_text("\n".join(lines))
+    from_csv = load_readings(spark, str(tmp_path / "readings.csv"))
     assert from_csv.schema == READINGS_SCHEMA
+    assert [tuple(row.values()) for row in rows_of(from_csv, "row_id")] == [
+        (4, 0, 28.5, 0, 0, 0, -1, 1, datetime(2025, 1, 1), 1),
+        (5, None, math.inf, None, None, 100, 1, None, None, 2),
+    ]
     from_csv.write.parquet(str(tmp_path / "stored"))
-    assert rows_of(load_readings(spark, str(tmp_path / "stored"), str(tmp_path))) == rows_of(from_csv)
+    assert rows_of(load_readings(spark, str(tmp_path / "stored")), "row_id") == rows_of(from_csv, "row_id")
+
+
+def test_unreadable_input_fails_the_job(spark, tmp_path):
     with pytest.raises(ValueError, match="no data file"):
-        load_readings(spark, str(tmp_path / "absent"), str(tmp_path))
+        load_readings(spark, str(tmp_path / "readings.csv"))
+    (tmp_path / "readings.csv").write_text(f"{HEADER}\n4,0,hot,0,0,0,-1,1,2025-01-01 00:00:00,1")
+    with pytest.raises(SparkRuntimeException, match="'hot' is not a valid value"):
+        load_readings(spark, str(tmp_path / "readings.csv"))
 
 
 def test_normalizing_keeps_or_quarantines_every_row_and_is_idempotent(spark, odd_data, tmp_path):

@@ -1,4 +1,4 @@
-"""Training, evaluation and scoring from end to end, judged on held-out readings."""
+"""Training, evaluation and scoring from end to end, measured on held-out readings."""
 
 import json
 from dataclasses import replace
@@ -243,7 +243,8 @@ def test_the_model_study_finds_temperature_and_level_important(spark, readings,
 
 
 def test_feature_sets_are_compared_on_the_same_rows(split, sides):
-    compared = rows_of(evaluation.compare_feature_sets(split, ForestSettings(n_estimators=20, max_depth=8)), "feature_set")
+    settings = ForestSettings(n_estimators=20, max_depth=8)
+    compared = rows_of(evaluation.compare_feature_sets(split, settings), "feature_set")
     labels = column(sides[1], "process")
     assert column(compared, "feature_set") == ["differences", "full", "raw"]
     for row in compared:

@@ -108,7 +108,8 @@ each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__
 
 def run_ahead(request, session, data_dir):
     """Start the queries of the selected tests side by side; on small tables they mostly wait for job scheduling."""
-    queries = [item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    queries = [item.callspec.params["query"] for item in selected]
     with ThreadPoolExecutor(4) as pool:
         yield {query: pool.submit(lambda run: run(session, data_dir).toArrow(), query) for query in queries}
         pool.shutdown(cancel_futures=True)

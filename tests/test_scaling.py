@@ -25,7 +25,11 @@ def later(spark):
 
 @pytest.mark.parametrize(
     ("method", "rising", "constant"),
-    [("minmax", [2, 0.5, 1], [2, 0, 0]), ("standard", [3.674235, 0, 1.224745], [2, 0, 0]), ("none", [5, 2, 3], [9, 7, 7])],
+    [
+        ("minmax", [2, 0.5, 1], [2, 0, 0]),
+        ("standard", [3.674235, 0, 1.224745], [2, 0, 0]),
+        ("none", [5, 2, 3], [9, 7, 7]),
+    ],
 )
 def test_later_rows_are_filled_and_scaled_by_training_rows_without_clipping(train, later, method, rising, constant):
     rows = rows_of(ImputingScaler(method=method).fit(train).transform(later), "row_id")

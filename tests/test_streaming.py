@@ -11,6 +11,7 @@ from pytest import approx
 from seriesml.ml.forest import ForestSettings
 from seriesml.operators.cleaning import complete, incomplete
 from seriesml.operators.features import FeatureSpec
+from seriesml.operators.history import as_live
 from seriesml.plans import training
 from seriesml.plans.history_store import HistoryStore
 from seriesml.plans.retraining import model_health, retrain_if_degraded
@@ -69,7 +70,7 @@ def store(spark, odd_data, tmp_path):
 
 
 def replayed(live, store):
-    accepted = [{**row, "source": "live", "source_id": row["arrival_id"]} for row in rows_of(complete(live), "arrival_id")]
+    accepted = rows_of(as_live(complete(live)), "arrival_id")
     return one_by_one(accepted, LIMIT, rows_of(store.read(), "source_id"))
 
 
@@ -79,7 +80,7 @@ def assert_holds(history, expected):
     assert held == [{name: row[name] for name in history.columns} for row in expected]
 
 
-def test_seeded_features_and_history_survive_crashes(spark, odd_data, store, tmp_path, crash_after_a_write, short_blocks):
+def test_seeded_features_survive_crashes(spark, odd_data, store, tmp_path, crash_after_a_write, short_blocks):
     live = arrivals(spark, odd_data)
     start = partial(start_features, spec=SPEC, limit=LIMIT, seed=store.path)
     feed_with_crashes(live, "arrival_id", tmp_path, start, crash_after_a_write)
@@ -101,7 +102,8 @@ def test_a_history_too_short_for_the_windows_is_refused(spark, odd_data, tmp_pat
 
 def test_the_late_report_survives_crashes(spark, odd_data, tmp_path, crash_after_a_write):
     feed_with_crashes(arrivals(spark, odd_data), "arrival_id", tmp_path, start_late_report, crash_after_a_write)
-    assert_same_table(read_batches(spark, str(tmp_path / "late")).toArrow(), run_sql(odd_data, streams_sql.LATE_ARRIVALS))
+    late = read_batches(spark, str(tmp_path / "late"))
+    assert_same_table(late.toArrow(), run_sql(odd_data, streams_sql.LATE_ARRIVALS))
 
 
 def test_the_intake_survives_crashes(spark, odd_data, tmp_path, crash_after_a_write):

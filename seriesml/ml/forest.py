@@ -21,8 +21,8 @@ from seriesml.concurrency import MAX_CONCURRENT_JOBS, concurrently
 from seriesml.functions.columns import is_binary, ratio
 from seriesml.functions.trees import BYTES_PER_NODE, NODE_COLUMNS, Pruning, Trees, deepest, from_nodes, votes
 from seriesml.ml.persistence import StoredModel
-from seriesml.operators.lookup import broadcast_limit
 from seriesml.operators.reshape import POSITION, positions, with_names
+from seriesml.settings import broadcast_bytes, shuffle_partitions
 from seriesml.storage import cached, materialize, scratch_folder
 
 FEATURES = "features"
@@ -151,8 +151,8 @@ def examples(df: DataFrame, id_col: str = "row_id") -> Iterator[Examples]:
     counts = class_counts(df)
     if not counts:
         raise ValueError("There is no row with label 0 or 1 to learn from")
-    most_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = max(2, min(most_partitions, math.ceil(sum(counts.values()) / _ROWS_PER_PARTITION)))
+    needed = math.ceil(sum(counts.values()) / _ROWS_PER_PARTITION)
+    n_partitions = max(2, min(needed, shuffle_partitions(df.sparkSession)))
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     # MLlib draws the bootstrap by a row's position, so a recomputed partition must come back in the same order.
     rows = (
@@ -212,7 +212,7 @@ class ForestModel(StoredModel):
         """The trees, broadcast. A forest grows with its training data, so a large one comes in groups that fit."""
         if self._whole is None:
             n_trees, size = self.settings.n_estimators, self.nodes.count() * BYTES_PER_NODE
-            n_groups = min(n_trees, math.ceil(size / broadcast_limit(self.nodes)))
+            n_groups = min(n_trees, math.ceil(size / broadcast_bytes(self.nodes.sparkSession)))
             if n_groups > 1:
                 for trees in np.array_split(range(n_trees), n_groups):
                     yield _broadcast(self.nodes.where(F.col("tree").isin(trees.tolist())))

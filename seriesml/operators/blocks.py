@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesml.settings import min_block_rows, shuffle_partitions
+
 BLOCK = "_block"
 CONTEXT = "_context"
 BEFORE, WITHIN, AFTER = "_before", "_within", "_after"
 
-MIN_BLOCK_ROWS_SETTING = "spark.seriesml.minBlockRows"
-MIN_BLOCK_ROWS = 10_000
 MAX_BLOCKS = 32_768
 _BLOCKS_PER_PARTITION = 16
 _SAMPLES_PER_BLOCK = 32
@@ -53,10 +53,9 @@ class Blocks:
         ``df`` is scanned several times, mostly for its keys alone, so materialize it first if it is costly to
         compute. Rows that tie in ``order`` stay in one block.
         """
-        conf = df.sparkSession.conf
         n_rows = df.count()
-        n_blocks = min(max_blocks, _BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-        block_rows = max(int(conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))), math.ceil(n_rows / n_blocks))
+        n_blocks = min(max_blocks, _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession))
+        block_rows = max(min_block_rows(df.sparkSession), math.ceil(n_rows / n_blocks))
         series_hash = F.xxhash64(F.lit(0), *series)
         key = F.struct(series_hash.alias("series"), *(F.col(name).alias(f"key{i}") for i, name in enumerate(order)))
         cuts = _sample_cuts(df, key, block_rows) if n_rows > block_rows else []

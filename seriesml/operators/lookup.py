@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from seriesml.functions.columns import quoted
 from seriesml.operators.blocks import Blocks
-
-BROADCAST_BYTES_SETTING = "spark.seriesml.broadcastBytes"
-BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+from seriesml.settings import broadcast_bytes
 
 
 class Lookup:
@@ -29,7 +23,7 @@ class Lookup:
     @cached_property
     def fits_broadcast(self) -> bool:
         size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        return (size or 0) <= broadcast_limit(self.table)
+        return (size or 0) <= broadcast_bytes(self.table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Append the table's columns to ``rows``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.

@@ -69,7 +69,7 @@ def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "stream")
     ImputingScaler(SIGNALS).fit(split_archive(spark, data_dir).train).save(f"{output}/scaler")
     stream = stream_table(spark, table_path(data_dir, "live_readings"))
-    readings.start_scaling(stream, f"{output}/scaler", output).awaitTermination()
+    readings.start_scaling(stream, output, f"{output}/scaler").awaitTermination()
     return read_batches(spark, f"{output}/scaled").select("arrival_id", "provider", *SIGNALS, "n_outside")
 
 

@@ -151,8 +151,8 @@ class Versions:
 class VersionedTable(Versions):
     """A Parquet table that is replaced atomically."""
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.latest_path())
+    def read(self, version: int | None = None) -> DataFrame:
+        return self.spark.read.parquet(self.latest_path() if version is None else self.path(version))
 
     def write(self, df: DataFrame, version: int) -> None:
         write_table(df, self.path(version))

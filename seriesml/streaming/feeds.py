@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import posixpath
 import uuid
 from collections.abc import Callable
@@ -11,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesml.settings import shuffle_partitions
 from seriesml.storage import rename
 
+# These keep a micro-batch within what a cluster can cache, however large the backlog is.
+FILES_PER_BATCH = 10_000
+_BACKFILL_ROWS_PER_PARTITION = 2_000_000
+
 
 def stream_table(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, max_files: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, max_files: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet file or folder at ``path``, and any files added later, as a stream.
 
@@ -31,7 +37,7 @@ def stream_table(
 
 
 def deliver(rows: DataFrame, inbox: str) -> None:
-    """Add rows to an inbox. They appear all at once, so a running job never meets later ones before earlier ones."""
+    """Add rows to an inbox. Where renaming a folder is atomic, a running job never meets only a part of them."""
     name = uuid.uuid4().hex
     rows.write.parquet(f"{inbox}/pending-{name}")
     rename(rows.sparkSession, f"{inbox}/pending-{name}", f"{inbox}/delivery-{name}")
@@ -49,14 +55,13 @@ def increments(table: DataFrame, arrival: str, n: int) -> list[DataFrame]:
     return [table.where(begun & ~passed) for begun, passed in zip(reached, reached[1:])]
 
 
-def backfill(
-    table: DataFrame, arrival: str, inbox: str, start_job: Callable[[DataFrame], StreamingQuery], n: int = 2
-) -> None:
+def backfill(table: DataFrame, arrival: str, inbox: str, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Feed a stored table to a streaming job in order of ``arrival``, whatever the order of its files.
 
-    The rows are delivered to the ``inbox`` folder in ``n`` increments. The job works off each and stops, and resumes
-    from its checkpoint for the next.
+    The rows are delivered to the ``inbox`` folder in two or more increments of bounded size. The job works off each
+    and stops, and resumes from its checkpoint for the next.
     """
-    for increment in increments(table, arrival, n):
+    most_rows = _BACKFILL_ROWS_PER_PARTITION * shuffle_partitions(table.sparkSession)
+    for increment in increments(table, arrival, max(2, math.ceil(table.count() / most_rows))):
         deliver(increment, inbox)
         start_job(inbox_stream(table.sparkSession, inbox, table.schema)).awaitTermination()

@@ -88,11 +88,12 @@ def _history_before_batch(arrivals: DataFrame, limit: int, seed: str | None, see
             yield pd.DataFrame(_fold(nothing, np.concatenate([_frame_records(frame) for frame in group]), limit))
 
     def update(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        history, new = _records(state.get) if state.exists else nothing, nothing
+        seeded = new = nothing
         for frame in frames:
             rows, is_seed = _frame_records(frame), frame["is_seed"].to_numpy()
-            history = _fold(np.concatenate([history, rows[is_seed]]), nothing, limit)
+            seeded = _fold(np.concatenate([seeded, rows[is_seed]]), nothing, limit)
             new = _fold(nothing, np.concatenate([new, rows[~is_seed]]), limit)
+        history = _records(state.get) if state.exists else seeded
         if len(history) or not seeded_only:
             kept = _fold(history, new, limit)
             state.update(tuple(kept[name].tolist() for name in _DTYPE.names))
@@ -102,7 +103,7 @@ def _history_before_batch(arrivals: DataFrame, limit: int, seed: str | None, see
     updates = _encode(arrivals).mapInPandas(reduce_partition, _RECORD).withColumn("is_seed", F.lit(False))
     if seed is not None:
         # As a second source, the seed is read in the first micro-batch and, thanks to the checkpoint, never again.
-        seeds = _encode(stream_table(arrivals.sparkSession, seed))
+        seeds = _encode(stream_table(arrivals.sparkSession, seed, max_files=None))
         updates = updates.unionByName(seeds.withColumn("is_seed", F.lit(True)))
     grouped = updates.groupBy("provider")
     return _decode(grouped.applyInPandasWithState(update, _RECORD, _STATE, "append", GroupStateTimeout.NoTimeout))
@@ -121,8 +122,10 @@ def start_with_history(
     """Call ``handle(rows, history, batch_id)`` for each micro-batch of ``stream``.
 
     ``accepted`` is the part of the stream that joins history, with the history columns. ``history`` holds the earlier
-    readings of the providers that occur in it, at most ``limit`` each. ``seed`` is the path of a history table to start
-    from; with ``seeded_only``, providers that it lacks never get a history. Idle providers do not expire.
+    readings of the providers that occur in it, at most ``limit`` each. Idle providers do not expire.
+
+    ``seed`` is the path of a history table to start from; with ``seeded_only``, providers that it lacks get no history.
+    Restarting with a newer seed adds the providers that are new in it and leaves the others as they are.
     """
     if limit < 1:
         raise ValueError(f"A history must hold at least one reading, not {limit}")

@@ -29,8 +29,8 @@ def start_daily_metrics(scores: DataFrame, output: str, every: str | None = None
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if table.is_published(batch_id):
             return
-        if table.latest() is not None:
-            changed = changed.unionByName(table.read().join(changed, _KEYS, "left_anti"))
+        if batch_id > 0:
+            changed = changed.unionByName(table.read(batch_id - 1).join(changed, _KEYS, "left_anti"))
         table.write(changed, batch_id)
 
     dated = scores.where(F.col("datetime").isNotNull()).withColumn("day", F.col("datetime").cast("date"))

@@ -67,7 +67,7 @@ def start_late_report(arrivals: DataFrame, output: str, every: str | None = None
     return start_history(arrivals, output, {"late": late_arrivals}, limit=2, every=every)
 
 
-def start_scaling(arrivals: DataFrame, scaler_path: str, output: str, every: str | None = None) -> StreamingQuery:
+def start_scaling(arrivals: DataFrame, output: str, scaler_path: str, every: str | None = None) -> StreamingQuery:
     """Append readings to ``output/scaled``, filled and scaled by a stored scaler, with ``n_outside`` its range."""
     scaler = ImputingScalerModel.load(scaler_path)
 

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from seriesml.operators.blocks import MIN_BLOCK_ROWS_SETTING
-from seriesml.operators.lookup import BROADCAST_BYTES_SETTING
+from seriesml.settings import BROADCAST_BYTES, MIN_BLOCK_ROWS
 
 # Makes small inputs take the paths meant for large ones: series are cut, and lookups are too big to broadcast.
-TINY_LIMITS = {MIN_BLOCK_ROWS_SETTING: "5", BROADCAST_BYTES_SETTING: "1"}
-SHORT_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "5"}
+TINY_LIMITS = {MIN_BLOCK_ROWS: "5", BROADCAST_BYTES: "1"}
+SHORT_BLOCKS = {MIN_BLOCK_ROWS: "5"}
 
 
 @contextmanager

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seriesml.operators.blocks import BLOCK, MIN_BLOCK_ROWS, Blocks
+from seriesml.operators.blocks import BLOCK, Blocks
 from seriesml.operators.lookup import Lookup
 from seriesml.operators.quantiles import exact_quantiles, value_counts
+from seriesml.settings import min_block_rows
 from tests.support import TINY_LIMITS, assert_same_table, settings
 
 ORDER = ["time", "id"]
@@ -75,7 +76,7 @@ def test_quantiles(skewed):
 def test_a_dominant_series_is_spread_even_if_its_clock_stands_still(spark):
     rows = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS series", "0 AS time")
     sizes = Blocks.cut(rows, ["series"], ORDER).rows.groupBy("series", BLOCK).count()
-    assert sizes.agg(F.max("count")).first()[0] < 3 * MIN_BLOCK_ROWS
+    assert sizes.agg(F.max("count")).first()[0] < 3 * min_block_rows(spark)
     assert sizes.where("series >= 0").count() == 1000
 
 

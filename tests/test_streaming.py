@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from seriesml.ml.forest import ForestSettings
+from seriesml.ml.scaling import ImputingScaler
 from seriesml.operators.cleaning import complete, incomplete
 from seriesml.operators.features import FeatureSpec
 from seriesml.operators.history import as_live
@@ -17,13 +18,14 @@ from seriesml.plans.history_store import HistoryStore
 from seriesml.plans.retraining import model_health, retrain_if_degraded
 from seriesml.queries import ingestion_sql, streams_sql
 from seriesml.queries.inputs import archive, arrivals, split_archive
+from seriesml.schema import SIGNALS
 from seriesml.sources.tables import read_table
 from seriesml.storage import Versions
 from seriesml.streaming import batches, monitoring
 from seriesml.streaming.batches import read_batches
 from seriesml.streaming.feeds import deliver, inbox_stream, increments
 from seriesml.streaming.history import held_history
-from seriesml.streaming.readings import start_features, start_late_report
+from seriesml.streaming.readings import start_features, start_history, start_late_report, start_scaling
 from seriesml.streaming.requests import start_intake, start_scorer
 from tests.brute_force import features_of_last, one_by_one
 from tests.odd_tables import request_body
@@ -94,6 +96,19 @@ def test_seeded_features_survive_crashes(spark, odd_data, store, tmp_path, crash
     assert read_batches(spark, str(tmp_path / "quarantine")).count() == live.count() - len(emitted)
 
 
+def test_a_newer_seed_only_adds_providers(spark, odd_data, store, tmp_path):
+    live, output = arrivals(spark, odd_data), str(tmp_path / "job")
+    silence = inbox_stream(spark, str(tmp_path / "inbox"), live.schema)
+    start_history(silence, output, limit=LIMIT, seed=store.path).awaitTermination()
+    seeded = rows_of(store.read())
+
+    store.merge(live)
+    start_history(silence, output, limit=LIMIT, seed=store.path).awaitTermination()
+    added = [row for row in rows_of(store.read()) if row["provider"] not in column(seeded, "provider")]
+    assert added
+    assert_holds(held_history(spark, output), seeded + added)
+
+
 def test_a_history_too_short_for_the_windows_is_refused(spark, odd_data, tmp_path):
     stream = inbox_stream(spark, str(tmp_path), arrivals(spark, odd_data).schema)
     with pytest.raises(ValueError, match="too short"):
@@ -106,6 +121,15 @@ def test_the_late_report_survives_crashes(spark, odd_data, tmp_path, crash_after
     assert_same_table(late.toArrow(), run_sql(odd_data, streams_sql.LATE_ARRIVALS))
 
 
+def test_scaling_survives_crashes(spark, odd_data, tmp_path, crash_after_a_write):
+    scaler_path = str(tmp_path / "scaler")
+    ImputingScaler(SIGNALS).fit(split_archive(spark, odd_data).train).save(scaler_path)
+    start = partial(start_scaling, scaler_path=scaler_path)
+    feed_with_crashes(arrivals(spark, odd_data), "arrival_id", tmp_path, start, crash_after_a_write)
+    expected = run_sql(odd_data, streams_sql.SCALED_ARRIVALS)
+    assert_same_table(read_batches(spark, str(tmp_path / "scaled")).select(expected.column_names).toArrow(), expected)
+
+
 def test_the_intake_survives_crashes(spark, odd_data, tmp_path, crash_after_a_write):
     requests = read_table(spark, odd_data, "score_requests")
     feed_with_crashes(requests, "request_id", tmp_path, start_intake, crash_after_a_write)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -30,6 +31,11 @@ def double_array(names: Iterable[str]) -> Column:
     return F.expr(f"array({values})").cast("array<double>")
 
 
+def literal_array(values: Iterable[object], element_type: str) -> Column:
+    """A constant array. ``lit`` would take a call into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def evaluated_once(*columns: Column) -> Column:
     """The columns, behind a generator, so that later filters are not pushed into them and repeat their work."""
     return F.inline_outer(F.array(F.struct(*columns)))

@@ -18,15 +18,18 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesml.functions.columns import quoted
 from seriesml.settings import min_block_rows, shuffle_partitions
 
 BLOCK = "_block"
 CONTEXT = "_context"
 BEFORE, WITHIN, AFTER = "_before", "_within", "_after"
+_MARGIN = "_margin"
 
 MAX_BLOCKS = 32_768
 _BLOCKS_PER_PARTITION = 16
 _SAMPLES_PER_BLOCK = 32
+_MARGIN_SHARE = 1 / 16
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -37,14 +40,16 @@ _EXACT_TIMES = {
 class Blocks:
     """A table whose rows carry a ``BLOCK`` number that rises along the order of their series.
 
-    ``is_long`` selects the rows of the series that were cut, and is ``None`` if there are none.
+    ``is_long`` selects the rows of the series that were cut, and ``in_margin`` those of them that lie shortly before a
+    cut. Both are ``None`` if no series was cut.
     """
 
     rows: DataFrame
     series: tuple[str, ...]
     order: tuple[str, ...]
     n_rows: int
-    is_long: Column | None
+    is_long: Column | None = None
+    in_margin: Column | None = None
 
     @classmethod
     def cut(cls, df: DataFrame, series: Sequence[str], order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> Blocks:
@@ -56,13 +61,20 @@ class Blocks:
         n_rows = df.count()
         n_blocks = min(max_blocks, _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession))
         block_rows = max(min_block_rows(df.sparkSession), math.ceil(n_rows / n_blocks))
-        series_hash = F.xxhash64(F.lit(0), *series)
-        key = F.struct(series_hash.alias("series"), *(F.col(name).alias(f"key{i}") for i, name in enumerate(order)))
-        cuts = _sample_cuts(df, key, block_rows) if n_rows > block_rows else []
-        if not cuts:
-            return cls(df.withColumn(BLOCK, F.lit(0)), tuple(series), tuple(order), n_rows, None)
-        is_long = series_hash.isin(sorted({json.loads(cut)["series"] for cut in cuts}))
-        return cls(_with_block(df, F.when(is_long, key), cuts), tuple(series), tuple(order), n_rows, is_long)
+        series_hash = f"xxhash64({', '.join(['0', *map(quoted, series)])})"
+        key = F.struct(F.expr(series_hash).alias("series"), *(F.col(c).alias(f"key{i}") for i, c in enumerate(order)))
+        sampled = _sample_cuts(df, key, block_rows) if n_rows > block_rows else []
+        if not sampled:
+            return cls(df.withColumn(BLOCK, F.lit(0)), tuple(series), tuple(order), n_rows)
+
+        cuts, margin_starts = zip(*sampled)
+        long_series = dict.fromkeys(f"{json.loads(cut)['series']}L" for cut in cuts)
+        is_long = F.expr(f"{series_hash} IN ({', '.join(long_series)})")
+        # With the very type of the parsed cuts, the key is not converted again for every comparison.
+        key_type = df.select(key).schema.toNullable()[0].dataType
+        key = F.when(is_long, key.cast(key_type))
+        rows, in_margin = _with_block(df, key, cuts, key_type), _has_reached(key, margin_starts, key_type)
+        return cls(rows, tuple(series), tuple(order), n_rows, is_long, in_margin)
 
     @property
     def window(self) -> WindowSpec:
@@ -123,20 +135,32 @@ class Blocks:
         return rows.fillna(0, [BEFORE, AFTER])
 
     def with_context(self, reach: int) -> DataFrame:
-        """Give every block copies of at least the ``reach`` rows before it, marked in ``CONTEXT``."""
-        own = self.rows.withColumn(CONTEXT, F.lit(False))
+        """Give every block copies of at least the ``reach`` rows before it, marked in ``CONTEXT``.
+
+        Normally only the margin of the block before is copied. Exact counts tell where that is too short, and there
+        the rest of that block, or even further ones, are copied too. No row has to be sorted for this.
+        """
         if self.is_long is None or reach == 0:
-            return own
-        # The end of a block serves the next block, and further ones while those in between are shorter than the reach.
-        within_reach = Window.partitionBy(*self.series).orderBy("end").rangeBetween(0, reach - 1)
+            return self.rows.withColumn(CONTEXT, F.lit(False))
+        rows = self.rows.withColumn(_MARGIN, self.in_margin)
+        keys = (*self.series, BLOCK, _MARGIN)
+        along_pieces = Window.partitionBy(*self.series).orderBy(BLOCK, _MARGIN)
+        within_reach = Window.partitionBy(*self.series).orderBy("_end").rangeBetween(0, reach - 1)
+        next_block = F.nullif(F.lead(BLOCK).over(along_pieces), F.col(BLOCK))
         targets = (
-            self._per_block(F.count("*").alias("n"))
-            .withColumns({"end": F.sum("n").over(self._along_blocks), "next": F.lead(BLOCK).over(self._along_blocks)})
-            .select(*self.series, BLOCK, F.collect_list("next").over(within_reach).alias("_targets"))
+            rows.where(self.is_long)
+            .groupBy(*keys)
+            .agg(F.count("*").alias(WITHIN))
+            .withColumns({"_end": F.sum(WITHIN).over(along_pieces), "_next": next_block})
+            .select(*keys, F.collect_list("_next").over(within_reach).alias("_targets"))
+        )
+        own_and_targets = F.array_prepend(F.coalesce("_targets", F.array()), F.col(BLOCK))
+        return (
+            self._attach(rows, targets, _MARGIN)
+            .select("*", F.posexplode_outer(own_and_targets).alias("_copy", "_target"))
+            .withColumns({BLOCK: F.col("_target"), CONTEXT: F.col("_copy") > 0})
+            .drop(_MARGIN, "_targets", "_copy", "_target")
         )
-        copies = self._attach(self.ends_of_long_blocks(self.order, reach), targets)
-        copies = copies.withColumn(BLOCK, F.explode("_targets")).drop("_targets")
-        return own.unionByName(copies.withColumn(CONTEXT, F.lit(True)))
 
     def with_lags(self, lags: Mapping[str, tuple[str, int]]) -> DataFrame:
         """For each ``name: (column, distance)``, add the column's value that many rows earlier in the series."""
@@ -172,37 +196,41 @@ class Blocks:
         sums = (F.sum(amount).alias(name + WITHIN) for name, amount in amounts.items())
         return self._per_block(*sums).withColumns(sides)
 
-    def _attach(self, rows: DataFrame, per_block: DataFrame) -> DataFrame:
+    def _attach(self, rows: DataFrame, per_block: DataFrame, *more_keys: str) -> DataFrame:
         # A struct key also matches series whose key is null.
-        key = F.struct(*self.series, BLOCK)
-        small = per_block.withColumn("_key", key).drop(*self.series, BLOCK)
+        key = F.struct(*self.series, BLOCK, *more_keys)
+        small = per_block.withColumn("_key", key).drop(*self.series, BLOCK, *more_keys)
         return rows.withColumn("_key", key).join(F.broadcast(small), "_key", "left").drop("_key")
 
 
-def _sample_cuts(df: DataFrame, key: Column, block_rows: int) -> list[str]:
-    """Ascending keys, as JSON, that lie about ``block_rows`` rows apart inside the series which are that long."""
+def _sample_cuts(df: DataFrame, key: Column, block_rows: int) -> list[tuple[str, str]]:
+    """Ascending keys about ``block_rows`` apart inside long series, each with a key shortly before it, all as JSON."""
     step = min(_SAMPLES_PER_BLOCK, block_rows)
     sample = df.sample(step / block_rows, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
 
-    def is_cut(sampled: Column, index: Column) -> Column:
+    def cut_at(sampled: Column, index: Column) -> Column:
         well_inside_series = sampled["series"] == F.get("keys", index - math.ceil(step / 2))["series"]
-        return (index % step == 0) & well_inside_series
+        margin_start = F.get("keys", index - math.ceil(step * _MARGIN_SHARE))
+        texts = F.array(F.to_json(sampled, _EXACT_TIMES), F.to_json(margin_start, _EXACT_TIMES))
+        return F.when((index % step == 0) & well_inside_series, texts)
+
+    return sample.select(F.array_compact(F.transform("keys", cut_at))).first()[0]
+
 
-    return sample.select(F.transform(F.filter("keys", is_cut), lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
+def _has_reached(key: Column, keys_by_block: Sequence[str], key_type: T.DataType) -> Column:
+    bounds = F.from_json(F.lit(f"[{','.join(keys_by_block)}]"), T.ArrayType(key_type), _EXACT_TIMES)
+    return (key >= F.get(bounds, BLOCK)).eqNullSafe(True)
 
 
-def _with_block(df: DataFrame, key: Column, cuts: Sequence[str]) -> DataFrame:
+def _with_block(df: DataFrame, key: Column, cuts: Sequence[str], key_type: T.DataType) -> DataFrame:
     """Add as ``BLOCK`` how many of the ``cuts`` are at most ``key``.
 
     This is a binary search with one projection per step, each holding the cuts that the step can probe. Unlike a loop
     in a higher-order function it compiles, which makes it about ten times faster.
     """
-    # With the very type of the parsed cuts, the key is not converted again at every step.
-    cuts_type = T.ArrayType(df.select(key).schema.toNullable()[0].dataType)
-    rows = df.withColumns({"_key": key.cast(cuts_type.elementType), BLOCK: F.lit(0)})
+    rows = df.withColumns({"_key": key, BLOCK: F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
         probed = cuts[(1 << power) - 1 :: 2 << power]
-        cut = F.get(F.from_json(F.lit(f"[{','.join(probed)}]"), cuts_type, _EXACT_TIMES), BLOCK)
-        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(F.col("_key") >= cut, 1).otherwise(0))
+        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + _has_reached(F.col("_key"), probed, key_type).cast("int"))
     # The generator stops optimizer rules from inlining the steps, which would double the expression with each.
     return rows.withColumn(BLOCK, F.explode_outer(F.array(BLOCK))).drop("_key")

@@ -21,6 +21,7 @@ from seriesml.functions.rolling import STATISTICS, arrival_tape, window_statisti
 from seriesml.operators.blocks import BLOCK, CONTEXT, MAX_BLOCKS, Blocks
 from seriesml.operators.cleaning import finite_signals
 from seriesml.schema import MAIN_SIGNALS, TIME_ORDER, require_columns
+from seriesml.settings import min_block_rows, shuffle_partitions
 
 # An optional input column that lists the window sizes of the row's series.
 WINDOWS = "windows"
@@ -106,7 +107,7 @@ def add_features(
     if spec.rolling or history_limit is not None:
         rows = blocks.with_context(spec.reach if history_limit is None else history_limit)
         rows = rows.withColumn(CONTEXT, F.col(CONTEXT) | ~wanted)
-        return _widen(_sorted_by_block(rows, spec), spec, history_limit, by_arrival=False)
+        return _widen(_sorted_by_block(blocks, rows, *spec.order), spec, history_limit, by_arrival=False)
     changes = {name: F.col(signal) - F.col(name) for name, (signal, _) in spec.differences.items()}
     return blocks.with_lags(spec.differences).where(wanted).withColumns(changes)
 
@@ -126,7 +127,8 @@ def add_online_features(
     if blocks.is_long is not None:
         rows = rows.unionByName(_latest_of_earlier_blocks(blocks, spec, keep).withColumn(CONTEXT, F.lit(True)))
     context_then_arrivals = F.when(~F.col(CONTEXT), F.col(arrival))
-    return _widen(_sorted_by_block(rows, spec, context_then_arrivals), spec, history_limit, by_arrival=True)
+    in_order = _sorted_by_block(blocks, rows, context_then_arrivals, *spec.order)
+    return _widen(in_order, spec, history_limit, by_arrival=True)
 
 
 def rolling_by_size(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
@@ -156,7 +158,7 @@ def rolling_by_size(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
 
     added = [T.StructField("window_size", T.LongType()), *(T.StructField(name, T.DoubleType()) for name in names)]
     schema = T.StructType([*blocks.rows.select(kept).schema, *added])
-    return _sorted_by_block(blocks.with_context(reach), spec).mapInArrow(derive, schema)
+    return _sorted_by_block(blocks, blocks.with_context(reach), *spec.order).mapInArrow(derive, schema)
 
 
 def _checked(df: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -164,8 +166,11 @@ def _checked(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     return finite_signals(df, spec.signals)
 
 
-def _sorted_by_block(rows: DataFrame, spec: FeatureSpec, *leading: Column) -> DataFrame:
-    return rows.repartition(spec.series, BLOCK).sortWithinPartitions(spec.series, BLOCK, *leading, *spec.order)
+def _sorted_by_block(blocks: Blocks, rows: DataFrame, *order: Column | str) -> DataFrame:
+    # Rows become many times wider afterwards, so partitions are sized by rows and not coalesced by their bytes.
+    spark, keys = rows.sparkSession, (*blocks.series, BLOCK)
+    n_partitions = min(shuffle_partitions(spark), 1 + blocks.n_rows // min_block_rows(spark))
+    return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys, *order)
 
 
 def _by_time(rows: pa.Table | pa.RecordBatch, *keys: str) -> np.ndarray:

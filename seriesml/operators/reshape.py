@@ -5,13 +5,12 @@ A few aggregates grouped by column compile to far less code, and run faster, tha
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import double_array
+from seriesml.functions.columns import double_array, literal_array
 
 POSITION, VALUE = "_position", "_value"
 
@@ -25,7 +24,7 @@ def stacked(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
 
 def with_names(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Replace ``POSITION`` by the column's name."""
-    names = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    names = literal_array(columns, "string")
     return df.withColumn(POSITION, names[F.col(POSITION)]).withColumnRenamed(POSITION, name)
 
 

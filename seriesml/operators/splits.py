@@ -8,49 +8,70 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import any_of, count_true, from_epoch_micros, to_epoch_micros, total
+from seriesml.functions.columns import any_of, count_true, from_epoch_micros, literal_array, to_epoch_micros, total
 from seriesml.operators.blocks import BLOCK, Blocks
 from seriesml.operators.cleaning import placed
 from seriesml.operators.quantiles import SKETCH_ACCURACY
 from seriesml.schema import N_FOLDS, TEST_FRACTION, TIME_ORDER
 
 
+class _Extent(NamedTuple):
+    """A block's number, the positions of its rows, and their first and last time in microseconds."""
+
+    block: int
+    positions: range
+    first: int
+    last: int
+
+    def overlaps(self, wanted: range) -> bool:
+        return self.positions.start < wanted.stop and wanted.start < self.positions.stop
+
+
 class Timeline:
-    """Readings of all providers in one order, addressed by position from 0."""
+    """Placed readings of all providers in one order, addressed by position from 0."""
 
     def __init__(self, readings: DataFrame):
-        self._blocks = Blocks.cut(readings.select(*TIME_ORDER), (), TIME_ORDER)
+        self._blocks = Blocks.cut(readings, (), TIME_ORDER)
         self.length = self._blocks.n_rows
 
+    def at(self, *ranges: range) -> DataFrame:
+        """The readings at some positions, which they get as ``seq``. Only the blocks that hold them are sorted."""
+        rows, start = self._blocks.rows, F.lit(0).cast("long")
+        if self._blocks.is_long is not None:
+            starts = {extent.block: extent.positions.start for extent in self._extents}
+            start = literal_array(map(starts.get, range(max(starts) + 1)), "long")[F.col(BLOCK)]
+            rows = rows.where(self._in_blocks_of(ranges))
+        seq = F.col("seq")
+        numbered = rows.withColumn("seq", start + F.row_number().over(self._blocks.window) - 1)
+        return numbered.where(any_of((wanted.start <= seq) & (seq < wanted.stop) for wanted in ranges)).drop(BLOCK)
+
     def before(self, positions: Sequence[int]) -> list[Column]:
         """For each position, the predicate that selects the readings before it."""
-        found = (
-            self._rows_near(positions)
-            .withColumn("position", F.col("start") + F.row_number().over(self._blocks.window) - 1)
-            .where(F.col("position").isin(list(positions)))
-            .select("position", to_epoch_micros("datetime"), "row_id")
-            .collect()
-        )
-        predicates = {position: _precedes(micros, row_id) for position, micros, row_id in found}
+        found = self.at(*(range(position, position + 1) for position in positions))
+        keys = found.select("seq", to_epoch_micros("datetime"), "row_id").collect()
+        predicates = {position: _precedes(micros, row_id) for position, micros, row_id in keys}
         return [predicates.get(position, F.lit(True)) for position in positions]
 
-    def _rows_near(self, positions: Sequence[int]) -> DataFrame:
-        """The blocks that hold the positions, each with its ``start``. Their time ranges reach the scan."""
-        rows = self._blocks.rows
-        if self._blocks.is_long is None:
-            return rows.withColumn("start", F.lit(0))
-        first, last = to_epoch_micros(F.min("datetime")), to_epoch_micros(F.max("datetime"))
-        start, starts, ranges = 0, [F.lit(None).cast("long")], []
-        for block, size, *bounds in sorted(rows.groupBy(BLOCK).agg(F.count("*"), first, last).collect()):
-            if any(start <= position < start + size for position in positions):
-                starts.append(F.when(F.col(BLOCK) == block, start))
-                ranges.append(F.col("datetime").between(*map(_time, bounds)))
+    @cached_property
+    def _extents(self) -> list[_Extent]:
+        times = to_epoch_micros(F.min("datetime")), to_epoch_micros(F.max("datetime"))
+        extents, start = [], 0
+        for block, size, first, last in sorted(self._blocks.rows.groupBy(BLOCK).agg(F.count("*"), *times).collect()):
+            extents.append(_Extent(block, range(start, start + size), first, last))
             start += size
-        return rows.where(any_of(ranges)).withColumn("start", F.coalesce(*starts)).where(F.col("start").isNotNull())
+        return extents
+
+    def _in_blocks_of(self, ranges: Sequence[range]) -> Column:
+        """Selects the blocks that hold some positions. The separate condition on time lets the scan skip files."""
+        runs = [[extent for extent in self._extents if extent.overlaps(wanted)] for wanted in ranges]
+        in_time = any_of(F.col("datetime").between(_time(run[0].first), _time(run[-1].last)) for run in runs if run)
+        return in_time & any_of(F.col(BLOCK).between(run[0].block, run[-1].block) for run in runs if run)
 
 
 def _time(micros: int) -> Column:
@@ -84,20 +105,20 @@ class TimeSplit:
         """All readings, with ``split`` as ``train`` or ``test``."""
         return self.readings.withColumn("split", F.when(self.in_train, "train").otherwise("test"))
 
-    def require_both_sides(self) -> TimeSplit:
-        if not self.n_train or not self.n_test:
-            raise ValueError(f"The split leaves a side empty: {self.n_train} training and {self.n_test} test rows")
-        return self
+
+def side_sizes(n_rows: int, test_fraction: float) -> tuple[int, int]:
+    """The numbers of training and of test rows."""
+    if not 0 < test_fraction < 1:
+        raise ValueError(f"The test fraction must lie strictly between 0 and 1, not {test_fraction}")
+    n_test = int(test_fraction * n_rows)
+    return n_rows - n_test, n_test
 
 
 def split_by_time(readings: DataFrame, test_fraction: float = TEST_FRACTION) -> TimeSplit:
     """Hold out exactly the latest ``floor(test_fraction * n)`` of the ``n`` readings with a provider and a time."""
-    if not 0 < test_fraction < 1:
-        raise ValueError(f"The test fraction must lie strictly between 0 and 1, not {test_fraction}")
     readings = placed(readings)
     timeline = Timeline(readings)
-    n_test = int(test_fraction * timeline.length)
-    n_train = timeline.length - n_test
+    n_train, n_test = side_sizes(timeline.length, test_fraction)
     return TimeSplit(readings, timeline.before([n_train])[0], n_train, n_test)
 
 

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureModel, FeatureStage
 from seriesml.ml.scaling import ImputingScaler
-from seriesml.operators.blocks import Blocks
-from seriesml.operators.cleaning import normalize, unplaced
+from seriesml.operators.cleaning import normalize, placed, unplaced
 from seriesml.operators.features import WINDOWS, rolling_by_size
 from seriesml.operators.lookup import Lookup
 from seriesml.operators.reshape import POSITION, VALUE, stacked, with_names
 from seriesml.operators.sampling import configured_plan
-from seriesml.operators.splits import TimeSplit, split_by_time
-from seriesml.schema import TEST_FRACTION, TIME_ORDER
+from seriesml.operators.splits import Timeline, TimeSplit, side_sizes, split_by_time
+from seriesml.schema import TEST_FRACTION
 from seriesml.sources.tables import load_readings
 from seriesml.storage import write_table, write_tables
 
@@ -34,13 +33,12 @@ def store_normalized(readings: DataFrame, output: str) -> DataFrame:
 
 def store_split(readings: DataFrame, output: str, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Write ``output/train`` and ``output/test``, with ``seq`` numbering all readings from 0, and return both."""
-    split = split_by_time(readings, test_fraction).require_both_sides()
-
-    def numbered(side: DataFrame, first: int) -> DataFrame:
-        return Blocks.cut(side, (), TIME_ORDER).numbered("seq").withColumn("seq", F.col("seq") + (first - 1))
-
-    sides = {"train": lambda: numbered(split.train, 0), "test": lambda: numbered(split.test, split.n_train)}
-    return _both_sides(write_tables(readings.sparkSession, output, sides))
+    timeline = Timeline(placed(readings))
+    n_train, n_test = side_sizes(timeline.length, test_fraction)
+    if not n_train or not n_test:
+        raise ValueError(f"The split leaves a side empty: {n_train} training and {n_test} test rows")
+    train, test = timeline.at(range(n_train)), timeline.at(range(n_train, timeline.length))
+    return _both_sides(write_tables(readings.sparkSession, output, {"train": lambda: train, "test": lambda: test}))
 
 
 def _both_sides(tables: dict[str, DataFrame]) -> DataFrame:

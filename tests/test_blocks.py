@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from seriesml.operators.blocks import BLOCK, Blocks
+from seriesml.operators.blocks import BLOCK, CONTEXT, Blocks
 from seriesml.operators.lookup import Lookup
 from seriesml.operators.quantiles import exact_quantiles, value_counts
 from seriesml.settings import min_block_rows
@@ -80,6 +80,11 @@ def test_a_dominant_series_is_spread_even_if_its_clock_stands_still(spark):
     assert sizes.where("series >= 0").count() == 1000
 
 
+def test_context_copies_only_a_small_share_of_the_rows(spark):
+    rows = Blocks.cut(spark.range(600_000), [], ["id"]).with_context(20)
+    assert 0 < rows.where(CONTEXT).count() < 60_000
+
+
 def test_the_number_of_blocks_is_bounded(spark, short_blocks):
     rows = Blocks.cut(spark.range(100_000), [], ["id"], max_blocks=20).rows
     assert 10 <= rows.select(BLOCK).distinct().count() <= 25
@@ -92,4 +97,5 @@ def test_a_lookup_too_large_to_broadcast_joins_alike(spark, skewed, how):
     with settings(spark, TINY_LIMITS):
         lookup = Lookup(names, ["series"])
         assert not lookup.fits_broadcast
-        assert_same_rows(lookup.join(skewed, how), skewed.join(names, "series", how))
+        appended = ["name"] if how in ("inner", "left") else []
+        assert_same_rows(lookup.join(skewed, how), skewed.join(names, "series", how).select(*skewed.columns, *appended))

@@ -9,7 +9,7 @@ from pytest import approx
 
 from seriesml.ml.forest import SEED, ForestClassifier, ForestModel, ForestSettings, examples
 from seriesml.ml.search import STANDARD_GRID, expand_grid
-from seriesml.operators.lookup import BROADCAST_BYTES_SETTING
+from seriesml.settings import BROADCAST_BYTES
 from tests.support import column, rows_of, settings, table
 
 NAMES = ["signal", "weak", "noise", "constant"]
@@ -66,7 +66,7 @@ def test_pruned_variants_equal_walking_the_nodes_by_hand(labelled, forest):
 
 
 def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, labelled, forest):
-    with settings(spark, {BROADCAST_BYTES_SETTING: "5000"}):
+    with settings(spark, {BROADCAST_BYTES: "5000"}):
         grouped = ForestModel(SETTINGS, forest.nodes)
         assert probabilities(grouped, labelled) == approx(probabilities(forest, labelled))
         assert grouped.depth == forest.depth

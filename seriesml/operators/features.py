@@ -21,12 +21,13 @@ from seriesml.functions.rolling import STATISTICS, arrival_tape, window_statisti
 from seriesml.operators.blocks import BLOCK, CONTEXT, MAX_BLOCKS, Blocks
 from seriesml.operators.cleaning import finite_signals
 from seriesml.schema import MAIN_SIGNALS, TIME_ORDER, require_columns
-from seriesml.settings import min_block_rows, shuffle_partitions
+from seriesml.settings import shuffle_partitions
 
 # An optional input column that lists the window sizes of the row's series.
 WINDOWS = "windows"
 N_HISTORY = "n_history"
 
+_MIN_PARTITION_ROWS = 10_000
 # Limits for features in order of arrival: rows laid out at once, and rows handed on between a series' blocks.
 _MAX_TAPE_ROWS = 500_000
 _MAX_HANDED_ON_ROWS = 2_000_000
@@ -168,8 +169,8 @@ def _checked(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def _sorted_by_block(blocks: Blocks, rows: DataFrame, *order: Column | str) -> DataFrame:
     # Rows become many times wider afterwards, so partitions are sized by rows and not coalesced by their bytes.
-    spark, keys = rows.sparkSession, (*blocks.series, BLOCK)
-    n_partitions = min(shuffle_partitions(spark), 1 + blocks.n_rows // min_block_rows(spark))
+    keys = (*blocks.series, BLOCK)
+    n_partitions = min(shuffle_partitions(rows.sparkSession), 1 + blocks.n_rows // _MIN_PARTITION_ROWS)
     return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys, *order)
 
 

@@ -13,8 +13,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def min_block_rows(spark: SparkSession) -> int:
-    """Series are not cut into blocks shorter than about this."""
-    return int(spark.conf.get(MIN_BLOCK_ROWS, "10000"))
+    """The shortest blocks to cut series into. A task sorts this many rows in less time than cutting takes."""
+    return int(spark.conf.get(MIN_BLOCK_ROWS, "100000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

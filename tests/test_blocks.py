@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from seriesml.operators.blocks import BLOCK, CONTEXT, Blocks
 from seriesml.operators.lookup import Lookup
 from seriesml.operators.quantiles import exact_quantiles, value_counts
-from seriesml.settings import min_block_rows
+from seriesml.settings import MIN_BLOCK_ROWS
 from tests.support import TINY_LIMITS, assert_same_table, settings
 
 ORDER = ["time", "id"]
@@ -35,6 +35,12 @@ def blocks(skewed):
     return blocks
 
 
+@pytest.fixture
+def block_rows(spark):
+    with settings(spark, {MIN_BLOCK_ROWS: "10000"}):
+        yield 10_000
+
+
 def assert_same_rows(actual, expected):
     assert_same_table(actual.toArrow(), expected.toArrow())
 
@@ -73,14 +79,14 @@ def test_quantiles(skewed):
     assert_same_rows(exact_quantiles(value_counts(values, ["series"], "x"), ["series"], "x", shares), expected)
 
 
-def test_a_dominant_series_is_spread_even_if_its_clock_stands_still(spark):
+def test_a_dominant_series_is_spread_even_if_its_clock_stands_still(spark, block_rows):
     rows = spark.range(600_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS series", "0 AS time")
     sizes = Blocks.cut(rows, ["series"], ORDER).rows.groupBy("series", BLOCK).count()
-    assert sizes.agg(F.max("count")).first()[0] < 3 * min_block_rows(spark)
+    assert sizes.agg(F.max("count")).first()[0] < 3 * block_rows
     assert sizes.where("series >= 0").count() == 1000
 
 
-def test_context_copies_only_a_small_share_of_the_rows(spark):
+def test_context_copies_only_a_small_share_of_the_rows(spark, block_rows):
     rows = Blocks.cut(spark.range(600_000), [], ["id"]).with_context(20)
     assert 0 < rows.where(CONTEXT).count() < 60_000
 
@@ -98,4 +104,5 @@ def test_a_lookup_too_large_to_broadcast_joins_alike(spark, skewed, how):
         lookup = Lookup(names, ["series"])
         assert not lookup.fits_broadcast
         appended = ["name"] if how in ("inner", "left") else []
-        assert_same_rows(lookup.join(skewed, how), skewed.join(names, "series", how).select(*skewed.columns, *appended))
+        expected = skewed.join(names, "series", how).select(*skewed.columns, *appended)
+        assert_same_rows(lookup.join(skewed, how), expected)

@@ -170,7 +170,7 @@ def _checked(df: DataFrame, spec: FeatureSpec) -> DataFrame:
 def _sorted_by_block(blocks: Blocks, rows: DataFrame, *order: Column | str) -> DataFrame:
     # Rows become many times wider afterwards, so partitions are sized by rows and not coalesced by their bytes.
     keys = (*blocks.series, BLOCK)
-    n_partitions = min(shuffle_partitions(rows.sparkSession), 1 + blocks.n_rows // _MIN_PARTITION_ROWS)
+    n_partitions = min(shuffle_partitions(rows.sparkSession), 2 + blocks.n_rows // _MIN_PARTITION_ROWS)
     return rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys, *order)
 
 

@@ -139,9 +139,7 @@ def rolling_by_size(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
     """
     require_columns(df, [WINDOWS])
     blocks = Blocks.cut(_checked(df, spec).where(F.size(WINDOWS) > 0), [spec.series], spec.order)
-    reach = 0
-    if blocks.is_long is not None:
-        reach = blocks.rows.where(blocks.is_long).agg(F.max(F.array_max(WINDOWS))).first()[0] - 1
+    reach = _largest_size_across_blocks(blocks) - 1
     kept, names = df.drop(WINDOWS).columns, spec.rolling_of_any_size
 
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +160,15 @@ def rolling_by_size(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
     return _sorted_by_block(blocks, blocks.with_context(reach), *spec.order).mapInArrow(derive, schema)
 
 
+def _largest_size_across_blocks(blocks: Blocks) -> int:
+    """The largest window of any series that was cut, leaving aside those longer than the series, which never fill."""
+    if blocks.is_long is None:
+        return 1
+    lengths = blocks.rows.where(blocks.is_long).groupBy(*blocks.series, WINDOWS).count()
+    fillable = F.filter(WINDOWS, lambda size: size <= F.col("count"))
+    return lengths.agg(F.max(F.array_max(fillable))).first()[0] or 1
+
+
 def _checked(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     require_columns(df, (*spec.order, spec.series, *spec.signals))
     return finite_signals(df, spec.signals)

@@ -141,6 +141,12 @@ def test_sizes_per_series_and_unknown_series(minutely):
         fitted.transform(minutely).collect()
 
 
+def test_a_window_longer_than_its_series_is_null_and_leaves_the_others_intact(spark, short_blocks):
+    given = table(spark, sampled_every({"A": 1}, 80), SCHEMA)
+    rows = rows_of(FeatureStage({"A": [80, 2**31]}, SPEC).fit(given).transform_by_size(given), "window_size", "row_id")
+    assert column(rows, "value_rolling_max") == [*[None] * 79, 79, *[None] * 80]
+
+
 def test_one_list_of_sizes_serves_all_series_in_both_layouts(minutely):
     fitted = FeatureStage([2, 3], SPEC).fit(minutely)
     wide = rows_of(fitted.transform(minutely), "row_id")

@@ -52,15 +52,26 @@ class Blocks:
     in_margin: Column | None = None
 
     @classmethod
-    def cut(cls, df: DataFrame, series: Sequence[str], order: Sequence[str], max_blocks: int = MAX_BLOCKS) -> Blocks:
+    def cut(
+        cls,
+        df: DataFrame,
+        series: Sequence[str],
+        order: Sequence[str],
+        max_blocks: int = MAX_BLOCKS,
+        n_rows: int | None = None,
+        block_rows: int | None = None,
+    ) -> Blocks:
         """Cut each series of ``df`` along ascending ``order``. With no series columns the table is one series.
 
         ``df`` is scanned several times, mostly for its keys alone, so materialize it first if it is costly to
-        compute. Rows that tie in ``order`` stay in one block.
+        compute. Rows that tie in ``order`` stay in one block. Pass ``n_rows`` if it is known, to save a scan.
+        ``block_rows`` asks for blocks of about that length rather than of the one that suits the session.
         """
-        n_rows = df.count()
-        n_blocks = min(max_blocks, _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession))
-        block_rows = max(min_block_rows(df.sparkSession), math.ceil(n_rows / n_blocks))
+        n_rows = df.count() if n_rows is None else n_rows
+        if block_rows is None:
+            n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+            block_rows = max(min_block_rows(df.sparkSession), math.ceil(n_rows / n_blocks))
+        block_rows = max(block_rows, math.ceil(n_rows / max_blocks))
         series_hash = f"xxhash64({', '.join(['0', *map(quoted, series)])})"
         key = F.struct(F.expr(series_hash).alias("series"), *(F.col(c).alias(f"key{i}") for i, c in enumerate(order)))
         sampled = _sample_cuts(df, key, block_rows) if n_rows > block_rows else []

@@ -49,6 +49,15 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def empty_folder_uri(spark: SparkSession, path: str) -> str:
+    """Make a folder for tasks that write files themselves, and return its URI. One that holds anything is refused."""
+    files, folder = _locate(spark, path)
+    files.mkdirs(folder)
+    if files.listStatusIterator(folder).hasNext():
+        raise FileExistsError(f"{path} is not empty")
+    return files.makeQualified(folder).toUri().toASCIIString()
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
     (files, source), (_, target) = _locate(spark, old), _locate(spark, new)
     if not files.rename(source, target):

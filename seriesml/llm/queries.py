@@ -5,16 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesml.llm.capture_index import capture_histories
 from seriesml.llm.decontamination import find_leaks
 from seriesml.llm.domains import DomainClassifier
+from seriesml.llm.html_extraction import extract_main_text
+from seriesml.llm.lm_scoring import score_documents
 from seriesml.llm.mixing import mixing_rates
 from seriesml.llm.pii import find_personal_data
 from seriesml.llm.quality import BASE_COUNTS, judge_quality
 from seriesml.llm.simhash import near_duplicate_groups
+from seriesml.llm.url_filters import ALLOW, BLOCK, Rule, judge_urls
+from seriesml.llm.urls import path_of
+from seriesml.llm.warc import read_archives, write_archives
+from seriesml.operators.lookup import Lookup
 from seriesml.sources.tables import read_table
+from seriesml.storage import scratch_folder
 
 # The share of the mixture's tokens that each domain should have.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15, "low_quality": 0.0}
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 
 def fit_domains(documents: DataFrame, labels: DataFrame) -> DomainClassifier:
@@ -74,3 +89,35 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and the fences of its language and source."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *BASE_COUNTS, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under models that learn from six in seven of them, chosen by a checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(read_table(spark, data_dir, "documents"), is_training=~held_out)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's WARC record, as written, read back and placed in the merged capture index."""
+    archives = write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark))
+    return capture_histories(read_archives(archives, with_payloads=False)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_number"
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by ``URL_RULES`` or else by its path template.
+
+    A page takes the label of the document whose id is the last number in its path: bad if toxic or of low quality.
+    """
+    is_bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("is_bad")
+    labels = Lookup(read_table(spark, data_dir, "labels").groupBy("doc_id").agg(is_bad), ["doc_id"])
+    numbers = F.regexp_extract_all(path_of("url"), F.lit("[0-9]+"), 0)
+    shown = F.try_element_at(numbers, F.lit(-1)).try_cast("long").alias("doc_id")
+    pages = labels.join(read_table(spark, data_dir, "pages").select("page_id", "url", shown), "left")
+    return judge_urls(pages, F.col("is_bad"), URL_RULES)

@@ -22,7 +22,8 @@ _OTHER_BLOCKS = set(
     "nav ol p pre section summary table th tr ul".split()
 )
 _BLOCKS = _CONTAINERS | _HEADINGS | _OTHER_BLOCKS
-_CLOSED_BY_SIBLING = set("dd dt li option td th tr".split())
+_CELLS, _DEFINITIONS = {"td", "th"}, {"dd", "dt"}
+_IMPLIED_ENDS = {"dd": _DEFINITIONS, "dt": _DEFINITIONS, "li": {"li"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -41,6 +42,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that mention furniture without being it, such as "has-sidebar" or an article's own header.
 _HARMLESS_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article|entry|post|story)[-_]+header", re.I)
+# Eight digits already lie beyond Unicode, and Python refuses to parse thousands of them.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BREAK = None
 
 
@@ -72,7 +75,7 @@ def page_lines(page: str, gap: int) -> list[Line]:
 
     If the page marks its article or main part, only that part has lines. Outside an article, link text has no weight.
     """
-    elements, pieces = _read_markup(page)
+    elements, pieces = _read_markup(_LONG_REFERENCE.sub(r"&#\1", page))
     _hide_furniture(elements)
     is_one_article = _mark_focus(elements) == "article"
     blocks = _blocks(pieces, links_count=is_one_article)
@@ -114,8 +117,8 @@ def _read_markup(page: str) -> tuple[list[_Element], list[tuple[str, _Element] |
         elif name and name not in _VOID and not tag["attributes"].endswith("/"):
             if name in _BLOCKS:
                 close("p")
-            if name in _CLOSED_BY_SIBLING and stack[-1].name == name:
-                close(name)
+            while stack[-1].name in _IMPLIED_ENDS.get(name, ()):
+                close(stack[-1].name)
             elements.append(_opened(name, tag["attributes"], stack[-1]))
             stack.append(elements[-1])
             n_open[name] += 1

@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.llm.rows import KEY, ROW, identity, keyed, row_function, share, unpacked, utf8, without
+from seriesml.functions.columns import evaluated_once
+from seriesml.llm.rows import KEY, ROW, identity, keyed, row_function, share, unpacked, utf8
 from seriesml.llm.suffix_automaton import ROOT, SuffixAutomaton
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.lookup import Lookup
@@ -42,7 +43,7 @@ class LeakLimits:
 
     A document is given up if over ``document_coverage`` of its words leaked. One automaton holds ``shard_bytes`` of
     items plus one item at most, and takes about 100 times that in each Python worker. A larger benchmark is matched
-    shard by shard, with the same result and one scan of the corpus per shard.
+    shard by shard, with the same result and more scans of the corpus.
     """
 
     span_words: int = 10
@@ -96,7 +97,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, limits: LeakLimits = Leak
     ``items`` has an ``item_id`` and a ``text``. ``item_ids`` are sorted strings. Spans are disjoint and rising; they
     count words and code points from 0, ends excluded. ``n_hit`` is the number of words in them.
     """
-    found = _with_findings(documents, _sharded(items, limits), limits)
+    found = _with_findings(keyed(documents, identity()), F.col(f"{ROW}.text"), _sharded(items, limits), limits)
     return found.select(f"{KEY}.doc_id", "found.*", _n_hit().alias("n_hit"))
 
 
@@ -105,13 +106,14 @@ def remove_leaks(documents: DataFrame, items: DataFrame, limits: LeakLimits = Le
 
     A document goes whole if too much of it leaked, or if the words around a cut join into another leak.
     """
-    shards = _sharded(items, limits)
-    leaking = materialize(_with_findings(documents, shards, limits).where(_leaks()))
-    cut = row_function(_cut, "string")(utf8(f"{ROW}.text"), F.col("found.spans"))
-    mendable = leaking.where(_n_hit() <= limits.document_coverage * F.col("found.n_words"))
-    mended = unpacked(mendable.withColumn(ROW, F.col(ROW).withField("text", cut)))
-    clean_again = unpacked(_with_findings(mended, shards, limits).where(~_leaks()))
-    return without(documents, identity(), leaking).union(clean_again)
+    shards, text = _sharded(items, limits), F.col(f"{ROW}.text")
+    found = _with_findings(keyed(documents, identity()), text, shards, limits)
+    mendable = found.where(_n_hit() <= limits.document_coverage * F.col("found.n_words"))
+    # Only texts with a leak travel to Python again, to be cut and matched once more.
+    cut = row_function(_cut, "string")(utf8(F.when(_leaks(), text)), F.col("found.spans"))
+    mended = mendable.select(ROW, KEY, evaluated_once(cut.alias("mended")))
+    clean = _with_findings(mended, F.col("mended"), shards, limits).where(~_leaks())
+    return unpacked(clean.withColumn(ROW, F.col(ROW).withField("text", F.coalesce("mended", text))))
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -137,15 +139,15 @@ def _sharded(items: DataFrame, limits: LeakLimits) -> list[DataFrame]:
     return [stored.where(F.col("shard") == number).drop("shard") for number in sorted(numbers)]
 
 
-def _with_findings(documents: DataFrame, shards: Sequence[DataFrame], limits: LeakLimits) -> DataFrame:
-    """The packed documents with what all shards ``found``. Of each shard but the first, only the leaks are stored."""
-    rows = keyed(documents, identity())
+def _with_findings(rows: DataFrame, text: Column, shards: Sequence[DataFrame], limits: LeakLimits) -> DataFrame:
+    """Add to keyed rows what all shards ``found`` in a text. Of each shard but the first, only the leaks are stored."""
 
     def finder_of(shard: DataFrame) -> Broadcast:
         return share(rows.sparkSession, LeakFinder(zip(*shard.toArrow().to_pydict().values()), limits))
 
     def scan(finder: Broadcast) -> DataFrame:
-        return rows.withColumn("found", row_function(lambda text: finder.value.find(text), _FINDINGS)(utf8(f"{ROW}.text")))
+        find = row_function(lambda content: finder.value.find(content), _FINDINGS)
+        return rows.select("*", evaluated_once(find(utf8(text)).alias("found")))
 
     def stored_leaks(shard: DataFrame) -> DataFrame:
         finder = finder_of(shard)
@@ -160,7 +162,8 @@ def _with_findings(documents: DataFrame, shards: Sequence[DataFrame], limits: Le
     for shard in shards[2:]:
         leaks = leaks.union(stored_leaks(shard))
     more = Lookup(materialize(leaks.groupBy(KEY).agg(F.collect_set("found").alias("more"))), [KEY])
-    return more.join(found, "left").select(ROW, KEY, row_function(_combined, _FINDINGS)("found", "more").alias("found"))
+    combined = row_function(_combined, _FINDINGS)("first", "more").alias("found")
+    return more.join(found.withColumnRenamed("found", "first"), "left").select(*rows.columns, evaluated_once(combined))
 
 
 def _merged(spans: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -184,7 +187,9 @@ def _combined(found: dict, more: list[dict] | None) -> tuple:
     )
 
 
-def _cut(text: bytes, spans: list[dict]) -> str:
+def _cut(text: bytes, spans: list[dict]) -> str | None:
+    if not spans:
+        return None
     whole = text.decode(errors="replace")
     starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(whole)]
     return "".join(whole[start:end] for start, end in zip(starts, ends))

@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,11 +80,13 @@ def test_a_benchmark_in_shards_gives_the_same_findings(spark):
     assert {(row["doc_id"], row["n_hit"]) for row in whole} == {(1, 30), (2, 14), (None, 0)}
 
 
-def test_removal_cuts_spans_and_leaves_no_leak(spark):
+@pytest.mark.parametrize("shard_bytes", [10_000, 10])
+def test_removal_cuts_spans_and_leaves_no_leak(spark, shard_bytes):
     first, second, filler = prose(1, 12), prose(2, 12).split(), prose(3, 60)
     rejoined = f"{filler} {' '.join(second[:6])} {first} {' '.join(second[6:])}"
-    rows = documents(spark, [(1, f"é {first.upper()}. {filler}"), (2, f"{first} x"), (3, filler), (4, None), (5, rejoined)])
-    cleaned = remove_leaks(rows, table(spark, [(1, first), (2, " ".join(second))], ITEM))
+    rows = documents(spark, enumerate([f"é {first.upper()}. {filler}", f"{first} x", filler, None, rejoined], 1))
+    items = table(spark, [(1, first), (2, " ".join(second))], ITEM)
+    cleaned = remove_leaks(rows, items, LeakLimits(shard_bytes=shard_bytes))
     assert cleaned.columns == rows.columns
     assert bag(cleaned, "doc_id", "text") == Counter([(1, f"é . {filler}"), (3, filler), (4, None)])
 

@@ -65,8 +65,8 @@ def loser_tree_merge(runs: Sequence[Iterable[Item]]) -> Iterator[Item]:
 def capture_histories(captures: DataFrame, range_captures: int = MAX_RANGE_CAPTURES) -> DataFrame:
     """The records of :func:`read_archives` without payloads, each with its place in the index.
 
-    ``position`` counts through the whole index and ``capture_number`` through the captures of its ``url_key``, both from
-    1. ``is_changed`` tells whether the payload differs from that of the URL's previous capture, if there is one.
+    ``position`` counts through the whole index and ``capture_number`` through the captures of its ``url_key``, both
+    from 1. ``is_changed`` tells whether the payload differs from that of the URL's previous capture, if there is one.
     """
     described = ["archive", "offset", "length", "record_type", "page_id", "url", "fetched_at"]
     described += ["payload_bytes", "payload_digest", "refers_to"]

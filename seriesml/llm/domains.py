@@ -43,8 +43,8 @@ class DomainClassifier:
     def fit(cls, documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DomainClassifier:
         """Learn from the documents that have a ``domain`` under their ``doc_id`` in ``labels``.
 
-        At most ``max_examples`` labels are used, chosen by a hash. Null ids and domains are no labels, and repeats count
-        once. With one domain all documents belong to it, and without labels there are no domains.
+        At most ``max_examples`` labels are used, chosen by a hash. Null ids and domains are no labels, and repeats
+        count once. With one domain all documents belong to it, and without labels there are no domains.
         """
         labelled = labels.select("doc_id", F.col("domain").cast("string")).dropna().distinct()
         present = labelled.join(documents.select("doc_id"), "doc_id", "left_semi")
@@ -69,7 +69,7 @@ class DomainClassifier:
         return odds / odds.sum()
 
     def memberships(self, documents: DataFrame) -> DataFrame:
-        """Each document's ``KEY``, ``n_tokens`` (words between ASCII white space) and ``posterior`` over ``domains``."""
+        """Each document's ``KEY``, ``n_tokens`` (words between white space) and ``posterior`` over ``domains``."""
         describe = row_function(
             lambda text: (len(text.split()), self.posterior(text)), "struct<n_tokens: long, posterior: array<double>>"
         )

@@ -1,8 +1,8 @@
 """Extract the main text of web pages by the line-block distribution (Chen, 2010).
 
 With the markup stripped, the text lengths of neighbouring lines are summed in a sliding window. Main text starts where
-this sum surges and ends where it dives to zero. The surge is measured against the page's own peak, so a one-line article
-is found as surely as a long one. Pages are handled one by one, without a shuffle.
+this sum surges and ends where it dives to zero. The surge is measured against the page's own peak, so a one-line
+article is found as surely as a long one. Pages are handled one by one, without a shuffle.
 
 A null page, or one that is all furniture, has an empty text. Repeated rows each get their result.
 """

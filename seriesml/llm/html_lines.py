@@ -22,13 +22,14 @@ _OTHER_BLOCKS = set(
     "nav ol p pre section summary table th tr ul".split()
 )
 _BLOCKS = _CONTAINERS | _HEADINGS | _OTHER_BLOCKS
-_CELLS, _DEFINITIONS = {"td", "th"}, {"dd", "dt"}
-_IMPLIED_ENDS = {"dd": _DEFINITIONS, "dt": _DEFINITIONS, "li": {"li"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
+_CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
+_IMPLIED_ENDS = {"dd": _TERMS, "dt": _TERMS, "li": {"li"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 _MARKUP = re.compile(

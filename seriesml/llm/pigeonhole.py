@@ -149,7 +149,7 @@ def _keys(codes: np.ndarray, bits: Bits) -> np.ndarray:
 
 def _buckets(groups: Sequence[Bits]) -> Column:
     """A row per group of bits, whose ``bucket`` is the group's number followed by the code's key in it."""
-    keys = (" | ".join(f"shiftleft(shiftright(code, {bit}) & 1, {place})" for place, bit in enumerate(g)) for g in groups)
+    keys = (" | ".join(f"(((code >> {bit}) & 1) << {place})" for place, bit in enumerate(bits)) for bits in groups)
     return F.explode(F.array(*(F.expr(key) + (number << _KEY_BITS) for number, key in enumerate(keys)))).alias("bucket")
 
 

@@ -54,14 +54,15 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
-def passes_mod_97(iban: str) -> bool:
-    compact = iban.replace(" ", "")
+def _is_iban(found: str) -> bool:
+    """The mod-97 check of ISO 13616."""
+    compact = found.replace(" ", "")
     return 15 <= len(compact) <= 34 and int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
-def _is_card(found: str, min_digits: int) -> bool:
+def _is_card(found: str) -> bool:
     digits = _NOT_DIGITS.sub("", found)
-    return min_digits <= len(digits) <= 19 and passes_luhn(digits)
+    return 14 <= len(digits) <= 19 and passes_luhn(digits)
 
 
 def _is_phone(found: str) -> bool:
@@ -121,15 +122,15 @@ def _delimited(kind: str, pattern: str, confirms: Callable[[str], bool], score:
 RECOGNIZERS = (
     _base("email", r"[A-Za-z0-9._%+-]+(*SKIP)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", bool),
     _base("ip", r"[0-9]+(*SKIP)(?:\.[0-9]+){3}", _is_ipv4),
-    _base("card", r"[0-9](?:[ -]?[0-9])+", partial(_is_card, min_digits=14)),
+    _base("card", r"[0-9](?:[ -]?[0-9])+", _is_card),
     _base("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     # These also find cards and phones beside other numbers, which the greedy base patterns run together and refuse.
-    _delimited("card", r"[2-6][0-9]{14,15}|[2-6][0-9]{3}([ -])[0-9]{4}(?:\1[0-9]{4}){2}", partial(_is_card, min_digits=15), 0.6),
-    _delimited("card", r"4[0-9]{12}", partial(_is_card, min_digits=13), 0.3),
+    _delimited("card", r"[2-6][0-9]{14,15}|[2-6][0-9]{3}([ -])[0-9]{4}(?:\1[0-9]{4}){2}", _is_card, 0.6),
+    _delimited("card", r"4[0-9]{12}", passes_luhn, 0.3),
     _delimited("phone", r"(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}", _is_phone, 0.6),
     _delimited("phone", r"[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}|0[1-9](?:[ ./-]?[0-9]){8,10}", _is_phone, 0.3),
     _delimited("ip", r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}", _is_ipv6, 0.6),
-    _delimited("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", passes_mod_97, 0.85),
+    _delimited("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _is_iban, 0.85),
     _delimited("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _is_ssn, 0.4),
     _delimited("routing", r"[0-9]{9}", _is_routing_number, 0.2),
 )

@@ -111,9 +111,10 @@ def group_quartiles(counts: DataFrame, settings: QualitySettings = QualitySettin
         found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, groups), groups, {"q1": 0.25, "q3": 0.75})
         return found.select(*groups, F.when(F.col("n_values") >= least, F.struct("q1", "q3")).alias(name))
 
+    of_language = materialize(level("of_language", ["language", "signal"], settings.min_group_size))
     levels = (
         level("of_group", ["language", "source", "signal"], settings.min_group_size)
-        .join(materialize(level("of_language", ["language", "signal"], settings.min_group_size)), ["language", "signal"])
+        .join(of_language, ["language", "signal"])
         .join(F.broadcast(level("of_corpus", ["signal"], 1)), "signal")
     )
     entries = F.collect_list(F.struct("signal", F.coalesce("of_group", "of_language", "of_corpus")))
@@ -173,7 +174,7 @@ def _windows(words: Column) -> Column:
 
 def _repeat_words(windows: Column) -> Column:
     """How many words the repeated windows cover. Only texts that have such a window are sorted."""
-    in_order = F.sort_array(F.transform(windows, lambda text, start: F.struct(text.alias("text"), start.alias("start"))))
+    in_order = F.sort_array(F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("start"))))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_equal_neighbour(window: Column, i: Column) -> Column:

@@ -35,5 +35,5 @@ def quantiles(sketches: DataFrame, groups: Sequence[str], shares: Mapping[str, f
     whole = Window.partitionBy(*groups)
     ranked = sketches.withColumns({"rank": F.sum("n").over(whole.orderBy("bucket")), "total": F.sum("n").over(whole)})
     value = SMALLEST_SCALE * F.expm1(F.col("bucket") * _BUCKET_WIDTH)
-    found = (F.min(F.when(F.col("rank") >= share * F.col("total"), value)).alias(name) for name, share in shares.items())
+    found = (F.min(F.when(F.col("rank") >= p * F.col("total"), value)).alias(name) for name, p in shares.items())
     return ranked.groupBy(*groups).agg(F.sum("n").alias("n_values"), *found)

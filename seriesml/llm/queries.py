@@ -105,9 +105,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's WARC record, as written, read back and placed in the merged capture index."""
     archives = write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark))
-    return capture_histories(read_archives(archives, with_payloads=False)).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position", "capture_number"
-    )
+    index = capture_histories(read_archives(archives, with_payloads=False))
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select(*record, "url_key", "position", "capture_number")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

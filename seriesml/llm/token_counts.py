@@ -40,9 +40,8 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
         F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("end_before"),
     )
     starts = F.transform("ends", lambda _, i: F.coalesce(F.get("ends", i - 1), "end_before") + 1)
-    documents = scanned.join(carried, ["path", "block"]).select(
-        "path", "n_before", "file_tokens", F.posexplode(F.arrays_zip(starts.alias("starts"), "ends")).alias("i", "bounds")
-    )
+    bounds = F.posexplode(F.arrays_zip(starts.alias("starts"), "ends")).alias("i", "bounds")
+    documents = scanned.join(carried, ["path", "block"]).select("path", "n_before", "file_tokens", bounds)
     start, end = F.col("bounds.starts"), F.col("bounds.ends")
     return documents.select(
         "path",

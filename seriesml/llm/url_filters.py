@@ -82,7 +82,8 @@ def learn_templates(shapes: DataFrame, settings: TemplateSettings = TemplateSett
     shapes = materialize(shapes.withColumn("template", F.lit("")))
     for depth in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
         shapes = materialize(_descend(shapes, depth, settings))
-    leaves = shapes.groupBy("host", "template").agg(settings.purity(F.sum("n_bad"), F.sum("n_labelled")).alias("bad_purity"))
+    purity = settings.purity(F.sum("n_bad"), F.sum("n_labelled"))
+    leaves = shapes.groupBy("host", "template").agg(purity.alias("bad_purity"))
     judged = Lookup(materialize(leaves), ["host", "template"]).join(shapes)
     template = F.coalesce(F.nullif("template", F.lit("")), F.lit("/"))
     return materialize(judged.select("host", "shape", template.alias("template"), "bad_purity"))
@@ -90,7 +91,8 @@ def learn_templates(shapes: DataFrame, settings: TemplateSettings = TemplateSett
 
 def _shape(path: Column, max_depth: int) -> Column:
     segments = F.regexp_extract_all(F.regexp_replace(path, _ID, WILDCARD), F.lit("[^/]+"), 0)
-    return F.transform(F.slice(segments, 1, max_depth + 1), lambda name, i: F.when(i < max_depth, name).otherwise(DEEPER))
+    folded = F.array_append(F.slice(segments, 1, max_depth), DEEPER)
+    return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 
 def _descend(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFrame:

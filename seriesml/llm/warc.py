@@ -90,8 +90,8 @@ def write_archives(
 def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
     """The response and revisit records of the archives at each ``path``, with their ``offset`` and ``length`` there.
 
-    ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1) describe the full payload, also for a revisit, whose own
-    ``payload`` is null and which ``refers_to`` the page id of its response. A cut or corrupt archive fails the job.
+    ``payload_bytes`` and ``payload_digest`` (hexadecimal SHA-1) describe the full payload, also for a revisit, whose
+    own ``payload`` is null and which ``refers_to`` the page id of its response. A cut or corrupt archive fails the job.
     """
     layout = to_arrow_schema(T.StructType.fromDDL(_RECORD_COLUMNS))
 

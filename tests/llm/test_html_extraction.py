@@ -1,6 +1,7 @@
 import html
 import re
 import time
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -18,10 +19,13 @@ NOISE, LONG_NOISE = prose(4, 25), prose(5, 400)
 COMMENTS = "".join(f"<div><b>reader {n}</b><p>{prose(n, 30)}</p></div>" for n in range(10, 20))
 LAYOUTS = {
     "marked": f"<header><h1>Site</h1>{MENU}</header><main><article><header>{HEADLINE}</header>{PARAGRAPHS}"
-    f"<footer>{NOISE}</footer><article>{LONG_NOISE}</article></article><p>{NOISE}</p></main><aside>{LONG_NOISE}</aside>",
-    "named": f'<div class="cookie-bar">{LONG_NOISE}</div><div class="post has-sidebar">{HEADLINE}<div class=adBox>{NOISE}'
-    f"</div>{PARAGRAPHS}<form><label>{NOISE}</label></form></div><div id='comments'><p>{LONG_NOISE}</p></div>",
-    "unnamed": f"<div>{MENU}</div><div>{NOISE}</div><div>{BODY}</div><div><h3>Replies</h3>{COMMENTS}</div><div>{NOISE}</div>",
+    f"<footer>{NOISE}</footer><article>{LONG_NOISE}</article></article><p>{NOISE}</p></main>"
+    f"<aside>{LONG_NOISE}</aside>",
+    "named": f'<div class="cookie-bar">{LONG_NOISE}</div><div class="post has-sidebar">{HEADLINE}'
+    f"<div class=adBox>{NOISE}</div>{PARAGRAPHS}<form><label>{NOISE}</label></form></div>"
+    f"<div id='comments'><p>{LONG_NOISE}</p></div>",
+    "unnamed": f"<div>{MENU}</div><div>{NOISE}</div><div>{BODY}</div><div><h3>Replies</h3>{COMMENTS}</div>"
+    f"<div>{NOISE}</div>",
     "headline apart": f"<div>{MENU}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div><div>{NOISE}</div>",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{'<BR>'.join(BLOCKS)}<TR><TD>{NOISE}</TABLE>",
     "wrapped in a form": f'<form><div class="sidebar-layout"><div>{BODY}</div><div>{NOISE}</div></div></form>',
@@ -55,7 +59,7 @@ def test_text_runs_from_a_surge_to_a_dive():
     assert list(dense_stretches(lengths, window=2, surge_share=0.5)) == [range(3, 8), range(13, 15)]
 
 
-@given(st.lists(st.sampled_from(["<div>", "</div>", "<p>", "</body>", "<article>", "<h1>", "<a ", "'", "=", "&#0;", "x "])))
+@given(st.lists(st.sampled_from([*"<div> </div> <p> </body> <article> <h1> <a ' = &#0; x".split(), " "])))
 def test_no_tag_soup_fails(pieces):
     assert "\n\n" not in main_text("".join(pieces).encode())
 
@@ -75,7 +79,7 @@ def test_the_query_gives_the_article_of_every_page(spark, corpus):
         return "\n".join(filter(None, blocks))
 
     texts = [(page_id, url, article(page or "")) for page_id, url, page in corpus.pages]
-    assert sorted(bag(page_texts(spark, corpus.folder)).elements(), key=str) == sorted(((*t, len(t[2])) for t in texts), key=str)
+    assert bag(page_texts(spark, corpus.folder)) == Counter((*row, len(row[2])) for row in texts)
 
 
 def test_an_empty_table_gives_no_rows(spark, empty_corpus):

@@ -34,7 +34,8 @@ def test_the_query_meets_its_targets_and_knows_unlabelled_documents(spark, corpu
     posteriors = found[[f"p_{domain}" for domain in DOMAIN_WEIGHTS]].to_numpy()
     assert len(found) == len(corpus.documents) and (found.rate >= 0).all()
     assert found.n_tokens.sum() == sum(len((text or "").encode().split()) for _, text, *_ in corpus.documents)
-    assert ((found.n_copies - found.rate).abs() < 1).all() and found.n_copies.sum() == pytest.approx(found.rate.sum(), 0.05)
+    assert ((found.n_copies - found.rate).abs() < 1).all()
+    assert found.n_copies.sum() == pytest.approx(found.rate.sum(), 0.05)
     np.testing.assert_allclose(posteriors.sum(axis=1), 1)
     shares = (found.rate * found.n_tokens).to_numpy() @ posteriors / found.n_tokens.sum()
     np.testing.assert_allclose(shares, list(DOMAIN_WEIGHTS.values()), atol=0.02)

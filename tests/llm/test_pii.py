@@ -32,7 +32,9 @@ PIECES = [*"a_@.+- ()1é😀", "b.co", "@b.co", "256", "0001", "1.2", "411111111
 
 
 def plain_spans(text):
-    found = [(kind, *m.span()) for kind, (pattern, holds) in BASE.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    found = []
+    for kind, (pattern, holds) in BASE.items():
+        found += [(kind, *match.span()) for match in re.finditer(pattern, text) if holds(match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -49,7 +51,7 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("pay to DE89 3704 0044 0532 0130 00 today", ["iban"]),
         ("pay to GB82WEST12345698765432", ["iban"]),
         ("pay to GB83WEST12345698765432", []),
-        ("her SSN is 078-05-1120", ["ssn"]),
+        ("the SSN is 078-05-1120", ["ssn"]),
         ("shelf 078-05-1120", []),
         ("call 202-555-0123", ["phone"]),
         ("sizes 202-555-0123", []),

@@ -46,7 +46,7 @@ def test_fences_follow_the_group_and_small_groups_follow_their_language(spark):
 
 def test_merged_sketches_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(500))
-    rows = table(spark, [*((n % 7, "all", value) for n, value in enumerate(values)), (0, "all", None)], "a int, b string, x double")
+    rows = table(spark, [(n % 7, "all", x) for n, x in enumerate([*values, None])], "a int, b string, x double")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["a", "b"], "x"), ["b"])
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(merged, ["b"], shares).first()

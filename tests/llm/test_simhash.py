@@ -93,8 +93,8 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, corpus):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 600), prose(2, 50)
-    assert 0 < (plain_fingerprint(text) ^ plain_fingerprint(text + " a b c d e f")).bit_count() <= 4
-    rows = [(5, text), (3, text + " a b c d e f"), (None, text), (7, other), (7, other), (9, None), (8, " "), (None, "x")]
+    assert 0 < (plain_fingerprint(text) ^ plain_fingerprint(text + " a b")).bit_count() <= 4
+    rows = [(5, text), (3, text + " a b"), (None, text), (7, other), (7, other), (9, None), (8, " "), (None, "x")]
     kept = drop_near_duplicates(given := documents(spark, rows))
     assert kept.columns == given.columns
     assert bag(kept, "doc_id") == Counter([(3,), (7,), (8,), (None,)])

@@ -28,7 +28,8 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
 
 
 def test_url_keys_bring_the_forms_of_an_address_together(spark):
-    keys = {"HTTPS://me@WWW.Example.com:443#top": "com,example)/", "http://a.b.org/X?y#z": "org,b,a)/X?y", "x": "x", None: ""}
+    keys = {"HTTPS://me@WWW.Example.com:443#top": "com,example)/", "http://a.b.org/X?y#z": "org,b,a)/X?y"}
+    keys |= {"x": "x", None: ""}
     assert set(bag(table(spark, zip(keys), "url string").select("url", url_key("url")))) == set(keys.items())
 
 
@@ -36,7 +37,8 @@ def test_records_survive_the_round_trip_and_can_be_sought(spark, tmp_path):
     tricky = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" + random.Random(0).randbytes(50_000).hex()
     rows = [(1, "http://a/ b\n", tricky, NOON), (2, "http://b/", tricky, None), (3, None, None, NOON)]
     folder = tmp_path / "my archives"
-    archives = write_archives(table(spark, rows, f"{PAGE}, seen timestamp").coalesce(2), str(folder), time_column="seen")
+    pages = table(spark, rows, f"{PAGE}, seen timestamp").coalesce(2)
+    archives = write_archives(pages, str(folder), time_column="seen")
     records = rows_of(read_archives(archives), "page_id")
     assert column(records, "payload") == [None, tricky.encode(), b""]
     assert column(records, "url") == ["http://a/%20b%0A", "http://b/", None]
@@ -63,7 +65,7 @@ def test_a_cut_archive_is_refused(spark, tmp_path):
 def test_histories_run_through_ranges_in_global_order(spark, tmp_path):
     draw = random.Random(1)
     urls = ["http://hot.com/"] * 60 + [f"http://{draw.choice('aéZ😀')}.{draw.choice(['com', 'org'])}" for _ in range(60)]
-    rows = [(n, url, draw.choice("ab"), NOON + timedelta(days=draw.randrange(40))) for n, url in enumerate([*urls, None])]
+    rows = [(n, url, draw.choice("ab"), NOON + timedelta(draw.randrange(40))) for n, url in enumerate([*urls, None])]
     pages = table(spark, draw.sample(rows, len(rows)), f"{PAGE}, seen timestamp")
     captures = read_archives(write_archives(pages, str(tmp_path), time_column="seen"))
     index = rows_of(capture_histories(captures, range_captures=9), "url_key", "fetched_at", "archive", "offset")

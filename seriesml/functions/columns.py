@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-# Windows that hold the same values in another order give results that differ by less than this, relatively.
-CONSTANT_TOLERANCE = 1e-14
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -62,11 +60,6 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
-def varies(column: Column | str) -> Column:
-    """Aggregate: whether the values differ by more than their last bits."""
-    return F.max(column) - F.min(column) > CONSTANT_TOLERANCE * F.abs(F.max(column))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

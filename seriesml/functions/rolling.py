@@ -7,16 +7,26 @@ its window, so it is the same to the last bit however the series was cut into bl
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Collection
 
 import numpy as np
 
 STATISTICS = ("mean", "std", "min", "max")
+# Windows that hold the same values in another order give means and deviations this close to each other, relatively.
+ROUNDING_TOLERANCE = 1e-14
+ROUNDED_FEATURE = r"_rolling_(mean|std)_\d+$"
 
 Summary = tuple[np.ndarray, ...]
 Merge = Callable[[Summary, int, Summary, int], Summary]
 
 
+def is_constant(column: str, low: float, high: float) -> bool:
+    """Whether a column with these bounds has one value. Only rolling means and deviations may differ by rounding."""
+    return math.isclose(low, high, rel_tol=ROUNDING_TOLERANCE if re.search(ROUNDED_FEATURE, column) else 0)
+
+
 def _summarize(single: Summary, size: int, merge: Merge) -> Summary:
     """Summaries of all runs of ``size`` values, from the summaries of single values."""
 

@@ -14,9 +14,10 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import CONSTANT_TOLERANCE, count_true, finite, quoted
+from seriesml.functions.columns import count_true, finite, quoted
+from seriesml.functions.rolling import is_constant
 from seriesml.ml.persistence import StoredModel
-from seriesml.operators.reshape import POSITION, VALUE, stacked
+from seriesml.operators.reshape import VALUE, moments, stacked
 from seriesml.schema import NOT_PREDICTORS, numeric_columns
 
 METHODS = ("minmax", "standard", "none")
@@ -30,10 +31,6 @@ class ColumnStatistics(NamedTuple):
     max: float
     std: float
 
-    @property
-    def is_constant(self) -> bool:
-        return math.isclose(self.min, self.max, rel_tol=CONSTANT_TOLERANCE)
-
 
 class ImputingScaler(Estimator):
     """Fills missing and non-finite values of ``columns`` with their training mean, then scales without clipping.
@@ -53,15 +50,17 @@ class ImputingScaler(Estimator):
     def _fit(self, dataset: DataFrame) -> ImputingScalerModel:
         columns = list(self.columns or (name for name in numeric_columns(dataset) if name not in NOT_PREDICTORS))
         present = stacked(dataset, columns).withColumn(VALUE, finite(VALUE))
-        rows = present.groupBy(POSITION).agg(
-            F.count(VALUE) / F.count("*"), F.avg(VALUE), F.min(VALUE), F.max(VALUE), F.var_pop(VALUE)
-        )
+
+        def aggregates(x: Column) -> list[Column]:
+            return [(F.count(x) / F.count("*")).alias("share"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance")]
+
         statistics = {}
-        for position, share, mean, low, high, variance in sorted(rows.collect()):
-            if share:
+        for position, row in sorted(moments(present, [VALUE], aggregates).items()):
+            if row.share:
+                low, high, origin = (row[f"{VALUE}_{name}"] for name in ("min", "max", "origin"))
                 # A summed mean can stray from a constant by a last bit, which would make the column vary.
-                mean = min(max(mean, low), high)
-                statistics[columns[position]] = ColumnStatistics(mean, low, high, math.sqrt(variance * share))
+                mean = min(max(origin + row.mean, low), high)
+                statistics[columns[position]] = ColumnStatistics(mean, low, high, math.sqrt(row.variance * row.share))
         return ImputingScalerModel(columns, self.method, self.output_col, statistics)
 
 
@@ -102,7 +101,7 @@ class ImputingScalerModel(StoredModel):
             return "double(NULL)"
         mean, low, high, std = self.statistics[name]
         origin, unit = {"minmax": (low, high - low), "standard": (mean, std), "none": (0.0, 1.0)}[self.method]
-        unit = 1.0 if self.statistics[name].is_constant or not unit else unit
+        unit = 1.0 if is_constant(name, low, high) or not unit else unit
         filled = f"if({_is_finite(name)}, {quoted(name)}, {_literal(mean)})"
         return f"({filled} - {_literal(origin)}) / {_literal(unit)}"
 
@@ -110,7 +109,7 @@ class ImputingScalerModel(StoredModel):
         return {name: getattr(self, name) for name in ("columns", "method", "output_col", "statistics")}, {}
 
     @classmethod
-    def _restore(cls, settings, tables):
+    def _restore(cls, settings, parts):
         return cls(**settings)
 
 

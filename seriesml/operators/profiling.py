@@ -5,15 +5,23 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import any_of, double_array, finite, hour_start, is_binary, to_epoch_micros, varies
+from seriesml.functions.columns import any_of, double_array, finite, hour_start, is_binary, to_epoch_micros
+from seriesml.functions.rolling import is_constant
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.cleaning import finite_signals, placed
 from seriesml.operators.lookup import Lookup
-from seriesml.operators.quantiles import QUARTILES, approximate_quantiles, box_statistics, exact_quantiles, value_counts
-from seriesml.operators.reshape import POSITION, VALUE, positions, stacked, with_names
+from seriesml.operators.quantiles import (
+    QUARTILES,
+    approximate_quantiles,
+    box_statistics,
+    box_statistics_of_columns,
+    quantiles_of_columns,
+)
+from seriesml.operators.reshape import POSITION, VALUE, moments, positions, stacked, with_names
 from seriesml.operators.sampling import in_seconds
 from seriesml.operators.splits import Fold, TimeSplit, first_fitting_fold
 from seriesml.schema import MAIN_SIGNALS, SIGNALS, TIME_ORDER
@@ -55,15 +63,14 @@ def describe(df: DataFrame) -> DataFrame:
     times = {name for name, data_type in df.dtypes if data_type == "timestamp_ntz"}
     numbers = df.withColumns({n: in_seconds(to_epoch_micros(n)) if n in times else finite(n) for n in names})
 
-    def moments(name: str) -> list[Column]:
+    def summary(name: str) -> list[Column]:
         std = F.lit(None).cast("double") if name in times else F.stddev_samp(name)
         extremes = F.min(name).alias("min"), F.max(name).alias("max")
         return [F.count(name).alias("n"), F.avg(name).alias("mean"), std.alias("std"), *extremes]
 
-    counts = value_counts(stacked(numbers, names), [POSITION], VALUE)
-    quartiles = exact_quantiles(counts, [POSITION], VALUE).drop("n")
+    quartiles = quantiles_of_columns(numbers, names).drop("n")
     return (
-        _row_per_column(numbers, "column_name", {name: moments(name) for name in names})
+        _row_per_column(numbers, "column_name", {name: summary(name) for name in names})
         .join(with_names(quartiles, names, "column_name"), "column_name", "left")
         .select("column_name", "n", "mean", "std", "min", *QUARTILES, "max")
     )
@@ -79,16 +86,19 @@ def describe_approximately(df: DataFrame, signals: Sequence[str] = SIGNALS) -> D
     return _row_per_column(finite_signals(df, signals), "signal", {name: summary(name) for name in signals})
 
 
-def _pearson(pairs: DataFrame, n_positions: int, x: str, y: str) -> DataFrame:
-    """For every ``POSITION``, the number of complete pairs and their correlation; null if a side is constant."""
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    found = (
-        pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(POSITION)
-        .agg(F.count("*").alias("n_pairs"), F.when(varies(x) & varies(y), r).alias("r"))
-        .withColumn("r", F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r")))
-    )
-    return positions(pairs.sparkSession, n_positions).join(found, POSITION, "left").fillna(0, ["n_pairs"])
+def _pearson(pairs: DataFrame, names: Sequence[tuple[str, str]], x: str, y: str) -> DataFrame:
+    """For every ``POSITION`` in ``names``, the complete pairs and their correlation; null if a side is constant."""
+
+    def aggregates(a: Column, b: Column) -> list[Column]:
+        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return [F.count("*").alias("n_pairs"), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r).alias("r")]
+
+    found = [{POSITION: position, "n_pairs": 0} for position in range(len(names))]
+    for position, row in moments(pairs.dropna(subset=[x, y]), [x, y], aggregates).items():
+        flat = (is_constant(name, row[f"{v}_min"], row[f"{v}_max"]) for name, v in zip(names[position], (x, y)))
+        found[position] |= {"n_pairs": row.n_pairs, "r": None if any(flat) else row.r}
+    schema = pa.schema({POSITION: pa.int32(), "n_pairs": pa.int64(), "r": pa.float64()})
+    return pairs.sparkSession.createDataFrame(pa.Table.from_pylist(found, schema))
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = (*SIGNALS, "process")) -> DataFrame:
@@ -99,14 +109,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str] = (*SIGNALS, "proce
     a, b = (F.lit(list(names))[F.col(POSITION)] for names in (firsts, seconds))
     both_ways = F.array(*(F.struct(x.alias("column_a"), y.alias("column_b")) for x, y in ((a, b), (b, a))))
     r = F.when(a == b, F.signum("r")).otherwise(F.col("r"))
-    triangle = _pearson(pairs, len(firsts), VALUE, "_partner")
+    triangle = _pearson(pairs, list(zip(firsts, seconds)), VALUE, "_partner")
     return triangle.select(F.inline(F.array_distinct(both_ways)), "n_pairs", r.alias("r"))
 
 
 def label_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's ``r`` of each feature with the label, over the labelled rows that have the feature."""
     pairs = stacked(df.where(is_binary("process")), features, "process")
-    return with_names(_pearson(pairs, len(features), VALUE, "process"), features, "feature")
+    names = [(feature, "process") for feature in features]
+    return with_names(_pearson(pairs, names, VALUE, "process"), features, "feature")
 
 
 def _labelled(readings: DataFrame) -> DataFrame:
@@ -132,6 +143,8 @@ def histograms(readings: DataFrame, signals: Sequence[str] = MAIN_SIGNALS, bins:
 
 def column_boxes(df: DataFrame, columns: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Box-plot statistics per column, which is named in ``name``, and group."""
+    if not by:
+        return with_names(box_statistics_of_columns(df, columns), columns, name)
     return with_names(box_statistics(stacked(df, columns, *by), [POSITION, *by], VALUE), columns, name)
 
 

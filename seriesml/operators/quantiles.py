@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here one pass counts the distinct values,
 which for sensor readings are few. A group that still has many is cut into ranges, and only the ranges that hold a
-wanted rank are sorted.
+wanted rank are sorted. Derived features and times are mostly distinct, so for whole columns a sketch first brackets
+each quantile, and only the values inside a bracket are told apart.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import any_of, total
+from seriesml.functions.columns import any_of, literal_array, total
 from seriesml.operators.blocks import AFTER, BEFORE, WITHIN, Blocks
 from seriesml.operators.lookup import Lookup
+from seriesml.operators.reshape import POSITION, VALUE, stacked
 from seriesml.storage import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -23,6 +25,7 @@ WHISKER_REACH = 1.5
 FENCE_SLACK = 1e-9
 # The rank error of approximate quantiles is at most the inverse of this.
 SKETCH_ACCURACY = 10_000
+BRACKET_ACCURACY = 2_000
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -72,10 +75,49 @@ def approximate_quantiles(value: Column | str, shares: Mapping[str, float] = QUA
     return [sketch[i].alias(name) for i, name in enumerate(shares)]
 
 
+def bracketed_counts(
+    df: DataFrame, columns: Sequence[str], shares: Mapping[str, float] = QUARTILES, accuracy: int = BRACKET_ACCURACY
+) -> DataFrame:
+    """The :func:`value_counts` of each column by ``POSITION``, with values outside all brackets moved to an edge.
+
+    That keeps their order and so changes no wanted quantile, and they collapse before the shuffle. A bracket reaches
+    twice the sketch's rank error to either side, which covers the two ranks that are interpolated. Columns too short
+    for that are counted as they are.
+    """
+    values, margin = stacked(df, columns), 2 / accuracy
+    ranks = [min(max(share + side, 0.0), 1.0) for share in sorted(shares.values()) for side in (-margin, margin)]
+    sketched = values.groupBy(POSITION).agg(F.percentile_approx(VALUE, ranks, accuracy), F.count(VALUE)).collect()
+    edges = {position: found for position, found, n in sketched if n >= 4 * accuracy}
+    edge = [
+        literal_array((edges[i][k] if i in edges else None for i in range(len(columns))), "double")[F.col(POSITION)]
+        for k in range(len(ranks))
+    ]
+    x = F.col(VALUE)
+    moved = F.when(x < edge[0], edge[0]).when(x > edge[-1], edge[-1])
+    for end, next_start in zip(edge[1::2], edge[2::2]):
+        moved = moved.when((end < x) & (x < next_start), end)
+    return value_counts(values.withColumn(VALUE, moved.otherwise(x)), [POSITION], VALUE)
+
+
+def quantiles_of_columns(df: DataFrame, columns: Sequence[str], shares: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """The :func:`exact_quantiles` of whole columns, by their ``POSITION``."""
+    return exact_quantiles(bracketed_counts(df, columns, shares), [POSITION], VALUE, shares)
+
+
 def box_statistics(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: ``n``, exact quartiles, the extreme values within the fences and the number of outliers beyond."""
     counts = value_counts(df, keys, value)
-    quartiles = Lookup(materialize(exact_quantiles(counts, keys, value)), keys)
+    return _with_whiskers(exact_quantiles(counts, keys, value), counts, keys, value)
+
+
+def box_statistics_of_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The :func:`box_statistics` of whole columns, by their ``POSITION``."""
+    values = stacked(df, columns).where(F.col(VALUE).isNotNull()).withColumn("count", F.lit(1))
+    return _with_whiskers(quantiles_of_columns(df, columns), values, [POSITION], VALUE)
+
+
+def _with_whiskers(found: DataFrame, counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    quartiles = Lookup(materialize(found), keys)
     x, q1, q3 = F.col(value), F.col("q1"), F.col("q3")
     reach = WHISKER_REACH * (q3 - q1)
     inside = x.between(q1 - reach - FENCE_SLACK, q3 + reach + FENCE_SLACK)

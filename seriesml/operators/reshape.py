@@ -5,14 +5,15 @@ A few aggregates grouped by column compile to far less code, and run faster, tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import double_array, literal_array
 
 POSITION, VALUE = "_position", "_value"
+_NARROW_SPREAD = 1e-6
 
 
 def stacked(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
@@ -31,3 +32,25 @@ def with_names(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
 def positions(spark: SparkSession, n: int) -> DataFrame:
     """Every ``POSITION`` below ``n``, to join onto so that columns without any value still get a row."""
     return spark.range(n, numPartitions=1).select(F.col("id").cast("int").alias(POSITION))
+
+
+def moments(rows: DataFrame, values: Sequence[str], aggregates: Callable[..., list[Column]]) -> dict[int, Row]:
+    """By ``POSITION``: ``aggregates`` of the values less their ``<value>_origin``, and their ``_min`` and ``_max``.
+
+    The origin is 0, unless some values lie so far from it, for their spread, that sums would lose their differences.
+    A second pass then measures from each minimum.
+    """
+
+    def measured(origins: list[Column]) -> dict[int, Row]:
+        columns = aggregates(*(F.col(value) - origin for value, origin in zip(values, origins)))
+        for value, origin in zip(values, origins):
+            described = {"min": F.min(value), "max": F.max(value), "origin": origin}
+            columns += [column.alias(f"{value}_{name}") for name, column in described.items()]
+        return {row[POSITION]: row for row in rows.groupBy(POSITION).agg(*columns).collect()}
+
+    found = measured([F.lit(0.0)] * len(values))
+    bounds = [(row[f"{value}_min"] or 0, row[f"{value}_max"] or 0) for row in found.values() for value in values]
+    if not any(0 < high - low < _NARROW_SPREAD * abs(high) for low, high in bounds):
+        return found
+    minima = ([found[i][f"{value}_min"] if i in found else 0 for i in range(max(found) + 1)] for value in values)
+    return measured([literal_array(lows, "double")[F.col(POSITION)] for lows in minima])

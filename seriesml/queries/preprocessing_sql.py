@@ -1,6 +1,6 @@
 """The preprocessing queries in plain DuckDB SQL."""
 
-from seriesml.functions.columns import CONSTANT_TOLERANCE
+from seriesml.functions.rolling import ROUNDED_FEATURE, ROUNDING_TOLERANCE
 from seriesml.operators.features import FeatureSpec
 from seriesml.queries.common_sql import (
     FOLDS,
@@ -54,7 +54,8 @@ SELECT fold, feature, count(x) AS n_present, avg(x) AS mean, min(x) AS min, max(
 FROM cells JOIN folds ON seq < n_fit GROUP BY ALL"""
 
 _FITTED = "SELECT feature, avg(x) AS fill, min(x) AS low, max(x) AS high FROM cells"
-_UNIT = f"if(high - low <= {CONSTANT_TOLERANCE} * abs(high), 1, high - low)"
+_TOLERANCE = f"if(regexp_matches(feature, '{ROUNDED_FEATURE}'), {ROUNDING_TOLERANCE}, 0)"
+_UNIT = f"if(high - low <= {_TOLERANCE} * abs(high), 1, high - low)"
 _SCALED = f"(coalesce(x, fill) - low) / {_UNIT}"
 
 SCALED_FEATURE_BOXES = f"""WITH {split_by_time(test_fifths=2)}, {TRAINING_CELLS},

@@ -1,14 +1,16 @@
 """Cutting series into blocks balances the work and never changes a result."""
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seriesml.operators.blocks import BLOCK, CONTEXT, Blocks
 from seriesml.operators.lookup import Lookup
-from seriesml.operators.quantiles import exact_quantiles, value_counts
+from seriesml.operators.quantiles import bracketed_counts, exact_quantiles, value_counts
+from seriesml.operators.reshape import POSITION, VALUE
 from seriesml.settings import MIN_BLOCK_ROWS
-from tests.support import TINY_LIMITS, assert_same_table, settings
+from tests.support import TINY_LIMITS, assert_same_table, rows_of, settings, table
 
 ORDER = ["time", "id"]
 
@@ -106,3 +108,15 @@ def test_a_lookup_too_large_to_broadcast_joins_alike(spark, skewed, how):
         appended = ["name"] if how in ("inner", "left") else []
         expected = skewed.join(names, "series", how).select(*skewed.columns, *appended)
         assert_same_rows(lookup.join(skewed, how), expected)
+
+
+@pytest.mark.parametrize("n_rows", [399, 400, 6001])
+def test_brackets_leave_few_values_to_shuffle_and_the_quantiles_exact(spark, n_rows):
+    rng = np.random.default_rng(n_rows)
+    values = np.column_stack([rng.normal(size=n_rows), rng.integers(0, 4, n_rows), np.arange(n_rows)])
+    rows = table(spark, map(tuple, values), "a double, b double, c double")
+    counts = bracketed_counts(rows, rows.columns, accuracy=100)
+    assert n_rows < 400 or counts.count() < 0.3 * n_rows
+    found = rows_of(exact_quantiles(counts, [POSITION], VALUE), POSITION)
+    quartiles = [[row[name] for row in found] for name in ("q1", "median", "q3")]
+    np.testing.assert_allclose(quartiles, np.quantile(values, [0.25, 0.5, 0.75], axis=0))

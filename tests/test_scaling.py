@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 from pytest import approx
 
 from seriesml.ml.scaling import ImputingScaler, ImputingScalerModel
+from seriesml.operators.profiling import correlation_matrix
 from seriesml.operators.splits import split_by_time
 from seriesml.plans.preparation import STUDY_TEST_FRACTION, prepare_feature_tables
 from seriesml.queries.inputs import archive
@@ -46,6 +47,14 @@ def test_a_stored_scaler_leaves_ids_labels_and_empty_columns_out_of_its_array(tr
     assert column(rows_of(scaler.transform(later), "row_id"), "features") == [[2, 2], [0.5, 0], [1, 0]]
 
 
+def test_values_that_differ_only_far_from_zero_are_not_constant(spark):
+    rows = table(spark, [(1e15 + i % 5, i % 5) for i in range(1000)], "value double, level double")
+    assert set(column(rows_of(ImputingScaler().fit(rows).transform(rows)), "value")) == {0, 0.25, 0.5, 0.75, 1}
+    standardized = rows_of(ImputingScaler(method="standard").fit(rows).transform(rows))
+    assert column(standardized, "value") == approx(column(standardized, "level"))
+    assert column(rows_of(correlation_matrix(rows, rows.columns)), "r") == approx([1] * 4, abs=1e-12)
+
+
 def test_an_unknown_method_is_refused():
     with pytest.raises(ValueError, match="Unknown scaler"):
         ImputingScaler(method="robust")

@@ -1,19 +1,28 @@
-"""From row labels to events. An episode is a maximal run of consecutive rows of a series with label 1."""
+"""From row labels to events. An episode is a maximal run of consecutive rows of a series with label 1.
+
+An alarm is such a run of rows whose probability reaches the threshold. Time gaps break neither.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesml.functions.columns import is_binary, seconds_between
+from seriesml.functions.columns import is_binary, ratio, seconds_between, total
 from seriesml.operators.blocks import Blocks
 from seriesml.operators.cleaning import placed
+from seriesml.operators.lookup import Lookup
 from seriesml.operators.metrics import usable_scores
 from seriesml.schema import DECISION_THRESHOLD, TIME_ORDER
 from seriesml.storage import materialize
 
+_SCORED_SERIES = ["model_name", "provider"]
+# An error's cause: its run has no hit, or it lies before the first hit, after the last, or between two.
+_EPISODE_CAUSES = ("missed", "late_start", "early_end", "dropout")
+_ALARM_CAUSES = ("spurious", "early_start", "late_end", "bridge")
+
 
 def episodes(df: DataFrame, series: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per episode: ``episode_no`` within its series, from 1, and the aggregates over its rows.
@@ -51,10 +60,68 @@ def detections(scores: DataFrame, order: Sequence[str], threshold: float = DECIS
     hit = F.col("probability") >= threshold
     return episodes(
         placed(usable_scores(scores)),
-        ["model_name", "provider"],
+        _SCORED_SERIES,
         order,
         F.min("datetime").alias("start_time"),
         F.count("*").alias("n_rows"),
         F.count_if(hit).alias("n_hits"),
         seconds_between(F.min("datetime"), F.min(F.when(hit, F.col("datetime")))).alias("delay_seconds"),
     )
+
+
+def false_alarms(scores: DataFrame, order: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Per model and provider: its alarms, the count and length of those that touch no episode, and the true share."""
+    is_alarm = F.col("probability") >= threshold
+    rows = Blocks.cut(placed(usable_scores(scores)), _SCORED_SERIES, order)
+    # All quiet rows of a series fall into one null run, which keeps a series without alarms in the result.
+    runs = (
+        rows.running_sums({"quiet": (~is_alarm).cast("int")})
+        .groupBy(*_SCORED_SERIES, F.when(is_alarm, F.col("quiet")).alias("alarm"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.max("process").alias("process"),
+            seconds_between(F.min("datetime"), F.max("datetime")).alias("seconds"),
+        )
+    )
+    is_false = F.col("alarm").isNotNull() & (F.col("process") == 0)
+    false_seconds = F.when(is_false, F.col("seconds"))
+    return runs.groupBy(*_SCORED_SERIES).agg(
+        F.count("alarm").alias("n_alarms"),
+        F.count_if(is_false).alias("n_false_alarms"),
+        total(F.when(is_false, F.col("n_rows"))).alias("n_false_rows"),
+        total(false_seconds).alias("false_seconds"),
+        F.max(false_seconds).alias("longest_false_seconds"),
+        ratio(F.count("alarm") - F.count_if(is_false), F.count("alarm")).alias("event_precision"),
+    )
+
+
+def errors_with_causes(scores: DataFrame, order: Sequence[str], threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """The misclassified rows, with their ``cause`` and a number for the episode or alarm that holds them, ``run``."""
+    is_active, is_alarm = F.col("process") == 1, F.col("probability") >= threshold
+    is_hit = is_active & is_alarm
+    counted = {"zeros": ~is_active, "quiet": ~is_alarm, "hits": is_hit}
+    rows = Blocks.cut(placed(usable_scores(scores)), _SCORED_SERIES, order)
+    rows = rows.running_sums({name: condition.cast("int") for name, condition in counted.items()})
+    # A hit lies in an episode and in an alarm. Episodes get even numbers, and alarms odd ones.
+    runs = F.array_compact(F.array(F.when(is_active, 2 * F.col("zeros")), F.when(is_alarm, 2 * F.col("quiet") + 1)))
+    members = materialize(rows.select(*scores.columns, "hits", F.explode(runs).alias("run")))
+    hit_number, run = F.when(is_hit, F.col("hits")), [*_SCORED_SERIES, "run"]
+    extents = members.groupBy(*run).agg(F.min(hit_number).alias("first_hit"), F.max(hit_number).alias("last_hit"))
+
+    def cause(without_hits: str, before: str, after: str, between: str) -> Column:
+        found = F.when(F.col("first_hit").isNull(), without_hits).when(F.col("hits") < F.col("first_hit"), before)
+        return found.when(F.col("hits") == F.col("last_hit"), after).otherwise(between)
+
+    errors = Lookup(materialize(extents.dropna()), run).join(members.where(~is_hit), "left")
+    causes = F.when(is_active, cause(*_EPISODE_CAUSES)).otherwise(cause(*_ALARM_CAUSES))
+    return errors.select(*scores.columns, causes.alias("cause"), "run")
+
+
+def summarize_errors(errors: DataFrame) -> DataFrame:
+    """Per model, provider and cause: the errors, their runs and mean probability, and their share of the series'."""
+    summary = errors.groupBy(*_SCORED_SERIES, "cause").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("run").alias("n_runs"),
+        F.avg("probability").alias("mean_probability"),
+    )
+    return summary.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*_SCORED_SERIES)))

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from seriesml.functions.scores import OUTCOMES, class_scores, named
 from seriesml.operators import curves, metrics
-from seriesml.operators.episodes import detections
+from seriesml.operators.episodes import detections, errors_with_causes, false_alarms, summarize_errors
 from seriesml.sources.reports import write_confusion_csv, write_report
 from seriesml.sources.tables import read_table, with_file_position
 from seriesml.storage import materialize, new_folder, write_table
 
 _MODEL = ("model_name",)
+_LOG_ORDER = ("datetime", "sample_id", "process", "probability", "stored_at")
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +92,15 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how quickly each model detected each active stretch."""
-    log = with_file_position(_log(spark, data_dir), "stored_at")
-    return detections(log, order=("datetime", "sample_id", "process", "probability", "stored_at"))
+    return detections(with_file_position(_log(spark, data_dir), "stored_at"), _LOG_ORDER)
+
+
+def false_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each model's unbroken alarms touched no active stretch, and how long they lasted."""
+    return false_alarms(with_file_position(_log(spark, data_dir), "stored_at"), _LOG_ORDER)
+
+
+def error_analysis(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every misclassified reading with its cause in ``output/errors``, and count the causes per series."""
+    errors = errors_with_causes(with_file_position(_log(spark, data_dir), "stored_at"), _LOG_ORDER).drop("stored_at")
+    return summarize_errors(write_table(errors, f"{output or new_folder(spark, 'review')}/errors"))

@@ -104,3 +104,43 @@ SELECT model_name, provider, episode_no, min(datetime) AS start_time, count(*) A
        count(*) FILTER (predicted = 1) AS n_hits,
        (epoch_us(min(datetime) FILTER (predicted = 1)) - epoch_us(min(datetime))) / 1e6 AS delay_seconds
 FROM runs WHERE process = 1 GROUP BY ALL"""
+
+_RUNS = f"""{SCORED},
+ordered AS (
+    SELECT *, row_number() OVER (ORDER BY datetime, sample_id, process, probability) AS seq FROM scored
+    WHERE provider IS NOT NULL AND datetime IS NOT NULL),
+starts AS (
+    SELECT *, process != lag(process, 1, 2) OVER w AS new_label, predicted != lag(predicted, 1, 2) OVER w AS new_verdict
+    FROM ordered WINDOW w AS (PARTITION BY model_name, provider ORDER BY seq)),
+runs AS (
+    SELECT *, count(*) FILTER (new_label) OVER w AS episode, count(*) FILTER (new_verdict) OVER w AS alarm,
+           if(process + predicted = 2, seq, NULL) AS hit
+    FROM starts WINDOW w AS (PARTITION BY model_name, provider ORDER BY seq))"""
+
+FALSE_ALARMS = f"""WITH {_RUNS},
+alarms AS (
+    SELECT model_name, provider, predicted = 1 AS is_alarm, is_alarm AND count(hit) = 0 AS is_false, count(*) AS n,
+           (epoch_us(max(datetime)) - epoch_us(min(datetime))) / 1e6 AS seconds
+    FROM runs GROUP BY model_name, provider, alarm, predicted)
+SELECT model_name, provider, count(*) FILTER (is_alarm) AS n_alarms, count(*) FILTER (is_false) AS n_false_alarms,
+       coalesce(sum(n) FILTER (is_false), 0)::BIGINT AS n_false_rows,
+       coalesce(sum(seconds) FILTER (is_false), 0) AS false_seconds,
+       max(seconds) FILTER (is_false) AS longest_false_seconds,
+       if(n_alarms = 0, 0, (n_alarms - n_false_alarms) / n_alarms) AS event_precision
+FROM alarms GROUP BY model_name, provider"""
+
+ERROR_CAUSES = f"""WITH {_RUNS},
+explained AS (
+    SELECT *, if(process = 1, episode, alarm) AS run, CASE
+        WHEN process = 1 AND count(hit) OVER e = 0 THEN 'missed'
+        WHEN process = 1 AND seq < min(hit) OVER e THEN 'late_start'
+        WHEN process = 1 AND seq > max(hit) OVER e THEN 'early_end'
+        WHEN process = 1 THEN 'dropout'
+        WHEN count(hit) OVER a = 0 THEN 'spurious'
+        WHEN seq < min(hit) OVER a THEN 'early_start'
+        WHEN seq > max(hit) OVER a THEN 'late_end'
+        ELSE 'bridge' END AS cause
+    FROM runs WINDOW e AS (PARTITION BY model_name, provider, episode), a AS (PARTITION BY model_name, provider, alarm))
+SELECT model_name, provider, cause, count(*) AS n_rows, count(DISTINCT run) AS n_runs,
+       avg(probability) AS mean_probability, count(*) / sum(count(*)) OVER (PARTITION BY model_name, provider) AS share
+FROM explained WHERE process != predicted GROUP BY model_name, provider, cause"""

@@ -94,6 +94,8 @@ CASES = [
     (evaluation.best_threshold, evaluation_sql.BEST_F1_POINT),
     (evaluation.model_comparison, evaluation_sql.MODEL_PAIRS),
     (evaluation.episode_detection, evaluation_sql.EPISODE_DETECTIONS),
+    (evaluation.false_alarm_episodes, evaluation_sql.FALSE_ALARMS),
+    (evaluation.error_analysis, evaluation_sql.ERROR_CAUSES),
     (streams.read_readings_stream, ingestion_sql.VALID_REQUESTS),
     (streams.stream_features, streams_sql.ONLINE_FEATURES),
     (streams.stream_seed_state, streams_sql.SEEDED_ONLINE_FEATURES),

@@ -128,6 +128,6 @@ def ingest_exports(spark: SparkSession, source: DataFrame | str, output: str) ->
     """
     lines = source if isinstance(source, DataFrame) else read_export_lines(spark, source)
     accepted = F.col("reason").isNull()
-    with cached(parse_exports(lines)) as parsed:
+    with cached(parse_exports(lines).withColumn("line_text", F.when(~accepted, F.col("line_text")))) as parsed:
         write_table(parsed.where(~accepted).drop(*READINGS_SCHEMA.names), f"{output}/quarantine")
         return write_table(parsed.where(accepted).select("file_name", *READINGS_SCHEMA.names), f"{output}/readings")

@@ -49,7 +49,8 @@ def refused(validated: DataFrame) -> DataFrame:
 
 def store_validated(requests: DataFrame, output: str) -> DataFrame:
     """Write each request to ``output/valid`` or ``output/rejected``, and return the verdicts from those tables."""
-    with cached(validate_requests(requests)) as validated:
+    refused_body = F.when(F.col("verdict") != "ok", F.col("body"))
+    with cached(validate_requests(requests).withColumn("body", refused_body)) as validated:
         valid = write_table(accepted(validated), f"{output}/valid")
         rejected = write_table(refused(validated), f"{output}/rejected")
     passed = valid.select("request_id", F.lit("ok").alias("verdict"))

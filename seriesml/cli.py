@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from seriesml.ml.features import FeatureStage
+from seriesml.ml.forest import ForestSettings
+from seriesml.operators.features import FeatureSpec
 from seriesml.operators.splits import split_by_time
 from seriesml.plans import evaluation, exploration, preparation, retraining, training
 from seriesml.plans.history_store import HistoryStore
+from seriesml.schema import HISTORY_LIMIT, LABEL, SERIES
 from seriesml.sources.exports import ingest_exports
 from seriesml.sources.tables import load_readings
 from seriesml.streaming import monitoring
 from seriesml.streaming.feeds import stream_table
+from seriesml.streaming.readings import start_reading_scorer
 from seriesml.streaming.requests import start_scorer
 
 Options = argparse.Namespace
 
 
 def _history(spark: SparkSession, options: Options) -> HistoryStore:
-    return HistoryStore(spark, f"{options.output}/history")
+    return HistoryStore(spark, f"{options.output}/history", options.history, options.series)
+
+
+def _layout(options: Options) -> dict:
+    stage = FeatureStage(options.windows or "auto", FeatureSpec(series=options.series))
+    return {"stage": stage, "label": options.label}
 
 
 def ingest(spark: SparkSession, options: Options) -> DataFrame:
@@ -39,16 +51,23 @@ def prepare(spark: SparkSession, options: Options) -> DataFrame:
 
 
 def train(spark: SparkSession, options: Options) -> DataFrame:
-    """Fit and store the default forest."""
-    return training.train(spark, options.input, options.model, options.output).summary()
+    """Fit and store a forest."""
+    settings = ForestSettings.from_names(options.forest)
+    return training.train(spark, options.input, options.model, options.output, settings, **_layout(options)).summary()
 
 
 def tune(spark: SparkSession, options: Options) -> DataFrame:
     """Search the standard grid, or reuse its stored results, and store the refitted winner."""
-    results, _ = training.tune_and_train(spark, options.input, options.model, options.output)
+    results, _ = training.tune_and_train(spark, options.input, options.model, options.output, **_layout(options))
     return results.overall_winner()
 
 
+def ensemble(spark: SparkSession, options: Options) -> DataFrame:
+    """Fit, store and evaluate the mean of the forest, boosted trees and a linear model."""
+    evaluation.train_and_evaluate_ensemble(spark, options.input, options.model, options.output)
+    return spark.read.parquet(f"{options.output}/ensemble/metrics")
+
+
 def evaluate(spark: SparkSession, options: Options) -> DataFrame:
     """Report on the stored model over the test split, without history."""
     return evaluation.evaluate(spark, options.input, options.model, options.output)
@@ -56,7 +75,7 @@ def evaluate(spark: SparkSession, options: Options) -> DataFrame:
 
 def backtest(spark: SparkSession, options: Options) -> DataFrame:
     """Report on the stored model over the test split, as it would score online."""
-    evaluation.backtest(spark, options.input, options.model, options.output)
+    evaluation.backtest(spark, options.input, options.model, options.output, history_limit=options.history)
     return spark.read.parquet(f"{options.output}/backtest/metrics")
 
 
@@ -67,7 +86,8 @@ def study(spark: SparkSession, options: Options) -> DataFrame:
 
 def seed_history(spark: SparkSession, options: Options) -> None:
     """Store the latest training readings as the history that scoring starts from."""
-    _history(spark, options).initialize(split_by_time(load_readings(spark, options.input)).train)
+    split = split_by_time(load_readings(spark, options.input), series=options.series)
+    _history(spark, options).initialize(split.train)
 
 
 def merge_history(spark: SparkSession, options: Options) -> None:
@@ -81,12 +101,20 @@ def score(spark: SparkSession, options: Options) -> DataFrame:
     return evaluation.score_backlog(arrivals, _history(spark, options).read(), options.model, options.output)
 
 
-def score_stream(spark: SparkSession, options: Options) -> None:
-    """Score the JSON requests of a growing Parquet folder."""
-    requests = stream_table(spark, options.input, "request_id long, body string")
+def _serve(spark: SparkSession, options: Options, start: Callable[..., StreamingQuery], stream: DataFrame) -> None:
     models, history = training.model_store(spark, options.output), _history(spark, options).path
     folder = f"{options.output}/scorer"
-    start_scorer(requests, models, options.model, history, folder, every=options.every).awaitTermination()
+    start(stream, models, options.model, history, folder, options.history, options.every).awaitTermination()
+
+
+def score_stream(spark: SparkSession, options: Options) -> None:
+    """Score the JSON requests of a growing Parquet folder."""
+    _serve(spark, options, start_scorer, stream_table(spark, options.input, "request_id long, body string"))
+
+
+def score_readings(spark: SparkSession, options: Options) -> None:
+    """Score the typed readings of a growing Parquet folder."""
+    _serve(spark, options, start_reading_scorer, stream_table(spark, options.input))
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
@@ -99,14 +127,29 @@ def retrain(spark: SparkSession, options: Options) -> DataFrame:
     """Refit the stored model on the given readings if the monitor shows that it has degraded."""
     daily = monitoring.daily_table(spark, f"{options.output}/monitor").read()
     readings = load_readings(spark, options.input)
-    return retraining.retrain_if_degraded(daily, readings, options.model, options.output)
+    scorer = {"scorer": f"{options.output}/scorer", "history_limit": options.history}
+    return retraining.retrain_if_degraded(daily, readings, options.model, options.output, options.logged_as, **scorer)
 
 
-_STREAMS = (score_stream, monitor)
+_STREAMS = (score_stream, score_readings, monitor)
 _COMMANDS: tuple[Callable[[SparkSession, Options], DataFrame | None], ...] = (
-    *(ingest, explore, prepare, train, tune, evaluate, backtest, study),
+    *(ingest, explore, prepare, train, tune, ensemble, evaluate, backtest, study),
     *(seed_history, merge_history, score, *_STREAMS, retrain),
 )
+_WITH_HISTORY = (seed_history, merge_history, score, score_stream, score_readings)
+# Each further option, the commands that take it, and its description.
+_OPTIONS = {
+    "--series": ((train, tune, *_WITH_HISTORY), {"default": SERIES, "help": "column that names the series"}),
+    "--label": ((train, tune), {"default": LABEL, "help": "column that holds the label"}),
+    "--windows": ((train, tune), {"type": int, "nargs": "+", "help": "window sizes, instead of learning them"}),
+    "--forest": ((train,), {"type": json.loads, "default": {}, "help": "forest settings as a JSON object"}),
+    "--history": (
+        (backtest, retrain, *_WITH_HISTORY),
+        {"type": int, "default": HISTORY_LIMIT, "help": "readings kept per series"},
+    ),
+    "--logged-as": ((retrain,), {"help": "the model's name among the monitored scores, if it differs"}),
+    "--every": (_STREAMS, {"help": "keep running at this interval, such as '10 seconds'"}),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -118,8 +161,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("input", help="path of the input files")
         command.add_argument("output", help="folder for tables, reports and models")
         command.add_argument("--model", default="forest", help="name of the model (default: %(default)s)")
-        if job in _STREAMS:
-            command.add_argument("--every", help="keep running at this interval, such as '10 seconds'")
+        for flag, (jobs, description) in _OPTIONS.items():
+            if job in jobs:
+                command.add_argument(flag, **description)
     return parser
 
 

@@ -1,4 +1,4 @@
-"""Walk fitted decision trees for one Arrow batch of rows.
+"""Walk pruned decision trees for one Arrow batch of rows.
 
 MLlib's own predictor always descends to a leaf. Stopping earlier gives ``min_samples_split``, which MLlib lacks, and
 lets a search read many smaller forests out of one that was grown in full.
@@ -6,14 +6,15 @@ lets a search read many smaller forests out of one that was grown in full.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-NODE_COLUMNS = ("tree", "node", "feature", "threshold", "left", "right", "n_rows", "probability")
-BYTES_PER_NODE = 48
+NODE_COLUMNS = ("tree", "node", "feature", "threshold", "left", "right", "n_rows", "probability", "impurity_decrease")
+BYTES_PER_NODE = 60
 
 
 class Pruning(NamedTuple):
@@ -27,60 +28,65 @@ class Pruning(NamedTuple):
 class Trees(NamedTuple):
     """Whole trees as arrays with an entry per node, or two for ``children``. ``rows_split`` is 0 for a leaf."""
 
-    roots: dict[int, int]
+    roots: np.ndarray
+    tree: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     rows_split: np.ndarray
     probability: np.ndarray
+    impurity_decrease: np.ndarray
 
 
 def from_nodes(nodes: pa.Table) -> Trees:
     """Trees from a table of ``NODE_COLUMNS``, in which each tree numbers its nodes from 0 at the root."""
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-    tree, node, feature, threshold, left, right, n_rows, probability = (nodes[name].to_numpy() for name in NODE_COLUMNS)
+    tree, node, feature, threshold, left, right, n_rows, *statistics = (nodes[name].to_numpy() for name in NODE_COLUMNS)
     root = np.arange(len(node)) - node
-    return Trees(
-        roots=dict(zip(tree[node == 0].tolist(), root[node == 0].tolist())),
-        feature=feature.astype(np.intp),
-        threshold=threshold,
-        children=np.column_stack([root + left, root + right]),
-        rows_split=np.where(left < 0, 0, n_rows),
-        probability=probability,
-    )
+    children = np.column_stack([root + left, root + right])
+    rows_split = np.where(left < 0, 0, n_rows)
+    return Trees(root[node == 0], tree, feature.astype(np.intp), threshold, children, rows_split, *statistics)
+
+
+def split_levels(trees: Trees, pruning: Pruning) -> np.ndarray:
+    """For each node that the pruning leaves split, its level from 1 at the root; for all others 0.
+
+    As in a tree that MLlib grows, two leaves that predict the same class are merged.
+    """
+    levels, nodes = [], trees.roots[trees.tree[trees.roots] < pruning.n_trees]
+    while len(levels) < pruning.max_depth and len(nodes := nodes[trees.rows_split[nodes] >= pruning.min_rows]):
+        levels.append(nodes)
+        nodes = trees.children[nodes].ravel()
+    level_of, is_active = np.zeros(len(trees.tree), np.int8), trees.probability > 0.5
+    for level, nodes in reversed(list(enumerate(levels, 1))):
+        left, right = trees.children[nodes].T
+        level_of[nodes] = level * ((level_of[left] + level_of[right] > 0) | (is_active[left] != is_active[right]))
+    return level_of
 
 
 def votes(trees: Trees, rows: np.ndarray, prunings: Sequence[Pruning]) -> np.ndarray:
     """For each row and pruning, the sum of the trees' probabilities of class 1."""
-    totals = np.zeros((len(prunings), len(rows)))
+    totals, by_shape = np.zeros((len(prunings), len(rows))), defaultdict(list)
+    for total, (n_trees, *shape) in zip(totals, prunings):
+        by_shape[tuple(shape)].append((n_trees, total))
     by_feature = np.ascontiguousarray(rows.T)
-    for tree, root in trees.roots.items():
-        walks = {}
-        for total, (n_trees, max_depth, min_rows) in zip(totals, prunings):
-            if tree < n_trees:
-                if (max_depth, min_rows) not in walks:
-                    walks[max_depth, min_rows] = _walk(trees, by_feature, root, max_depth, min_rows)
-                total += walks[max_depth, min_rows]
+    for shape, members in by_shape.items():
+        largest = Pruning(max(n_trees for n_trees, _ in members), *shape)
+        is_split = split_levels(trees, largest) > 0
+        for root in trees.roots[trees.tree[trees.roots] < largest.n_trees]:
+            vote = _walk(trees, is_split, by_feature, root)
+            for n_trees, total in members:
+                if trees.tree[root] < n_trees:
+                    total += vote
     return totals.T
 
 
-def _walk(trees: Trees, by_feature: np.ndarray, root: int, max_depth: int, min_rows: int) -> np.ndarray:
+def _walk(trees: Trees, is_split: np.ndarray, by_feature: np.ndarray, root: int) -> np.ndarray:
     n = by_feature.shape[1]
     reached = np.full(n, root)
     rows, nodes = np.arange(n), reached
-    for _ in range(max_depth):
-        moving = np.flatnonzero(trees.rows_split[nodes] >= min_rows)
-        if not len(moving):
-            break
+    while len(moving := np.flatnonzero(is_split[nodes])):
         rows, nodes = rows[moving], nodes[moving]
         goes_right = by_feature.take(trees.feature[nodes] * n + rows) > trees.threshold[nodes]
         reached[rows] = nodes = trees.children.take(2 * nodes + goes_right)
     return trees.probability[reached]
-
-
-def deepest(trees: Trees, min_rows: int) -> int:
-    """The depth of the deepest tree."""
-    level, depth = np.array(list(trees.roots.values())), 0
-    while len(level := trees.children[level[trees.rows_split[level] >= min_rows]].ravel()):
-        depth += 1
-    return depth

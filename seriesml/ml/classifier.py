@@ -9,12 +9,14 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesml.ml.ensemble import EnsembleModel
+from seriesml.ml.examples import FEATURES
 from seriesml.ml.features import FeatureModel, FeatureStage
-from seriesml.ml.forest import FEATURES, ForestClassifier, ForestModel, ForestSettings
+from seriesml.ml.forest import ForestClassifier, ForestModel, ForestSettings, PrunedForestModel
 from seriesml.ml.scaling import ImputingScaler, ImputingScalerModel
 from seriesml.operators.history import BACKLOG_ORDER, HISTORY_ORDER, behind_history
 from seriesml.operators.lookup import Lookup
-from seriesml.schema import HISTORY_LIMIT
+from seriesml.schema import HISTORY_LIMIT, LABEL
 from seriesml.storage import Versions, materialize
 
 
@@ -28,32 +30,45 @@ class Classifier:
 
     features: FeatureModel
     scaler: ImputingScalerModel
-    forest: ForestModel
+    learner: ForestModel | PrunedForestModel | EnsembleModel
+
+    @property
+    def series(self) -> str:
+        return self.features.spec.series
+
+    @property
+    def label(self) -> str:
+        return self.learner.label
 
     def as_pipeline(self) -> PipelineModel:
-        return PipelineModel([self.features, self.scaler, self.forest])
+        return PipelineModel([self.features, self.scaler, self.learner])
 
     def score_derived(self, derived: DataFrame) -> DataFrame:
         """Score rows that already have their features."""
-        return self.forest.transform(self.scaler.transform(derived)).drop(FEATURES)
+        return self.learner.transform(self.scaler.transform(derived)).drop(FEATURES)
 
     def score(self, readings: DataFrame) -> DataFrame:
         """Score without history: features come from ``readings`` alone, and the missing ones are filled."""
         return self.score_derived(self.features.transform(self.features.known(readings)))
 
-    def score_backlog(self, history: DataFrame, new: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
-        """Score ``new`` readings in time order, behind their provider's history. Both have the history columns."""
-        concerned = Lookup(materialize(new.select("provider").distinct()), ["provider"])
-        rows = self.features.known(behind_history(concerned.join(history, "left_semi"), new))
+    def score_backlog(self, history: DataFrame, new: DataFrame, limit: int | None = None) -> DataFrame:
+        """Score ``new`` readings in time order, behind their series' history. Both have the history columns.
+
+        With a ``limit``, a reading sees only that many before it, as it would online, and ``n_history`` counts them.
+        """
+        if limit is not None:
+            self.features.require_history(limit)
+        concerned = Lookup(materialize(new.select(self.series).distinct()), [self.series])
+        rows = self.features.known(behind_history(concerned.join(history, "left_semi"), new, self.series))
         return self.score_derived(self.features.transform_backlog(rows, BACKLOG_ORDER, "is_new", limit))
 
     def score_online(self, history: DataFrame, new: DataFrame, arrival: str, limit: int = HISTORY_LIMIT) -> DataFrame:
         """Score ``new`` readings in order of ``arrival``: each as the newest row, before it is sorted into history."""
-        rows = self.features.known(behind_history(history, new))
+        rows = self.features.known(behind_history(history, new, self.series))
         return self.score_derived(self.features.transform_online(rows, HISTORY_ORDER, arrival, limit))
 
     def importances(self) -> DataFrame:
-        return self.forest.importances(self.scaler.kept_columns)
+        return self.learner.importances(self.scaler.kept_columns)
 
 
 @dataclass(frozen=True)
@@ -73,12 +88,16 @@ class TrainingSet:
         return ImputingScaler(predictors, method, output_col=FEATURES).fit(self.derived)
 
     def fit(
-        self, settings: ForestSettings = ForestSettings(), scaler: ImputingScalerModel | None = None
+        self,
+        settings: ForestSettings = ForestSettings(),
+        scaler: ImputingScalerModel | None = None,
+        label: str = LABEL,
+        kind: type[ForestClassifier] = ForestClassifier,
     ) -> Classifier:
         """Learn from the labelled rows. Unlabelled ones have given context and count towards means and bounds."""
         scaler = scaler or self.fit_scaler()
-        forest = ForestClassifier(settings, id_col=self.features.spec.order[-1]).fit(scaler.transform(self.derived))
-        return Classifier(self.features, scaler, forest)
+        learner = kind(settings, self.features.spec.order[-1], label).fit(scaler.transform(self.derived))
+        return Classifier(self.features, scaler, learner)
 
 
 class ModelStore:
@@ -87,9 +106,13 @@ class ModelStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
-    def save(self, name: str, classifier: Classifier) -> None:
-        with self._versions(name).next_version() as path:
-            classifier.as_pipeline().write().session(self.spark).save(path)
+    def save(self, name: str, classifier: Classifier) -> int:
+        """Returns the number of the new version."""
+        versions = self._versions(name)
+        version = versions.following()
+        classifier.as_pipeline().write().session(self.spark).save(versions.path(version))
+        versions.publish(version)
+        return version
 
     def current_version(self, name: str) -> int:
         version = self._versions(name).latest()

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,6 @@ from seriesml.operators.sampling import automatic_plan, configured_plan
 from seriesml.schema import SIGNALS, numeric_columns, require_columns
 from seriesml.storage import materialize
 
-# Each distinct size adds a column per signal and statistic.
-MAX_DISTINCT_SIZES = 256
-
 Windows = str | Sequence[int] | Mapping[object, Sequence[int]] | DataFrame
 
 
@@ -51,7 +48,7 @@ class FeatureStage(Estimator):
             sizes = plan.select("n_rows", F.explode(WINDOWS).alias("size")).where(F.col("size") <= F.col("n_rows"))
         else:
             return FeatureModel(replace(self.spec, sizes=windows))
-        distinct = sorted(row.size for row in sizes.select("size").distinct().take(MAX_DISTINCT_SIZES + 1))
+        distinct = sorted(sizes.agg(F.collect_set("size")).first()[0])
         return FeatureModel(replace(self.spec, sizes=distinct), plan.select(series, WINDOWS))
 
 
@@ -71,6 +68,24 @@ class FeatureModel(StoredModel):
         """The rows of series that the plan lacks. Transforming them is an error."""
         return df.where(F.lit(False)) if self.plan is None else self._lookup.join(df, "left_anti")
 
+    @property
+    def reach(self) -> Column:
+        """Evaluated on :meth:`known` rows: how many preceding rows the features of their series depend on."""
+        if self.plan is None:
+            return F.lit(self.spec.reach)
+        own = F.greatest(F.array_max(WINDOWS) - 1, F.lit(replace(self.spec, sizes=()).reach))
+        return F.least(own, F.lit(self.spec.reach))
+
+    def require_history(self, limit: int) -> None:
+        """Refuse a history that is too short for the sizes that all series share.
+
+        A series whose own planned sizes exceed it just has those features filled.
+        """
+        shared = self.spec if self.plan is None else replace(self.spec, sizes=())
+        # One place may be taken by a last arrival that is too old to matter.
+        if limit <= shared.reach:
+            raise ValueError(f"A history of {limit} readings is too short; these features need {shared.reach + 1}")
+
     def predictors(self, df: DataFrame) -> list[str]:
         """What a model may learn from: the signals of ``df``, its series key if numeric, and the derived features."""
         numeric = numeric_columns(df)
@@ -78,15 +93,17 @@ class FeatureModel(StoredModel):
         return [*(name for name in raw if name in numeric), *self.spec.names]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return add_features(self._planned(dataset), self._wide_spec(self.spec.order))
+        return add_features(self._planned(dataset), self.spec)
 
-    def transform_backlog(self, df: DataFrame, order: Sequence[str], is_new: str, history_limit: int) -> DataFrame:
-        """The features of the rows flagged ``is_new``, each seeing up to ``history_limit`` rows in ``order``."""
-        return add_features(self._planned(df), self._wide_spec(order), history_limit, only=F.col(is_new))
+    def transform_backlog(
+        self, df: DataFrame, order: Sequence[str], is_new: str, history_limit: int | None
+    ) -> DataFrame:
+        """The features of the rows flagged ``is_new``, each seeing all rows before it or ``history_limit`` of them."""
+        return add_features(self._planned(df), replace(self.spec, order=order), history_limit, only=F.col(is_new))
 
     def transform_online(self, df: DataFrame, order: Sequence[str], arrival: str, history_limit: int) -> DataFrame:
         """The features that rows get in order of ``arrival``; see :func:`add_online_features`."""
-        return add_online_features(self._planned(df), self._wide_spec(order), arrival, history_limit)
+        return add_online_features(self._planned(df), replace(self.spec, order=order), arrival, history_limit)
 
     def transform_by_size(self, df: DataFrame) -> DataFrame:
         """The rolling statistics as one row per reading and size; see :func:`rolling_by_size`."""
@@ -94,11 +111,6 @@ class FeatureModel(StoredModel):
             df = df.withColumn(WINDOWS, F.lit(list(self.spec.sizes)).cast("array<long>"))
         return rolling_by_size(self._planned(df), self.spec)
 
-    def _wide_spec(self, order: Sequence[str]) -> FeatureSpec:
-        if len(self.spec.sizes) > MAX_DISTINCT_SIZES:
-            raise ValueError(f"Over {MAX_DISTINCT_SIZES} distinct window sizes; set the sizes or use transform_by_size")
-        return replace(self.spec, order=order)
-
     def _planned(self, df: DataFrame) -> DataFrame:
         if self.plan is None or WINDOWS in df.columns:
             return df
@@ -110,5 +122,5 @@ class FeatureModel(StoredModel):
         return asdict(self.spec), {} if self.plan is None else {"plan": self.plan}
 
     @classmethod
-    def _restore(cls, settings, tables):
-        return cls(FeatureSpec(**settings), tables.get("plan"))
+    def _restore(cls, settings, parts):
+        return cls(FeatureSpec(**settings), parts.get("plan"))

@@ -1,46 +1,47 @@
-"""The random forest. MLlib grows the trees over distributed rows; the fitted forest is a table of their nodes."""
+"""The random forest. MLlib grows its trees in fixed groups, and scores with them in the JVM."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml import Estimator
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesml.concurrency import MAX_CONCURRENT_JOBS, concurrently
-from seriesml.functions.columns import is_binary, ratio
-from seriesml.functions.trees import BYTES_PER_NODE, NODE_COLUMNS, Pruning, Trees, deepest, from_nodes, votes
+from seriesml.concurrency import concurrently
+from seriesml.functions.columns import evaluated_once
+from seriesml.functions.trees import Pruning
+from seriesml.ml.examples import FEATURES, MAX_TRAINING_ROWS, VECTOR, Examples, examples
 from seriesml.ml.persistence import StoredModel
-from seriesml.operators.reshape import POSITION, positions, with_names
-from seriesml.settings import broadcast_bytes, shuffle_partitions
-from seriesml.storage import cached, materialize, scratch_folder
+from seriesml.ml.pruning import PrunableForest
+from seriesml.schema import LABEL
 
-FEATURES = "features"
 SEED = 42
 # MLlib grows no deeper than this.
 DEEPEST = 30
-# Every partition sends a histogram per open node to the shuffle, so few and large ones train fastest.
-_ROWS_PER_PARTITION = 250_000
-_MIN_ROWS_TIMES_TREES_PER_FIT = 400_000
+# Trees are grown in groups of this size, side by side. No seed depends on the cluster or on the number of groups.
+TREES_PER_FIT = 25
+# MLlib adds the number of a partition to the seed, so the seeds of two groups must lie far apart.
+_SEED_SPACING = 1_000_003
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Settings of a bootstrapped Gini forest that tries ``floor(sqrt(n_features))`` predictors per split.
+    """Settings of a forest.
 
-    ``class_weight`` is ``"balanced"`` or ``None``. Rows are counted as often as the bootstrap drew them. ``max_bins``
-    is how many quantiles of a predictor MLlib considers as split points. Unlimited trees grow with the data; on very
-    large archives, ``min_weight_fraction_leaf`` bounds the leaves of a tree to its inverse.
+    ``class_weight`` is ``"balanced"`` or ``None``, and ``criterion`` is ``"gini"`` or ``"entropy"``. ``max_features``
+    is how many predictors a split tries: ``"sqrt"`` or ``"log2"`` of their number, rounded down, ``"all"``, or a
+    count. With ``bootstrap``, a tree draws about as many rows as there are, times ``max_samples`` if that is given,
+    and leaf and split sizes count these draws. ``max_bins`` is how many quantiles of a predictor can be split points.
+
+    Trees grow with the rows that they learn from, and are held in one process while they do. ``max_training_rows``
+    therefore bounds those rows, and nothing else: features, means, bounds, scores and metrics cover all rows.
     """
 
     class_weight: str | None = "balanced"
@@ -48,226 +49,185 @@ class ForestSettings:
     min_samples_leaf: int = 1
     min_samples_split: int = 2
     n_estimators: int = 100
+    criterion: str = "gini"
+    max_features: str | int = "sqrt"
+    bootstrap: bool = True
+    max_samples: float | None = None
     max_bins: int = 32
     min_weight_fraction_leaf: float = 0.0
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "max_features", str(self.max_features))
         unusable = [name for name, value in asdict(self).items() if not _is_usable(name, value)]
         if unusable:
             raise ValueError(f"Unusable forest setting {unusable[0]}={getattr(self, unusable[0])!r}")
+        if self.max_samples is not None and not self.bootstrap:
+            raise ValueError("The forest setting max_samples needs bootstrap")
+
+    @classmethod
+    def from_names(cls, params: Mapping[str, object]) -> ForestSettings:
+        unknown = sorted(params.keys() - asdict(cls()).keys())
+        if unknown:
+            raise ValueError(f"Unknown forest setting '{unknown[0]}'")
+        return cls(**params)
 
     @classmethod
     def from_stored(cls, params: Mapping[str, object]) -> ForestSettings:
         """Settings from a stored search. Null or unusable ones mean unweighted, and otherwise the defaults."""
         usable = {name: value for name, value in params.items() if _is_usable(name, value)}
-        return cls(**{"class_weight": None, **usable})
+        return cls.from_names({"class_weight": None, **usable})
 
     @property
     def pruning(self) -> Pruning:
         return Pruning(self.n_estimators, min(self.max_depth or DEEPEST, DEEPEST), self.min_samples_split)
 
+    @property
+    def needs_pruning(self) -> bool:
+        """MLlib has no least size for a split, but its least size for a leaf implies twice that."""
+        return self.min_samples_split > 2 * self.min_samples_leaf
 
-def _is_usable(name: str, value: object) -> bool:
-    if name == "class_weight":
-        return value in ("balanced", None)
-    if value is None:
-        return name == "max_depth"
-    if name == "min_weight_fraction_leaf":
-        return 0 <= value < 0.5
-    return isinstance(value, int) and value >= (2 if name in ("min_samples_split", "max_bins") else 1)
-
+    def n_tried(self, n_features: int) -> int:
+        rules = {"sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1, "all": n_features}
+        return min(max(1, int(rules.get(self.max_features, self.max_features))), n_features)
 
-def class_counts(df: DataFrame) -> dict[int, int]:
-    """The number of rows of each of the labels 0 and 1 that occurs."""
-    return dict(df.where(is_binary("process")).groupBy("process").count().collect())
 
+def _is_usable(name: str, value: object) -> bool:
+    match name, value:
+        case "class_weight" | "max_depth" | "max_samples", None:
+            return True
+        case "class_weight", _:
+            return value == "balanced"
+        case "criterion", _:
+            return value in ("gini", "entropy")
+        case "bootstrap", _:
+            return isinstance(value, bool)
+        case "max_features", str():
+            return value in ("sqrt", "log2", "all") or (value.isdecimal() and int(value) > 0)
+        case "max_samples", int() | float():
+            return 0 < value <= 1
+        case "min_weight_fraction_leaf", int() | float():
+            return 0 <= value < 0.5
+    return isinstance(value, int) and value >= (2 if name in ("min_samples_split", "max_bins") else 1)
 
-def balanced_weight(counts: Mapping[int, int]) -> Column:
-    """The row weight that gives each class the same total, and all rows together their number."""
-    n_rows = sum(counts.values())
-    weights = [n_rows / (len(counts) * counts[label]) if label in counts else 0.0 for label in (0, 1)]
-    return F.get(F.lit(weights), F.col("process").cast("int"))
 
+def grow_groups(labelled: Examples, settings: ForestSettings) -> list[RandomForestClassificationModel]:
+    """The forest's trees, before any pruning for ``min_samples_split``."""
 
-@dataclass(frozen=True)
-class Examples:
-    """Labelled rows, cached in the form that MLlib reads. Any number of forests can be grown on them."""
-
-    rows: DataFrame
-    counts: dict[int, int]
-    n_features: int
-    n_partitions: int
-
-    def grow(self, settings: ForestSettings, n_fits: int | None = None) -> ForestModel:
-        """Grow a forest, its trees divided among ``n_fits`` concurrent MLlib fits.
-
-        By default there is one fit, unless the rows have too few partitions to occupy the cluster.
-        """
-        spark = self.rows.sparkSession
-        if n_fits is None:
-            room = min(MAX_CONCURRENT_JOBS, spark.sparkContext.defaultParallelism // self.n_partitions)
-            worthwhile = sum(self.counts.values()) * settings.n_estimators // _MIN_ROWS_TIMES_TREES_PER_FIT
-            n_fits = max(1, min(room, worthwhile, settings.n_estimators))
-        bounds = [settings.n_estimators * i // n_fits for i in range(n_fits + 1)]
-        parts = concurrently(spark, lambda trees: self._grow_trees(settings, trees), map(range, bounds, bounds[1:]))
-        return ForestModel(settings, reduce(DataFrame.unionByName, parts))
-
-    def _grow_trees(self, settings: ForestSettings, trees: range) -> DataFrame:
+    def grow(first_tree: int) -> RandomForestClassificationModel:
         forest = RandomForestClassifier(
-            featuresCol=FEATURES,
-            numTrees=len(trees),
+            featuresCol=VECTOR,
+            rawPredictionCol="_votes",
+            probabilityCol="",
+            predictionCol="",
+            numTrees=min(TREES_PER_FIT, settings.n_estimators - first_tree),
             maxDepth=settings.pruning.max_depth,
             minInstancesPerNode=settings.min_samples_leaf,
             minWeightFractionPerNode=settings.min_weight_fraction_leaf,
             maxBins=settings.max_bins,
-            featureSubsetStrategy=str(math.isqrt(self.n_features)),
-            impurity="gini",
+            featureSubsetStrategy=str(settings.n_tried(labelled.n_features)),
+            impurity=settings.criterion,
+            bootstrap=settings.bootstrap,
+            subsamplingRate=settings.max_samples or 1.0,
             cacheNodeIds=True,
-            seed=SEED + trees.start * self.n_partitions,
+            seed=SEED + first_tree * _SEED_SPACING,
         )
         if settings.class_weight == "balanced":
             forest.setWeightCol("weight")
-        # The saved form is the only way in which MLlib hands its nodes to Python.
-        folder = scratch_folder(self.rows.sparkSession)
-        forest.fit(self.rows).save(folder)
-        node = F.col("nodeData")
-        weight = node["impurityStats"][0] + node["impurityStats"][1]
-        return self.rows.sparkSession.read.parquet(f"{folder}/data").select(
-            (F.col("treeID") + trees.start).alias("tree"),
-            node["id"].alias("node"),
-            node["split"]["featureIndex"].alias("feature"),
-            F.zeroifnull(F.get(node["split"]["leftCategoriesOrThreshold"], 0)).alias("threshold"),
-            node["leftChild"].alias("left"),
-            node["rightChild"].alias("right"),
-            node["rawCount"].alias("n_rows"),
-            ratio(node["impurityStats"][1], weight).alias("probability"),
-            F.when(node["leftChild"] >= 0, node["gain"] * weight).alias("impurity_decrease"),
-        )
+        return forest.fit(labelled.rows)
 
+    return concurrently(labelled.rows.sparkSession, grow, range(0, settings.n_estimators, TREES_PER_FIT))
 
-@contextmanager
-def examples(df: DataFrame, id_col: str = "row_id") -> Iterator[Examples]:
-    """Prepare the rows of ``df`` with ``process`` 0 or 1 for growing forests on their ``features`` array."""
-    counts = class_counts(df)
-    if not counts:
-        raise ValueError("There is no row with label 0 or 1 to learn from")
-    needed = math.ceil(sum(counts.values()) / _ROWS_PER_PARTITION)
-    n_partitions = max(2, min(needed, shuffle_partitions(df.sparkSession)))
-    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    # MLlib draws the bootstrap by a row's position, so a recomputed partition must come back in the same order.
-    rows = (
-        df.where(is_binary("process"))
-        .repartition(n_partitions, id_col)
-        .sortWithinPartitions(id_col)
-        .select(
-            array_to_vector(F.col(FEATURES)).alias(FEATURES),
-            F.col("process").cast("double").alias("label", metadata=two_classes),
-            balanced_weight(counts).alias("weight"),
-        )
-    )
-    with cached(rows):
-        yield Examples(rows, counts, len(rows.first()[FEATURES]), n_partitions)
+
+def with_prediction(df: DataFrame, probability: Column) -> DataFrame:
+    """Add the ``probability`` of class 1 and the more probable class as ``predicted``; a tie gives 0."""
+    scored = df.drop("probability").select("*", evaluated_once(probability.alias("probability")))
+    return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
 class ForestClassifier(Estimator):
-    """Learns ``process`` from the ``features`` array. Rows with another label than 0 or 1 are skipped."""
+    """Learns ``label`` from the ``features`` array. Rows with another label than 0 or 1 are skipped."""
 
-    def __init__(self, settings: ForestSettings = ForestSettings(), id_col: str = "row_id"):
+    def __init__(self, settings: ForestSettings = ForestSettings(), id_col: str = "row_id", label: str = LABEL):
         super().__init__()
-        self.settings, self.id_col = settings, id_col
+        self.settings, self.id_col, self.label = settings, id_col, label
+
+    def _fit(self, dataset: DataFrame) -> StoredModel:
+        with examples(dataset, self.id_col, self.label, self.settings.max_training_rows) as labelled:
+            return self._learn(labelled)
 
-    def _fit(self, dataset: DataFrame) -> ForestModel:
-        with examples(dataset, self.id_col) as labelled:
-            return labelled.grow(self.settings)
+    def _learn(self, labelled: Examples) -> StoredModel:
+        groups = grow_groups(labelled, self.settings)
+        if self.settings.needs_pruning:
+            return PrunedForestModel(self.settings, self.label, PrunableForest.of(labelled.rows.sparkSession, groups))
+        return ForestModel(self.settings, self.label, groups)
 
 
 class ForestModel(StoredModel):
-    """Adds the ``probability`` of class 1 and the more probable class as ``predicted``; a tie gives 0."""
+    """Scores as :func:`with_prediction` describes, with MLlib's own predictor."""
 
-    def __init__(self, settings: ForestSettings, nodes: DataFrame):
+    def __init__(self, settings: ForestSettings, label: str, groups: Sequence[RandomForestClassificationModel]):
         super().__init__()
-        self.settings, self.nodes = settings, nodes
-        self._whole: Broadcast | None = None
+        self.settings, self.label, self.groups = settings, label, groups
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = self.with_probabilities(dataset, [self.settings])
-        probability = F.col("probabilities")[0]
-        results = {"probability": probability, "predicted": (probability > 0.5).cast("int")}
-        return scored.withColumns(results).drop("probabilities")
-
-    def with_probabilities(self, df: DataFrame, variants: Sequence[ForestSettings]) -> DataFrame:
-        """Add ``probabilities``, one per variant: this forest with fewer trees, less depth or larger splits."""
-        prunings = [variant.pruning for variant in variants]
-        df = df.withColumn("_votes", F.lit([0.0] * len(prunings)))
-        previous = None
-        for group in self._tree_groups():
-            if previous is not None:
-                df = materialize(df)
-                previous.unpersist()
-            df, previous = df.withColumn("_votes", _add_votes(group, prunings)(FEATURES, "_votes")), group
-        means = (F.col("_votes")[i] / pruning.n_trees for i, pruning in enumerate(prunings))
-        return df.withColumn("probabilities", F.array(*means)).drop("_votes")
-
-    def _tree_groups(self) -> Iterator[Broadcast]:
-        """The trees, broadcast. A forest grows with its training data, so a large one comes in groups that fit."""
-        if self._whole is None:
-            n_trees, size = self.settings.n_estimators, self.nodes.count() * BYTES_PER_NODE
-            n_groups = min(n_trees, math.ceil(size / broadcast_bytes(self.nodes.sparkSession)))
-            if n_groups > 1:
-                for trees in np.array_split(range(n_trees), n_groups):
-                    yield _broadcast(self.nodes.where(F.col("tree").isin(trees.tolist())))
-                return
-            self._whole = _broadcast(self.nodes)
-        yield self._whole
+        voted = dataset.withColumns({VECTOR: array_to_vector(F.col(FEATURES)), "_sum": F.lit(0.0)})
+        for group in self.groups:
+            voted = group.transform(voted).withColumn("_sum", F.col("_sum") + vector_to_array("_votes")[1])
+            voted = voted.drop("_votes")
+        return with_prediction(voted.drop(VECTOR), F.col("_sum") / self.n_trees).drop("_sum")
 
     @property
     def n_trees(self) -> int:
-        return self.nodes.where(F.col("node") == 0).count()
+        return sum(group.getNumTrees for group in self.groups)
 
     @property
     def depth(self) -> int:
         """The depth of the deepest tree."""
-        return max(deepest(Trees(*group.value), self.settings.min_samples_split) for group in self._tree_groups())
+        return max(tree.depth for group in self.groups for tree in group.trees)
 
     def importances(self, names: Sequence[str]) -> DataFrame:
         """Each ``feature``'s mean share of a tree's impurity decrease, and its ``place`` from 1 by falling share."""
-        decrease = F.col("impurity_decrease")
-        shares = (
-            self.nodes.where((decrease > 0) & (F.col("n_rows") >= self.settings.min_samples_split))
-            .groupBy("tree", F.col("feature").alias(POSITION))
-            .agg(F.sum(decrease).alias("impurity_decrease"))
-            .withColumn("share", decrease / F.sum(decrease).over(Window.partitionBy("tree")))
-            .groupBy(POSITION)
-            .agg(F.sum("share").alias("share"))
-        )
-        # One row per predictor from here on, so the windows need no partitions.
-        every = positions(self.nodes.sparkSession, len(names)).join(shares, POSITION, "left")
-        importance = ratio(F.col("share"), F.sum("share").over(Window.partitionBy()))
-        return (
-            with_names(every, names, "feature")
-            .select("feature", importance.alias("importance"))
-            .withColumn("place", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
-        )
+        return _ranked(names, sum(group.getNumTrees * group.featureImportances.toArray() for group in self.groups))
 
     def _state(self):
-        return asdict(self.settings), {"nodes": self.nodes}
+        groups = {f"trees{number}": group for number, group in enumerate(self.groups)}
+        return {"forest": asdict(self.settings), "label": self.label}, groups
 
     @classmethod
-    def _restore(cls, settings, tables):
-        return cls(ForestSettings(**settings), tables["nodes"])
+    def _restore(cls, settings, parts):
+        return cls(ForestSettings(**settings["forest"]), settings["label"], list(parts.values()))
+
+
+class PrunedForestModel(StoredModel):
+    """Like :class:`ForestModel`, for a ``min_samples_split`` that MLlib cannot keep by itself."""
+
+    def __init__(self, settings: ForestSettings, label: str, trees: PrunableForest):
+        super().__init__()
+        self.settings, self.label, self.trees, self.n_trees = settings, label, trees, trees.n_trees
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        voted = self.trees.with_probabilities(dataset, [self.settings.pruning])
+        return with_prediction(voted, F.col("probabilities")[0]).drop("probabilities")
 
+    @property
+    def depth(self) -> int:
+        return self.trees.depth(self.settings.pruning)
 
-def _broadcast(nodes: DataFrame) -> Broadcast:
-    # A plain tuple of arrays can be unpickled without this package.
-    return nodes.sparkSession.sparkContext.broadcast(tuple(from_nodes(nodes.select(*NODE_COLUMNS).toArrow())))
+    def importances(self, names: Sequence[str]) -> DataFrame:
+        return _ranked(names, self.trees.impurity_shares(self.settings.pruning, len(names)))
 
+    def _state(self):
+        return {"forest": asdict(self.settings), "label": self.label}, {"nodes": self.trees.nodes}
+
+    @classmethod
+    def _restore(cls, settings, parts):
+        forest = ForestSettings(**settings["forest"])
+        return cls(forest, settings["label"], PrunableForest(parts["nodes"], forest.n_estimators))
 
-def _add_votes(trees: Broadcast, prunings: Sequence[Pruning]):
-    @F.arrow_udf("array<double>")
-    def add_votes(features: pa.Array, earlier: pa.Array) -> pa.Array:
-        rows = features.flatten().to_numpy().reshape(len(features), -1)
-        totals = votes(Trees(*trees.value), rows, prunings).ravel() + earlier.flatten().to_numpy()
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * len(prunings), totals)
 
-    # Marking it so keeps the optimizer from evaluating the forest again for every use of its result.
-    return add_votes.asNondeterministic()
+def _ranked(names: Sequence[str], shares: np.ndarray) -> DataFrame:
+    table = pa.table({"feature": list(names), "importance": shares / (shares.sum() or 1)})
+    ranked = table.sort_by([("importance", "descending"), ("feature", "ascending")])
+    places = pa.array(range(1, len(names) + 1), pa.int32())
+    return SparkSession.active().createDataFrame(ranked.append_column("place", places))

@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesml.concurrency import concurrently
+
+Parts = dict[str, DataFrame | Model]
+
 
 class StoredModel(Model, MLReadable, MLWritable):
-    """A fitted stage whose state is JSON settings plus tables. The tables stay distributed, as Parquet."""
+    """A fitted stage whose state is JSON settings plus parts: other models, or tables, which stay distributed."""
 
     @abstractmethod
-    def _state(self) -> tuple[dict[str, Any], dict[str, DataFrame]]:
-        """The settings and tables from which :meth:`_restore` rebuilds this stage."""
+    def _state(self) -> tuple[dict[str, Any], Parts]:
+        """The settings and parts from which :meth:`_restore` rebuilds this stage."""
 
     @classmethod
     @abstractmethod
-    def _restore(cls, settings: dict[str, Any], tables: dict[str, DataFrame]) -> StoredModel:
+    def _restore(cls, settings: dict[str, Any], parts: Parts) -> StoredModel:
         """The stage with the given :meth:`_state`."""
 
     def write(self) -> MLWriter:
@@ -39,13 +43,17 @@ class _Writer(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        settings, tables = self.model._state()
-        for name, table in tables.items():
-            table.write.parquet(f"{path}/{name}")
-        schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
+        settings, parts = self.model._state()
+        schemas = {name: p.schema.jsonValue() if isinstance(p, DataFrame) else None for name, p in parts.items()}
+
+        def save(name: str) -> None:
+            writer = parts[name].write.format("parquet") if schemas[name] else parts[name].write()
+            writer.save(f"{path}/{name}")
+
+        concurrently(self.sparkSession, save, parts)
         # A pipeline finds the reader for a stage by the class that its metadata names.
         model_type = type(self.model)
-        metadata = {"class": f"{model_type.__module__}.{model_type.__name__}", "settings": settings, "tables": schemas}
+        metadata = {"class": f"{model_type.__module__}.{model_type.__name__}", "settings": settings, "parts": schemas}
         self.sparkSession.range(1, numPartitions=1).select(F.lit(json.dumps(metadata))).write.text(f"{path}/metadata")
 
 
@@ -56,8 +64,12 @@ class _Reader(MLReader):
 
     def load(self, path: str) -> StoredModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        tables = {
-            name: self.sparkSession.read.schema(T.StructType.fromJson(schema)).parquet(f"{path}/{name}")
-            for name, schema in metadata["tables"].items()
-        }
-        return self.model_type._restore(metadata["settings"], tables)
+        schemas = metadata["parts"]
+
+        def load(name: str) -> DataFrame | Model:
+            if schemas[name] is None:
+                return DefaultParamsReader.loadParamsInstance(f"{path}/{name}", self.sparkSession)
+            return self.sparkSession.read.schema(T.StructType.fromJson(schemas[name])).parquet(f"{path}/{name}")
+
+        parts = dict(zip(schemas, concurrently(self.sparkSession, load, schemas)))
+        return self.model_type._restore(metadata["settings"], parts)

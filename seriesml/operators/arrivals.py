@@ -15,7 +15,8 @@ from seriesml.operators.history import HISTORY_ORDER, as_live, behind_history
 
 def online_features(history: DataFrame, arrivals: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """Each arrival with the features it gets as the newest row behind the history and the earlier arrivals."""
-    rows = behind_history(history, as_live(arrivals)).select("arrival_id", "provider", *HISTORY_ORDER, *spec.signals)
+    rows = behind_history(history, as_live(arrivals), spec.series)
+    rows = rows.select("arrival_id", spec.series, *HISTORY_ORDER, *spec.signals)
     return add_online_features(rows, replace(spec, order=HISTORY_ORDER), "arrival_id")
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +36,38 @@ _EXACT_TIMES = {
 }
 
 
+@dataclass(frozen=True)
+class Census:
+    """What cutting needs to know of a table: its size, a length for its blocks, and a sample unless it fits in one."""
+
+    n_rows: int
+    block_rows: int
+    sample: DataFrame | None
+
+    @classmethod
+    def take(
+        cls, df: DataFrame, max_blocks: int = MAX_BLOCKS, n_rows: int | None = None, block_rows: int | None = None
+    ) -> Census:
+        n_rows = df.count() if n_rows is None else n_rows
+        if block_rows is None:
+            n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
+            block_rows = max(min_block_rows(df.sparkSession), math.ceil(n_rows / n_blocks))
+        block_rows = max(block_rows, math.ceil(n_rows / max_blocks))
+        rate = min(1.0, _SAMPLES_PER_BLOCK / block_rows)
+        return cls(n_rows, block_rows, df.sample(rate, seed=0) if n_rows > block_rows else None)
+
+    def kept(self, columns: Sequence[str]) -> Census:
+        """With these columns of the sample drawn now, so that no number of cuts has to read the table for it again."""
+        if self.sample is None:
+            return self
+        keys = self.sample.select(*columns)
+        return replace(self, sample=keys.sparkSession.createDataFrame(keys.toArrow(), keys.schema).coalesce(1))
+
+    def where(self, condition: Column, n_rows: int) -> Census:
+        """The census of the ``n_rows`` rows that meet a condition."""
+        return Census(n_rows, self.block_rows, self.sample.where(condition) if n_rows > self.block_rows else None)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """A table whose rows carry a ``BLOCK`` number that rises along the order of their series.
@@ -67,14 +99,15 @@ class Blocks:
         compute. Rows that tie in ``order`` stay in one block. Pass ``n_rows`` if it is known, to save a scan.
         ``block_rows`` asks for blocks of about that length rather than of the one that suits the session.
         """
-        n_rows = df.count() if n_rows is None else n_rows
-        if block_rows is None:
-            n_blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-            block_rows = max(min_block_rows(df.sparkSession), math.ceil(n_rows / n_blocks))
-        block_rows = max(block_rows, math.ceil(n_rows / max_blocks))
+        return cls.cut_by(Census.take(df, max_blocks, n_rows, block_rows), df, series, order)
+
+    @classmethod
+    def cut_by(cls, census: Census, df: DataFrame, series: Sequence[str], order: Sequence[str]) -> Blocks:
+        """Like :meth:`cut`, from a census of ``df`` that was taken before."""
+        n_rows = census.n_rows
         series_hash = f"xxhash64({', '.join(['0', *map(quoted, series)])})"
         key = F.struct(F.expr(series_hash).alias("series"), *(F.col(c).alias(f"key{i}") for i, c in enumerate(order)))
-        sampled = _sample_cuts(df, key, block_rows) if n_rows > block_rows else []
+        sampled = [] if census.sample is None else _sample_cuts(census.sample, key, census.block_rows)
         if not sampled:
             return cls(df.withColumn(BLOCK, F.lit(0)), tuple(series), tuple(order), n_rows)
 
@@ -214,10 +247,10 @@ class Blocks:
         return rows.withColumn("_key", key).join(F.broadcast(small), "_key", "left").drop("_key")
 
 
-def _sample_cuts(df: DataFrame, key: Column, block_rows: int) -> list[tuple[str, str]]:
+def _sample_cuts(sampled_rows: DataFrame, key: Column, block_rows: int) -> list[tuple[str, str]]:
     """Ascending keys about ``block_rows`` apart inside long series, each with a key shortly before it, all as JSON."""
     step = min(_SAMPLES_PER_BLOCK, block_rows)
-    sample = df.sample(step / block_rows, seed=0).agg(F.sort_array(F.collect_list(key)).alias("keys"))
+    sample = sampled_rows.agg(F.sort_array(F.collect_list(key)).alias("keys"))
 
     def cut_at(sampled: Column, index: Column) -> Column:
         well_inside_series = sampled["series"] == F.get("keys", index - math.ceil(step / 2))["series"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seriesml.functions.columns import count_true, finite, is_binary
 from seriesml.operators.blocks import Blocks
-from seriesml.schema import REQUIRED_FIELDS, SIGNALS, STRAY_INDEX, TIME_ORDER, require_columns
+from seriesml.schema import SERIES, SIGNALS, STRAY_INDEX, TIME_ORDER, require_columns
 
 
 def finite_signals(df: DataFrame, signals: Sequence[str] = SIGNALS) -> DataFrame:
@@ -22,11 +22,11 @@ def _time() -> Column:
     return F.col("datetime").try_cast("timestamp_ntz")
 
 
-def placed(readings: DataFrame) -> DataFrame:
-    """The readings that have a place in a series, that is a provider and a time, with non-finite signals as null."""
-    require_columns(readings, ("datetime", "provider"))
+def placed(readings: DataFrame, series: str = SERIES) -> DataFrame:
+    """The readings that have a place in a series, that is its key and a time, with non-finite signals as null."""
+    require_columns(readings, ("datetime", series))
     timed = readings.withColumn("datetime", _time())
-    return finite_signals(timed.where(F.col("provider").isNotNull() & F.col("datetime").isNotNull()))
+    return finite_signals(timed.where(F.col(series).isNotNull() & F.col("datetime").isNotNull()))
 
 
 def unplaced(readings: DataFrame) -> DataFrame:
@@ -43,20 +43,30 @@ def normalize(readings: DataFrame) -> DataFrame:
     return Blocks.cut(clean, ["provider"], TIME_ORDER).numbered("seq")
 
 
-def first_missing() -> Column:
+def _required(series: str) -> tuple[str, ...]:
+    return *SIGNALS, "datetime", series
+
+
+def first_missing(series: str = SERIES) -> Column:
     """The name of the first required field that is null. NaN and infinities count as present."""
-    return F.coalesce(*(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
+    return F.coalesce(*(F.when(F.col(name).isNull(), name) for name in _required(series)))
 
 
-def complete(arrivals: DataFrame) -> DataFrame:
+def complete(arrivals: DataFrame, series: str = SERIES) -> DataFrame:
     """The arriving readings that have all required fields, with non-finite signals then turned into nulls."""
-    require_columns(arrivals, REQUIRED_FIELDS)
-    return finite_signals(arrivals.where(first_missing().isNull()))
+    require_columns(arrivals, _required(series))
+    return finite_signals(arrivals.where(first_missing(series).isNull()))
 
 
-def incomplete(arrivals: DataFrame) -> DataFrame:
+def incomplete(arrivals: DataFrame, series: str = SERIES) -> DataFrame:
     """The arriving readings that lack a required field, with ``first_missing`` and ``n_missing``."""
-    require_columns(arrivals, REQUIRED_FIELDS)
-    n_missing = count_true(F.col(name).isNull() for name in REQUIRED_FIELDS)
-    marked = arrivals.withColumns({"first_missing": first_missing(), "n_missing": n_missing})
+    require_columns(arrivals, _required(series))
+    n_missing = count_true(F.col(name).isNull() for name in _required(series))
+    marked = arrivals.withColumns({"first_missing": first_missing(series), "n_missing": n_missing})
     return marked.where(F.col("first_missing").isNotNull())
+
+
+def refused_as_incomplete(arrivals: DataFrame, series: str = SERIES) -> DataFrame:
+    """The same readings for a quarantine table, with a ``reason``."""
+    reason = F.concat(F.lit("missing "), "first_missing").alias("reason")
+    return incomplete(arrivals, series).select(*arrivals.columns, reason)

@@ -12,7 +12,7 @@ from dataclasses import dataclass, fields
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,7 +27,10 @@ from seriesml.settings import shuffle_partitions
 WINDOWS = "windows"
 N_HISTORY = "n_history"
 
+_REACH = "_reach"
 _MIN_PARTITION_ROWS = 10_000
+# The more features there are, the fewer rows are widened at once.
+_MAX_CELLS = 4_000_000
 # Limits for features in order of arrival: rows laid out at once, and rows handed on between a series' blocks.
 _MAX_TAPE_ROWS = 500_000
 _MAX_HANDED_ON_ROWS = 2_000_000
@@ -157,7 +160,12 @@ def rolling_by_size(df: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFra
 
     added = [T.StructField("window_size", T.LongType()), *(T.StructField(name, T.DoubleType()) for name in names)]
     schema = T.StructType([*blocks.rows.select(kept).schema, *added])
-    return _sorted_by_block(blocks, blocks.with_context(reach), *spec.order).mapInArrow(derive, schema)
+    # Rows are carried from one Arrow batch to the next only for the sizes that their block is long enough to fill.
+    whole_block = blocks.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = _sorted_by_block(blocks, blocks.with_context(reach), *spec.order)
+    rows = rows.withColumn(_REACH, F.count("*").over(whole_block))
+    rows = rows.withColumn(_REACH, F.zeroifnull(F.array_max(F.filter(WINDOWS, lambda size: size <= F.col(_REACH)))))
+    return rows.sortWithinPartitions(*blocks.series, BLOCK, *spec.order).mapInArrow(derive, schema)
 
 
 def _largest_size_across_blocks(blocks: Blocks) -> int:
@@ -219,9 +227,11 @@ def _widen(rows: DataFrame, spec: FeatureSpec, history_limit: int | None, by_arr
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, spec, history_limit, by_arrival):
             own = np.flatnonzero(chunk.is_own)
-            by_size = {size: chunk.statistics(size, own) for size in spec.sizes}
+            by_size = {size: chunk.statistics(size, own) for size in chunk.sizes_in_use()}
+            unused = pa.nulls(len(own), pa.float64())
             columns = chunk.batch.select(kept.names).take(own).columns
-            columns += [_nullable(by_size[size][signal, name]) for signal, size, name in spec.rolling.values()]
+            for signal, size, name in spec.rolling.values():
+                columns.append(_nullable(by_size[size][signal, name]) if size in by_size else unused)
             columns += [_nullable(chunk.difference(signal, lag, own)) for signal, lag in spec.differences.values()]
             if history_limit is not None:
                 columns.append(pa.array(chunk.n_earlier[own], pa.int32()))
@@ -238,9 +248,10 @@ def _chunks(
     batches: Iterator[pa.RecordBatch], spec: FeatureSpec, history_limit: int | None, by_arrival: bool
 ) -> Iterator[_Chunk]:
     """Put in front of each batch, as context, the rows that it needs from the batch before."""
-    carried = []
+    carried, step = [], max(1, _MAX_CELLS // (len(spec.names) + 1))
+    if by_arrival:
+        step = min(step, max(1, _MAX_TAPE_ROWS // (spec.reach + 1)))
     for batch in batches:
-        step = max(1, _MAX_TAPE_ROWS // (spec.reach + 1) if by_arrival else len(batch))
         for start in range(0, len(batch), step):
             chunk = _Chunk(pa.concat_batches([*carried, batch.slice(start, step)]), spec, history_limit, by_arrival)
             yield chunk
@@ -271,6 +282,11 @@ class _Chunk:
         lists = self.batch[WINDOWS]
         return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
+    def sizes_in_use(self) -> list[int]:
+        if WINDOWS not in self.batch.column_names:
+            return list(self.spec.sizes)
+        return sorted(set(np.unique(self.listed_sizes()[1]).tolist()) & set(self.spec.sizes))
+
     def uses(self, size: int) -> np.ndarray:
         """Which rows belong to a series that has windows of this size."""
         if WINDOWS not in self.batch.column_names:
@@ -299,9 +315,8 @@ class _Chunk:
 
     def context_for_next(self) -> pa.RecordBatch:
         """The latest rows of the last block, which may continue in the next batch."""
-        listed = self.batch[WINDOWS][-1].as_py() if WINDOWS in self.batch.column_names else None
-        needed = max(self.spec.reach, self.history_limit or 0, *(listed or ()))
-        n = min(needed, self.n_earlier[-1] + 1)
+        reach = self.batch[_REACH][-1].as_py() if _REACH in self.batch.column_names else self.spec.reach
+        n = min(max(reach, self.history_limit or 0), self.n_earlier[-1] + 1)
         latest = self.batch.take(self.by_time[len(self.batch) - n :])
         position = latest.column_names.index(CONTEXT)
         return latest.set_column(position, latest.field(position), pa.repeat(True, n))

@@ -1,6 +1,6 @@
-"""The recent readings of each provider, which give new readings their context.
+"""The recent readings of each series, which give new readings their context.
 
-A history table has the ``HISTORY_COLUMNS``. ``source`` is ``archive`` or ``live``, and ``source_id`` is the
+A history table has the :func:`history_columns`. ``source`` is ``archive`` or ``live``, and ``source_id`` is the
 reading's ``row_id`` or ``arrival_id`` there.
 """
 
@@ -11,22 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.operators.blocks import Blocks
+from seriesml.operators.blocks import Blocks, Census
 from seriesml.operators.lookup import Lookup
-from seriesml.schema import HISTORY_LIMIT, SIGNALS, TIME_ORDER
+from seriesml.schema import HISTORY_LIMIT, SERIES, SIGNALS, TIME_ORDER
 from seriesml.storage import materialize
 
 ARCHIVE, LIVE = "archive", "live"
-HISTORY_COLUMNS = ("source", "source_id", "provider", "datetime", *SIGNALS)
+# Why an arrival is refused that comes after a later one was taken in.
+OUT_OF_ORDER = "out of order"
 # Of readings with the same time, archived ones sort before live ones.
 HISTORY_ORDER = ("datetime", "source", "source_id")
 # A backlog follows its history, however old its readings are.
 BACKLOG_ORDER = ("is_new", *HISTORY_ORDER)
 
 
-def latest_per_series(readings: DataFrame, n: int, order: Sequence[str] = TIME_ORDER) -> DataFrame:
-    """Each provider's last ``n`` readings, with ``recency`` counting from 1 for the latest."""
-    return Blocks.cut(readings, ["provider"], order).last_rows(n, "recency")
+def history_columns(series: str = SERIES) -> tuple[str, ...]:
+    return "source", "source_id", series, "datetime", *SIGNALS
+
+
+def latest_per_series(
+    readings: DataFrame, n: int, order: Sequence[str] = TIME_ORDER, series: str = SERIES, census: Census | None = None
+) -> DataFrame:
+    """Each series' last ``n`` readings, with ``recency`` counting from 1 for the latest."""
+    return Blocks.cut_by(census or Census.take(readings), readings, [series], order).last_rows(n, "recency")
 
 
 def as_archived(readings: DataFrame) -> DataFrame:
@@ -37,25 +44,29 @@ def as_live(arrivals: DataFrame, arrival: str = "arrival_id") -> DataFrame:
     return arrivals.withColumns({"source": F.lit(LIVE), "source_id": F.col(arrival)})
 
 
-def starting_history(train: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
-    """The history that a scorer starts with: each provider's last ``limit`` training readings, without labels."""
-    return as_archived(latest_per_series(train, limit)).select(*HISTORY_COLUMNS)
+def starting_history(
+    train: DataFrame, limit: int = HISTORY_LIMIT, series: str = SERIES, census: Census | None = None
+) -> DataFrame:
+    """The history that a scorer starts with: each series' last ``limit`` training readings, without labels."""
+    return as_archived(latest_per_series(train, limit, TIME_ORDER, series, census)).select(*history_columns(series))
 
 
-def behind_history(history: DataFrame, new: DataFrame) -> DataFrame:
+def behind_history(history: DataFrame, new: DataFrame, series: str = SERIES) -> DataFrame:
     """History and new readings in one table, told apart by ``is_new`` and to be read in ``BACKLOG_ORDER``."""
-    old = history.select(*HISTORY_COLUMNS, F.lit(False).alias("is_new"))
+    old = history.select(*history_columns(series), F.lit(False).alias("is_new"))
     return new.withColumn("is_new", F.lit(True)).unionByName(old, allowMissingColumns=True)
 
 
-def merge_arrivals(history: DataFrame, arrivals: DataFrame, limit: int = HISTORY_LIMIT) -> DataFrame:
-    """The history after complete ``arrivals``: each provider's last arrival, however late, and its latest others.
+def merge_arrivals(
+    history: DataFrame, arrivals: DataFrame, limit: int = HISTORY_LIMIT, series: str = SERIES
+) -> DataFrame:
+    """The history after complete ``arrivals``: each series' last arrival, however late, and its latest others.
 
-    Merging arrivals one by one, in several increments or all at once gives the same table. Providers without arrivals
+    Merging arrivals one by one, in several increments or all at once gives the same table. Series without arrivals
     pass through unsorted.
     """
-    last = Lookup(materialize(arrivals.groupBy("provider").agg(F.max("arrival_id").alias("last_id"))), ["provider"])
+    last = Lookup(materialize(arrivals.groupBy(series).agg(F.max("arrival_id").alias("last_id"))), [series])
     old = last.join(history, "left_semi").withColumn("is_last", F.lit(False))
     new = last.join(as_live(arrivals)).withColumn("is_last", F.col("arrival_id") == F.col("last_id"))
-    merged = latest_per_series(old.unionByName(new.select(old.columns)), limit, ("is_last", *HISTORY_ORDER))
+    merged = latest_per_series(old.unionByName(new.select(old.columns)), limit, ("is_last", *HISTORY_ORDER), series)
     return last.join(history, "left_anti").unionByName(merged.select(history.columns))

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import any_of, count_true, from_epoch_micros, literal_array, to_epoch_micros, total
-from seriesml.operators.blocks import BLOCK, Blocks
+from seriesml.operators.blocks import BLOCK, Blocks, Census
 from seriesml.operators.cleaning import placed
 from seriesml.operators.quantiles import SKETCH_ACCURACY
-from seriesml.schema import N_FOLDS, TEST_FRACTION, TIME_ORDER
+from seriesml.schema import N_FOLDS, SERIES, TEST_FRACTION, TIME_ORDER
 
 
 class _Extent(NamedTuple):
@@ -36,8 +36,8 @@ class _Extent(NamedTuple):
 class Timeline:
     """Placed readings of all providers in one order, addressed by position from 0."""
 
-    def __init__(self, readings: DataFrame):
-        self._blocks = Blocks.cut(readings, (), TIME_ORDER)
+    def __init__(self, readings: DataFrame, census: Census | None = None):
+        self._blocks = Blocks.cut_by(census or Census.take(readings), readings, (), TIME_ORDER)
         self.length = self._blocks.n_rows
 
     def at(self, *ranges: range) -> DataFrame:
@@ -85,12 +85,16 @@ def _precedes(micros: int, row_id: int) -> Column:
 
 @dataclass(frozen=True)
 class TimeSplit:
-    """Placed readings and the predicate that tells training rows from test rows."""
+    """Placed readings and the predicate that tells training rows from test rows.
+
+    ``train_census`` lets later work cut the training series into blocks without measuring and sampling them again.
+    """
 
     readings: DataFrame
     in_train: Column
     n_train: int
     n_test: int
+    train_census: Census
 
     @property
     def train(self) -> DataFrame:
@@ -114,12 +118,13 @@ def side_sizes(n_rows: int, test_fraction: float) -> tuple[int, int]:
     return n_rows - n_test, n_test
 
 
-def split_by_time(readings: DataFrame, test_fraction: float = TEST_FRACTION) -> TimeSplit:
-    """Hold out exactly the latest ``floor(test_fraction * n)`` of the ``n`` readings with a provider and a time."""
-    readings = placed(readings)
-    timeline = Timeline(readings)
-    n_train, n_test = side_sizes(timeline.length, test_fraction)
-    return TimeSplit(readings, timeline.before([n_train])[0], n_train, n_test)
+def split_by_time(readings: DataFrame, test_fraction: float = TEST_FRACTION, series: str = SERIES) -> TimeSplit:
+    """Hold out exactly the latest ``floor(test_fraction * n)`` of the ``n`` readings with a series and a time."""
+    readings = placed(readings, series)
+    census = Census.take(readings).kept([series, *TIME_ORDER])
+    n_train, n_test = side_sizes(census.n_rows, test_fraction)
+    in_train = Timeline(readings, census).before([n_train])[0]
+    return TimeSplit(readings, in_train, n_train, n_test, census.where(in_train, n_train))
 
 
 @dataclass(frozen=True)

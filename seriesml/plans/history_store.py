@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from seriesml.operators.cleaning import complete, incomplete
-from seriesml.operators.history import merge_arrivals, starting_history
-from seriesml.schema import HISTORY_LIMIT
+from seriesml.operators.cleaning import complete, refused_as_incomplete
+from seriesml.operators.history import OUT_OF_ORDER, merge_arrivals, starting_history
+from seriesml.schema import HISTORY_LIMIT, SERIES
 from seriesml.storage import Versions, write_table, write_tables
 
 
 class HistoryStore:
-    """Each provider's last ``limit`` readings.
+    """Each series' last ``limit`` readings.
 
     Every merge publishes a new version, which holds the ``history``, the increment's ``quarantine`` and the
     ``progress`` made. The three become visible together, so a merge that is stopped or repeated does no harm.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, limit: int = HISTORY_LIMIT):
-        self.spark, self.limit = spark, limit
+    def __init__(self, spark: SparkSession, folder: str, limit: int = HISTORY_LIMIT, series: str = SERIES):
+        self.spark, self.limit, self.series = spark, limit, series
         self._versions = Versions(spark, folder)
 
     @property
@@ -31,7 +31,7 @@ class HistoryStore:
         return self.spark.read.parquet(self.path)
 
     def quarantined(self) -> DataFrame:
-        """The incomplete readings of all merged increments."""
+        """The readings that any merge has refused, with the ``reason``."""
         merges = self._versions.published()[1:]
         if not merges:
             raise ValueError("No arrivals have been merged yet")
@@ -41,25 +41,46 @@ class HistoryStore:
         """Start from the latest training readings, unless the store already exists."""
         if self._versions.latest() is None:
             with self._versions.next_version() as folder:
-                write_table(starting_history(train, self.limit), f"{folder}/history")
-                write_table(self._progress(None), f"{folder}/progress")
+                write_table(starting_history(train, self.limit, self.series), f"{folder}/history")
+                write_table(_receipt(self.spark.range(0).toDF("arrival_id")), f"{folder}/progress")
         return self
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Merge an increment. Increments come in order of ``arrival_id``; rows that were merged before are skipped."""
-        merged_up_to = self.spark.read.parquet(f"{self._versions.latest_path()}/progress").first().arrival_id
-        if merged_up_to is not None:
-            arrivals = arrivals.where(F.col("arrival_id") > merged_up_to)
-        last_id = arrivals.agg(F.max("arrival_id")).first()[0]
-        if last_id is None:
-            return
+        """Merge an increment. Increments come in order of ``arrival_id``.
+
+        Rows that do not lie above all earlier ids are skipped if they are exactly one earlier increment, or several
+        consecutive ones. Otherwise they are quarantined as out of order. No row is dropped without a trace.
+        """
+        progress = self.spark.read.parquet(f"{self._versions.latest_path()}/progress")
+        is_old = (F.col("arrival_id") <= F.lit(progress.agg(F.max("last_id")).first()[0])).eqNullSafe(True)
+        new, old = arrivals.where(~is_old), arrivals.where(is_old)
+        if _is_repeat(_receipt(old).first(), progress):
+            if new.isEmpty():
+                return
+            old = old.limit(0)
+        misordered = old.withColumn("reason", F.lit(OUT_OF_ORDER))
         tables = {
-            "history": lambda: merge_arrivals(self.read(), complete(arrivals), self.limit),
-            "quarantine": lambda: incomplete(arrivals),
-            "progress": lambda: self._progress(last_id),
+            "history": lambda: merge_arrivals(self.read(), complete(new, self.series), self.limit, self.series),
+            "quarantine": lambda: refused_as_incomplete(new, self.series).unionByName(misordered),
+            "progress": lambda: progress.union(_receipt(new)).union(_receipt(old)).dropna().coalesce(1),
         }
         with self._versions.next_version() as folder:
             write_tables(self.spark, folder, tables)
 
-    def _progress(self, arrival_id: int | None) -> DataFrame:
-        return self.spark.range(1, numPartitions=1).select(F.lit(arrival_id).cast("long").alias("arrival_id"))
+
+def _receipt(arrivals: DataFrame) -> DataFrame:
+    """One row that identifies a set of arrivals."""
+    return arrivals.agg(
+        F.min("arrival_id").alias("first_id"),
+        F.max("arrival_id").alias("last_id"),
+        F.count("*").alias("n_rows"),
+        F.bit_xor(F.xxhash64(F.col("arrival_id").cast("long"))).alias("checksum"),
+    )
+
+
+def _is_repeat(receipt: Row, progress: DataFrame) -> bool:
+    if receipt.n_rows == 0:
+        return True
+    within = progress.where((F.col("first_id") >= receipt.first_id) & (F.col("last_id") <= receipt.last_id))
+    matches = F.bool_or(F.col("checksum") == receipt.checksum) | (F.bit_xor("checksum") == receipt.checksum)
+    return bool(within.agg(matches).first()[0])

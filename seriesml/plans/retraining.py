@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import total
+from seriesml.ml.ensemble import EnsembleClassifier, EnsembleModel
 from seriesml.ml.features import FeatureStage
+from seriesml.ml.forest import ForestClassifier
 from seriesml.operators.cleaning import placed
+from seriesml.operators.history import starting_history
 from seriesml.plans.training import fit_and_store, model_store
+from seriesml.schema import HISTORY_LIMIT
 from seriesml.storage import VersionedTable
+from seriesml.streaming.history import extend_seed
 
 
 @dataclass(frozen=True)
@@ -63,12 +68,15 @@ def retrain_if_degraded(
     logged_as: str | None = None,
     policy: QualityPolicy = QualityPolicy(),
     stage: FeatureStage | None = None,
+    scorer: str | None = None,
+    history_limit: int = HISTORY_LIMIT,
 ) -> DataFrame:
     """Check a stored model's health, and if it has degraded, refit its settings on all ``readings``.
 
     The new version replaces the old one in ``output/models``, where a running scorer finds it at its next micro-batch.
     The finding is stored in ``output/retraining``, and later checks look only at the days after it, so the old
     version's scores never count against the new one. ``logged_as`` is the model's name in ``daily``, if it differs.
+    The scorer whose output folder is ``scorer`` is handed the history of the series that only the new version knows.
     Returns the health that the decision rested on.
     """
     spark = daily.sparkSession
@@ -78,7 +86,13 @@ def retrain_if_degraded(
         evidence = evidence.where(F.col("day") > findings.read().first().last_day)
     health = model_health(evidence, policy)
     if not health.where("degraded").isEmpty():
-        settings = model_store(spark, output).load(model_name).forest.settings
-        fit_and_store(placed(readings), model_name, output, settings, stage)
+        old = model_store(spark, output).load(model_name)
+        features, readings = old.features, placed(readings, old.series)
+        if scorer is not None:
+            newcomers = readings if features.plan is None else features.unknown(readings)
+            extend_seed(starting_history(newcomers, history_limit, old.series), scorer)
+        stage = stage or FeatureStage(features.spec.sizes if features.plan is None else "auto", features.spec)
+        kind = EnsembleClassifier if isinstance(old.learner, EnsembleModel) else ForestClassifier
+        fit_and_store(readings, model_name, output, old.learner.settings, stage, old.label, kind)
         findings.write(health, findings.following())
     return health

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.ml.classifier import Classifier, ModelStore, TrainingSet
 from seriesml.ml.features import FeatureStage
-from seriesml.ml.forest import ForestSettings
+from seriesml.ml.forest import ForestClassifier, ForestSettings
 from seriesml.ml.search import STANDARD_GRID, Grid, SearchResults, SearchStore, search_grid
 from seriesml.operators.curves import summarize, threshold_table
 from seriesml.operators.splits import split_by_time
-from seriesml.schema import N_FOLDS, TEST_FRACTION
+from seriesml.schema import LABEL, N_FOLDS, SERIES, TEST_FRACTION
 from seriesml.sources.tables import load_readings
 from seriesml.storage import materialize
 
@@ -25,20 +27,26 @@ def model_store(spark: SparkSession, output: str) -> ModelStore:
 
 @dataclass(frozen=True)
 class Trained:
-    """A model as read back from its store, and what it was trained on."""
+    """A stored model, and what it was trained on."""
 
-    model: Classifier
+    load: Callable[[], Classifier]
     training: TrainingSet
 
+    @cached_property
+    def model(self) -> Classifier:
+        """The model as read back from its store."""
+        return self.load()
+
     def summary(self) -> DataFrame:
-        """One row: the rows learnt from, the size of the model, and its AUROC on those rows."""
-        metrics = summarize(threshold_table(self.model.score_derived(self.training.derived), ()), ())
+        """One row: the labelled training rows, the size of the forest, and its AUROC on all those rows."""
+        scores = self.model.score_derived(self.training.derived).withColumn(LABEL, F.col(self.model.label))
+        metrics = summarize(threshold_table(scores, ()), ())
         return metrics.select(
             F.col("n_scored").alias("n_train"),
             "n_positive",
             F.lit(len(self.model.scaler.kept_columns)).alias("n_features"),
-            F.lit(self.model.forest.n_trees).alias("n_trees"),
-            F.lit(self.model.forest.depth).alias("depth"),
+            F.lit(self.model.learner.n_trees).alias("n_trees"),
+            F.lit(self.model.learner.depth).alias("depth"),
             F.col("auroc").alias("train_auroc"),
         )
 
@@ -49,12 +57,20 @@ def fit_and_store(
     output: str,
     settings: ForestSettings = ForestSettings(),
     stage: FeatureStage | None = None,
+    label: str = LABEL,
+    kind: type[ForestClassifier] = ForestClassifier,
 ) -> Trained:
     """Fit on all the given readings, which must be placed, and store the model."""
     training = TrainingSet.derive(readings, stage)
     models = model_store(readings.sparkSession, output)
-    models.save(model_name, training.fit(settings))
-    return Trained(models.load(model_name), training)
+    version = models.save(model_name, training.fit(settings, label=label, kind=kind))
+    return Trained(partial(models.load, model_name, version), training)
+
+
+def _training_rows(
+    spark: SparkSession, source: DataFrame | str, test_fraction: float, stage: FeatureStage | None
+) -> DataFrame:
+    return split_by_time(load_readings(spark, source), test_fraction, stage.spec.series if stage else SERIES).train
 
 
 def train(
@@ -65,10 +81,11 @@ def train(
     settings: ForestSettings = ForestSettings(),
     stage: FeatureStage | None = None,
     test_fraction: float = TEST_FRACTION,
+    label: str = LABEL,
 ) -> Trained:
     """Fit one forest, by default the class-balanced one, on the training split."""
-    split = split_by_time(load_readings(spark, source), test_fraction)
-    return fit_and_store(split.train, model_name, output, settings, stage)
+    readings = _training_rows(spark, source, test_fraction, stage)
+    return fit_and_store(readings, model_name, output, settings, stage, label)
 
 
 def tune_and_train(
@@ -76,18 +93,22 @@ def tune_and_train(
     source: DataFrame | str,
     model_name: str,
     output: str,
-    grid: Grid = STANDARD_GRID,
+    grid: Grid | Sequence[Grid] = STANDARD_GRID,
     n_folds: int = N_FOLDS,
     stage: FeatureStage | None = None,
     test_fraction: float = TEST_FRACTION,
+    label: str = LABEL,
+    decimals: int | None = None,
 ) -> tuple[SearchResults, Trained]:
     """Search the grid on the training split and refit the candidate with the best positive-class F1 on all of it.
 
-    Results are kept in ``output/search``. A run that finds them there skips the search, whatever its grid or input.
+    Means are compared exactly, or at ``decimals``. Results are kept in ``output/search``. A run that finds them there
+    skips the search, whatever its grid or input.
     """
-    readings = split_by_time(load_readings(spark, source), test_fraction).train
-    results = SearchStore(spark, f"{output}/search").load_or_run(lambda: search_grid(readings, grid, n_folds, stage))
-    return results, fit_and_store(readings, model_name, output, results.best_settings(), stage)
+    readings = _training_rows(spark, source, test_fraction, stage)
+    search = partial(search_grid, readings, grid, n_folds, stage, label=label)
+    results = SearchStore(spark, f"{output}/search", decimals).load_or_run(search)
+    return results, fit_and_store(readings, model_name, output, results.best_settings(), stage, label)
 
 
 def train_from_search(

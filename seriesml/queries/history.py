@@ -15,6 +15,11 @@ from seriesml.storage import materialize, new_folder
 from seriesml.streaming.feeds import increments
 
 
+def _starting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = split_archive(spark, data_dir)
+    return starting_history(split.train, census=split.train_census)
+
+
 def tail_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest 80 readings of every provider."""
     latest = latest_per_series(placed_archive(spark, data_dir), SHORT_HISTORY_LIMIT)
@@ -23,13 +28,13 @@ def tail_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorer's starting history: each provider's latest 1000 training readings, without labels."""
-    history = starting_history(split_archive(spark, data_dir).train)
+    history = _starting_history(spark, data_dir)
     return history.select(F.col("source_id").alias("row_id"), "provider", "datetime", *SIGNALS)
 
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """New readings behind their provider's history, numbered in the order in which batch scoring sees them."""
-    history = materialize(starting_history(split_archive(spark, data_dir).train))
+    history = materialize(_starting_history(spark, data_dir))
     rows = behind_history(history, as_live(complete(arrivals(spark, data_dir))))
     numbered = Blocks.cut(rows, ["provider"], BACKLOG_ORDER).numbered("seq")
     return numbered.select((~F.col("is_new")).alias("is_history"), "source_id", "provider", "seq", "datetime", *SIGNALS)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesml.ml.search import score_out_of_fold
-from seriesml.operators.search_results import PARAMETERS
-from seriesml.plans import evaluation, training
+from seriesml.ml.ensemble import MEMBERS
+from seriesml.ml.search import STANDARD_GRID, Grid, SearchResults, score_out_of_fold
+from seriesml.operators.search_results import DECIMALS, PARAMETERS
+from seriesml.plans import evaluation, serving, training
 from seriesml.plans.history_store import HistoryStore
 from seriesml.queries.inputs import archive, arrivals, split_archive
 from seriesml.queries.searches import logged_searches
+from seriesml.schema import SHORT_HISTORY_LIMIT
+from seriesml.sources.tables import read_table
 from seriesml.storage import new_folder
 
 MODEL_NAME = "forest"
@@ -35,9 +38,9 @@ def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train(spark, archive(spark, data_dir), MODEL_NAME, new_folder(spark, "model")).summary()
 
 
-def tune_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search all 162 standard candidates, store the refitted winner, and rank the candidates."""
-    results, _ = training.tune_and_train(spark, archive(spark, data_dir), MODEL_NAME, new_folder(spark, "tuning"))
+def tune_and_train(spark: SparkSession, data_dir: str, grid: Grid = STANDARD_GRID) -> DataFrame:
+    """Search a grid, by default all 162 standard candidates, store the refitted winner, and rank the candidates."""
+    results, _ = training.tune_and_train(spark, archive(spark, data_dir), MODEL_NAME, new_folder(spark, "tuning"), grid)
     is_best = (F.col("place") == 1).alias("is_best")
     return results.leaderboard().select("candidate_id", *PARAMETERS, "mean_f1_pos", "std_f1_pos", "rank", is_best)
 
@@ -46,11 +49,24 @@ def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fit of a small search for the depth of 50 trees. The winner is refitted and stored."""
     grid = {"max_depth": (4, 10), "n_estimators": (50,)}
     results, _ = training.tune_and_train(spark, archive(spark, data_dir), MODEL_NAME, new_folder(spark, "tuning"), grid)
+    return _trials(results, "max_depth")
+
+
+def forest_options_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fit of 50 trees of depth 10, as they are and with one of four other settings changed."""
+    changes = {"criterion": "entropy", "max_features": "log2", "bootstrap": False, "max_samples": 0.5}
+    base = {"max_depth": (10,), "n_estimators": (50,)}
+    grids, output = [base, *({**base, name: (value,)} for name, value in changes.items())], new_folder(spark, "tuning")
+    results, _ = training.tune_and_train(spark, archive(spark, data_dir), MODEL_NAME, output, grids, decimals=DECIMALS)
+    return _trials(results, *changes, "n_features", "n_tried")
+
+
+def _trials(results: SearchResults, *described: str) -> DataFrame:
     tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
     return results.trials.join(results.leaderboard(), "candidate_id").select(
         "candidate_id",
         "fold",
-        "max_depth",
+        *described,
         "n_fit",
         (tn + fp + fn + tp).alias("n_scored"),
         (fn + tp).alias("n_positive"),
@@ -113,3 +129,25 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What difference and rolling features add to the raw signals."""
     compared = evaluation.compare_feature_sets(split_archive(spark, data_dir))
     return compared.select("feature_set", "n_scored", "n_positive", "auroc", "ap", F.col("f1_binary").alias("f1"))
+
+
+def model_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test reading's score from the forest, boosted trees and a linear model, and the mean of the three."""
+    output = new_folder(spark, "ensemble")
+    scores = evaluation.train_and_evaluate_ensemble(spark, archive(spark, data_dir), "ensemble", output)
+    return scores.select("row_id", "provider", "process", *(f"{name}_probability" for name in MEMBERS), "probability")
+
+
+def train_and_serve_own_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the audited readings under their vessel names, and score the latest fifth in batch and as a stream."""
+    return serving.train_and_serve(
+        read_table(spark, data_dir, "audited_readings"),
+        MODEL_NAME,
+        new_folder(spark, "deployment"),
+        id_column="audit_id",
+        series="vessel",
+        label="active",
+        windows=(30, 60),
+        history_limit=SHORT_HISTORY_LIMIT,
+        shown=["value_rolling_mean_60"],
+    )

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.functions.columns import is_binary
+from seriesml.ml.examples import balanced_weight, class_counts
 from seriesml.ml.features import FeatureStage
-from seriesml.ml.forest import balanced_weight, class_counts
 from seriesml.ml.scaling import ImputingScaler
 from seriesml.operators.features import FeatureSpec, add_features
 from seriesml.operators.profiling import column_boxes, statistics_per_fold

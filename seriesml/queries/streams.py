@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriesml.ml.scaling import ImputingScaler
 from seriesml.operators.history import HISTORY_ORDER
+from seriesml.plans.evaluation import predict
 from seriesml.plans.history_store import HistoryStore
 from seriesml.plans.retraining import retrain_if_degraded
 from seriesml.plans.training import model_store
@@ -18,7 +19,7 @@ from seriesml.queries.inputs import archive, arrivals, split_archive
 from seriesml.queries.models import MODEL_NAME, deploy
 from seriesml.schema import SHORT_HISTORY_LIMIT, SIGNALS
 from seriesml.sources.tables import read_table, table_path
-from seriesml.storage import new_folder
+from seriesml.storage import new_folder, write_table
 from seriesml.streaming import monitoring, readings, requests
 from seriesml.streaming.batches import read_batches
 from seriesml.streaming.feeds import backfill, deliver, inbox_stream, increments, stream_table
@@ -73,13 +74,17 @@ def stream_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{output}/scaled").select("arrival_id", "provider", *SIGNALS, "n_outside")
 
 
-def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each deployed model's precision, recall and F1 per day."""
+def _daily_metrics(spark: SparkSession, scores: str) -> DataFrame:
     output = new_folder(spark, "stream")
-    monitoring.start_daily_metrics(stream_table(spark, table_path(data_dir, "score_log")), output).awaitTermination()
+    monitoring.start_daily_metrics(stream_table(spark, scores), output).awaitTermination()
     return monitoring.daily_table(spark, output).read()
 
 
+def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model's precision, recall and F1 per day."""
+    return _daily_metrics(spark, table_path(data_dir, "score_log"))
+
+
 def _scorer(spark: SparkSession, output: str, history: HistoryStore) -> Callable[..., StreamingQuery]:
     models = model_store(spark, output)
     return partial(requests.start_scorer, models=models, model_name=MODEL_NAME, history=history.path, output=output)
@@ -93,16 +98,18 @@ def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.request_outcomes(spark, output).drop("model_version")
 
 
-def retrain_on_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_on_degradation(spark: SparkSession, data_dir: str, logged_as: str = MODEL_NAME) -> DataFrame:
     """Check the deployed model while its scorer runs, and swap in a retrained one if it has degraded.
 
-    The deployed model's audits are those logged under the commonest name. The check falls between two increments of
-    requests. There is one row per model version that served any, with the health that the check found.
+    The evidence is the model's own: its scores of the labelled readings that it was not trained on, and what
+    ``score_log`` holds under the name ``logged_as``. The check falls between two increments of requests. There is one
+    row per model version that served any, with the health that the check found.
     """
     output, history = deploy(spark, data_dir)
-    daily = stream_daily_metrics(spark, data_dir)
-    audits = daily.groupBy("model_name").agg(F.sum(F.expr("tn + fp + fn + tp")).alias("n"))
-    logged_as = audits.agg(F.max_by("model_name", F.struct("n", "model_name"))).first()[0]
+    held_out = predict(spark, archive(spark, data_dir), MODEL_NAME, output).withColumn("model_name", F.lit(logged_as))
+    audits = read_table(spark, data_dir, "score_log").select("model_name", "datetime", "process", "probability")
+    write_table(audits.where(F.col("model_name") == logged_as).union(held_out[audits.columns]), f"{output}/audits")
+    daily = _daily_metrics(spark, f"{output}/audits")
 
     logged, inbox = read_table(spark, data_dir, "score_requests"), f"{output}/inbox"
     earlier, later = increments(logged, "request_id", n=2)
@@ -110,7 +117,7 @@ def retrain_on_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         deliver(earlier, inbox)
         scorer.processAllAvailable()
-        health = retrain_if_degraded(daily, archive(spark, data_dir), MODEL_NAME, output, logged_as)
+        health = retrain_if_degraded(daily, archive(spark, data_dir), MODEL_NAME, output, logged_as, scorer=output)
         deliver(later, inbox)
         scorer.processAllAvailable()
     finally:

@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# The standard names of the series key and the label. Models and histories may have others.
+SERIES, LABEL = "provider", "process"
 SIGNALS = ("start_value", "value", "speed", "level", "frequency", "status")
 # The continuous signals, from which rolling and difference features are derived.
 MAIN_SIGNALS = ("value", "level", "frequency", "speed")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seriesml.concurrency import concurrently
 
 _RUN_ID = uuid.uuid4().hex
+_SCRATCH_SCOPE = "seriesml.scratchScope"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,7 +41,22 @@ def scratch_folder(spark: SparkSession) -> str:
     if not files.exists(path):
         files.mkdirs(path)
         files.deleteOnExit(path)
-    return f"{folder}/{uuid.uuid4().hex}"
+    return f"{spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE) or folder}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the block when it ends, as a job that never ends must."""
+    context, folder = spark.sparkContext, scratch_folder(spark)
+    files, path = _locate(spark, folder)
+    files.mkdirs(path)
+    outer = context.getLocalProperty(_SCRATCH_SCOPE)
+    context.setLocalProperty(_SCRATCH_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_SCOPE, outer)
+        files.delete(path, True)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -49,6 +65,11 @@ def _locate(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = _locate(spark, path)
+    return files.exists(hadoop_path)
+
+
 def empty_folder_uri(spark: SparkSession, path: str) -> str:
     """Make a folder for tasks that write files themselves, and return its URI. One that holds anything is refused."""
     files, folder = _locate(spark, path)
@@ -140,12 +161,18 @@ class Versions:
         self.publish(version)
 
     def following(self) -> int:
-        """An unused number for a version that replaces the latest."""
-        return max(self._begun(), default=0) + 1
+        """Claim a number for a version that replaces the latest. A writer that finds it claimed takes the next."""
+        version = max(self._begun(), default=0) + 1
+        while not self._claim(version):
+            version += 1
+        return version
+
+    def _claim(self, version: int) -> bool:
+        files, claim = _locate(self.spark, f"{self.folder}/_claims/{version}")
+        return files.createNewFile(claim)
 
     def is_published(self, version: int) -> bool:
-        files, marker = _locate(self.spark, f"{self.path(version)}/{self._MARKER}")
-        return files.exists(marker)
+        return exists(self.spark, f"{self.path(version)}/{self._MARKER}")
 
     def publish(self, version: int) -> None:
         files, marker = _locate(self.spark, f"{self.path(version)}/{self._MARKER}")

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from seriesml.storage import cached, write_table
+from seriesml.storage import cached, scratch_scope, write_table
 
 
 def start(
@@ -28,7 +28,7 @@ def start(
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope(batch.sparkSession):
             # One full pass commits the state of every partition, whatever the handler goes on to read.
             batch.count()
             handle(batch, batch_id)

@@ -7,13 +7,14 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesml.functions.columns import literal_array
 from seriesml.settings import shuffle_partitions
-from seriesml.storage import rename
+from seriesml.storage import exists, rename
 
 # These keep a micro-batch within what a cluster can cache, however large the backlog is.
 FILES_PER_BATCH = 10_000
@@ -26,7 +27,7 @@ def stream_table(
     """The Parquet file or folder at ``path``, and any files added later, as a stream.
 
     Files are taken oldest first, at most ``max_files`` per micro-batch. Jobs that keep history order the rows within a
-    micro-batch themselves, but rely on later files holding later arrivals.
+    micro-batch themselves, and quarantine those that a later micro-batch brings out of order.
     """
     reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
     if max_files is not None:
@@ -48,20 +49,32 @@ def inbox_stream(spark: SparkSession, inbox: str, schema: T.StructType | str) ->
     return spark.readStream.schema(schema).parquet(f"{inbox}/delivery-*")
 
 
+def _increment_number(table: DataFrame, arrival: str, n: int) -> Column:
+    """Which of ``n`` consecutive ranges of ``arrival``, of about equal size, a row lies in."""
+    cuts = table.agg(F.percentile_approx(arrival, [i / n for i in range(n)])).first()[0] or [0]
+    return F.size(F.filter(literal_array(cuts[1:], "long"), lambda cut: F.col(arrival) > cut))
+
+
 def increments(table: DataFrame, arrival: str, n: int) -> list[DataFrame]:
     """The whole table as ``n`` consecutive ranges of ``arrival``, of about equal size."""
-    cuts = table.agg(F.percentile_approx(arrival, [i / n for i in range(n)])).first()[0] or [0] * n
-    reached = [F.lit(True), *(F.col(arrival) > cut for cut in cuts[1:]), F.lit(False)]
-    return [table.where(begun & ~passed) for begun, passed in zip(reached, reached[1:])]
+    number = _increment_number(table, arrival, n)
+    return [table.where(number == i) for i in range(n)]
 
 
 def backfill(table: DataFrame, arrival: str, inbox: str, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
     """Feed a stored table to a streaming job in order of ``arrival``, whatever the order of its files.
 
-    The rows are delivered to the ``inbox`` folder in two or more increments of bounded size. The job works off each
-    and stops, and resumes from its checkpoint for the next.
+    One pass writes the rows to the ``inbox`` folder as two or more increments of bounded size, which are released one
+    by one. The job works off each and stops, and resumes from its checkpoint for the next.
     """
-    most_rows = _BACKFILL_ROWS_PER_PARTITION * shuffle_partitions(table.sparkSession)
-    for increment in increments(table, arrival, max(2, math.ceil(table.count() / most_rows))):
-        deliver(increment, inbox)
-        start_job(inbox_stream(table.sparkSession, inbox, table.schema)).awaitTermination()
+    spark, name = table.sparkSession, uuid.uuid4().hex
+    n = max(2, math.ceil(table.count() / (_BACKFILL_ROWS_PER_PARTITION * shuffle_partitions(spark))))
+    pending = f"{inbox}/pending-{name}"
+    table.withColumn("increment", _increment_number(table, arrival, n)).write.partitionBy("increment").parquet(pending)
+    written = [number for number in range(n) if exists(spark, f"{pending}/increment={number}")]
+    for number in written:
+        rename(spark, f"{pending}/increment={number}", f"{inbox}/delivery-{name}-{number}")
+        start_job(inbox_stream(spark, inbox, table.schema)).awaitTermination()
+    if not written:
+        deliver(table, inbox)
+        start_job(inbox_stream(spark, inbox, table.schema)).awaitTermination()

@@ -1,19 +1,21 @@
-"""Each provider's bounded history as checkpointed streaming state.
+"""Each series' bounded history as checkpointed streaming state.
 
-A state function is one task per provider, so it is kept away from the bulk of the rows. Every input partition first
-reduces its arrivals to those that can end up in history. The state function only hands out the history as it was
-before the micro-batch, and folds those few arrivals in. The micro-batch itself is then processed by the batch
-operators, which spread even a dominant provider over the cluster and give the same features as in training.
+A state function is one task per series, so it is kept away from the bulk of the rows. Every input partition first
+reduces its arrivals to those that can end up in history. The state function only hands out the end of the history as it
+was before the micro-batch, as one packed value, and folds those few arrivals in. The micro-batch itself is processed by
+the batch operators, which spread even a dominant series over the cluster and give the same features as in training.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -21,124 +23,185 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from seriesml.functions.columns import from_epoch_micros, to_epoch_micros
 from seriesml.operators.cleaning import finite_signals
-from seriesml.operators.history import ARCHIVE, HISTORY_COLUMNS, LIVE
-from seriesml.schema import SIGNALS
+from seriesml.operators.history import ARCHIVE, LIVE, history_columns
+from seriesml.operators.lookup import Lookup
+from seriesml.schema import HISTORY_LIMIT, SERIES, SIGNALS
 from seriesml.streaming import batches
-from seriesml.streaming.feeds import stream_table
+from seriesml.streaming.feeds import deliver, inbox_stream, stream_table
 
 # A reading inside the state. Times are microseconds, since pandas cannot hold every time that Spark can.
-_RECORD = T.StructType(
-    [
-        T.StructField("provider", T.LongType()),
-        T.StructField("micros", T.LongType()),
-        T.StructField("is_live", T.BooleanType()),
-        T.StructField("source_id", T.LongType()),
-        *(T.StructField(signal, T.DoubleType()) for signal in SIGNALS),
-    ]
-)
-_STATE = T.StructType([T.StructField(field.name, T.ArrayType(field.dataType)) for field in _RECORD])
-_NUMPY_TYPES = {"bigint": np.int64, "boolean": np.bool_, "double": np.float64}
-_DTYPE = np.dtype([(field.name, _NUMPY_TYPES[field.dataType.simpleString()]) for field in _RECORD])
+_RECORD = np.dtype([("micros", "<i8"), ("is_live", "?"), ("source_id", "<i8"), *((name, "<f8") for name in SIGNALS)])
+_RECORD_COLUMNS = ", ".join(["micros long, is_live boolean, source_id long", *(f"{name} double" for name in SIGNALS)])
+_STATE = "last_id long, packed binary"
+_NO_ARRIVAL = -(2**63)
 # How many Arrow batches a partition holds at once while it reduces its arrivals.
 _FRAMES_PER_FOLD = 100
+# Unless the session says otherwise, state lives on disk, and a checkpoint holds only what has changed.
+_STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-Handler = Callable[[DataFrame, DataFrame, int], None]
 
+@dataclass(frozen=True)
+class HistoryPolicy:
+    """At most ``limit`` readings are kept for each value of ``series``; idle ones do not expire.
 
-def _encode(history: DataFrame) -> DataFrame:
-    coded = history.withColumns({"micros": to_epoch_micros("datetime"), "is_live": F.col("source") == LIVE})
-    return coded.to(_RECORD)
-
-
-def _decode(records: DataFrame) -> DataFrame:
-    source = F.when(F.col("is_live"), LIVE).otherwise(ARCHIVE)
-    decoded = records.withColumns({"datetime": from_epoch_micros("micros"), "source": source})
-    return finite_signals(decoded).select(*HISTORY_COLUMNS)
+    A micro-batch is handed the latest ``context`` of them, or all. ``seed`` is the path of a history table to start
+    from; with ``seeded_only``, series that it lacks get no history. Restarting with a newer seed adds the series that
+    are new in it and leaves the others as they are, and so does :func:`extend_seed` without a restart.
+    """
 
+    limit: int = HISTORY_LIMIT
+    series: str = SERIES
+    context: int | None = None
+    seed: str | None = None
+    seeded_only: bool = False
 
-def _records(columns: Sequence[Sequence]) -> np.ndarray:
-    records = np.empty(len(columns[0]), _DTYPE)
-    for name, column in zip(_DTYPE.names, columns):
-        records[name] = column
-    return records
+    def __post_init__(self) -> None:
+        if self.limit < 1:
+            raise ValueError(f"A history must hold at least one reading, not {self.limit}")
 
 
-def _frame_records(frame: pd.DataFrame) -> np.ndarray:
-    return _records([frame[name].to_numpy() for name in _DTYPE.names])
+@dataclass(frozen=True)
+class Earlier:
+    """What the state ``held`` before a micro-batch, in one row for each series that has arrivals in it."""
 
+    held: DataFrame
+    series: str
 
-def _fold(history: np.ndarray, arrivals: np.ndarray, limit: int) -> np.ndarray:
-    """Per provider: its last arrival, however late, and the latest of its other rows, ``limit`` in all."""
-    arrivals = arrivals[np.lexsort((arrivals["source_id"], arrivals["provider"]))]
-    rows = np.concatenate([history, arrivals])
-    is_last = np.concatenate([np.zeros(len(history), bool), _places_from_end(arrivals["provider"]) == 1])
-    rows = rows[np.lexsort((rows["source_id"], rows["is_live"], rows["micros"], is_last, rows["provider"]))]
-    return rows[_places_from_end(rows["provider"]) <= limit]
+    def rows(self, reach: Column | None = None) -> DataFrame:
+        """The history table, or only each series' latest ``reach`` rows of it."""
+        if reach is None:
+            return _unpacked(self.held, self.series)
+        n_bytes = F.least(reach * _RECORD.itemsize, F.length("packed")).cast("int")
+        return _unpacked(self.held.withColumn("packed", F.substring("packed", -n_bytes, n_bytes)), self.series)
 
+    def annotate(self, arrivals: DataFrame, arrival: str) -> DataFrame:
+        """Add the length of the series' history as ``n_held``, and whether a later arrival came first as ``is_stale``.
 
-def _places_from_end(sorted_keys: np.ndarray) -> np.ndarray:
-    return np.searchsorted(sorted_keys, sorted_keys, side="right") - np.arange(len(sorted_keys))
+        Stale arrivals never enter the history, and must be set aside: they can no longer be given their place.
+        """
+        is_stale = (F.col(arrival) <= F.col("last_id")).eqNullSafe(True)
+        return self._extents.join(arrivals, "left").withColumn("is_stale", is_stale).drop("last_id")
 
+    @cached_property
+    def _extents(self) -> Lookup:
+        return Lookup(self.held.select(self.series, "n_held", "last_id"), [self.series])
 
-def _history_before_batch(arrivals: DataFrame, limit: int, seed: str | None, seeded_only: bool) -> DataFrame:
-    nothing = np.empty(0, _DTYPE)
 
-    def reduce_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in itertools.batched(frames, _FRAMES_PER_FOLD):
-            yield pd.DataFrame(_fold(nothing, np.concatenate([_frame_records(frame) for frame in group]), limit))
-
-    def update(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seeded = new = nothing
-        for frame in frames:
-            rows, is_seed = _frame_records(frame), frame["is_seed"].to_numpy()
-            seeded = _fold(np.concatenate([seeded, rows[is_seed]]), nothing, limit)
-            new = _fold(nothing, np.concatenate([new, rows[~is_seed]]), limit)
-        history = _records(state.get) if state.exists else seeded
-        if len(history) or not seeded_only:
-            kept = _fold(history, new, limit)
-            state.update(tuple(kept[name].tolist() for name in _DTYPE.names))
-        if len(history) and len(new):
-            yield pd.DataFrame(history)
-
-    updates = _encode(arrivals).mapInPandas(reduce_partition, _RECORD).withColumn("is_seed", F.lit(False))
-    if seed is not None:
-        # As a second source, the seed is read in the first micro-batch and, thanks to the checkpoint, never again.
-        seeds = _encode(stream_table(arrivals.sparkSession, seed, max_files=None))
-        updates = updates.unionByName(seeds.withColumn("is_seed", F.lit(True)))
-    grouped = updates.groupBy("provider")
-    return _decode(grouped.applyInPandasWithState(update, _RECORD, _STATE, "append", GroupStateTimeout.NoTimeout))
+Handler = Callable[[DataFrame, Earlier, int], None]
 
 
 def start_with_history(
-    stream: DataFrame,
-    accepted: DataFrame,
-    handle: Handler,
-    output: str,
-    limit: int,
-    seed: str | None = None,
-    seeded_only: bool = False,
-    every: str | None = None,
+    stream: DataFrame, accepted: DataFrame, handle: Handler, output: str, policy: HistoryPolicy, every: str | None
 ) -> StreamingQuery:
-    """Call ``handle(rows, history, batch_id)`` for each micro-batch of ``stream``.
-
-    ``accepted`` is the part of the stream that joins history, with the history columns. ``history`` holds the earlier
-    readings of the providers that occur in it, at most ``limit`` each. Idle providers do not expire.
+    """Call ``handle(rows, earlier, batch_id)`` for each micro-batch of ``stream``.
 
-    ``seed`` is the path of a history table to start from; with ``seeded_only``, providers that it lacks get no history.
-    Restarting with a newer seed adds the providers that are new in it and leaves the others as they are.
+    ``accepted`` is the part of the stream that joins history, with the history columns.
     """
-    if limit < 1:
-        raise ValueError(f"A history must hold at least one reading, not {limit}")
-    history = _history_before_batch(accepted, limit, seed, seeded_only).select(F.struct("*").alias("_history"))
-    is_history = F.col("_history").isNotNull()
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_STORE.items():
+        if settings.get(key := f"spark.sql.streaming.stateStore.{name}", None) is None:
+            settings.set(key, value)
+    held = _held_before_batch(accepted, policy, output).select(F.struct("*").alias("_held"))
+    is_held = F.col("_held").isNotNull()
 
     def separate(batch: DataFrame, batch_id: int) -> None:
-        handle(batch.where(~is_history).drop("_history"), batch.where(is_history).select("_history.*"), batch_id)
+        earlier = Earlier(batch.where(is_held).select("_held.*"), policy.series)
+        handle(batch.where(~is_held).drop("_held"), earlier, batch_id)
+
+    return batches.start(stream.unionByName(held, allowMissingColumns=True), separate, output, every)
 
-    return batches.start(stream.unionByName(history, allowMissingColumns=True), separate, output, every)
+
+def extend_seed(history: DataFrame, output: str) -> None:
+    """Hand a history table to the seeded job in ``output``, running or not, for the series that it has none of."""
+    deliver(history, f"{output}/seeds")
 
 
 def held_history(spark: SparkSession, output: str) -> DataFrame:
     """The history table that a job's state holds after its last completed micro-batch."""
-    state = spark.read.format("statestore").load(batches.checkpoint_folder(output)).select("value.groupState.*")
-    return _decode(state.select(F.inline(F.arrays_zip(*_STATE.names))))
+    state = spark.read.format("statestore").load(batches.checkpoint_folder(output))
+    held = state.select("key.*", "value.groupState.*")
+    return _unpacked(held, held.columns[0])
+
+
+def _encoded(history: DataFrame, series: str) -> DataFrame:
+    coded = history.withColumns({"micros": to_epoch_micros("datetime"), "is_live": F.col("source") == LIVE})
+    return coded.select(series, *(F.col(f.name).cast(f.dataType) for f in T.StructType.fromDDL(_RECORD_COLUMNS)))
+
+
+def _keyed_schema(df: DataFrame, series: str, columns: str) -> T.StructType:
+    return T.StructType([df.schema[series], *T.StructType.fromDDL(columns)])
+
+
+def _unpacked(held: DataFrame, series: str) -> DataFrame:
+    def unpack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            keys = frame[series].repeat(frame["packed"].map(len) // _RECORD.itemsize).to_numpy()
+            yield pd.DataFrame(np.frombuffer(b"".join(frame["packed"]), _RECORD)).assign(**{series: keys})
+
+    records = held.select(series, "packed").mapInPandas(unpack, _keyed_schema(held, series, _RECORD_COLUMNS))
+    source = F.when(F.col("is_live"), LIVE).otherwise(ARCHIVE)
+    decoded = records.withColumns({"datetime": from_epoch_micros("micros"), "source": source})
+    return finite_signals(decoded).select(*history_columns(series))
+
+
+def _latest(records: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` records in time order."""
+    order = np.lexsort((records["source_id"], records["is_live"], records["micros"]))
+    return records[order[max(0, len(order) - n) :]]
+
+
+def _distinct(records: np.ndarray) -> np.ndarray:
+    """Two seeds may hold the same reading."""
+    return records[np.unique(np.column_stack([records["is_live"], records["source_id"]]), axis=0, return_index=True)[1]]
+
+
+def _fold(history: np.ndarray, arrivals: np.ndarray, limit: int) -> np.ndarray:
+    """The last arrival, however late, and the latest of all other records, ``limit`` in all and in time order."""
+    if not len(arrivals):
+        return history
+    last = [arrivals["source_id"].argmax()]
+    others = _latest(np.concatenate([history, np.delete(arrivals, last)]), limit - 1)
+    return _latest(np.concatenate([others, arrivals[last]]), limit)
+
+
+def _held_before_batch(arrivals: DataFrame, policy: HistoryPolicy, output: str) -> DataFrame:
+    series, limit, nothing = policy.series, policy.limit, np.empty(0, _RECORD)
+
+    def reduce_partition(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Drop rows that ``limit`` others follow both in time and in arrival, which is safe whichever are stale."""
+        for group in itertools.batched(frames, _FRAMES_PER_FOLD):
+            rows = pd.concat(group, ignore_index=True).sort_values("source_id")
+            is_recent = rows.groupby(series).cumcount(ascending=False) < 2 * limit
+            latest = rows[is_recent].sort_values("micros").groupby(series).tail(limit)
+            yield rows[is_recent | (rows["micros"] >= rows[series].map(latest.groupby(series)["micros"].min()))]
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last_id, packed = state.get if state.exists else (_NO_ARRIVAL, b"")
+        seeded, new, has_arrivals = nothing, nothing, False
+        for frame in frames:
+            rows, is_seed = np.empty(len(frame), _RECORD), frame["is_seed"].to_numpy()
+            for name in _RECORD.names:
+                rows[name] = frame[name].to_numpy()
+            if is_seed.any():
+                seeded = _latest(_distinct(np.concatenate([seeded, rows[is_seed]])), limit)
+            has_arrivals |= not is_seed.all()
+            new = _fold(nothing, np.concatenate([new, rows[~is_seed & (rows["source_id"] > last_id)]]), limit)
+        history = np.frombuffer(packed, _RECORD) if state.exists else seeded
+        if len(history) or not policy.seeded_only:
+            state.update((int(new["source_id"].max(initial=last_id)), _fold(history, new, limit).tobytes()))
+        if len(history) and has_arrivals:
+            context = history[-(policy.context or limit) :].tobytes()
+            yield pd.DataFrame({series: list(key), "n_held": len(history), "last_id": last_id, "packed": [context]})
+
+    encoded = _encoded(arrivals, series)
+    updates = encoded.mapInPandas(reduce_partition, encoded.schema).withColumn("is_seed", F.lit(False))
+    if policy.seed is not None:
+        # As further sources, seeds are read in one micro-batch and, thanks to the checkpoint, never again.
+        seeds = stream_table(arrivals.sparkSession, policy.seed, max_files=None)
+        seeds = seeds.union(inbox_stream(arrivals.sparkSession, f"{output}/seeds", seeds.schema))
+        updates = updates.unionByName(_encoded(seeds, series).withColumn("is_seed", F.lit(True)))
+    held = _keyed_schema(updates, series, f"n_held int, {_STATE}")
+    return updates.groupBy(series).applyInPandasWithState(update, held, _STATE, "append", GroupStateTimeout.NoTimeout)

@@ -1,6 +1,7 @@
 """Jobs on a stream of typed readings whose ``arrival_id`` gives their order.
 
-Each job sets incomplete readings aside in ``output/quarantine`` before they can reach any history.
+Each job sets incomplete readings aside in ``output/quarantine`` before they can reach any history. Jobs with history
+do the same with a reading that is delivered after a later one of its series was taken in.
 """
 
 from __future__ import annotations
@@ -8,20 +9,20 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seriesml.ml.classifier import ModelStore
+from seriesml.ml.features import FeatureModel
 from seriesml.ml.scaling import ImputingScalerModel
 from seriesml.operators.arrivals import late_arrivals, online_features
-from seriesml.operators.cleaning import complete, incomplete
+from seriesml.operators.cleaning import complete, refused_as_incomplete
 from seriesml.operators.features import FeatureSpec
-from seriesml.operators.history import as_live
-from seriesml.schema import HISTORY_LIMIT
+from seriesml.operators.history import OUT_OF_ORDER, as_live
+from seriesml.schema import HISTORY_LIMIT, SERIES
 from seriesml.streaming import batches
-from seriesml.streaming.history import start_with_history
-
-
-def _quarantine(arrivals: DataFrame, output: str, batch_id: int) -> None:
-    batches.append_batch(incomplete(arrivals), f"{output}/quarantine", batch_id)
+from seriesml.streaming.history import Earlier, HistoryPolicy, start_with_history
+from seriesml.streaming.scoring import OnlineScorer
 
 
 def start_history(
@@ -31,15 +32,24 @@ def start_history(
     limit: int = HISTORY_LIMIT,
     seed: str | None = None,
     every: str | None = None,
+    series: str = SERIES,
+    context: int | None = None,
 ) -> StreamingQuery:
-    """Keep each provider's history, and append ``derive(history, accepted)`` to ``output/name`` for each table."""
+    """Keep each series' history, and append ``derive(history, accepted)`` to ``output/name`` for each table.
 
-    def handle(batch: DataFrame, history: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, output, batch_id)
+    See :class:`HistoryPolicy` for ``limit``, ``seed`` and ``context``.
+    """
+
+    def handle(batch: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        marked = earlier.annotate(complete(batch, series), "arrival_id")
+        stale = marked.where("is_stale").select(*batch.columns, F.lit(OUT_OF_ORDER).alias("reason"))
+        batches.append_batch(refused_as_incomplete(batch, series).union(stale), f"{output}/quarantine", batch_id)
+        accepted = marked.where(~F.col("is_stale")).select(batch.columns)
         for name, derive in (tables or {}).items():
-            batches.append_batch(derive(history, complete(batch)), f"{output}/{name}", batch_id)
+            batches.append_batch(derive(earlier.rows(), accepted), f"{output}/{name}", batch_id)
 
-    return start_with_history(arrivals, as_live(complete(arrivals)), handle, output, limit, seed, every=every)
+    policy = HistoryPolicy(limit, series, context, seed)
+    return start_with_history(arrivals, as_live(complete(arrivals, series)), handle, output, policy, every)
 
 
 def start_features(
@@ -51,14 +61,36 @@ def start_features(
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each reading's features to ``output/features`` as it arrives. They are never revised."""
-    # One place may be taken by a last arrival that is too old to matter.
-    if limit <= spec.reach:
-        raise ValueError(f"A history of {limit} readings is too short; these features need {spec.reach + 1}")
+    FeatureModel(spec).require_history(limit)
 
     def features(history: DataFrame, accepted: DataFrame) -> DataFrame:
-        return online_features(history, accepted, spec).select("arrival_id", "provider", *spec.names)
+        return online_features(history, accepted, spec).select("arrival_id", spec.series, *spec.names)
+
+    return start_history(arrivals, output, {"features": features}, limit, seed, every, spec.series, max(1, spec.reach))
+
+
+def start_reading_scorer(
+    arrivals: DataFrame,
+    models: ModelStore,
+    model_name: str,
+    history: str,
+    output: str,
+    limit: int = HISTORY_LIMIT,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Append each reading's score to ``output/scores``, under the series key that the model was trained with.
+
+    Readings of series that the model or the stored ``history`` table lacks are quarantined.
+    """
+    scorer = OnlineScorer(models, model_name, history, limit)
+    series = scorer.policy.series
+
+    def handle(batch: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        scores, refused = scorer.score(complete(batch, series), "arrival_id", earlier)
+        batches.append_batch(refused_as_incomplete(batch, series).union(refused), f"{output}/quarantine", batch_id)
+        batches.append_batch(scores, f"{output}/scores", batch_id)
 
-    return start_history(arrivals, output, {"features": features}, limit, seed, every)
+    return start_with_history(arrivals, as_live(complete(arrivals, series)), handle, output, scorer.policy, every)
 
 
 def start_late_report(arrivals: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -72,7 +104,7 @@ def start_scaling(arrivals: DataFrame, output: str, scaler_path: str, every: str
     scaler = ImputingScalerModel.load(scaler_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, output, batch_id)
+        batches.append_batch(refused_as_incomplete(batch), f"{output}/quarantine", batch_id)
         scaled = scaler.transform(complete(batch).withColumn("n_outside", scaler.n_outside()))
         batches.append_batch(scaled, f"{output}/scaled", batch_id)
 

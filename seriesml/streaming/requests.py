@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesml.ml.classifier import ModelStore
 from seriesml.operators.history import as_live
-from seriesml.operators.lookup import Lookup
-from seriesml.schema import HISTORY_LIMIT
+from seriesml.schema import HISTORY_LIMIT, REQUIRED_FIELDS
 from seriesml.sources.requests import accepted, refused, validate_requests
 from seriesml.streaming import batches
-from seriesml.streaming.history import start_with_history
+from seriesml.streaming.history import Earlier, start_with_history
+from seriesml.streaming.scoring import OnlineScorer
 
 
 def start_intake(requests: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -38,38 +36,29 @@ def start_scorer(
 ) -> StreamingQuery:
     """Score each valid request as the newest reading of its provider, starting from the stored ``history`` table.
 
-    Scores go to ``output/scores``, and as JSON lines to ``output/replies``. Invalid requests, and those of providers
-    that the model or the history lacks, go to ``output/quarantine``. Every micro-batch uses the current version of the
-    model, so saving a new one swaps it in without a stop.
+    Scores go to ``output/scores``, and as JSON lines to ``output/replies``. Invalid requests, those of providers that
+    the model or the history lacks, and those delivered after a later one of their provider go to ``output/quarantine``.
+    Every micro-batch uses the current version of the model, so saving a new one swaps it in without a stop.
     """
-    load = lru_cache(maxsize=1)(partial(models.load, model_name))
-    load(models.current_version(model_name))
-
-    def handle(validated: DataFrame, earlier: DataFrame, batch_id: int) -> None:
-        version = models.current_version(model_name)
-        model = load(version)
-        served = Lookup(model.features.known(earlier.select("provider").distinct()), ["provider"])
-
-        strangers = served.join(validated.where(F.col("verdict") == "ok"), "left_anti")
-        unknown = strangers.select("request_id", "body", "provider", F.lit("unknown provider").alias("reason"))
-        invalid = refused(validated).select("request_id", "body", "reason")
-        batches.append_batch(unknown.unionByName(invalid, allowMissingColumns=True), f"{output}/quarantine", batch_id)
-
-        new = as_live(served.join(accepted(validated), "left_semi"), "request_id")
-        scores = model.score_online(earlier, new, "request_id", limit).select(
-            "request_id", "provider", "n_history", "probability", F.lit(version).alias("model_version")
-        )
+    scorer = OnlineScorer(models, model_name, history, limit)
+
+    def handle(validated: DataFrame, earlier: Earlier, batch_id: int) -> None:
+        valid = validated.where(F.col("verdict") == "ok").select("request_id", "body", *REQUIRED_FIELDS)
+        scores, unscored = scorer.score(valid, "request_id", earlier)
+        unscored = unscored.select("request_id", "body", "provider", "reason")
+        invalid = refused(validated).select("request_id", "body", F.lit(None).alias("provider"), "reason")
+        batches.append_batch(unscored.union(invalid), f"{output}/quarantine", batch_id)
         replies = batches.append_batch(scores, f"{output}/scores", batch_id).select("request_id", "probability")
         replies.write.mode("overwrite").json(batches.batch_folder(f"{output}/replies", batch_id))
 
     validated = validate_requests(requests)
     readings = as_live(accepted(validated), "request_id")
-    return start_with_history(validated, readings, handle, output, limit, history, seeded_only=True, every=every)
+    return start_with_history(validated, readings, handle, output, scorer.policy, every)
 
 
 def request_outcomes(spark: SparkSession, output: str) -> DataFrame:
-    """One row per request that the scorer has seen, with ``outcome`` scored, invalid or unknown_provider."""
-    refusal = F.when(F.col("provider").isNull(), "invalid").otherwise("unknown_provider")
+    """One row per request seen, with ``outcome`` scored, invalid, unknown_provider or out_of_order."""
+    refusal = F.when(F.col("provider").isNull(), "invalid").otherwise(F.translate("reason", " ", "_"))
     set_aside = batches.read_batches(spark, f"{output}/quarantine").withColumn("outcome", refusal)
     scored = batches.read_batches(spark, f"{output}/scores").withColumn("outcome", F.lit("scored"))
     return set_aside.select("request_id", "outcome", "provider").unionByName(scored, allowMissingColumns=True)

@@ -3,8 +3,10 @@
 import pytest
 
 from seriesml.cli import main
+from seriesml.queries import profiling_sql, sampling_sql
 from seriesml.sources.tables import read_table, table_path
 from tests.odd_tables import HEADER
+from tests.support import assert_same_table, run_sql
 
 
 def test_from_a_csv_archive_to_replies(spark, odd_data, tmp_path, capsys):
@@ -34,3 +36,35 @@ def test_ingesting_a_file(spark, tmp_path):
     (tmp_path / "export.csv").write_text(f"{HEADER}\n0,0,28.5,0,0,0,-1,0,2025-01-01 00:00:00,1\n")
     main(["ingest", str(tmp_path / "export.csv"), str(tmp_path / "output")])
     assert spark.read.parquet(str(tmp_path / "output" / "readings")).first().value == 28.5
+
+
+def test_a_table_with_its_own_key_and_label(spark, small_data, tmp_path, capsys):
+    audited = read_table(spark, small_data, "audited_readings").drop("provider")
+    archive, arrived, output = (str(tmp_path / name) for name in ("archive", "arrived", "output"))
+    audited.withColumnRenamed("audit_id", "row_id").write.parquet(archive)
+    audited.withColumnRenamed("audit_id", "arrival_id").drop("active").write.parquet(arrived)
+    own = ["--series", "vessel"]
+    main(["train", archive, output, *own, "--label", "active", "--windows", "5", "--forest", '{"n_estimators": 2}'])
+    main(["backtest", archive, output, "--history", "5"])
+    assert "balanced_accuracy" in capsys.readouterr().out
+    main(["seed-history", archive, output, *own, "--history", "5"])
+    with pytest.raises(ValueError, match="too short"):
+        main(["score-readings", arrived, output, *own, "--history", "4"])
+    main(["score-readings", arrived, output, *own, "--history", "5"])
+    scores, refused = (spark.read.parquet(f"{output}/scorer/{name}") for name in ("scores", "quarantine"))
+    assert scores.count() == audited.count() - refused.count() > 0
+
+
+def test_the_exploration_stores_its_tables(spark, odd_data, tmp_path):
+    main(["explore", table_path(odd_data, "readings"), str(tmp_path)])
+    expected = {
+        "columns": profiling_sql.COLUMN_PROFILE,
+        "statistics": profiling_sql.COLUMN_STATISTICS,
+        "sampling": sampling_sql.GAP_PROFILE,
+        "classes": "SELECT process, count(*) AS count FROM readings GROUP BY ALL",
+        "histograms": profiling_sql.HISTOGRAMS,
+        "boxes": profiling_sql.BOXES_BY_PROVIDER,
+        "correlations": profiling_sql.CORRELATIONS,
+    }
+    for name, sql in expected.items():
+        assert_same_table(spark.read.parquet(f"{tmp_path}/exploration/{name}").toArrow(), run_sql(odd_data, sql))

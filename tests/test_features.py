@@ -155,3 +155,14 @@ def test_one_list_of_sizes_serves_all_series_in_both_layouts(minutely):
     assert fitted.unknown(minutely).isEmpty()
     for row in long:
         assert row["value_rolling_std"] == wide[row["row_id"]][f"value_rolling_std_{row['window_size']}"]
+
+
+def test_hundreds_of_sizes_survive_fitting_saving_and_transforming(spark, tmp_path):
+    given = table(spark, sampled_every({"S2": 1, "S300": 1}, 300), SCHEMA)
+    spec = FeatureSpec(roll=["value"], statistics=["min"], diff=[])
+    FeatureStage({f"S{size}": [size] for size in range(1, 301)}, spec).fit(given).save(str(tmp_path / "stage"))
+    fitted = FeatureModel.load(str(tmp_path / "stage"))
+    *_, short, long = rows_of(fitted.transform(given), "row_id")
+    assert fitted.spec.sizes == tuple(range(1, 301))
+    assert (short["value_rolling_min_2"], short["value_rolling_min_300"]) == (298, None)
+    assert (long["value_rolling_min_2"], long["value_rolling_min_300"]) == (None, 0)

@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import cache
 
 import numpy as np
 import pytest
@@ -7,7 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 from pytest import approx
 
-from seriesml.ml.forest import SEED, ForestClassifier, ForestModel, ForestSettings, examples
+from seriesml.ml.examples import VECTOR, examples
+from seriesml.ml.forest import SEED, ForestClassifier, ForestSettings, PrunedForestModel
+from seriesml.ml.pruning import PrunableForest
 from seriesml.ml.search import STANDARD_GRID, expand_grid
 from seriesml.settings import BROADCAST_BYTES
 from tests.support import column, rows_of, settings, table
@@ -31,15 +34,26 @@ def forest(labelled):
     return ForestClassifier(SETTINGS).fit(labelled)
 
 
+@pytest.fixture(scope="module")
+def prunable(spark, forest):
+    return PrunableForest.of(spark, forest.groups)
+
+
+def n_nodes(model):
+    return sum(group.totalNumNodes for group in model.groups)
+
+
 def probabilities(model, df):
     return column(rows_of(model.transform(df), "row_id"), "probability")
 
 
-def test_scores_and_importances_equal_those_of_mllib(labelled, forest):
+@pytest.mark.parametrize("walked", [False, True])
+def test_scores_and_importances_equal_those_of_mllib(labelled, forest, prunable, walked):
+    forest = PrunedForestModel(SETTINGS, "process", prunable) if walked else forest
     options = {"numTrees": 6, "maxDepth": 7, "minInstancesPerNode": 2, "featureSubsetStrategy": "2", "seed": SEED}
     with examples(labelled) as prepared:
-        mllib = RandomForestClassifier(weightCol="weight", **options).fit(prepared.rows)
-    scored = mllib.transform(labelled.withColumn("features", array_to_vector(F.col("features"))))
+        mllib = RandomForestClassifier(featuresCol=VECTOR, weightCol="weight", **options).fit(prepared.rows)
+    scored = mllib.transform(labelled.withColumn(VECTOR, array_to_vector(F.col("features"))))
     expected = rows_of(scored.select("row_id", vector_to_array("probability")[1].alias("probability")), "row_id")
     assert probabilities(forest, labelled) == approx(column(expected, "probability"), abs=1e-12)
     assert (forest.n_trees, forest.depth) == (6, max(tree.depth for tree in mllib.trees))
@@ -49,25 +63,32 @@ def test_scores_and_importances_equal_those_of_mllib(labelled, forest):
     assert column(ranked, "importance") == approx(list(mllib.featureImportances.toArray()))
 
 
-def test_pruned_variants_equal_walking_the_nodes_by_hand(labelled, forest):
-    nodes = {(node["tree"], node["node"]): node for node in rows_of(forest.nodes)}
+def test_pruned_variants_equal_walking_the_nodes_by_hand(labelled, prunable):
+    nodes = {(node["tree"], node["node"]): node for node in rows_of(prunable.nodes)}
+
+    @cache
+    def classes(tree, number, levels_left, min_rows):
+        node = nodes[tree, number]
+        if node["left"] < 0 or not levels_left or node["n_rows"] < min_rows:
+            return {node["probability"] > 0.5}
+        return set().union(*(classes(tree, node[side], levels_left - 1, min_rows) for side in ("left", "right")))
 
     def walk(features, tree, variant):
-        node = nodes[tree, 0]
-        for _ in range(variant.max_depth):
-            if node["left"] >= 0 and node["n_rows"] >= variant.min_samples_split:
-                node = nodes[tree, node["left" if features[node["feature"]] <= node["threshold"] else "right"]]
+        node, levels_left = nodes[tree, 0], variant.max_depth
+        while len(classes(tree, node["node"], levels_left, variant.min_samples_split)) > 1:
+            node = nodes[tree, node["left" if features[node["feature"]] <= node["threshold"] else "right"]]
+            levels_left -= 1
         return node["probability"]
 
     variants = expand_grid({"n_estimators": (1, 6), "max_depth": (2, 7), "min_samples_split": (2, 40, 10_000)})
-    for row in rows_of(forest.with_probabilities(labelled, variants)):
+    for row in rows_of(prunable.with_probabilities(labelled, [variant.pruning for variant in variants])):
         votes = ([walk(row["features"], tree, variant) for tree in range(variant.n_estimators)] for variant in variants)
         assert row["probabilities"] == approx([np.mean(vote) for vote in votes])
 
 
-def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, labelled, forest):
+def test_a_forest_too_large_to_broadcast_is_applied_in_groups(spark, labelled, forest, prunable):
     with settings(spark, {BROADCAST_BYTES: "5000"}):
-        grouped = ForestModel(SETTINGS, forest.nodes)
+        grouped = PrunedForestModel(SETTINGS, "process", PrunableForest(prunable.nodes, 6))
         assert probabilities(grouped, labelled) == approx(probabilities(forest, labelled))
         assert grouped.depth == forest.depth
 
@@ -77,9 +98,68 @@ def test_the_layout_of_the_input_does_not_change_the_forest(labelled, forest):
     assert probabilities(again, labelled) == probabilities(forest, labelled)
 
 
+def test_the_size_of_the_cluster_does_not_change_the_forest(spark, labelled, monkeypatch):
+    def scores(n_cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+            return probabilities(ForestClassifier(replace(SETTINGS, n_estimators=60)).fit(labelled), labelled)
+
+    assert scores(1) == scores(64)
+
+
+def test_a_pruned_candidate_equals_a_separate_fit(spark, labelled):
+    large, small = replace(SETTINGS, n_estimators=50), replace(SETTINGS, n_estimators=25, max_depth=3)
+    pruned = PrunedForestModel(small, "process", PrunableForest.of(spark, ForestClassifier(large).fit(labelled).groups))
+    assert probabilities(pruned, labelled) == approx(probabilities(ForestClassifier(small).fit(labelled), labelled))
+
+
+def test_a_least_split_size_is_kept_by_the_stored_model(labelled, forest, tmp_path):
+    fitted = ForestClassifier(replace(SETTINGS, min_samples_split=200)).fit(labelled)
+    fitted.save(str(tmp_path / "model"))
+    stored = PrunedForestModel.load(str(tmp_path / "model"))
+    assert probabilities(stored, labelled) == probabilities(fitted, labelled) and stored.depth < forest.depth
+
+
+def test_the_forest_stops_growing_at_its_bound_but_scores_every_row(spark):
+    def noisy(n_rows):
+        x = F.pmod(F.hash("id"), F.lit(1000)) / 1000
+        label = (x + F.pmod(F.hash("id", F.lit(1)), F.lit(100)) / 200 > 1).cast("int")
+        return spark.range(n_rows).select("id", F.array(x, F.sin("id")), label).toDF("row_id", "features", "process")
+
+    bounded = ForestSettings(n_estimators=3, max_training_rows=500)
+    at_bound, beyond = (ForestClassifier(bounded).fit(noisy(n_rows)) for n_rows in (500, 20_000))
+    assert n_nodes(beyond) < 1.5 * n_nodes(at_bound)
+    assert beyond.transform(noisy(20_000)).where("predicted = process").count() > 16_000
+    with examples(noisy(20_000), max_rows=500) as chosen:
+        assert (chosen.rows.count(), chosen.n_labelled) == (500, 20_000)
+        assert dict(chosen.rows.groupBy("label").sum("weight").collect()) == approx({0: 250, 1: 250})
+
+
+def test_the_default_forest_scores_once_and_in_the_jvm(labelled, forest, capsys):
+    forest.transform(labelled.repartition(2)).where("probability > 0.1").explain()
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and "parquet" not in plan
+    assert plan.count("UDF(") == len(["to vector", "forest", "to array"])
+
+
+@pytest.mark.parametrize(
+    "change", [{"criterion": "entropy"}, {"max_features": 4}, {"bootstrap": False}, {"max_samples": 0.5}]
+)
+def test_each_further_setting_gives_another_forest(labelled, forest, change):
+    changed = ForestClassifier(replace(SETTINGS, **change)).fit(labelled)
+    assert probabilities(changed, labelled) != probabilities(forest, labelled)
+
+
+def test_unknown_and_contradictory_settings_are_refused_by_name():
+    with pytest.raises(ValueError, match="Unknown forest setting 'max_leaves'"):
+        expand_grid({"max_leaves": [3]})
+    with pytest.raises(ValueError, match="max_samples needs bootstrap"):
+        ForestSettings(bootstrap=False, max_samples=0.5)
+
+
 def test_a_leaf_share_bounds_the_size_of_a_tree(labelled):
     bounded = ForestClassifier(replace(SETTINGS, min_weight_fraction_leaf=0.2)).fit(labelled)
-    assert bounded.nodes.where("left < 0").count() <= 6 * 5
+    assert (n_nodes(bounded) + 6) / 2 <= 6 * 5
 
 
 def test_a_single_class_is_learnt_but_no_label_at_all_is_an_error(labelled):

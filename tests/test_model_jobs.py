@@ -16,13 +16,14 @@ from seriesml.ml.forest import ForestClassifier, ForestSettings
 from seriesml.ml.scaling import ImputingScaler
 from seriesml.ml.search import score_out_of_fold
 from seriesml.operators.cleaning import complete
-from seriesml.operators.history import as_archived
-from seriesml.operators.splits import forward_folds
+from seriesml.operators.features import FeatureSpec
+from seriesml.operators.history import as_archived, starting_history
+from seriesml.operators.splits import forward_folds, split_by_time
 from seriesml.plans import evaluation, training
 from seriesml.plans.history_store import HistoryStore
 from seriesml.queries.inputs import archive, arrivals, split_archive
 from seriesml.queries.searches import cv_results_reuse, logged_searches
-from seriesml.schema import REQUIRED_FIELDS
+from seriesml.schema import REQUIRED_FIELDS, SIGNALS
 from seriesml.sources.requests import validate_requests
 from seriesml.sources.tables import read_table
 from seriesml.streaming.feeds import backfill
@@ -123,6 +124,24 @@ def test_history_stops_mattering_once_the_windows_are_full(spark, readings, side
     assert_ranks_well(rows, "warm_probability")
 
 
+def test_windows_longer_than_the_starting_history_fill_in_a_backlog(spark, tmp_path):
+    value = F.sin(F.col("id") / 50)
+    slow = spark.range(4000).select(
+        F.col("id").alias("row_id"),
+        *(value.alias(signal) for signal in SIGNALS),
+        (F.hash("id") > 0).cast("int").alias("process"),
+        F.expr("TIMESTAMP_NTZ '2020-01-01' + id * INTERVAL 600 SECONDS").alias("datetime"),
+        F.lit(1).alias("provider"),
+    )
+    stage, split = FeatureStage(spec=FeatureSpec(roll=["value"], diff=[])), split_by_time(slow, 0.4)
+    model = training.fit_and_store(split.train, "slow", str(tmp_path), SMALL_FOREST, stage).model
+    compared = evaluation.compare_cold_and_warm(spark, slow, "slow", str(tmp_path), test_fraction=0.4)
+    assert 1000 < compared.where("cold_probability != warm_probability").agg(F.max("seq")).first()[0] < 1200
+    new, history = split.test.withColumnRenamed("row_id", "arrival_id"), starting_history(split.train)
+    scores = evaluation.score_backlog(new, history, "slow", str(tmp_path), shown=model.features.spec.names)
+    assert scores.dropna(subset="value_rolling_mean_1200").count() == 1401
+
+
 def test_a_backlog_is_scored_or_set_aside(spark, medium_data, history, output):
     new = arrivals(spark, medium_data)
     scores = evaluation.score_backlog(new, history.read(), "forest", output)
@@ -204,7 +223,10 @@ def test_a_search_counts_what_separate_fits_predict_and_is_not_run_twice(spark,
     means = np.reshape(column(trials, "f1_pos"), (4, 2)).mean(axis=1)
     assert results.overall_winner().first().candidate_id == means.argmax()
     assert means.max() >= 0.5
-    assert trained.model.forest.settings == results.best_settings()
+    assert trained.model.learner.settings == results.best_settings()
+
+    assert trials[0]["fit_seconds"] < trials[-2]["fit_seconds"]
+    assert sum(column(trials[::2], "fit_seconds")) == approx(trials[0]["family_fit_seconds"])
 
     reused, _ = training.tune_and_train(spark, readings, "tuned", str(tmp_path), {"unusable": [1]})
     assert rows_of(reused.trials, "candidate_id", "fold") == trials

@@ -20,19 +20,22 @@ from seriesml.queries import ingestion_sql, streams_sql
 from seriesml.queries.inputs import archive, arrivals, split_archive
 from seriesml.schema import SIGNALS
 from seriesml.sources.tables import read_table
-from seriesml.storage import Versions
+from seriesml.storage import Versions, exists, materialize, scratch_scope
 from seriesml.streaming import batches, monitoring
 from seriesml.streaming.batches import read_batches
 from seriesml.streaming.feeds import deliver, inbox_stream, increments
 from seriesml.streaming.history import held_history
 from seriesml.streaming.readings import start_features, start_history, start_late_report, start_scaling
-from seriesml.streaming.requests import start_intake, start_scorer
+from seriesml.streaming.requests import request_outcomes, start_intake, start_scorer
 from tests.brute_force import features_of_last, one_by_one
 from tests.odd_tables import request_body
 from tests.support import assert_same_table, column, rows_of, run_sql, table
 
 SPEC = FeatureSpec(roll=["value"], sizes=[3, 12], diff=["level"], lags=[1, 2])
 LIMIT = 12
+TINY_FOREST = ForestSettings(n_estimators=2, max_depth=2)
+# The provider that first appears after the training split.
+NEWCOMER = 2**40
 DAILY_SCHEMA = "model_name string, day date, fp long, fn long, tp long"
 
 
@@ -109,6 +112,21 @@ def test_a_newer_seed_only_adds_providers(spark, odd_data, store, tmp_path):
     assert_holds(held_history(spark, output), seeded + added)
 
 
+def test_arrivals_delivered_out_of_order_are_quarantined_and_leave_history_alone(spark, odd_data, tmp_path):
+    live, inbox = complete(arrivals(spark, odd_data)).dropna().where("provider = 1"), str(tmp_path / "inbox")
+    first, second, third = increments(live, "arrival_id", 3)
+    seen = {"context": lambda history, _: history, "accepted": lambda _, accepted: accepted}
+    for delivery in (second, first.union(third)):
+        deliver(delivery.coalesce(1), inbox)
+        start_history(inbox_stream(spark, inbox, live.schema), str(tmp_path), seen, LIMIT, context=3).awaitTermination()
+    context, accepted, refused = (read_batches(spark, str(tmp_path / name)) for name in (*seen, "quarantine"))
+    assert set(column(rows_of(refused), "reason")) == {"out of order"}
+    assert rows_of(refused.drop("reason"), "arrival_id") == rows_of(first, "arrival_id")
+    assert (context.count(), accepted.count()) == (3, second.count() + third.count())
+    assert_holds(held_history(spark, str(tmp_path)), one_by_one(rows_of(as_live(accepted), "arrival_id"), LIMIT)[1])
+    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
+
+
 def test_a_history_too_short_for_the_windows_is_refused(spark, odd_data, tmp_path):
     stream = inbox_stream(spark, str(tmp_path), arrivals(spark, odd_data).schema)
     with pytest.raises(ValueError, match="too short"):
@@ -161,6 +179,46 @@ def test_stopped_and_repeated_merges_leave_the_history_store_right(spark, odd_da
     assert store.quarantined().count() == incomplete(live).count()
 
 
+def test_an_increment_out_of_order_is_quarantined_once(spark, odd_data, store):
+    first, second, third = increments(arrivals(spark, odd_data), "arrival_id", 3)
+    for increment in (second, first, first, second.union(third), second.union(third)):
+        store.merge(increment)
+    assert store.quarantined().where("reason = 'out of order'").count() == first.count()
+    assert store.quarantined().count() == first.count() + incomplete(second.union(third)).count()
+
+
+def test_two_writers_get_different_versions(spark, tmp_path):
+    assert [Versions(spark, str(tmp_path)).following() for _ in range(2)] == [1, 2]
+
+
+def test_scratch_tables_end_with_their_scope(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope(spark):
+        passing = materialize(spark.range(1)).inputFiles()
+    assert lasting.count() == 1 and not any(exists(spark, path) for path in passing)
+
+
+def test_the_scorer_survives_crashes_between_scores_and_replies(spark, odd_data, store, tmp_path, monkeypatch):
+    training.train(spark, archive(spark, odd_data), "forest", str(tmp_path), TINY_FOREST)
+    requests, models = read_table(spark, odd_data, "score_requests"), training.model_store(spark, str(tmp_path))
+    folder_of = batches.batch_folder
+
+    def fail_at_replies(name, batch_id):
+        if not name.endswith("replies"):
+            return folder_of(name, batch_id)
+        monkeypatch.undo()
+        raise RuntimeError("simulated crash")
+
+    def start(stream, output):
+        return start_scorer(stream, models, "forest", store.path, output)
+
+    crash = partial(monkeypatch.setattr, batches, "batch_folder", fail_at_replies)
+    feed_with_crashes(requests, "request_id", tmp_path, start, crash)
+    outcomes, replies = request_outcomes(spark, str(tmp_path)), spark.read.json(str(tmp_path / "replies")).drop("batch")
+    assert outcomes.count() == requests.count()
+    assert rows_of(replies, "request_id") == rows_of(outcomes.dropna().select(replies.columns), "request_id") != []
+
+
 def test_health_needs_enough_evidence_and_a_floor_or_a_drop(spark):
     old, recent = date(2025, 1, 1), date(2025, 12, 1)
     days = [
@@ -177,7 +235,7 @@ def test_health_needs_enough_evidence_and_a_floor_or_a_drop(spark):
 
 def test_a_running_scorer_takes_over_the_retrained_model(spark, odd_data, store, tmp_path):
     output, inbox, readings = str(tmp_path), str(tmp_path / "inbox"), archive(spark, odd_data)
-    training.train(spark, readings, "forest", output, ForestSettings(n_estimators=2, max_depth=2))
+    training.train(spark, readings, "forest", output, TINY_FOREST)
     models, schema = training.model_store(spark, output), "request_id long, body string"
     healthy = [("forest", date(2025, 1, 1), 0, 0, 100)]
     degraded = [*healthy, ("forest", date(2025, 12, 1), 90, 0, 100)]
@@ -185,12 +243,15 @@ def test_a_running_scorer_takes_over_the_retrained_model(spark, odd_data, store,
     scorer = start_scorer(inbox_stream(spark, inbox, schema), models, "forest", store.path, output, every="1 second")
     try:
         for request_id, days in enumerate((healthy, degraded, degraded)):
-            retrain_if_degraded(table(spark, days, DAILY_SCHEMA), readings, "forest", output)
-            deliver(table(spark, [(request_id, request_body())], schema), inbox)
+            retrain_if_degraded(table(spark, days, DAILY_SCHEMA), readings, "forest", output, scorer=output)
+            bodies = [(2 * request_id, request_body()), (2 * request_id + 1, request_body(provider=NEWCOMER))]
+            deliver(table(spark, bodies, schema), inbox)
             scorer.processAllAvailable()
     finally:
         scorer.stop()
 
-    scores = rows_of(read_batches(spark, f"{output}/scores"), "request_id")
+    outcomes = rows_of(request_outcomes(spark, output), "request_id")
+    scores = outcomes[::2]
+    assert column(outcomes[1::2], "outcome") == ["unknown_provider", "scored", "scored"]
     assert column(scores, "model_version") == [1, 2, 2]
     assert column(scores, "n_history") == [LIMIT, LIMIT + 1, LIMIT + 2]

@@ -46,6 +46,8 @@ _HARMLESS_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article
 # Eight digits already lie beyond Unicode, and Python refuses to parse thousands of them.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BREAK = None
+# The section of the first line of this weight after the headline has its weights multiplied.
+_PARAGRAPH_WEIGHT, _LEAD_FACTOR = 80, 3
 
 
 class Line(NamedTuple):
@@ -62,6 +64,7 @@ class _Element:
     in_article: bool = False
     in_link: bool = False
     in_heading: bool = False
+    names: str = ""
     in_focus: bool = False
     holds_headline: bool = False
     holds_article: bool = False
@@ -74,7 +77,8 @@ class _Element:
 def page_lines(page: str, gap: int) -> list[Line]:
     """The visible lines in order, with ``gap`` blank ones between sections. A heading stays with what follows it.
 
-    If the page marks its article or main part, only that part has lines. Outside an article, link text has no weight.
+    If the page marks its article or main part, only that part has lines. Outside an article, link text has no weight,
+    and the section that follows the headline has more.
     """
     elements, pieces = _read_markup(_LONG_REFERENCE.sub(r"&#\1", page))
     _hide_furniture(elements)
@@ -83,11 +87,11 @@ def page_lines(page: str, gap: int) -> list[Line]:
     if is_one_article:
         return [line for line, _ in blocks]
     _assign_sections(elements, blocks)
-    lines, previous = [], None
+    lead, lines, previous = _lead_section(blocks), [], None
     for line, element in blocks:
         if previous and previous.section is not element.section and not previous.in_heading:
             lines += [Line("", 0)] * gap
-        lines.append(line)
+        lines.append(Line(line.text, line.weight * (_LEAD_FACTOR if element.section is lead else 1)))
         previous = element
     return lines
 
@@ -132,7 +136,7 @@ def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
     is_hidden = name in _FURNITURE
     if parent.in_article and name in ("header", "article"):
         is_hidden = name == "article"
-    is_suspect = name == "form"
+    is_suspect, names = name == "form", ""
     if attribute_text and name not in ("html", "body", "main"):
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
         is_hidden |= "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
@@ -140,7 +144,8 @@ def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
             words = {word.lower() for word in _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))} & _FURNITURE_WORDS
             is_suspect |= bool(words - {"header"} if parent.in_article else words) and name not in _HEADINGS
     in_article, in_link = parent.in_article or name == "article", parent.in_link or name == "a"
-    return _Element(name, parent, is_suspect, is_hidden, in_article, in_link, parent.in_heading or name in _HEADINGS)
+    in_heading = parent.in_heading or name in _HEADINGS
+    return _Element(name, parent, is_suspect, is_hidden, in_article, in_link, in_heading, names)
 
 
 def _hide_furniture(elements: list[_Element]) -> None:
@@ -187,7 +192,10 @@ def _blocks(pieces: list[tuple[str, _Element] | None], links_count: bool) -> lis
 
 
 def _assign_sections(elements: list[_Element], blocks: list[tuple[Line, _Element]]) -> None:
-    """A section is a container of several lines, unless it is an inset that the section around it outweighs."""
+    """A section is a container of several lines, unless it is an inset that the section around it outweighs.
+
+    Siblings with the same class as the heaviest section continue it: the article has been split, as around an advert.
+    """
     for line, element in blocks:
         element.n_lines += 1
         element.line_chars += line.weight
@@ -199,7 +207,18 @@ def _assign_sections(elements: list[_Element], blocks: list[tuple[Line, _Element
             element.parent.line_chars += element.line_chars
     root = elements[0]
     root.section = root
+    heaviest = max((element for element in elements if element.section), key=lambda section: section.line_chars)
     for element in elements[1:]:
         around = element.parent.section
-        if element.section is None or (around.name != "body" and element.line_chars < around.line_chars):
+        if heaviest.names and element.parent is heaviest.parent and element.names == heaviest.names:
+            element.section = heaviest
+        elif element.section is None or (around.name != "body" and element.line_chars < around.line_chars):
             element.section = around
+
+
+def _lead_section(blocks: list[tuple[Line, _Element]]) -> _Element | None:
+    """The section of the first paragraph after the last headline, unless that lies loose in the page."""
+    headline = max((i for i, (_, e) in enumerate(blocks) if "h1" in (e.name, e.parent and e.parent.name)), default=None)
+    following = () if headline is None else blocks[headline + 1 :]
+    lead = next((element.section for line, element in following if line.weight >= _PARAGRAPH_WEIGHT), None)
+    return lead if lead and lead.name != "body" else None

@@ -26,6 +26,9 @@ LAYOUTS = {
     f"<div id='comments'><p>{LONG_NOISE}</p></div>",
     "unnamed": f"<div>{MENU}</div><div>{NOISE}</div><div>{BODY}</div><div><h3>Replies</h3>{COMMENTS}</div>"
     f"<div>{NOISE}</div>",
+    "long replies": f"<div>{BODY}</div><div>{f'<p>{prose(6, 60)}</p>' * 9}</div>",
+    "split": f"<div class=a>{HEADLINE}{'</div><div class=a><p>'.join(PARAGRAPHS.rsplit('<p>', 1))}</div>"
+    f"<div class=b>{NOISE}</div>",
     "headline apart": f"<div>{MENU}</div><div>{HEADLINE}<div>{PARAGRAPHS}</div></div><div>{NOISE}</div>",
     "table": f"<TABLE><TR><TD>{MENU}<TD>{'<BR>'.join(BLOCKS)}<TR><TD>{NOISE}</TABLE>",
     "wrapped in a form": f'<form><div class="sidebar-layout"><div>{BODY}</div><div>{NOISE}</div></div></form>',

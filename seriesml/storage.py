@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesml.concurrency import concurrently
 
 _RUN_ID = uuid.uuid4().hex
+_LOCAL_ROOT_LOCK = threading.Lock()
 _SCRATCH_SCOPE = "seriesml.scratchScope"
 
 
@@ -21,14 +24,19 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="seriesml-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        with _LOCAL_ROOT_LOCK:
+            root = _local_root().name
     return root.rstrip("/")
 
 
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Made on first use, and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="seriesml-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under the shared root, for output that is kept."""
     return f"{shared_root(spark)}/seriesml/{purpose}-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,13 @@ from seriesml.ml.ensemble import EnsembleClassifier, EnsembleModel
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import ForestClassifier
 from seriesml.operators.cleaning import placed
+from seriesml.operators.curves import summarize, threshold_table
 from seriesml.operators.history import starting_history
+from seriesml.operators.metrics import confusion
+from seriesml.operators.splits import TimeSplit
 from seriesml.plans.training import fit_and_store, model_store
-from seriesml.schema import HISTORY_LIMIT
-from seriesml.storage import VersionedTable
+from seriesml.schema import HISTORY_LIMIT, LABEL
+from seriesml.storage import VersionedTable, materialize
 from seriesml.streaming.history import extend_seed
 
 
@@ -96,3 +100,27 @@ def retrain_if_degraded(
         fit_and_store(readings, model_name, output, old.learner.settings, stage, old.label, kind)
         findings.write(health, findings.following())
     return health
+
+
+def audit_and_retrain(
+    readings: DataFrame, audits: TimeSplit, model_name: str, output: str, policy: QualityPolicy = QualityPolicy()
+) -> DataFrame:
+    """Hold a stored model against newly labelled readings, and retrain it with them if it has degraded.
+
+    The earlier side of ``audits`` is the evidence, and joins the ``readings`` to learn from; the ids of the two must
+    differ. Returns the metrics of each ``model_version`` on the later side, over the series that both versions know.
+    """
+    models = model_store(readings.sparkSession, output)
+    versions = {(version := models.current_version(model_name)): models.load(model_name, version)}
+    deployed = versions[version]
+    logged = {"model_name": F.lit(model_name), "day": F.col("datetime").cast("date"), LABEL: F.col(deployed.label)}
+    daily = materialize(confusion(deployed.score(audits.train).withColumns(logged), ["model_name", "day"]))
+    retrain_if_degraded(daily, readings.unionByName(audits.train), model_name, output, policy=policy)
+    if (version := models.current_version(model_name)) not in versions:
+        versions[version] = models.load(model_name, version)
+    later = deployed.features.known(audits.test).select(audits.test.columns)
+    scores = (
+        model.score(later).select(F.lit(version).alias("model_version"), logged[LABEL].alias(LABEL), "probability")
+        for version, model in versions.items()
+    )
+    return summarize(threshold_table(reduce(DataFrame.union, scores), ["model_version"]), ["model_version"])

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from seriesml.ml.ensemble import MEMBERS
 from seriesml.ml.search import STANDARD_GRID, Grid, SearchResults, score_out_of_fold
 from seriesml.operators.search_results import DECIMALS, PARAMETERS
-from seriesml.plans import evaluation, serving, training
+from seriesml.operators.splits import split_by_time
+from seriesml.plans import evaluation, retraining, serving, training
 from seriesml.plans.history_store import HistoryStore
 from seriesml.queries.inputs import archive, arrivals, split_archive
 from seriesml.queries.searches import logged_searches
-from seriesml.schema import SHORT_HISTORY_LIMIT
+from seriesml.schema import READINGS_SCHEMA, SHORT_HISTORY_LIMIT
 from seriesml.sources.tables import read_table
 from seriesml.storage import new_folder
 
@@ -151,3 +152,13 @@ def train_and_serve_own_series(spark: SparkSession, data_dir: str) -> DataFrame:
         history_limit=SHORT_HISTORY_LIMIT,
         shown=["value_rolling_mean_60"],
     )
+
+
+def retrain_on_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain if the audited readings show that the default model has degraded, and measure what that has gained."""
+    # Even and odd row ids keep the two feeds apart, and each in its order.
+    readings = archive(spark, data_dir).select(READINGS_SCHEMA.names).withColumn("row_id", 2 * F.col("row_id"))
+    renamed = {"row_id": 2 * F.col("audit_id") + 1, "process": F.col("active")}
+    audits = read_table(spark, data_dir, "audited_readings").withColumns(renamed).select(readings.columns)
+    output = _with_trained_model(spark, data_dir)
+    return retraining.audit_and_retrain(readings, split_by_time(audits), MODEL_NAME, output)

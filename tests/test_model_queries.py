@@ -21,6 +21,8 @@ TRIAL = "n_fit bigint, n_scored bigint, n_positive bigint, tp bigint, fp bigint,
 READING = "row_id bigint, provider bigint, process int"
 METRICS = [f"{name}_{kind}" for kind in ("macro", "binary") for name in ("precision", "recall", "f1")]
 METRICS += ["mcc", "balanced_accuracy", "ap", "auroc", "recall_at_precision_50"]
+COUNTS = "n_scored bigint, n_positive bigint, tn bigint, fp bigint, fn bigint, tp bigint"
+REPORT = ", ".join([COUNTS, *(f"{name} double" for name in METRICS)])
 # Each query's columns, and how many of the first form its key.
 LAYOUTS = {
     models.forest_options_search: (
@@ -34,6 +36,7 @@ LAYOUTS = {
         "earlier_precision double, earlier_recall double, degraded boolean",
         1,
     ),
+    models.retrain_on_audits: (f"model_version int, {REPORT}", 1),
     models.model_ensemble: (
         f"{READING}, forest_probability double, boosted_probability double, linear_probability double, "
         "probability double",
@@ -64,11 +67,7 @@ LAYOUTS = {
         0,
     ),
     models.predict_proba: (f"{READING}, probability double, probability_inactive double, predicted int", 1),
-    models.holdout_evaluation: (
-        "n_scored bigint, n_positive bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
-        + ", ".join(f"{name} double" for name in METRICS),
-        0,
-    ),
+    models.holdout_evaluation: (REPORT, 0),
     models.walk_forward_backtest: (f"{READING}, n_history int, value_diff_1 double, probability double", 1),
     models.cold_warm_comparison: (f"{READING}, seq bigint, cold_probability double, warm_probability double", 1),
     models.score_with_history: ("arrival_id bigint, provider bigint, value_diff_1 double, probability double", 1),
@@ -217,6 +216,12 @@ def test_arrivals_and_requests_get_probabilities(rows):
     assert sum(column(served, "n_scored")) >= column(outcomes, "outcome").count("scored")
 
 
+def test_a_new_recipe_degrades_the_model_and_retraining_mends_it(rows):
+    deployed, retrained = rows(models.retrain_on_audits, "model_version")
+    assert deployed["n_scored"] == retrained["n_scored"]
+    assert deployed["recall_binary"] < 0.5 < retrained["recall_binary"]
+
+
 def test_a_text_keyed_model_scores_a_backlog_and_a_stream_alike(results, rows, medium_data):
     expected = run_sql(
         medium_data,

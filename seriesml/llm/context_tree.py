@@ -19,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesml.llm.unit_tables import Units
+from seriesml.llm.unit_tables import PIECE_BYTES, PIECE_TEXTS, Piece, Units
 from seriesml.storage import materialize
 
-MAX_DEPTH = 6
+# A gram and the number of its text must fit one integer together.
+MAX_DEPTH = 5
 # UTF-8 never uses this byte. It fills the context before a text, and is predicted as the text's end.
 BOUNDARY = b"\xff"
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 2 * PIECE_BYTES
 _NODE = ["context", "decision"]
 
 
@@ -57,10 +58,10 @@ def gram_log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     return decisions.join(mixed, _NODE).groupBy("unit", "n_all").agg(F.sum(F.log10(probability)).alias("log10_p"))
 
 
-def _split_grams(texts: pa.Array, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _split_grams(texts: pa.Array, depth: int) -> Iterator[Piece]:
     padded = pc.binary_join_element_wise(BOUNDARY * depth, texts.cast(pa.binary()), BOUNDARY, b"")
     bounds = np.append(0, pc.binary_length(padded).to_numpy().cumsum())
-    data = np.frombuffer(padded.buffers()[2], np.uint8) if len(texts) else None
+    data = np.frombuffer(padded.buffers()[2], np.uint8)
     for start in range(depth, bounds[-1], _BYTES_AT_ONCE):
         stop = min(start + _BYTES_AT_ONCE, bounds[-1])
         piece = np.append(np.zeros(7 - depth, np.uint8), data[start - depth : stop])
@@ -68,7 +69,11 @@ def _split_grams(texts: pa.Array, depth: int) -> Iterator[tuple[pa.Array, np.nda
         padding = (bounds[:-1, None] + np.arange(depth)).ravel()
         predicted = np.delete(grams, padding[(padding >= start) & (padding < stop)] - start)
         n_predicted = bounds[1:].clip(start, stop) - (bounds[:-1] + depth).clip(start, stop)
-        yield pa.array(predicted), np.arange(len(texts)).repeat(n_predicted)
+        occurrences = np.sort(predicted * PIECE_TEXTS + np.arange(len(texts)).repeat(n_predicted))
+        in_order = occurrences >> (PIECE_TEXTS - 1).bit_length()
+        firsts = np.flatnonzero(np.diff(in_order, prepend=-1) != 0)
+        which = np.arange(len(firsts)).repeat(np.diff(firsts, append=len(in_order)))
+        yield Piece(pa.array(in_order[firsts]), which, occurrences & PIECE_TEXTS - 1)
 
 
 def _weigh_upwards(leaves: DataFrame, depth: int) -> list[DataFrame]:

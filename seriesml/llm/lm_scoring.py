@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,11 +18,10 @@ from pyspark.sql import functions as F
 from seriesml.functions.columns import total
 from seriesml.llm.context_tree import byte_grams, gram_log_probabilities
 from seriesml.llm.rows import document_id, or_empty
-from seriesml.llm.unit_tables import HEAD_SIZE, Units, UnitTable, count_units, sum_over_units
+from seriesml.llm.unit_tables import HEAD_SIZE, Piece, Units, UnitTable, count_units, sum_over_units
 from seriesml.storage import materialize
 
 CONTEXT_BYTES = 4
-_BYTES_AT_ONCE = 1 << 22
 
 
 def score_documents(
@@ -64,13 +62,12 @@ def score_documents(
     )
 
 
-def _split_words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    piece_of_text = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
-    for _, first, n_texts in zip(*np.unique(piece_of_text, return_index=True, return_counts=True)):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.slice(first, n_texts)))
-        words = split.flatten().cast(pa.string())
-        is_word = pc.binary_length(words).to_numpy() > 0
-        yield words.filter(is_word), first + pc.list_parent_indices(split).to_numpy()[is_word]
+def _split_words(texts: pa.Array) -> Iterator[Piece]:
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = split.flatten().cast(pa.string())
+    is_word = pc.binary_length(words).to_numpy() > 0
+    encoded = words.filter(is_word).dictionary_encode()
+    yield Piece(encoded.dictionary, encoded.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()[is_word])
 
 
 _WORDS = Units(_split_words, "string", pa.string())

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +22,34 @@ from seriesml.storage import materialize
 
 HEAD_SIZE = 1_000_000
 _MAX_HEAD_UNIT_BYTES = 32
-_MAX_PENDING_COUNTS = 2_000_000
+_POWERS = np.full(_MAX_HEAD_UNIT_BYTES, 1_099_511_628_211).cumprod()
+# These bound a task's memory: the text that is split at once, and the counts that wait to be added up.
+PIECE_BYTES, PIECE_TEXTS = 1 << 20, 1 << 15
+_MAX_PENDING_COUNTS = 600_000
+
+
+class Piece(NamedTuple):
+    """Some ``distinct`` units, and for each occurrence ``which`` of them it is and the number of the text it lies in."""
+
+    distinct: pa.Array
+    which: np.ndarray
+    owners: np.ndarray
 
 
 @dataclass(frozen=True)
 class Units:
-    """``split`` yields, piece by piece, the units of a batch of texts and the rising number of each one's text."""
+    """``split`` yields the units of at most ``PIECE_TEXTS`` texts, in one or more pieces."""
 
-    split: Callable[[pa.Array], Iterator[tuple[pa.Array, np.ndarray]]]
+    split: Callable[[pa.Array], Iterator[Piece]]
     sql_type: str
     arrow_type: pa.DataType
 
+    def pieces(self, texts: pa.Array) -> Iterator[Piece]:
+        sizes = pc.binary_length(texts).to_numpy().clip(min=PIECE_BYTES // PIECE_TEXTS)
+        for _, first, n_texts in zip(*np.unique(sizes.cumsum() // PIECE_BYTES, return_index=True, return_counts=True)):
+            for distinct, which, owners in self.split(texts.slice(first, n_texts)):
+                yield Piece(distinct, which, first + owners)
+
 
 @dataclass(frozen=True)
 class UnitTable:
@@ -51,32 +68,50 @@ class UnitTable:
         return frequent.select("unit", *(F.col(name).cast("double") for name in self.values)).toArrow()
 
 
-@dataclass(frozen=True)
 class _Head:
-    units: Units
-    table: pa.Table
+    """Units and their values, sorted by a hash. Unlike a dictionary of Python objects, this adds 8 bytes per unit.
 
-    @cached_property
-    def index(self) -> pd.Index:
-        return pd.Index(self.table["unit"].to_numpy())
+    Of two units with one hash only the first is found. The other is left to the join, like any unit outside the head.
+    """
 
-    @cached_property
-    def values(self) -> list[np.ndarray]:
-        """Each ends with a zero, which is where the position -1 of an absent unit points."""
-        return [np.append(column.to_numpy(), 0.0) for column in self.table.columns[1:]]
+    def __init__(self, units: Units, table: pa.Table):
+        pieces = table.to_batches(PIECE_BYTES // _MAX_HEAD_UNIT_BYTES)
+        hashes = np.concatenate([np.empty(0, np.int64), *(_hashes(piece["unit"]) for piece in pieces)])
+        table = table.take(order := hashes.argsort())
+        self.units, self.hashes, self.keys = units, hashes[order], table["unit"].combine_chunks()
+        self.values = [column.to_numpy() for column in table.columns[1:]]
 
     def apply(self, texts: pa.Array) -> list[pa.Array]:
         """Per text, the sum of each value over the units of the head, and then the list of all its other units."""
         sums, n_others = np.zeros((len(self.values), len(texts))), np.zeros(len(texts), np.int64)
         others = [pa.array([], self.units.arrow_type)]
-        for units, owners in self.units.split(texts):
-            encoded = units.dictionary_encode()
-            found = self.index.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))[encoded.indices.to_numpy()]
-            sums += [np.bincount(owners, values[found], len(texts)) for values in self.values]
-            absent = np.flatnonzero(found < 0)
+        for distinct, which, owners in self.units.pieces(texts):
+            # Searching in rising order stays within the processor's cache.
+            hashes, order = np.unique(_hashes(distinct), return_inverse=True)
+            places = self.hashes.searchsorted(hashes)[order]
+            candidates = self.keys.take(pa.array(places, mask=places == len(self.keys)))
+            is_found = pc.equal(candidates, distinct).fill_null(False).to_numpy(zero_copy_only=False)
+            for total, values in zip(sums, self.values):
+                of_unit = np.zeros(len(distinct))
+                of_unit[is_found] = values[places[is_found]]
+                total += np.bincount(owners, of_unit.take(which), len(texts))
+            absent = np.flatnonzero(~is_found.take(which))
+            absent = absent[owners[absent].argsort(kind="stable")]
             n_others += np.bincount(owners[absent], minlength=len(texts))
-            others.append(units.take(absent))
-        return [*map(pa.array, sums), pa.ListArray.from_arrays(np.append(0, n_others.cumsum()), pa.concat_arrays(others))]
+            others.append(distinct.take(which[absent]))
+        lists = pa.ListArray.from_arrays(np.append(0, n_others.cumsum()), pa.concat_arrays(others))
+        return [*map(pa.array, sums), lists]
+
+
+def _hashes(units: pa.Array) -> np.ndarray:
+    """Integers as they are, and a polynomial of the bytes of strings, none of which may be empty."""
+    if pa.types.is_integer(units.type) or not len(units):
+        return units.cast(pa.int64()).to_numpy()
+    as_bytes = units.cast(pa.large_binary())
+    bounds = np.frombuffer(as_bytes.buffers()[1], np.int64)[as_bytes.offset :][: len(units) + 1]
+    data, starts = np.frombuffer(as_bytes.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
+    places = np.arange(len(data)) - starts.repeat(np.diff(bounds))
+    return np.add.reduceat(data * _POWERS.take(places, mode="clip"), starts)
 
 
 def count_units(texts: DataFrame, units: Units) -> DataFrame:
@@ -89,16 +124,17 @@ def count_units(texts: DataFrame, units: Units) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.Table] = []
         for batch in batches:
-            trains = batch["trains"].to_numpy(zero_copy_only=False).astype(np.int8)
-            for found, owners in units.split(batch["text"]):
-                ones = np.ones(len(owners), np.int8)
-                pending.append(added_up([pa.table({"unit": found, "n_train": trains[owners], "n_all": ones})]))
+            trains = batch["trains"].to_numpy(zero_copy_only=False)
+            for distinct, which, owners in units.pieces(batch["text"]):
+                n_train, n_all = (np.bincount(seen, minlength=len(distinct)) for seen in (which[trains[owners]], which))
+                pending.append(pa.table({"unit": distinct, "n_train": n_train, "n_all": n_all}))
                 if sum(map(len, pending)) > _MAX_PENDING_COUNTS:
                     pending = [added_up(pending)]
                 if len(pending[0]) > _MAX_PENDING_COUNTS // 2:
                     yield from pending.pop(0).to_batches()
         if pending:
             yield from added_up(pending).to_batches()
+        pa.default_memory_pool().release_unused()
 
     counts = texts.select("text", "trains").mapInArrow(count, f"unit {units.sql_type}, n_train long, n_all long")
     return counts.groupBy("unit").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all"))

@@ -65,7 +65,7 @@ def test_scores_equal_the_definition_however_the_tables_are_divided(spark, depth
 def test_grams_do_not_depend_on_where_a_batch_is_cut(monkeypatch):
     def grams():
         pieces = context_tree.byte_grams(4).split(pa.array(["skipped", "", "héllo wörld", "a", ""]).slice(1))
-        return [pair for units, owners in pieces for pair in zip(units.to_pylist(), owners)]
+        return sorted(pair for units, which, owners in pieces for pair in zip(units.take(which).to_pylist(), owners))
 
     whole = grams()
     monkeypatch.setattr(context_tree, "_BYTES_AT_ONCE", 3)

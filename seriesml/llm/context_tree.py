@@ -98,10 +98,11 @@ def _mix_downwards(levels: list[DataFrame]) -> DataFrame:
         (F.col("p_one") + weight * (F.col("ones") + 0.5)).alias("p_one"),
         (F.col("reach") * (1 - F.col("stop"))).alias("reach"),
     )
-    mixed = levels[0].withColumns({"p_zero": F.lit(0.0), "p_one": F.lit(0.0), "reach": F.lit(1.0)}).select(*_NODE, *step)
+    start = {"p_zero": F.lit(0.0), "p_one": F.lit(0.0), "reach": F.lit(1.0)}
+    mixed = levels[0].withColumns(start).select(*_NODE, *step)
     for length, level in enumerate(levels[1:]):
-        parents = mixed.withColumnRenamed("context", "parent")
-        mixed = level.withColumn("parent", _shortened(length)).join(parents, ["parent", "decision"]).select(*_NODE, *step)
+        children, parents = level.withColumn("parent", _shortened(length)), mixed.withColumnRenamed("context", "parent")
+        mixed = children.join(parents, ["parent", "decision"]).select(*_NODE, *step)
     return mixed.drop("reach")
 
 

@@ -29,12 +29,13 @@ def score_documents(
 ) -> DataFrame:
     """Score every document under models of those for which ``is_training`` holds.
 
-    ``score`` is the log10 probability of the text's UTF-8 bytes and its end, from contexts of up to ``depth`` bytes, and
-    ``bits_per_byte`` the code length that follows. ``base_score`` is the log10 probability of its ``n_tokens`` tokens:
-    the words between ASCII white space, with A-Z lower-cased, and one end. Training saw ``n_known`` of them, among
-    ``train_tokens`` in all. ``head_size`` only divides the work between a broadcast and a join.
+    ``score`` is the log10 probability of the text's UTF-8 bytes and its end, from contexts of up to ``depth`` bytes,
+    and ``bits_per_byte`` the code length that follows. ``base_score`` is the log10 probability of its ``n_tokens``
+    tokens: the words between ASCII white space, with A-Z lower-cased, and one end. Training saw ``n_known`` of them,
+    among ``train_tokens`` in all. ``head_size`` only divides the work between a broadcast and a join.
     """
-    texts = documents.select(document_id(), is_training.eqNullSafe(True).alias("trains"), or_empty("text").alias("text"))
+    grams, trains = byte_grams(depth), is_training.eqNullSafe(True)
+    texts = documents.select(document_id(), trains.alias("trains"), or_empty("text").alias("text"))
     word_counts = materialize(count_units(texts, _WORDS))
     n_ends = texts.where("trains").count()
     n_words, n_distinct = word_counts.agg(total("n_train"), F.count_if(F.col("n_train") > 0)).first()
@@ -45,10 +46,10 @@ def score_documents(
         "n_known": (F.col("n_train") > 0).cast("int"),
         "base_score": F.log10((F.col("n_train") + 1) / smoothed_total),
     }
-    grams = byte_grams(depth)
+    gram_counts = materialize(count_units(texts, grams))
     tables = [
         UnitTable(_WORDS, word_counts.withColumns(word_values), list(word_values)),
-        UnitTable(grams, materialize(gram_log_probabilities(materialize(count_units(texts, grams)), depth)), ["log10_p"]),
+        UnitTable(grams, materialize(gram_log_probabilities(gram_counts, depth)), ["log10_p"]),
     ]
     return sum_over_units(texts.withColumn("n_bytes", F.octet_length("text")), tables, head_size).select(
         "doc_id",

@@ -29,7 +29,7 @@ _MAX_PENDING_COUNTS = 600_000
 
 
 class Piece(NamedTuple):
-    """Some ``distinct`` units, and for each occurrence ``which`` of them it is and the number of the text it lies in."""
+    """Some ``distinct`` units, and for each occurrence ``which`` of them it is and the number of its text."""
 
     distinct: pa.Array
     which: np.ndarray
@@ -115,7 +115,7 @@ def _hashes(units: pa.Array) -> np.ndarray:
 
 
 def count_units(texts: DataFrame, units: Units) -> DataFrame:
-    """Per ``unit`` of any ``text``, its count in all rows, ``n_all``, and in those where ``trains`` holds, ``n_train``."""
+    """Per ``unit`` of any ``text``, its count in all rows, ``n_all``, and where ``trains`` holds, ``n_train``."""
 
     def added_up(counts: list[pa.Table]) -> pa.Table:
         by_unit = pa.concat_tables(counts).group_by("unit", use_threads=False)

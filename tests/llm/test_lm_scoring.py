@@ -37,7 +37,7 @@ def plain_score(text, training, depth):
     events = defaultdict(list)
     for prefix, context, bit in (decision for known in training for decision in decisions(known, depth)):
         events[prefix].append((context, bit))
-    ratios = (weighted([*events[prefix], event]) / weighted(events[prefix]) for prefix, *event in decisions(text, depth))
+    ratios = (weighted([*events[bits], event]) / weighted(events[bits]) for bits, *event in decisions(text, depth))
     return sum(map(math.log10, ratios))
 
 
@@ -59,7 +59,8 @@ def test_scores_equal_the_definition_however_the_tables_are_divided(spark, depth
     counts = Counter(token for text in texts[:3] for token in tokens(text))
     for doc_id, text in zip([0, 1, 2, 3, 4, None], texts):
         assert found[doc_id].held_out == (doc_id not in (0, 1, 2))
-        assert found[doc_id][2:7] == pytest.approx((*plain_base(text, counts), plain_score(text, texts[:3], depth)), 1e-9)
+        expected = (*plain_base(text, counts), plain_score(text, texts[:3], depth))
+        assert found[doc_id][2:7] == pytest.approx(expected, 1e-9)
 
 
 def test_grams_do_not_depend_on_where_a_batch_is_cut(monkeypatch):
@@ -74,14 +75,15 @@ def test_grams_do_not_depend_on_where_a_batch_is_cut(monkeypatch):
 
 def test_without_training_every_byte_costs_eight_bits(spark):
     row = score_documents(documents(spark, [(1, "é a")]), F.lit(False), depth=1).first()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.bits_per_byte) == pytest.approx((3, 0, 0, 0, 8))
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
+    assert row.bits_per_byte == pytest.approx(8)
 
 
 def test_the_query_has_exact_base_figures_and_predicts_held_out_text(spark, corpus):
     def is_held_out(doc_id):
         return doc_id is None or zlib.crc32(str(doc_id).encode()) % 7 == 2
 
-    counts = Counter(token for doc_id, text, *_ in corpus.documents if not is_held_out(doc_id) for token in tokens(text))
+    counts = Counter(word for doc_id, text, *_ in corpus.documents if not is_held_out(doc_id) for word in tokens(text))
     expected = [(doc_id or 0, is_held_out(doc_id), *plain_base(text, counts)) for doc_id, text, *_ in corpus.documents]
     found = language_model_scores(spark, corpus.folder).fillna(0).collect()
     np.testing.assert_allclose(sorted(row[:6] for row in found), sorted(expected), rtol=1e-11)

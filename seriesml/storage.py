@@ -4,18 +4,15 @@ from __future__ import annotations
 
 import re
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesml.concurrency import concurrently
 
 _RUN_ID = uuid.uuid4().hex
-_LOCAL_ROOT_LOCK = threading.Lock()
 _SCRATCH_SCOPE = "seriesml.scratchScope"
 
 
@@ -26,15 +23,17 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        with _LOCAL_ROOT_LOCK:
-            root = _local_root().name
+        root = _until_exit(spark, f"{tempfile.gettempdir()}/seriesml-{_RUN_ID}")
     return root.rstrip("/")
 
 
-@cache
-def _local_root() -> tempfile.TemporaryDirectory:
-    """Made on first use, and removed when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="seriesml-", ignore_cleanup_errors=True)
+def _until_exit(spark: SparkSession, folder: str) -> str:
+    """Make a folder of this run, and have it removed when the application ends."""
+    files, path = _locate(spark, folder)
+    if not files.exists(path):
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -44,11 +43,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path in a folder that this run makes under the shared root, and that goes when the application ends."""
-    folder = f"{shared_root(spark)}/seriesml/scratch-{_RUN_ID}"
-    files, path = _locate(spark, folder)
-    if not files.exists(path):
-        files.mkdirs(path)
-        files.deleteOnExit(path)
+    folder = _until_exit(spark, f"{shared_root(spark)}/seriesml/scratch-{_RUN_ID}")
     return f"{spark.sparkContext.getLocalProperty(_SCRATCH_SCOPE) or folder}/{uuid.uuid4().hex}"
 
 

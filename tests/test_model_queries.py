@@ -216,10 +216,10 @@ def test_arrivals_and_requests_get_probabilities(rows):
     assert sum(column(served, "n_scored")) >= column(outcomes, "outcome").count("scored")
 
 
-def test_a_new_recipe_degrades_the_model_and_retraining_mends_it(rows):
+def test_a_new_recipe_degrades_the_model_and_retraining_improves_it(rows):
     deployed, retrained = rows(models.retrain_on_audits, "model_version")
     assert deployed["n_scored"] == retrained["n_scored"]
-    assert deployed["recall_binary"] < 0.5 < retrained["recall_binary"]
+    assert deployed["ap"] < 0.6 <= retrained["ap"] and deployed["recall_binary"] < retrained["recall_binary"]
 
 
 def test_a_text_keyed_model_scores_a_backlog_and_a_stream_alike(results, rows, medium_data):

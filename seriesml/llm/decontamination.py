@@ -16,6 +16,8 @@ import string
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -55,11 +57,19 @@ class LeakLimits:
         return max(1, min(self.span_words, math.ceil(self.item_coverage * n_item_words)))
 
 
+class Findings(NamedTuple):
+    n_words: int
+    longest_match: int
+    item_ids: list[str]
+    spans: list[tuple[int, ...]]
+
+
 class LeakFinder:
     """The automaton of some items, with each state marked by the leaking windows that it stands for."""
 
     def __init__(self, items: Iterable[tuple[str | None, bytes]], limits: LeakLimits):
         worded = [(item_id, words) for item_id, text in items if (words := _words(text))]
+        self.limits = limits
         self.automaton = automaton = SuffixAutomaton(words for _, words in worded)
         self.shortest = min((limits.window(len(words)) for _, words in worded), default=1)
         self.windows: dict[int, dict[int, set[str | None]]] = defaultdict(dict)
@@ -71,8 +81,30 @@ class LeakFinder:
         for state in sorted(range(1, len(automaton.depth)), key=automaton.depth.__getitem__):
             self.nearest_marked[state] = state if state in self.windows else self.nearest_marked[automaton.link[state]]
 
-    def find(self, text: bytes) -> tuple[int, int, list[str], list[tuple[int, ...]]]:
-        """A text's word count, longest leak, leaked items and spans."""
+    def find(self, text: bytes, elsewhere: list[dict] | None = None) -> Findings:
+        """The leaks of a text, together with those that other finders have found in it."""
+        found = self._find(text)
+        for other in elsewhere or ():
+            found = found._replace(
+                longest_match=max(found.longest_match, other["longest_match"]),
+                item_ids=sorted({*found.item_ids, *other["item_ids"]}),
+                spans=_merged([*found.spans, *(tuple(span.values()) for span in other["spans"])]),
+            )
+        return found
+
+    def mend(self, text: bytes, elsewhere: list[dict] | None = None) -> tuple[bool, str | None]:
+        """Whether the document can stay, and its text without the leaks if it had any."""
+        found = self.find(text, elsewhere)
+        if not found.spans:
+            return True, None
+        first_words, end_words, starts, ends = zip(*found.spans)
+        if sum(end_words) - sum(first_words) > self.limits.document_coverage * found.n_words:
+            return False, None
+        whole = text.decode(errors="replace")
+        mended = "".join(whole[start:end] for start, end in zip((0, *ends), (*starts, None)))
+        return not self._find(mended.encode()).spans, mended
+
+    def _find(self, text: bytes) -> Findings:
         words, longest, seen, hits = _words(text), 0, set(), []
         for end, state, length in self.automaton.matches(words, self.shortest):
             ending_here = []
@@ -84,11 +116,11 @@ class LeakFinder:
                 hits.append((end - max(ending_here)[0], end))
                 longest = max(longest, length)
         if not hits:
-            return len(words), 0, [], []
+            return Findings(len(words), 0, [], [])
         places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
         spans = _merged((first, end, places[first][0], places[end - 1][1]) for first, end in hits)
         item_ids = set().union(*(self.windows[state][size] for size, state in seen)) - {None}
-        return len(words), longest, sorted(item_ids), spans
+        return Findings(len(words), longest, sorted(item_ids), spans)
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
@@ -97,8 +129,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, limits: LeakLimits = Leak
     ``items`` has an ``item_id`` and a ``text``. ``item_ids`` are sorted strings. Spans are disjoint and rising; they
     count words and code points from 0, ends excluded. ``n_hit`` is the number of words in them.
     """
-    found = _with_findings(keyed(documents, identity()), F.col(f"{ROW}.text"), _sharded(items, limits), limits)
-    return found.select(f"{KEY}.doc_id", "found.*", _n_hit().alias("n_hit"))
+    first, *others = _sharded(items, limits)
+    finder, text = _shared_finder(first, limits), utf8(f"{ROW}.text")
+    find = row_function(lambda *row: finder.value.find(*row), _FINDINGS)
+    rows = _with_leaks_elsewhere(keyed(documents, identity()), text, others, limits)
+    found = rows.select(f"{KEY}.doc_id", find(text, "elsewhere").alias("found")).select("doc_id", "found.*")
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
+    return found.withColumn("n_hit", n_hit)
 
 
 def remove_leaks(documents: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
@@ -106,28 +143,19 @@ def remove_leaks(documents: DataFrame, items: DataFrame, limits: LeakLimits = Le
 
     A document goes whole if too much of it leaked, or if the words around a cut join into another leak.
     """
-    shards, text = _sharded(items, limits), F.col(f"{ROW}.text")
-    found = _with_findings(keyed(documents, identity()), text, shards, limits)
-    mendable = found.where(_n_hit() <= limits.document_coverage * F.col("found.n_words"))
-    # Only texts with a leak travel to Python again, to be cut and matched once more.
-    cut = row_function(_cut, "string")(utf8(F.when(_leaks(), text)), F.col("found.spans"))
-    mended = mendable.select(ROW, KEY, evaluated_once(cut.alias("mended")))
-    clean = _with_findings(mended, F.col("mended"), shards, limits).where(~_leaks())
-    return unpacked(clean.withColumn(ROW, F.col(ROW).withField("text", F.coalesce("mended", text))))
+    first, *others = _sharded(items, limits)
+    finder, text = _shared_finder(first, limits), utf8(f"{ROW}.text")
+    mend = row_function(lambda *row: finder.value.mend(*row), "struct<stays: boolean, text: string>")
+    rows = _with_leaks_elsewhere(keyed(documents, identity()), text, others, limits)
+    mended = rows.select(ROW, KEY, evaluated_once(mend(text, "elsewhere").alias("mended"))).where("mended.stays")
+    clean = _with_leaks_elsewhere(mended, utf8("mended.text"), others, limits).where(F.col("elsewhere").isNull())
+    return unpacked(clean.withColumn(ROW, F.col(ROW).withField("text", F.coalesce("mended.text", f"{ROW}.text"))))
 
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALIZED).split()
 
 
-def _leaks() -> Column:
-    return F.col("found.longest_match") > 0
-
-
-def _n_hit() -> Column:
-    return F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, span: n + span["end_word"] - span["first_word"])
-
-
 def _sharded(items: DataFrame, limits: LeakLimits) -> list[DataFrame]:
     """The distinct items, cut by their running size. There is always at least one shard."""
     distinct = items.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
@@ -139,31 +167,27 @@ def _sharded(items: DataFrame, limits: LeakLimits) -> list[DataFrame]:
     return [stored.where(F.col("shard") == number).drop("shard") for number in sorted(numbers)]
 
 
-def _with_findings(rows: DataFrame, text: Column, shards: Sequence[DataFrame], limits: LeakLimits) -> DataFrame:
-    """Add to keyed rows what all shards ``found`` in a text. Of each shard but the first, only the leaks are stored."""
+def _shared_finder(shard: DataFrame, limits: LeakLimits) -> Broadcast:
+    return share(shard.sparkSession, LeakFinder(zip(*shard.toArrow().to_pydict().values()), limits))
 
-    def finder_of(shard: DataFrame) -> Broadcast:
-        return share(rows.sparkSession, LeakFinder(zip(*shard.toArrow().to_pydict().values()), limits))
 
-    def scan(finder: Broadcast) -> DataFrame:
-        find = row_function(lambda content: finder.value.find(content), _FINDINGS)
-        return rows.select("*", evaluated_once(find(utf8(text)).alias("found")))
+def _with_leaks_elsewhere(rows: DataFrame, text: Column, shards: Sequence[DataFrame], limits: LeakLimits) -> DataFrame:
+    """Add to keyed rows the findings of further shards, as ``elsewhere``; null where there are none.
+
+    The shards take turns, so a worker never holds more than one of them, and only their leaks are stored.
+    """
 
     def stored_leaks(shard: DataFrame) -> DataFrame:
-        finder = finder_of(shard)
-        leaks = materialize(scan(finder).where(_leaks()).select(KEY, "found"))
+        finder = _shared_finder(shard, limits)
+        find = row_function(lambda content: finder.value.find(content), _FINDINGS)
+        leaks = materialize(rows.select(KEY, find(text).alias("found")).where(F.col("found.longest_match") > 0))
         finder.destroy()
         return leaks
 
-    found = scan(finder_of(shards[0]))
-    if len(shards) == 1:
-        return found
-    leaks = stored_leaks(shards[1])
-    for shard in shards[2:]:
-        leaks = leaks.union(stored_leaks(shard))
-    more = Lookup(materialize(leaks.groupBy(KEY).agg(F.collect_set("found").alias("more"))), [KEY])
-    combined = row_function(_combined, _FINDINGS)("first", "more").alias("found")
-    return more.join(found.withColumnRenamed("found", "first"), "left").select(*rows.columns, evaluated_once(combined))
+    if not shards:
+        return rows.withColumn("elsewhere", F.lit(None).cast(f"array<{_FINDINGS}>"))
+    by_row = reduce(DataFrame.union, map(stored_leaks, shards)).groupBy(KEY)
+    return Lookup(materialize(by_row.agg(F.collect_set("found").alias("elsewhere"))), [KEY]).join(rows, "left")
 
 
 def _merged(spans: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
@@ -175,21 +199,3 @@ def _merged(spans: Iterable[tuple[int, ...]]) -> list[tuple[int, ...]]:
             end_word, end = max(end_word, earlier_end_word), max(end, earlier_end)
         merged.append((first_word, end_word, start, end))
     return merged
-
-
-def _combined(found: dict, more: list[dict] | None) -> tuple:
-    findings = [found, *(more or ())]
-    return (
-        found["n_words"],
-        max(finding["longest_match"] for finding in findings),
-        sorted({item_id for finding in findings for item_id in finding["item_ids"]}),
-        _merged(tuple(span.values()) for finding in findings for span in finding["spans"]),
-    )
-
-
-def _cut(text: bytes, spans: list[dict]) -> str | None:
-    if not spans:
-        return None
-    whole = text.decode(errors="replace")
-    starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(whole)]
-    return "".join(whole[start:end] for start, end in zip(starts, ends))

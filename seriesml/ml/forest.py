@@ -111,7 +111,9 @@ def _is_usable(name: str, value: object) -> bool:
     return isinstance(value, int) and value >= (2 if name in ("min_samples_split", "max_bins") else 1)
 
 
-def grow_groups(labelled: Examples, settings: ForestSettings) -> list[RandomForestClassificationModel]:
+def grow_groups(
+    labelled: Examples, settings: ForestSettings, trees_per_fit: int = TREES_PER_FIT
+) -> list[RandomForestClassificationModel]:
     """The forest's trees, before any pruning for ``min_samples_split``."""
 
     def grow(first_tree: int) -> RandomForestClassificationModel:
@@ -120,7 +122,7 @@ def grow_groups(labelled: Examples, settings: ForestSettings) -> list[RandomFore
             rawPredictionCol="_votes",
             probabilityCol="",
             predictionCol="",
-            numTrees=min(TREES_PER_FIT, settings.n_estimators - first_tree),
+            numTrees=min(trees_per_fit, settings.n_estimators - first_tree),
             maxDepth=settings.pruning.max_depth,
             minInstancesPerNode=settings.min_samples_leaf,
             minWeightFractionPerNode=settings.min_weight_fraction_leaf,
@@ -136,7 +138,7 @@ def grow_groups(labelled: Examples, settings: ForestSettings) -> list[RandomFore
             forest.setWeightCol("weight")
         return forest.fit(labelled.rows)
 
-    return concurrently(labelled.rows.sparkSession, grow, range(0, settings.n_estimators, TREES_PER_FIT))
+    return concurrently(labelled.rows.sparkSession, grow, range(0, settings.n_estimators, trees_per_fit))
 
 
 def with_prediction(df: DataFrame, probability: Column) -> DataFrame:

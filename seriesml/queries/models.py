@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesml.ml.ensemble import MEMBERS
 from seriesml.ml.search import STANDARD_GRID, Grid, SearchResults, score_out_of_fold
 from seriesml.operators.search_results import DECIMALS, PARAMETERS
-from seriesml.operators.splits import split_by_time
+from seriesml.operators.splits import TimeSplit, split_by_time
 from seriesml.plans import evaluation, retraining, serving, training
 from seriesml.plans.history_store import HistoryStore
 from seriesml.queries.inputs import archive, arrivals, split_archive
@@ -20,13 +22,19 @@ from seriesml.storage import new_folder
 MODEL_NAME = "forest"
 
 
-def _with_trained_model(spark: SparkSession, data_dir: str) -> str:
+def _with_trained_model(spark: SparkSession, split: TimeSplit) -> str:
     """An output folder that holds the default model."""
     output = new_folder(spark, "model")
-    training.train(spark, archive(spark, data_dir), MODEL_NAME, output)
+    training.fit_and_store(split.train, MODEL_NAME, output)
     return output
 
 
+def _after_training(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the default model and run an evaluation job on it. The archive is split once for both."""
+    split = split_archive(spark, data_dir)
+    return job(spark, split, MODEL_NAME, _with_trained_model(spark, split))
+
+
 def deploy(spark: SparkSession, data_dir: str) -> tuple[str, HistoryStore]:
     """An output folder that holds the default model, and the stored history to score new readings with."""
     output, train = new_folder(spark, "deployment"), split_archive(spark, data_dir).train
@@ -91,26 +99,25 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both class probabilities and the more probable class of every test reading."""
-    scores = evaluation.predict(spark, archive(spark, data_dir), MODEL_NAME, _with_trained_model(spark, data_dir))
+    scores = _after_training(evaluation.predict, spark, data_dir)
     inactive = (1 - F.col("probability")).alias("probability_inactive")
     return scores.select("row_id", "provider", "process", "probability", inactive, "predicted")
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's report on the test readings, scored without history."""
-    return evaluation.evaluate(spark, archive(spark, data_dir), MODEL_NAME, _with_trained_model(spark, data_dir))
+    return _after_training(evaluation.evaluate, spark, data_dir)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score that the online scorer would have given each test reading; the report is written too."""
-    scores = evaluation.backtest(spark, archive(spark, data_dir), MODEL_NAME, _with_trained_model(spark, data_dir))
+    scores = _after_training(evaluation.backtest, spark, data_dir)
     return scores.select("row_id", "provider", "process", "n_history", "value_diff_1", "probability")
 
 
 def cold_warm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What scoring without history costs, reading by reading."""
-    output = _with_trained_model(spark, data_dir)
-    return evaluation.compare_cold_and_warm(spark, archive(spark, data_dir), MODEL_NAME, output)
+    return _after_training(evaluation.compare_cold_and_warm, spark, data_dir)
 
 
 def score_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,5 +167,5 @@ def retrain_on_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = archive(spark, data_dir).select(READINGS_SCHEMA.names).withColumn("row_id", 2 * F.col("row_id"))
     renamed = {"row_id": 2 * F.col("audit_id") + 1, "process": F.col("active")}
     audits = read_table(spark, data_dir, "audited_readings").withColumns(renamed).select(readings.columns)
-    output = _with_trained_model(spark, data_dir)
+    output = _with_trained_model(spark, split_archive(spark, data_dir))
     return retraining.audit_and_retrain(readings, split_by_time(audits), MODEL_NAME, output)

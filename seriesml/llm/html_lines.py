@@ -16,7 +16,9 @@ from typing import NamedTuple
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = set("article body center div main td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("aside button dialog footer header iframe menu nav noscript object select svg template".split())
+_FURNITURE = set(
+    "aside audio button canvas dialog footer header iframe menu nav noscript object select svg template video".split()
+)
 _OTHER_BLOCKS = set(
     "address aside blockquote br caption dd details dl dt fieldset figcaption figure footer form header hgroup hr li "
     "nav ol p pre section summary table th tr ul".split()
@@ -33,13 +35,16 @@ _FURNITURE_WORDS = set(
 )
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(script|style|textarea|title)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<!(?=--).*?(?:--!?>|\Z)
+      | <(script|style|textarea|title)(?=[\s/>])(?!(?:[^<>]*["'\s])?/>).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
       | <(?P<closes>/)?(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
       | <[!?][^>]*+>?""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# A slash at the end of an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])[^\s"'=]*+(?<=/)\Z""")
+_INVISIBLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that mention furniture without being it, such as "has-sidebar" or an article's own header.
 _HARMLESS_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article|entry|post|story)[-_]+header", re.I)
@@ -65,6 +70,8 @@ class _Element:
     in_link: bool = False
     in_heading: bool = False
     names: str = ""
+    is_furniture: bool = False
+    is_main: bool = False
     in_focus: bool = False
     holds_headline: bool = False
     holds_article: bool = False
@@ -108,7 +115,9 @@ def _read_markup(page: str) -> tuple[list[_Element], list[tuple[str, _Element] |
     def close(name: str) -> None:
         remaining = n_open[name] - 1
         while remaining >= 0 and n_open[name] > remaining:
-            n_open[stack.pop().name] -= 1
+            closed = stack.pop()
+            n_open[closed.name] -= 1
+            closed.is_hidden |= closed.is_furniture and closed.name == name
 
     for tag in _MARKUP.finditer(page):
         if tag.start() > position:
@@ -119,7 +128,7 @@ def _read_markup(page: str) -> tuple[list[_Element], list[tuple[str, _Element] |
             pieces.append(_BREAK)
         if tag["closes"]:
             close(name)
-        elif name and name not in _VOID and not tag["attributes"].endswith("/"):
+        elif name and name not in _VOID and not _SELF_CLOSING.search(tag["attributes"]):
             if name in _BLOCKS:
                 close("p")
             while stack[-1].name in _IMPLIED_ENDS.get(name, ()):
@@ -132,20 +141,23 @@ def _read_markup(page: str) -> tuple[list[_Element], list[tuple[str, _Element] |
 
 
 def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
-    """An article's own header is part of it, but an article within an article is a reader's comment."""
-    is_hidden = name in _FURNITURE
-    if parent.in_article and name in ("header", "article"):
-        is_hidden = name == "article"
-    is_suspect, names = name == "form", ""
+    """An article's own header is part of it, but an article within an article is most likely a reader's comment.
+
+    Furniture is only suspect until its end tag is met: without one it may have swallowed the rest of the page.
+    """
+    is_furniture = name in _FURNITURE and not (parent.in_article and name == "header")
+    is_suspect = is_furniture or name == "form" or (parent.in_article and name == "article")
+    is_hidden, is_main, names = False, name == "main", ""
     if attribute_text and name not in ("html", "body", "main"):
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-        is_hidden |= "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        is_main = attributes.get("role") == "main"
         if names := " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes):
             words = {word.lower() for word in _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))} & _FURNITURE_WORDS
             is_suspect |= bool(words - {"header"} if parent.in_article else words) and name not in _HEADINGS
     in_article, in_link = parent.in_article or name == "article", parent.in_link or name == "a"
     in_heading = parent.in_heading or name in _HEADINGS
-    return _Element(name, parent, is_suspect, is_hidden, in_article, in_link, in_heading, names)
+    return _Element(name, parent, is_suspect, is_hidden, in_article, in_link, in_heading, names, is_furniture, is_main)
 
 
 def _hide_furniture(elements: list[_Element]) -> None:
@@ -156,7 +168,7 @@ def _hide_furniture(elements: list[_Element]) -> None:
         if not element.is_hidden:
             parent.holds_headline |= element.holds_headline or element.name == "h1"
             is_headed_article = element.name == "article" and element.holds_headline
-            parent.holds_article |= element.holds_article or element.name == "main" or is_headed_article
+            parent.holds_article |= element.holds_article or element.is_main or is_headed_article
     for element in elements[1:]:
         is_wrapper = element.holds_article or (element.holds_headline and 2 * element.n_chars > elements[0].n_chars)
         element.is_hidden |= element.parent.is_hidden or (element.is_suspect and not is_wrapper)
@@ -164,8 +176,8 @@ def _hide_furniture(elements: list[_Element]) -> None:
 
 def _mark_focus(elements: list[_Element]) -> str:
     """Focus on the longest article with a headline, else the only article, else the main part, else the whole page."""
-    marked = [e for e in elements if e.name in ("article", "main") and e.n_chars and not e.is_hidden]
-    articles, mains = ([e for e in marked if e.name == name] for name in ("article", "main"))
+    visible = [e for e in elements if e.n_chars and not e.is_hidden]
+    articles, mains = [e for e in visible if e.name == "article"], [e for e in visible if e.is_main]
     headed = [article for article in articles if article.holds_headline]
     candidates = headed or (articles if len(articles) == 1 else mains) or elements[:1]
     focus = max(candidates, key=lambda element: element.n_chars)

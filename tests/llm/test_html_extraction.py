@@ -35,6 +35,15 @@ LAYOUTS = {
     "teasers": f"<article><h2>Other</h2>{NOISE}</article><article>{BODY}</article><article>{NOISE}</article>",
     "code": f'<title>{NOISE}</title><script>s = "<p>{LONG_NOISE}</p>"</script><!-- <p>{NOISE} -->{BODY}'
     f'<p style="display: none">{NOISE}<p hidden>{NOISE}<style>{NOISE}',
+    "unclosed menu": f"<nav>{MENU}<main>{BODY}</main><footer>{LONG_NOISE}",
+    "unclosed header": f"<header>{NOISE}<article>{BODY}</article>",
+    "teaser in a sidebar": f"<aside><article><h1>Other</h1>{LONG_NOISE}</article></aside><div>{BODY}</div>",
+    "wrapped in an article": f"<article><nav>{NOISE}</nav><article>{BODY}</article></article>",
+    "main by role": f"<div><h1>Site</h1>{f'<p>{LONG_NOISE}</p>' * 5}</div><div role=main>{BODY}</div>",
+    "closed at once": f"<!--><script src='a.js'/><svg><title/></svg><nav hidden/>{BODY}",
+    "odd end tags": f"<script src=/a/>{NOISE}</script defer><!-- {NOISE} --!>{BODY}",
+    "unseen": f"<article>{BODY}<video>{NOISE}</video><p style='Visibility: Hidden'>{NOISE}</p>"
+    f"<div class=ad data-link=/offer/>{NOISE}</div></article>",
 }
 
 
@@ -69,7 +78,7 @@ def test_no_tag_soup_fails(pieces):
 
 def test_hostile_pages_take_linear_time():
     started = time.process_time()
-    for piece in ("<div>x", "<b></i>", "<a b='", "<!--", "<script>", "<p ", "<", "&#1"):
+    for piece in ("<div>x", "<b></i>", "<a b='", "<!--", "<script>", "<script ", "<title/>", "<p ", "<p'", "<", "&#1"):
         main_text((piece * 30_000).encode())
     assert time.process_time() - started < 20
     assert main_text(b"a &#" + b"9" * 5000 + b"; b") == "a � b"

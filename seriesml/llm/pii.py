@@ -92,30 +92,40 @@ def _is_routing_number(found: str) -> bool:
 
 @dataclass(frozen=True)
 class Recognizer:
-    """A base recognizer is sure enough that no context takes its spans below ``MIN_SCORE``."""
+    """A base recognizer is sure enough that no context takes its spans below ``MIN_SCORE``.
+
+    A pattern that ``may_overrun`` takes following words for groups of its own, and sheds them until it is confirmed.
+    """
 
     kind: str
     pattern: regex.Pattern
     confirms: Callable[[str], bool]
     score: float = 0.85
     is_base: bool = False
+    may_overrun: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        for found in self.pattern.finditer(text):
-            if self.confirms(found[0]):
-                start, end = found.span()
-                around = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
-                words = set(_LETTERS_AND_DIGITS.findall(around.lower()))
-                score = self.score + _SUPPORT * bool(words & _SUPPORTING[self.kind]) - _DOUBT * bool(words & _DOUBTING)
-                yield Span(self.kind, start, end, round(min(score, 1.0), 2), self.is_base)
+        for start, end in self._confirmed(text):
+            around = f"{text[max(0, start - _CONTEXT_CHARS) : start]} {text[end : end + _CONTEXT_CHARS]}"
+            words = set(_LETTERS_AND_DIGITS.findall(around.lower()))
+            score = self.score + _SUPPORT * bool(words & _SUPPORTING[self.kind]) - _DOUBT * bool(words & _DOUBTING)
+            yield Span(self.kind, start, end, round(min(score, 1.0), 2), self.is_base)
+
+    def _confirmed(self, text: str) -> Iterator[tuple[int, int]]:
+        for found in self.pattern.finditer(text, overlapped=self.may_overrun):
+            proposed = found[0]
+            while proposed and not self.confirms(proposed):
+                proposed = proposed.rpartition(" ")[0] if self.may_overrun else ""
+            if proposed:
+                yield found.start(), found.start() + len(proposed)
 
 
 def _base(kind: str, pattern: str, confirms: Callable[[str], bool]) -> Recognizer:
     return Recognizer(kind, regex.compile(pattern), confirms, is_base=True)
 
 
-def _delimited(kind: str, pattern: str, confirms: Callable[[str], bool], score: float) -> Recognizer:
-    return Recognizer(kind, regex.compile(rf"(?<!\w|[0-9]\.)(?:{pattern})(?!\w|\.[0-9])"), confirms, score)
+def _delimited(kind: str, pattern: str, confirms: Callable[[str], bool], score: float, **options: bool) -> Recognizer:
+    return Recognizer(kind, regex.compile(rf"(?<!\w|[0-9]\.)(?:{pattern})(?!\w|\.[0-9])"), confirms, score, **options)
 
 
 # (*SKIP) changes no match. It only keeps a long run that fails from being tried again from each of its characters.
@@ -126,11 +136,14 @@ RECOGNIZERS = (
     _base("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
     # These also find cards and phones beside other numbers, which the greedy base patterns run together and refuse.
     _delimited("card", r"[2-6][0-9]{14,15}|[2-6][0-9]{3}([ -])[0-9]{4}(?:\1[0-9]{4}){2}", _is_card, 0.6),
+    _delimited("card", r"3[0-9]{3}([ -])[0-9]{6}\1[0-9]{4,5}", _is_card, 0.6),
     _delimited("card", r"4[0-9]{12}", passes_luhn, 0.3),
     _delimited("phone", r"(?:\+1 ?)?\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}", _is_phone, 0.6),
     _delimited("phone", r"[0-9]{3}([ .-])[0-9]{3}\1[0-9]{4}|0[1-9](?:[ ./-]?[0-9]){8,10}", _is_phone, 0.3),
     _delimited("ip", r"[23][0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}){2,7}", _is_ipv6, 0.6),
-    _delimited("iban", r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)", _is_iban, 0.85),
+    _delimited("iban", r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", _is_iban, 0.85),
+    _delimited("iban", r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?", _is_iban, 0.85, may_overrun=True),
+    _delimited("iban", r"[a-z]{2}[0-9]{2}[a-z0-9]{11,30}", _is_iban, 0.3),
     _delimited("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _is_ssn, 0.4),
     _delimited("routing", r"[0-9]{9}", _is_routing_number, 0.2),
 )

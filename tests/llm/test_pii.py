@@ -51,6 +51,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("pay to DE89 3704 0044 0532 0130 00 today", ["iban"]),
         ("pay to GB82WEST12345698765432", ["iban"]),
         ("pay to GB83WEST12345698765432", []),
+        ("iban de89370400440532013000", ["iban"]),
+        ("hash de89370400440532013000", []),
+        ("3782 822463 10005 12/25", ["card"]),
         ("the SSN is 078-05-1120", ["ssn"]),
         ("shelf 078-05-1120", []),
         ("call 202-555-0123", ["phone"]),
@@ -70,9 +73,23 @@ def test_checksums_and_context_decide_the_added_spans(text, kinds):
     assert [span.kind for span in personal_spans(text.encode())] == kinds
 
 
+@pytest.mark.parametrize("after", ["", " BANK", " 2024", " 12 times", " EUR 500"])
+@pytest.mark.parametrize(
+    "accounts",
+    [
+        ["ES91 2100 0418 4502 0005 1332"],
+        ["MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
+        ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201"],
+    ],
+)
+def test_grouped_accounts_end_where_their_checksum_holds(accounts, after):
+    text = " ".join(accounts) + after
+    assert [text[span.start : span.end] for span in personal_spans(text.encode()) if span.kind == "iban"] == accounts
+
+
 def test_long_runs_take_linear_time():
     started = time.process_time()
-    for run in ("a", "1", "1.", "1 ", "+1", "a@", "a."):
+    for run in ("a", "1", "1.", "1 ", "+1", "a@", "a.", "AB12 "):
         personal_spans(f"{run * 100_000} @".encode())
     assert time.process_time() - started < 20
 

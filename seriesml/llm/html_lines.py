@@ -26,12 +26,19 @@ _OTHER_BLOCKS = set(
 _BLOCKS = _CONTAINERS | _HEADINGS | _OTHER_BLOCKS
 _CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
 _IMPLIED_ENDS = {"dd": _TERMS, "dt": _TERMS, "li": {"li"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id, role or item property that mark page furniture.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar trending widget".split()
+)
+# Headings that announce reader comments or teasers, in English, German, French and Spanish, with an optional count.
+_FURNITURE_HEADING = re.compile(
+    r"(?:[0-9]+ )?(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)"
+    r"|(?:leser)?kommentare|ähnliche artikel|commentaires|articles similaires|comentarios|artículos relacionados)"
+    r"(?: \([0-9]+\))?:?",
+    re.IGNORECASE,
 )
 
 _MARKUP = re.compile(
@@ -53,6 +60,8 @@ _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BREAK = None
 # The section of the first line of this weight after the headline has its weights multiplied.
 _PARAGRAPH_WEIGHT, _LEAD_FACTOR = 80, 3
+# Paragraphs of this many characters under a headline are a story, rather than a tagline or a summary.
+_STORY_CHARS = 400
 
 
 class Line(NamedTuple):
@@ -68,11 +77,13 @@ class _Element:
     is_hidden: bool = False
     in_article: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: _Element | None = None
     names: str = ""
     is_furniture: bool = False
     is_main: bool = False
     in_focus: bool = False
+    number: int = 0
+    last_inside: int = 0
     holds_headline: bool = False
     holds_article: bool = False
     n_chars: int = 0
@@ -80,6 +91,9 @@ class _Element:
     line_chars: int = 0
     section: _Element | None = None
 
+    def contains(self, other: _Element) -> bool:
+        return self is other or self.number < other.number <= self.last_inside
+
 
 def page_lines(page: str, gap: int) -> list[Line]:
     """The visible lines in order, with ``gap`` blank ones between sections. A heading stays with what follows it.
@@ -90,13 +104,13 @@ def page_lines(page: str, gap: int) -> list[Line]:
     elements, pieces = _read_markup(_LONG_REFERENCE.sub(r"&#\1", page))
     _hide_furniture(elements)
     is_one_article = _mark_focus(elements) == "article"
-    blocks = _blocks(pieces, links_count=is_one_article)
+    blocks = _without_announced_furniture(_blocks(pieces, links_count=is_one_article))
     if is_one_article:
         return [line for line, _ in blocks]
     _assign_sections(elements, blocks)
     lead, lines, previous = _lead_section(blocks), [], None
     for line, element in blocks:
-        if previous and previous.section is not element.section and not previous.in_heading:
+        if previous and previous.section is not element.section and not previous.heading:
             lines += [Line("", 0)] * gap
         lines.append(Line(line.text, line.weight * (_LEAD_FACTOR if element.section is lead else 1)))
         previous = element
@@ -137,6 +151,10 @@ def _read_markup(page: str) -> tuple[list[_Element], list[tuple[str, _Element] |
             stack.append(elements[-1])
             n_open[name] += 1
     add_text(page[position:])
+    for number in range(len(elements) - 1, 0, -1):
+        element = elements[number]
+        element.number = number
+        element.parent.last_inside = max(element.parent.last_inside, element.last_inside, number)
     return elements, [*pieces, _BREAK]
 
 
@@ -152,12 +170,13 @@ def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
         is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
         is_main = attributes.get("role") == "main"
-        if names := " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes):
+        if names := " ".join(attributes[key] for key in ("class", "id", "role", "itemprop") if key in attributes):
             words = {word.lower() for word in _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))} & _FURNITURE_WORDS
             is_suspect |= bool(words - {"header"} if parent.in_article else words) and name not in _HEADINGS
     in_article, in_link = parent.in_article or name == "article", parent.in_link or name == "a"
-    in_heading = parent.in_heading or name in _HEADINGS
-    return _Element(name, parent, is_suspect, is_hidden, in_article, in_link, in_heading, names, is_furniture, is_main)
+    element = _Element(name, parent, is_suspect, is_hidden, in_article, in_link, None, names, is_furniture, is_main)
+    element.heading = element if name in _HEADINGS else parent.heading
+    return element
 
 
 def _hide_furniture(elements: list[_Element]) -> None:
@@ -179,7 +198,8 @@ def _mark_focus(elements: list[_Element]) -> str:
     visible = [e for e in elements if e.n_chars and not e.is_hidden]
     articles, mains = [e for e in visible if e.name == "article"], [e for e in visible if e.is_main]
     headed = [article for article in articles if article.holds_headline]
-    candidates = headed or (articles if len(articles) == 1 else mains) or elements[:1]
+    is_alone = len(articles) == 1 and not _follows_a_story(articles[0], visible)
+    candidates = headed or (articles if is_alone else mains) or elements[:1]
     focus = max(candidates, key=lambda element: element.n_chars)
     focus.in_focus = True
     for element in elements[1:]:
@@ -187,6 +207,13 @@ def _mark_focus(elements: list[_Element]) -> str:
     return focus.name
 
 
+def _follows_a_story(article: _Element, visible: list[_Element]) -> bool:
+    """Whether a headline and its story come first. The article may then be a reader's comment on them."""
+    before = [element for element in visible if element.number < article.number and not element.contains(article)]
+    headline = max((element.number for element in before if element.name == "h1"), default=article.number)
+    return sum(e.n_chars for e in before if e.name == "p" and e.number > headline) >= _STORY_CHARS
+
+
 def _blocks(pieces: list[tuple[str, _Element] | None], links_count: bool) -> list[tuple[Line, _Element]]:
     """The text in focus between each two breaks as one line, with the element in which it starts."""
     blocks, parts = [], []
@@ -203,6 +230,20 @@ def _blocks(pieces: list[tuple[str, _Element] | None], links_count: bool) -> lis
     return blocks
 
 
+def _without_announced_furniture(blocks: list[tuple[Line, _Element]]) -> list[tuple[Line, _Element]]:
+    """Leave out what a subheading such as "3 comments" heads: the rest of its parent, up to a heading of its rank."""
+    kept, announcer = [], None
+    for line, element in blocks:
+        heading = element.heading
+        if announcer and (not announcer.parent.contains(element) or (heading and heading.name <= announcer.name)):
+            announcer = None
+        if not announcer and heading and heading.name != "h1" and _FURNITURE_HEADING.fullmatch(line.text):
+            announcer = heading
+        if not announcer:
+            kept.append((line, element))
+    return kept
+
+
 def _assign_sections(elements: list[_Element], blocks: list[tuple[Line, _Element]]) -> None:
     """A section is a container of several lines, unless it is an inset that the section around it outweighs.
 

@@ -44,6 +44,12 @@ LAYOUTS = {
     "odd end tags": f"<script src=/a/>{NOISE}</script defer><!-- {NOISE} --!>{BODY}",
     "unseen": f"<article>{BODY}<video>{NOISE}</video><p style='Visibility: Hidden'>{NOISE}</p>"
     f"<div class=ad data-link=/offer/>{NOISE}</div></article>",
+    "a comment as the only article": f"<div>{BODY}</div><article><b>reader</b><p>{prose(7, 120)}</p></article>",
+    "article under a tagline": f"<div><h1>Site</h1><p>{NOISE}</div><article>{BODY.replace('h1>', 'h2>')}</article>",
+    "announced comments": f"<article>{BODY}<section><h2><i>10</i> Comments</h2>{COMMENTS}</section></article>",
+    "announced loosely": f"<main>{BODY}<h3>Kommentare (1)</h3><h4>reader</h4><p>{LONG_NOISE}</main>",
+    "announced midway": f"<article>{HEADLINE}<div><h3>Related posts</h3>{MENU}</div>{PARAGRAPHS}</article>",
+    "comment by property": f"<article>{BODY}<div itemprop=comment>{LONG_NOISE}</div></article>",
 }
 
 
@@ -57,6 +63,7 @@ def test_the_article_is_found_whole_and_alone(layout):
     [
         ('<p title="a > b"> x &amp;lt; <b>y</b>z\n\t&#233;&nbsp;&#x1F600; 1 < 2 </p>', "x &lt; yz é 😀 1 < 2"),
         ("<nav>menu</nav><article><p><a href=/x/>A</a></article>", "A"),
+        ("<article><h1>Comments</h1>a<h2>Replies</h2>b<h2>Comments on c</h2>d", "Comments\na\nComments on c\nd"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
         ("", ""),

@@ -19,7 +19,7 @@ from seriesml.operators.sampling import configured_plan
 from seriesml.operators.splits import Timeline, TimeSplit, side_sizes, split_by_time
 from seriesml.schema import TEST_FRACTION
 from seriesml.sources.tables import load_readings
-from seriesml.storage import write_table, write_tables
+from seriesml.storage import replacing, write_table, write_tables
 
 # Studies of the features hold out more than model training does.
 STUDY_TEST_FRACTION = 0.4
@@ -59,7 +59,8 @@ def roll_by_fitted_stage(split: TimeSplit, output: str, stage: FeatureStage | No
 
     Test rows of providers without any size go to ``output/set_aside``.
     """
-    (stage or FeatureStage()).fit(split.train).write().overwrite().save(f"{output}/stage")
+    with replacing(split.train.sparkSession, f"{output}/stage") as target:
+        (stage or FeatureStage()).fit(split.train).save(target)
     fitted = FeatureModel.load(f"{output}/stage")
     known, set_aside = fitted.known(split.test), fitted.unknown(split.test)
     if fitted.plan is not None:
@@ -86,7 +87,8 @@ def prepare_feature_tables(
     training = TrainingSet.derive(split.train, stage)
     features = training.features
     scaler = ImputingScaler(features.predictors(split.train), scaling).fit(training.derived)
-    PipelineModel([features, scaler]).write().overwrite().save(f"{output}/preprocessing")
+    with replacing(spark, f"{output}/preprocessing") as target:
+        PipelineModel([features, scaler]).save(target)
 
     def model_ready(derived: DataFrame) -> DataFrame:
         beside = {"series": F.col("provider"), "was_filled": scaler.was_filled()}

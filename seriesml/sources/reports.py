@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesml.operators.curves import pr_points, roc_points, summarize, threshold_table
 from seriesml.operators.metrics import labelled_matrix
 from seriesml.schema import DECISION_THRESHOLD
-from seriesml.storage import materialize, write_tables
+from seriesml.storage import materialize, replacing, write_tables
 
 CONFUSION_HEADER = ("", "Predicted Negative", "Predicted Positive")
 
@@ -26,7 +26,8 @@ def write_confusion_csv(counts: DataFrame, keys: Sequence[str], output: str) ->
     rows = labelled_matrix(counts.withColumns({key: _folder_name(key) for key in keys}), keys)
     together = rows.repartition(*keys) if keys else rows.coalesce(1)
     headed = together.sortWithinPartitions(*keys, "actual").toDF(*keys, *CONFUSION_HEADER)
-    headed.write.mode("overwrite").partitionBy(*keys).csv(f"{output}/confusion_matrix", header=True, emptyValue="")
+    with replacing(counts.sparkSession, f"{output}/confusion_matrix") as target:
+        headed.write.partitionBy(*keys).csv(target, header=True, emptyValue="")
 
 
 def write_report(

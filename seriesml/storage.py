@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from seriesml.concurrency import concurrently
 
 _RUN_ID = uuid.uuid4().hex
 _SCRATCH_SCOPE = "seriesml.scratchScope"
+# Spark's readers skip folders whose name starts with an underscore.
+REPLACED = "_replaced"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -100,9 +103,29 @@ def first_file(spark: SparkSession, path: str) -> str:
     raise ValueError(f"There is no data file at {path}")
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path whose content lies at ``path`` once the block completes. Nothing is deleted.
+
+    What an earlier run left at ``path`` stays readable until then, so a rerun that fails costs no result. It is then
+    kept in the folder ``REPLACED`` beside it, for its owner to expire.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, name = posixpath.split(path.rstrip("/"))
+    attempt = posixpath.join(parent, REPLACED, uuid.uuid4().hex)
+    pending = f"{attempt}/pending-{name}"
+    yield pending
+    rename(spark, path, f"{attempt}/{name}")
+    rename(spark, pending, path)
+    spark.catalog.refreshByPath(path)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the Parquet table at ``path`` and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Store ``df`` as the Parquet table at ``path``, :func:`replacing` an earlier one, and return it as read back."""
+    with replacing(df.sparkSession, path) as target:
+        df.write.parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from seriesml.ml.classifier import ModelStore
 from seriesml.operators.history import as_live
 from seriesml.schema import HISTORY_LIMIT, REQUIRED_FIELDS
 from seriesml.sources.requests import accepted, refused, validate_requests
+from seriesml.storage import replacing
 from seriesml.streaming import batches
 from seriesml.streaming.history import Earlier, start_with_history
 from seriesml.streaming.scoring import OnlineScorer
@@ -49,7 +50,8 @@ def start_scorer(
         invalid = refused(validated).select("request_id", "body", F.lit(None).alias("provider"), "reason")
         batches.append_batch(unscored.union(invalid), f"{output}/quarantine", batch_id)
         replies = batches.append_batch(scores, f"{output}/scores", batch_id).select("request_id", "probability")
-        replies.write.mode("overwrite").json(batches.batch_folder(f"{output}/replies", batch_id))
+        with replacing(replies.sparkSession, batches.batch_folder(f"{output}/replies", batch_id)) as target:
+            replies.write.json(target)
 
     validated = validate_requests(requests)
     readings = as_live(accepted(validated), "request_id")

@@ -3,6 +3,8 @@
 Each stage works on all that the one before it kept. Its result is stored as Parquet in the shared folder, so a lost
 executor costs no more than its own tasks. ``sf_dir`` holds the tables ``documents``, ``benchmark`` and ``labels``.
 Null and empty texts go in the first stage, repeated rows in the second, and extra columns pass through all of them.
+
+The stages that send texts to Python lower the session's Arrow batch size, unless it has been set.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ from seriesml.llm.simhash import drop_near_duplicates
 from seriesml.sources.tables import read_table
 from seriesml.storage import materialize
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what fails the base rules, as null texts do, or the fences of its language and source."""
@@ -27,21 +32,25 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near copies. Null and blank texts form one group."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out benchmark passages, and drop the documents that consist mostly of them. Null texts pass."""
+    _use_small_batches(spark)
     return _recounted(remove_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind. Every row stays, and null texts stay null."""
+    _use_small_batches(spark)
     return _recounted(mask_personal_data(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents until the domains have their target weights. Without labels, each stays once."""
+    _use_small_batches(spark)
     return mix_documents(docs, fit_domains(docs, read_table(spark, sf_dir, "labels")), DOMAIN_WEIGHTS)
 
 
@@ -62,6 +71,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of a batch outside the heap, and reused workers keep that memory."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars`` true to an edited text."""
     if "n_chars" not in docs.columns:

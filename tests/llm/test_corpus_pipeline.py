@@ -2,11 +2,12 @@ import numpy as np
 
 import corpus_pipeline
 from seriesml.storage import write_table
-from tests.llm.support import bag
+from tests.llm.support import bag, documents
 from tests.llm.test_decontamination import brute_force, windows_of
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_simhash import plain_fingerprint, reachable, within
+from tests.support import settings
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tmp_path):
@@ -34,5 +35,14 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tmp
     assert set(mixed) < set(masked) and max(mixed.values()) > 1
 
 
+def test_a_batch_size_that_the_session_sets_is_kept_and_cuts_no_text(spark):
+    setting, text = "spark.sql.execution.arrow.maxBytesPerBatch", "word " * 2000
+    # The address is made up for the test.
+    docs = documents(spark, [(1, f"{text}nobody@example.com"), (2, None)])
+    with settings(spark, {setting: "1024"}):
+        assert bag(corpus_pipeline.mask(spark, docs, ""), "doc_id", "text") == {(1, f"{text}[EMAIL]"): 1, (2, None): 1}
+        assert spark.conf.get(setting) == "1024"
+
+
 def test_an_empty_corpus_gives_an_empty_mixture(spark, empty_corpus):
     assert not bag(corpus_pipeline.run(spark, empty_corpus.folder))

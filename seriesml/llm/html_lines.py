@@ -1,7 +1,8 @@
 """Strip a page's markup, leaving its lines of text with the weights that the line-block distribution sums.
 
-Markup decides three things: where lines break, which text is page furniture, and where blank lines go, namely between
-two sections of the page. Unclosed and stray tags are tolerated, and the time is linear in the length of the page.
+Markup decides four things: where lines break, which text is page furniture, which lines weigh more, and where blank
+lines go, namely between two sections of the page. Unclosed and stray tags are tolerated, and the time is linear in the
+length of the page.
 """
 
 from __future__ import annotations
@@ -58,8 +59,10 @@ _HARMLESS_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article
 # Eight digits already lie beyond Unicode, and Python refuses to parse thousands of them.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _BREAK = None
-# The section of the first line of this weight after the headline has its weights multiplied.
-_PARAGRAPH_WEIGHT, _LEAD_FACTOR = 80, 3
+# A line of this weight is a paragraph, whatever its markup.
+_PARAGRAPH_WEIGHT = 80
+# Weights are multiplied in the story, and again in the article or main part that holds its headline.
+_LEAD_FACTOR, _MARK_FACTOR = 3, 8
 # Paragraphs of this many characters under a headline are a story, rather than a tagline or a summary.
 _STORY_CHARS = 400
 
@@ -81,7 +84,8 @@ class _Element:
     names: str = ""
     is_furniture: bool = False
     is_main: bool = False
-    in_focus: bool = False
+    in_main: bool = False
+    part: _Element | None = None
     number: int = 0
     last_inside: int = 0
     holds_headline: bool = False
@@ -95,25 +99,31 @@ class _Element:
         return self is other or self.number < other.number <= self.last_inside
 
 
+@dataclass(slots=True)
+class _Story:
+    """The lines from ``first`` to ``last``. ``opener`` holds the first of them, and ``lead`` the first paragraph."""
+
+    opener: _Element
+    first: int
+    last: int
+    lead: _Element | None = None
+    weight: int = 0
+
+
 def page_lines(page: str, gap: int) -> list[Line]:
-    """The visible lines in order, with ``gap`` blank ones between sections. A heading stays with what follows it.
+    """All visible lines in order, with ``gap`` blank ones between sections. A heading stays with what follows it.
 
-    If the page marks its article or main part, only that part has lines. Outside an article, link text has no weight,
-    and the section that follows the headline has more.
+    Outside an article, link text has no weight. The story has more, and so has an article or main part around it.
     """
     elements, pieces = _read_markup(_LONG_REFERENCE.sub(r"&#\1", page))
     _hide_furniture(elements)
-    is_one_article = _mark_focus(elements) == "article"
-    blocks = _without_announced_furniture(_blocks(pieces, links_count=is_one_article))
-    if is_one_article:
-        return [line for line, _ in blocks]
+    blocks = _without_announced_furniture(_blocks(pieces))
     _assign_sections(elements, blocks)
-    lead, lines, previous = _lead_section(blocks), [], None
-    for line, element in blocks:
-        if previous and previous.section is not element.section and not previous.heading:
+    story, lines = _main_story(_stories(blocks)), []
+    for i, (line, element) in enumerate(blocks):
+        if i and not (story and story.first < i <= story.last) and _are_apart(blocks[i - 1][1], element):
             lines += [Line("", 0)] * gap
-        lines.append(Line(line.text, line.weight * (_LEAD_FACTOR if element.section is lead else 1)))
-        previous = element
+        lines.append(Line(line.text, line.weight * _factor(i, element, story)))
     return lines
 
 
@@ -176,6 +186,8 @@ def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
     in_article, in_link = parent.in_article or name == "article", parent.in_link or name == "a"
     element = _Element(name, parent, is_suspect, is_hidden, in_article, in_link, None, names, is_furniture, is_main)
     element.heading = element if name in _HEADINGS else parent.heading
+    element.in_main = is_main or parent.in_main
+    element.part = element if name == "article" or (is_main and not in_article) else parent.part
     return element
 
 
@@ -193,37 +205,16 @@ def _hide_furniture(elements: list[_Element]) -> None:
         element.is_hidden |= element.parent.is_hidden or (element.is_suspect and not is_wrapper)
 
 
-def _mark_focus(elements: list[_Element]) -> str:
-    """Focus on the longest article with a headline, else the only article, else the main part, else the whole page."""
-    visible = [e for e in elements if e.n_chars and not e.is_hidden]
-    articles, mains = [e for e in visible if e.name == "article"], [e for e in visible if e.is_main]
-    headed = [article for article in articles if article.holds_headline]
-    is_alone = len(articles) == 1 and not _follows_a_story(articles[0], visible)
-    candidates = headed or (articles if is_alone else mains) or elements[:1]
-    focus = max(candidates, key=lambda element: element.n_chars)
-    focus.in_focus = True
-    for element in elements[1:]:
-        element.in_focus |= element.parent.in_focus and not element.is_hidden
-    return focus.name
-
-
-def _follows_a_story(article: _Element, visible: list[_Element]) -> bool:
-    """Whether a headline and its story come first. The article may then be a reader's comment on them."""
-    before = [element for element in visible if element.number < article.number and not element.contains(article)]
-    headline = max((element.number for element in before if element.name == "h1"), default=article.number)
-    return sum(e.n_chars for e in before if e.name == "p" and e.number > headline) >= _STORY_CHARS
-
-
-def _blocks(pieces: list[tuple[str, _Element] | None], links_count: bool) -> list[tuple[Line, _Element]]:
-    """The text in focus between each two breaks as one line, with the element in which it starts."""
+def _blocks(pieces: list[tuple[str, _Element] | None]) -> list[tuple[Line, _Element]]:
+    """The visible text between each two breaks as one line, with the element in which it starts."""
     blocks, parts = [], []
     for piece in pieces:
         if piece is not _BREAK:
-            if piece[1].in_focus:
+            if not piece[1].is_hidden:
                 parts.append((html.unescape(piece[0]), piece[1]))
         elif parts:
             if text := " ".join("".join(part for part, _ in parts).split()):
-                linked = 0 if links_count else sum(len(part) + 1 for part, element in parts if element.in_link)
+                linked = sum(len(part) + 1 for part, element in parts if element.in_link and not element.in_article)
                 first = next(element for part, element in parts if part.strip())
                 blocks.append((Line(text, max(0, len(text) - linked)), first))
             parts = []
@@ -269,9 +260,48 @@ def _assign_sections(elements: list[_Element], blocks: list[tuple[Line, _Element
             element.section = around
 
 
-def _lead_section(blocks: list[tuple[Line, _Element]]) -> _Element | None:
-    """The section of the first paragraph after the last headline, unless that lies loose in the page."""
-    headline = max((i for i, (_, e) in enumerate(blocks) if "h1" in (e.name, e.parent and e.parent.name)), default=None)
-    following = () if headline is None else blocks[headline + 1 :]
-    lead = next((element.section for line, element in following if line.weight >= _PARAGRAPH_WEIGHT), None)
-    return lead if lead and lead.name != "body" else None
+def _stories(blocks: list[tuple[Line, _Element]]) -> list[_Story]:
+    """Each headline with the lines that continue it, within its article or main part if it has one."""
+    stories, latest = [], {}
+    for i, (line, element) in enumerate(blocks):
+        story = latest.get(element.part)
+        if _is_headline(element) and not (story and element.in_article):
+            story = latest[element.part] = _Story(element, i, i)
+            stories.append(story)
+        if story and not story.lead and line.weight >= _PARAGRAPH_WEIGHT and not element.heading:
+            story.lead = element
+        if story and (element.in_article or (story.lead and element.section is story.lead.section)):
+            story.last, story.weight = i, story.weight + line.weight
+    return stories
+
+
+def _is_headline(element: _Element) -> bool:
+    return element.heading is not None and element.heading.name == "h1"
+
+
+def _main_story(stories: list[_Story]) -> _Story | None:
+    """The heaviest story, if possible in the main part. A short one before a marked one is the site's tagline."""
+    last_marked = max((story.first for story in stories if story.opener.part), default=0)
+    candidates = (s for s in stories if s.opener.part or s.weight >= _STORY_CHARS or s.first >= last_marked)
+
+    def rank(story: _Story) -> tuple[bool, int]:
+        return story.opener.in_main, story.weight * (_LEAD_FACTOR if story.opener.part else 1)
+
+    return max(candidates, key=rank, default=None)
+
+
+def _factor(i: int, element: _Element, story: _Story | None) -> int:
+    """How much line ``i`` is raised. Beside a clear story, other articles are teasers or comments, and are not."""
+    if story is None:
+        return _LEAD_FACTOR if element.part else 1
+    part, is_clear = story.opener.part, story.opener.in_article or story.weight >= _STORY_CHARS
+    is_lead = story.first <= i <= story.last or (element.part and not is_clear)
+    is_marked = part and part.holds_headline and part.contains(element)
+    return (_LEAD_FACTOR if is_lead else 1) * (_MARK_FACTOR if is_marked else 1)
+
+
+def _are_apart(previous: _Element, element: _Element) -> bool:
+    """Whether a section ends between two lines. An article is one section, and ends one, as does the main part."""
+    if previous.part is not element.part:
+        return not previous.heading or previous.in_article or element.heading is not None
+    return previous.section is not element.section and not previous.heading and not element.in_article

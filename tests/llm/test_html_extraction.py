@@ -49,6 +49,9 @@ LAYOUTS = {
     "announced comments": f"<article>{BODY}<section><h2><i>10</i> Comments</h2>{COMMENTS}</section></article>",
     "announced loosely": f"<main>{BODY}<h3>Kommentare (1)</h3><h4>reader</h4><p>{LONG_NOISE}</main>",
     "announced midway": f"<article>{HEADLINE}<div><h3>Related posts</h3>{MENU}</div>{PARAGRAPHS}</article>",
+    "teaser first": f"<article><h2>Other</h2><p>{NOISE}</p></article><div>{BODY}</div>",
+    "teaser with a headline": f"<article><h1>Other</h1><p>{NOISE}</p></article><div>{BODY}</div>",
+    "story outside the main part": f"<main><p>{NOISE}</p></main><div>{BODY}</div>",
     "comment by property": f"<article>{BODY}<div itemprop=comment>{LONG_NOISE}</div></article>",
 }
 
@@ -78,6 +81,13 @@ def test_text_runs_from_a_surge_to_a_dive():
     assert list(dense_stretches(lengths, window=2, surge_share=0.5)) == [range(3, 8), range(13, 15)]
 
 
+@pytest.mark.parametrize("mark", ["article", "main"])
+def test_the_surge_share_decides_on_marked_pages_too(mark):
+    page = f"<{mark}>{BODY}</{mark}><div>{LONG_NOISE}</div>".encode()
+    assert main_text(page) == "\n".join(BLOCKS)
+    assert main_text(page, surge_share=0.01) == "\n".join([*BLOCKS, LONG_NOISE])
+
+
 @given(st.lists(st.sampled_from([*"<div> </div> <p> </body> <article> <h1> <a ' = &#0; x".split(), " "])))
 def test_no_tag_soup_fails(pieces):
     assert "\n\n" not in main_text("".join(pieces).encode())

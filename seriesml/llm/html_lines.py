@@ -17,6 +17,7 @@ from typing import NamedTuple
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = set("article body center div main td".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = set("blockquote dd li p pre".split())
 _FURNITURE = set(
     "aside audio button canvas dialog footer header iframe menu nav noscript object select svg template video".split()
 )
@@ -85,7 +86,9 @@ class _Element:
     is_furniture: bool = False
     is_main: bool = False
     in_main: bool = False
+    in_prose: bool = False
     part: _Element | None = None
+    outermost: _Element | None = None
     number: int = 0
     last_inside: int = 0
     holds_headline: bool = False
@@ -113,15 +116,18 @@ class _Story:
 def page_lines(page: str, gap: int) -> list[Line]:
     """All visible lines in order, with ``gap`` blank ones between sections. A heading stays with what follows it.
 
-    Outside an article, link text has no weight. The story has more, and so has an article or main part around it.
+    Outside an article, link text has no weight. The story has more, and so has an article or main part around it. All
+    sections of the story are raised alike and have no blank lines between them, so only a real dive can part them.
     """
     elements, pieces = _read_markup(_LONG_REFERENCE.sub(r"&#\1", page))
     _hide_furniture(elements)
     blocks = _without_announced_furniture(_blocks(pieces))
     _assign_sections(elements, blocks)
     story, lines = _main_story(_stories(blocks)), []
+    told = range(story.first, story.last + 1) if story else ()
     for i, (line, element) in enumerate(blocks):
-        if i and not (story and story.first < i <= story.last) and _are_apart(blocks[i - 1][1], element):
+        n_in_story = (i - 1 in told) + (i in told)
+        if i and n_in_story < 2 and _are_apart(blocks[i - 1][1], element, at_story_edge=n_in_story == 1):
             lines += [Line("", 0)] * gap
         lines.append(Line(line.text, line.weight * _factor(i, element, story)))
     return lines
@@ -188,6 +194,8 @@ def _opened(name: str, attribute_text: str, parent: _Element) -> _Element:
     element.heading = element if name in _HEADINGS else parent.heading
     element.in_main = is_main or parent.in_main
     element.part = element if name == "article" or (is_main and not in_article) else parent.part
+    element.in_prose = name in _PROSE or parent.in_prose
+    element.outermost = parent.outermost or (element if name in _CONTAINERS and name != "body" else None)
     return element
 
 
@@ -261,20 +269,48 @@ def _assign_sections(elements: list[_Element], blocks: list[tuple[Line, _Element
 
 
 def _stories(blocks: list[tuple[Line, _Element]]) -> list[_Story]:
-    """Each headline with the lines that continue it, within its article or main part if it has one."""
+    """Each headline up to the last paragraph that continues it, within its article or main part if it has one.
+
+    On a page without a headline, the first paragraph of each part stands in for it.
+    """
+    has_headline = any(_is_headline(element) for _, element in blocks)
     stories, latest = [], {}
     for i, (line, element) in enumerate(blocks):
+        is_headline, is_paragraph = _is_headline(element), _is_paragraph(line, element)
+        if not is_headline and not is_paragraph:
+            continue
         story = latest.get(element.part)
-        if _is_headline(element) and not (story and element.in_article):
+        if not story or not _continues(story, element):
+            if has_headline and not is_headline:
+                continue
             story = latest[element.part] = _Story(element, i, i)
             stories.append(story)
-        if story and not story.lead and line.weight >= _PARAGRAPH_WEIGHT and not element.heading:
+        story.last, story.weight = i, story.weight + line.weight
+        if not story.lead and is_paragraph and line.weight >= _PARAGRAPH_WEIGHT:
             story.lead = element
-        if story and (element.in_article or (story.lead and element.section is story.lead.section)):
-            story.last, story.weight = i, story.weight + line.weight
     return stories
 
 
+def _is_paragraph(line: Line, element: _Element) -> bool:
+    """Running text: not a heading, not mostly links, and not a bare line that lies loose in the page."""
+    if element.heading or 2 * line.weight < len(line.text):
+        return False
+    is_long = line.weight >= _PARAGRAPH_WEIGHT
+    return element.in_article or element.in_prose or (is_long and element.section.name != "body")
+
+
+def _continues(story: _Story, element: _Element) -> bool:
+    """Whether a paragraph or headline in the story's part belongs to it. A headline after a mere tagline does not.
+
+    Nor does an unnamed block of the page after one that holds a headline and a whole story: it is taken for replies.
+    """
+    if story.weight < _STORY_CHARS:
+        return element.in_article or not _is_headline(element)
+    home, block = story.opener.outermost, element.outermost
+    is_enclosed = home and not element.part and story.lead and story.lead.outermost is home
+    return not (is_enclosed and _is_headline(story.opener)) or block is home or bool(block and block.names)
+
+
 def _is_headline(element: _Element) -> bool:
     return element.heading is not None and element.heading.name == "h1"
 
@@ -294,14 +330,19 @@ def _factor(i: int, element: _Element, story: _Story | None) -> int:
     """How much line ``i`` is raised. Beside a clear story, other articles are teasers or comments, and are not."""
     if story is None:
         return _LEAD_FACTOR if element.part else 1
-    part, is_clear = story.opener.part, story.opener.in_article or story.weight >= _STORY_CHARS
+    part = story.opener.part
+    is_clear = _is_headline(story.opener) if story.opener.in_article else story.weight >= _STORY_CHARS
     is_lead = story.first <= i <= story.last or (element.part and not is_clear)
     is_marked = part and part.holds_headline and part.contains(element)
     return (_LEAD_FACTOR if is_lead else 1) * (_MARK_FACTOR if is_marked else 1)
 
 
-def _are_apart(previous: _Element, element: _Element) -> bool:
+def _are_apart(previous: _Element, element: _Element, at_story_edge: bool) -> bool:
     """Whether a section ends between two lines. An article is one section, and ends one, as does the main part."""
     if previous.part is not element.part:
         return not previous.heading or previous.in_article or element.heading is not None
-    return previous.section is not element.section and not previous.heading and not element.in_article
+    if previous.heading or element.in_article:
+        return False
+    if previous.section is not element.section:
+        return True
+    return at_story_edge and element.section.name == "body" and previous.outermost is not element.outermost

@@ -88,6 +88,38 @@ def test_the_surge_share_decides_on_marked_pages_too(mark):
     assert main_text(page, surge_share=0.01) == "\n".join([*BLOCKS, LONG_NOISE])
 
 
+@pytest.mark.parametrize("n_later", [1, 3, 9])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main>{}<div>{}</div><div>{}</div></main>",
+        "<main><div>{}{}</div><div>{}</div></main>",
+        "<div>{}<div class=lead>{}</div><div class=body>{}</div></div>",
+        "<div><div>{}{}</div><div><div>{}</div></div></div>",
+        "{}<div>{}</div><div>{}</div>",
+        "<div id=part1>{}{}</div><div id=part2>{}</div>",
+    ],
+)
+def test_a_story_in_several_containers_is_kept_whole(layout, n_later):
+    texts = [prose(n, 50) for n in range(3 + n_later)]
+    parts = ("".join(f"<p>{text}</p>" for text in part) for part in (texts[:3], texts[3:]))
+    page = f"<div>{NOISE}</div><div>{MENU}</div>{layout.format(HEADLINE, *parts)}<div>{NOISE}</div>"
+    assert main_text(page.encode()) == "\n".join([BLOCKS[0], *texts])
+
+
+def test_a_story_without_a_headline_keeps_its_short_last_part():
+    page = f"<div>{PARAGRAPHS}</div><div><p>One more.</p><p>And the last.</p></div>"
+    assert main_text(page.encode()) == "\n".join([*BLOCKS[1:], "One more.", "And the last."])
+
+
+def test_after_a_real_dive_a_story_goes_on_only_with_a_new_surge():
+    def after_links(later):
+        return main_text(f"<main>{HEADLINE}<div>{PARAGRAPHS}</div>{MENU}<div>{later}</div></main>".encode())
+
+    assert after_links(f"<p>{NOISE}</p>") == "\n".join(BLOCKS)
+    assert after_links(PARAGRAPHS) == "\n".join([*BLOCKS, *BLOCKS[1:]])
+
+
 @given(st.lists(st.sampled_from([*"<div> </div> <p> </body> <article> <h1> <a ' = &#0; x".split(), " "])))
 def test_no_tag_soup_fails(pieces):
     assert "\n\n" not in main_text("".join(pieces).encode())

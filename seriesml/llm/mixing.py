@@ -1,7 +1,7 @@
 """Mix a corpus to target weights when documents belong to domains only in part.
 
 A document with ``n`` tokens, posterior ``p`` and sampling rate ``r`` is expected to give ``r * n * p[d]`` tokens to
-domain ``d``. Projected gradient descent finds the rates in ``[0, max_rate]`` whose totals come nearest the targets, in
+domain ``d``. Projected gradient descent finds the nonnegative rates whose totals come nearest the targets, in
 squares weighted by the inverse of each domain's tokens. Scaled by the documents' tokens too, the curvature is at most
 one, so steps of size one converge, and fast where memberships are nearly sure.
 
@@ -13,6 +13,8 @@ Null and blank texts have no tokens and get a rate like any other. Repeated rows
 
 from __future__ import annotations
 
+import math
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,18 +31,25 @@ from seriesml.storage import materialize
 _DRAW_BITS = 53
 
 
+class MissedTargetWarning(UserWarning):
+    """The fitted rates leave a domain's expected tokens away from its target."""
+
+
 @dataclass(frozen=True)
 class MixSettings:
-    """The mixture has ``total_tokens``, by default as many as the corpus, and no document over ``max_rate`` times.
+    """The mixture has ``total_tokens``, by default as many as the corpus.
 
-    The fit ends when no domain's total moves by more than ``tolerance`` of all tokens, or after ``max_iterations``.
+    A target is met within ``allowed_miss`` of all tokens. The fit ends when no domain's total moves by more than
+    ``tolerance`` of all tokens, and none that is short of its target gains more than that share of its shortfall.
+    ``max_rate`` and ``max_iterations`` bound the fit only if they are given.
     """
 
     total_tokens: int | None = None
-    max_rate: float = 8.0
+    max_rate: float = math.inf
     tolerance: float = 1e-4
-    max_iterations: int = 100
+    max_iterations: int | None = None
     seed: int = 42
+    allowed_miss: float = 1e-3
 
 
 @dataclass(frozen=True)
@@ -58,10 +67,13 @@ class RateCurve:
         return rates
 
 
-def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSettings = MixSettings()) -> RateCurve:
+def fit_rates(
+    memberships: DataFrame, weights: Sequence[float], settings: MixSettings = MixSettings(), domains: Sequence[str] = ()
+) -> RateCurve:
     """Fit to one weight per entry of ``posterior``. ``memberships`` also has ``n_tokens``, and is scanned repeatedly.
 
-    If all weights are zero there is nothing to aim at, and all documents get the same rate.
+    If all weights are zero there is nothing to aim at, and all documents get the same rate. Missed targets give a
+    :class:`MissedTargetWarning`, which calls the entries by their ``domains``, or else by their positions.
     """
     available = _expected_tokens(memberships, RateCurve(max_rate=1.0), len(weights))
     if not available.any():
@@ -71,13 +83,23 @@ def fit_rates(memberships: DataFrame, weights: Sequence[float], settings: MixSet
     if not any(weights):
         return curve
     targets, totals = budget * np.array(weights) / sum(weights), curve.start * available
-    for _ in range(settings.max_iterations):
+    while settings.max_iterations is None or len(curve.steps) < settings.max_iterations:
         step = np.divide(targets - totals, available, out=np.zeros(len(weights)), where=available > 0)
         # Rounding keeps the order in which partial sums arrive from showing in the rates.
         curve = RateCurve(curve.max_rate, round(curve.start, 10), (*curve.steps, step.round(10)))
         before, totals = totals, _expected_tokens(memberships, curve, len(weights))
-        if np.abs(totals - before).max() <= settings.tolerance * budget:
+        moves, shortfalls = totals - before, targets - totals
+        # A rare domain with unsure members creeps towards its target, so a small move does not yet mean the end.
+        is_creeping = (shortfalls > settings.allowed_miss * budget) & (moves > settings.tolerance * shortfalls)
+        if np.abs(moves).max() <= settings.tolerance * budget and not is_creeping.any():
             break
+    missed = [
+        f"domain {domain} gets {total:.0f} tokens instead of {target:.0f}"
+        for domain, total, target in zip(domains or range(len(weights)), totals, targets)
+        if abs(total - target) > settings.allowed_miss * budget
+    ]
+    if missed:
+        warnings.warn(f"The mixture misses its targets: {'; '.join(missed)}", MissedTargetWarning, stacklevel=2)
     return curve
 
 
@@ -90,12 +112,16 @@ def mixing_rates(
     """Each document's ``KEY``, ``doc_id``, ``n_tokens``, ``posterior`` (a map by domain), ``rate`` and ``n_copies``.
 
     ``targets`` holds relative weights. A domain that it does not name has weight zero, and the weight of one that the
-    classifier does not know goes to the others. ``n_copies`` is the rate, rounded up or down by a hash of the document.
+    classifier does not know goes to the others, with a warning. ``n_copies`` is the rate, rounded up or down by a hash
+    of the document.
     """
     if min(targets.values(), default=0) < 0:
         raise ValueError("Target weights cannot be negative")
+    if unknown := [domain for domain, weight in targets.items() if weight and domain not in classifier.domains]:
+        warnings.warn(f"The classifier knows no domain {', '.join(unknown)}", MissedTargetWarning, stacklevel=2)
     memberships = materialize(classifier.memberships(documents))
-    curve = fit_rates(memberships, [targets.get(domain, 0.0) for domain in classifier.domains], settings)
+    weights = [targets.get(domain, 0.0) for domain in classifier.domains]
+    curve = fit_rates(memberships, weights, settings, classifier.domains)
     n_domains = len(classifier.domains)
 
     @F.arrow_udf("double")

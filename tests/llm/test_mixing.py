@@ -29,6 +29,28 @@ def test_an_unreachable_target_gets_the_highest_rate(spark):
     np.testing.assert_allclose(curve(np.eye(2)), [500 / 990, 4])
 
 
+def test_a_rare_domain_is_repeated_until_it_meets_its_target(spark, recwarn):
+    curve = fit_rates(memberships(spark, [990, 10], np.eye(2)), [0.85, 0.15])
+    np.testing.assert_allclose(curve(np.eye(2)), [850 / 990, 15])
+    assert not [warning for warning in recwarn if "misses" in str(warning.message)]
+
+
+def test_a_slow_fit_runs_until_it_settles(monkeypatch):
+    tokens, posteriors = np.array([99_990, 10]), np.array([[0.99, 0.01], [0, 1]])
+
+    def totals(_, curve, n_domains):
+        return (curve(posteriors) * tokens) @ posteriors
+
+    # Hundreds of steps would each be a Spark job.
+    monkeypatch.setattr("seriesml.llm.mixing._expected_tokens", totals)
+    np.testing.assert_allclose(totals(None, fit_rates(None, [0.85, 0.15]), 2), [85_000, 15_000], atol=100)
+
+
+def test_a_missed_target_is_reported_with_its_totals(spark):
+    with pytest.warns(UserWarning, match="domain 1 gets 120 tokens instead of 500"):
+        fit_rates(memberships(spark, [990, 10], np.eye(2)), [1, 1], MixSettings(max_rate=12))
+
+
 def test_the_query_meets_its_targets_and_knows_unlabelled_documents(spark, corpus):
     found = mixture_rates(spark, corpus.folder).toPandas()
     posteriors = found[[f"p_{domain}" for domain in DOMAIN_WEIGHTS]].to_numpy()

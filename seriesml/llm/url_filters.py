@@ -1,6 +1,6 @@
 """Judge URLs by explicit rules, and where none fits by a tree of path templates per host. All runs in the JVM.
 
-Ids in paths become wildcards at once, and URLs are counted by the shape that is left. The tree then grows one level at
+Ids in paths become wildcards at once, and URLs are counted by the shape that is left. The tree then grows one fork at
 a time over these counts. Rare branches with many siblings become a wildcard too, and labelled branches whose shares of
 bad pages do not differ significantly are merged, subtrees included. A template is rejected if its smoothed share of
 bad labels is high. A host's URLs are only ever aggregated and looked up, so a huge host is no task's burden.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,8 +45,8 @@ class TemplateSettings:
     """A branch below ``min_urls`` is rare, and ``min_variants`` rare siblings make a wildcard.
 
     Branches with ``min_labels`` labels merge if they lie within ``max_z`` standard errors of their pooled bad share.
-    Shares are smoothed by ``prior_labels`` good and as many bad labels, and ``reject_purity`` or more is rejected. All
-    segments beyond ``max_depth`` count as one wildcard.
+    Shares are smoothed by ``prior_labels`` good and as many bad labels, and ``reject_purity`` or more is rejected.
+    Paths count to their full depth; only if ``max_depth`` is given do all segments beyond it count as one wildcard.
     """
 
     min_urls: int = 3
@@ -54,7 +55,7 @@ class TemplateSettings:
     max_z: float = 2.0
     prior_labels: float = 1.0
     reject_purity: float = 0.85
-    max_depth: int = 8
+    max_depth: int | None = None
 
     def purity(self, n_bad: Column, n_labelled: Column) -> Column:
         return (n_bad + self.prior_labels) / (n_labelled + 2 * self.prior_labels)
@@ -79,9 +80,15 @@ def judge_urls(
 
 def learn_templates(shapes: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """The ``template`` and ``bad_purity`` of each ``host`` and ``shape``, from its counts of URLs and labels."""
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
-    for depth in range(shapes.agg(F.max(F.size("shape"))).first()[0] or 0):
-        shapes = materialize(_descend(shapes, depth, settings))
+    is_finished, finished = F.size("rest") == 0, []
+    shapes = shapes.select("host", "shape", *_COUNTS, F.lit("").alias("template"), F.col("shape").alias("rest"))
+    while True:
+        shapes = materialize(shapes)
+        finished.append(shapes.where(is_finished))
+        if (growing := shapes.where(~is_finished)).isEmpty():
+            break
+        shapes = _descend(materialize(_to_next_fork(growing)), settings)
+    shapes = reduce(DataFrame.unionByName, finished)
     purity = settings.purity(F.sum("n_bad"), F.sum("n_labelled"))
     leaves = shapes.groupBy("host", "template").agg(purity.alias("bad_purity"))
     judged = Lookup(materialize(leaves), ["host", "template"]).join(shapes)
@@ -89,20 +96,42 @@ def learn_templates(shapes: DataFrame, settings: TemplateSettings = TemplateSett
     return materialize(judged.select("host", "shape", template.alias("template"), "bad_purity"))
 
 
-def _shape(path: Column, max_depth: int) -> Column:
+def _shape(path: Column, max_depth: int | None) -> Column:
     segments = F.regexp_extract_all(F.regexp_replace(path, _ID, WILDCARD), F.lit("[^/]+"), 0)
+    if max_depth is None:
+        return segments
     folded = F.array_append(F.slice(segments, 1, max_depth), DEEPER)
     return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 
-def _descend(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataFrame:
-    """Extend each template by its shape's segment at ``depth``: as it is, as a wildcard, or as its merged branch.
+def _to_next_fork(shapes: DataFrame) -> DataFrame:
+    """Move the segments that have no siblings from ``rest`` to ``template``, so that depth alone costs no steps.
+
+    Below a template, the leftmost and the rightmost path to a leaf part at the first fork.
+    """
+    node, rest = ["host", "template"], F.col("rest").cast("array<binary>")
+    # No UTF-8 text holds this byte, so a path that ends early sorts behind all that continue it.
+    leftmost = F.min(F.array_append(rest, F.lit(b"\xff")))
+    is_shared = F.zip_with(leftmost, F.max(rest), lambda left, right: left.eqNullSafe(right))
+    forks = shapes.groupBy(*node).agg((F.array_position(is_shared, False) - 1).cast("int").alias("n_shared"))
+    located = Lookup(materialize(forks.where(F.col("n_shared") > 0)), node).join(shapes, "left")
+    n_shared = F.zeroifnull("n_shared")
+    extended = F.concat_ws("/", "template", F.slice("rest", 1, n_shared))
+    return located.withColumns({"template": extended, "rest": _rest_after(n_shared)}).drop("n_shared")
+
+
+def _rest_after(n_segments: Column | int) -> Column:
+    return F.slice("rest", n_segments + 1, F.size("rest"))
+
+
+def _descend(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Extend each template by the first segment of its ``rest``: as it is, as a wildcard, or as its merged branch.
 
     Siblings are never compared in pairs. They are pooled by the band of their bad share, and held against their pool.
     """
     branch, pool = ["host", "template", "segment"], ["host", "template", "band"]
     n_bad, n_labelled, band = F.col("n_bad"), F.col("n_labelled"), F.col("band")
-    shapes = shapes.withColumn("segment", F.get("shape", depth))
+    shapes = shapes.withColumn("segment", F.get("rest", 0))
     branches = shapes.dropna(subset="segment").groupBy(*branch).agg(*(F.sum(name).alias(name) for name in _COUNTS))
     banded = F.when(F.col("n_urls") < settings.min_urls, _RARE).when(n_labelled < settings.min_labels, _UNKNOWN)
     banded = banded.otherwise(F.floor(_N_BANDS * settings.purity(n_bad, n_labelled)))
@@ -119,7 +148,7 @@ def _descend(shapes: DataFrame, depth: int, settings: TemplateSettings) -> DataF
     pooled = Lookup(materialize(pools.where(F.col("n_siblings") > 1)), pool).join(branches)
     renamed = Lookup(pooled.select(*branch, name.alias("name")).dropna(), branch).join(shapes, "left")
     extended = F.concat_ws("/", "template", F.coalesce("name", "segment"))
-    return renamed.select("host", "shape", *_COUNTS, extended.alias("template"))
+    return renamed.select("host", "shape", *_COUNTS, extended.alias("template"), _rest_after(1).alias("rest"))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

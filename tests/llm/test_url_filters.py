@@ -53,5 +53,20 @@ def test_templates_generalise_merge_and_reject(spark):
     assert {url: tuple(found[n]) for n, url in enumerate(expected)} == expected
 
 
+def test_branches_are_told_apart_at_any_depth(spark):
+    labelled, expected = [], []
+    for host, stem in (("a.com", "/x" * 8), ("b.com", "/x" * 300)):
+        for branch, is_bad, verdict in (("bets", True, BLOCK), ("news", False, ALLOW)):
+            for name in prose(1, 10).split():
+                labelled.append((f"http://{host}{stem}/{branch}/all/{name}/view", is_bad))
+                expected.append((verdict, f"{stem}/{branch}/all/*/view"))
+        for path in ("/x", "/x/x/x", stem):
+            labelled.append((f"http://{host}{path}", None))
+            expected.append((ALLOW, path))
+    given = table(spark, [(n, *row) for n, row in enumerate(labelled)], "page_id long, url string, spam boolean")
+    found = bag(judge_urls(given, F.col("spam")), "page_id", "verdict", "template")
+    assert found == Counter((n, *row) for n, row in enumerate(expected))
+
+
 def test_empty_tables_give_no_rows(spark, empty_corpus):
     assert not bag(url_verdicts(spark, empty_corpus.folder))

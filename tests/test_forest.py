@@ -11,7 +11,7 @@ from pytest import approx
 from seriesml.ml.examples import VECTOR, examples
 from seriesml.ml.forest import SEED, ForestClassifier, ForestSettings, PrunedForestModel
 from seriesml.ml.pruning import PrunableForest
-from seriesml.ml.search import STANDARD_GRID, expand_grid
+from seriesml.ml.search import STANDARD_GRID, _PreparedFold, _try_family, expand_grid
 from seriesml.settings import BROADCAST_BYTES
 from tests.support import column, rows_of, settings, table
 
@@ -113,6 +113,33 @@ def test_a_pruned_candidate_equals_a_separate_fit(spark, labelled):
     assert probabilities(pruned, labelled) == approx(probabilities(ForestClassifier(small).fit(labelled), labelled))
 
 
+def test_a_search_walks_only_real_prunings(labelled, forest, prunable, monkeypatch):
+    validation, walked, walk = labelled.dropna().select("process", "features"), [], PrunableForest.with_probabilities
+
+    def tried(*members):
+        with examples(labelled) as rows:
+            fold = _PreparedFold(0, {SETTINGS.max_training_rows: rows}, validation)
+            trials = _try_family(fold, dict(enumerate(members)))
+        return [[trial[name] for name in ("tn", "fp", "fn", "tp")] for trial in trials]
+
+    def counted(model):
+        pairs = [(row.process, row.predicted) for row in model.transform(validation).collect()]
+        return [pairs.count(pair) for pair in ((0, 0), (0, 1), (1, 0), (1, 1))]
+
+    def recorded_walk(self, df, prunings):
+        walked.extend(prunings)
+        return walk(self, df, prunings)
+
+    monkeypatch.setattr(PrunableForest, "with_probabilities", recorded_walk)
+    pruned = [replace(SETTINGS, **cut) for cut in ({"max_depth": 1}, {"n_estimators": 1}, {"min_samples_split": 200})]
+    found = tried(SETTINGS, *pruned)
+    assert walked == [member.pruning for member in pruned]
+    assert found == [counted(forest), *(counted(PrunedForestModel(member, "process", prunable)) for member in pruned)]
+
+    monkeypatch.delattr(PrunableForest, "of")
+    assert tried(SETTINGS, replace(SETTINGS, min_samples_split=4)) == [counted(forest)] * 2
+
+
 def test_a_least_split_size_is_kept_by_the_stored_model(labelled, forest, tmp_path):
     fitted = ForestClassifier(replace(SETTINGS, min_samples_split=200)).fit(labelled)
     fitted.save(str(tmp_path / "model"))

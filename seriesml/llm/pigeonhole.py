@@ -90,7 +90,9 @@ def spanning_links(codes: DataFrame, max_distance: int, n_partitions: int | None
     tile = ["bucket", "slice", "lane"]
     index = _tiled(entries, crowded, "slice", "lane").groupBy(*tile).agg(F.collect_list("code").alias("members"))
     probes = _tiled(codes.mapInArrow(probe, "code long, bucket long"), crowded, "lane", "slice")
-    return probes.join(index, tile).select("code", "members").mapInArrow(verify, "node long, peer long")
+    # Spark estimates both sides by the size of the codes, and would broadcast one that has dozens of rows per code.
+    candidates = probes.join(index.hint("merge"), tile)
+    return candidates.select("code", "members").mapInArrow(verify, "node long, peer long")
 
 
 def bit_correlations(codes: DataFrame, n_codes: int) -> np.ndarray:

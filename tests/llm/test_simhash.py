@@ -9,8 +9,9 @@ from seriesml.llm import pigeonhole
 from seriesml.llm.components import component_roots, star_forest
 from seriesml.llm.queries import near_duplicates
 from seriesml.llm.simhash import drop_near_duplicates
+from seriesml.storage import materialize
 from tests.llm.support import bag, documents, prose
-from tests.support import table
+from tests.support import settings, table
 
 
 def plain_fingerprint(text):
@@ -54,6 +55,17 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, distance, n_pa
     np.testing.assert_array_equal(reachable(linked), reachable(near))
 
 
+def test_probes_and_index_are_not_broadcast_however_small_the_codes_look(spark, capsys):
+    codes = materialize(spark.range(3000).selectExpr("xxhash64(id) AS code"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        links = pigeonhole.spanning_links(codes, 4)
+        links.collect()
+    links.explain()
+    final_plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    tile_joins = [line for line in final_plan.splitlines() if "Join" in line and "lane#" in line]
+    assert len(tile_joins) == 1 and "SortMergeJoin" in tile_joins[0]
+
+
 def test_thresholds_are_the_cheapest_that_keep_the_guarantee():
     costs = np.random.default_rng(1).random((3, 6, 40)).cumsum(axis=1)
     costs[:, 0] = 0

@@ -9,6 +9,7 @@ from seriesml.ml import search
 from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import ForestClassifier, ForestSettings
+from seriesml.plans import training
 from seriesml.schema import SIGNALS
 from seriesml.storage import materialize
 from tests.support import assert_same_table
@@ -67,3 +68,10 @@ def test_scores_out_of_fold_need_no_feature_table(readings, passes):
     scores = search.score_out_of_fold(readings, SMALL_FOREST, 2, FeatureStage([3]))
     assert scores.where(F.col("probability").between(0, 1)).count() == 2000
     assert not wide(passes)
+
+
+def test_a_summary_scores_all_rows_without_a_feature_table(readings, passes, tmp_path):
+    pruned = ForestSettings(n_estimators=3, max_depth=3, min_samples_split=10)
+    summary = training.fit_and_store(readings, "forest", str(tmp_path), pruned).summary().first()
+    assert (summary.n_train, summary.n_trees) == (2940, 3) and summary.train_auroc > 0.8
+    assert not wide(passes)

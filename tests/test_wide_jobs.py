@@ -75,3 +75,18 @@ def test_a_summary_scores_all_rows_without_a_feature_table(readings, passes, tmp
     summary = training.fit_and_store(readings, "forest", str(tmp_path), pruned).summary().first()
     assert (summary.n_train, summary.n_trees) == (2940, 3) and summary.train_auroc > 0.8
     assert not wide(passes)
+
+
+def test_small_forests_share_a_pass_and_count_as_they_do_alone(readings):
+    grid = {"n_estimators": (2, 3), "max_depth": (3,), "criterion": ("gini", "entropy")}
+    (families,) = search._passes(search._families(search.expand_grid(grid)))
+    assert len(search._passes(search._families(search.expand_grid(search.STANDARD_GRID)))) == 6
+    rows = readings.dropna().select("row_id", "process", F.array(*SIGNALS).alias("features"))
+
+    def tried(*together):
+        trials = search._try_family(fold, *together)
+        return [{name: value for name, value in trial.items() if "seconds" not in name} for trial in trials]
+
+    with search.examples(rows) as labelled:
+        fold = search._PreparedFold(0, {SMALL_FOREST.max_training_rows: labelled}, rows)
+        assert tried(*families) == tried(families[0]) + tried(families[1])

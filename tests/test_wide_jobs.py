@@ -9,7 +9,8 @@ from seriesml.ml import search
 from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import ForestClassifier, ForestSettings
-from seriesml.plans import training
+from seriesml.operators.splits import split_by_time
+from seriesml.plans import retraining, training
 from seriesml.schema import SIGNALS
 from seriesml.storage import materialize
 from tests.support import assert_same_table
@@ -90,3 +91,12 @@ def test_small_forests_share_a_pass_and_count_as_they_do_alone(readings):
     with search.examples(rows) as labelled:
         fold = search._PreparedFold(0, {SMALL_FOREST.max_training_rows: labelled}, rows)
         assert tried(*families) == tried(families[0]) + tried(families[1])
+
+
+def test_an_audit_retrains_and_compares_without_a_feature_table(readings, passes, tmp_path):
+    earlier, output = readings.where("row_id < 1000"), str(tmp_path)
+    audits = readings.where("row_id >= 1000").withColumn("process", 1 - F.col("process"))
+    training.fit_and_store(earlier, "forest", output, SMALL_FOREST)
+    metrics = retraining.audit_and_retrain(earlier, split_by_time(audits), "forest", output)
+    assert dict(metrics.select("model_version", "n_scored").collect()) == {1: 392, 2: 392}
+    assert not wide(passes)

@@ -18,12 +18,13 @@ from seriesml.operators.quantiles import (
     QUARTILES,
     approximate_quantiles,
     box_statistics,
-    box_statistics_of_columns,
     quantiles_of_columns,
 )
 from seriesml.operators.reshape import POSITION, VALUE, moments, positions, stacked, with_names
 from seriesml.operators.sampling import in_seconds
 from seriesml.operators.splits import Fold, TimeSplit, first_fitting_fold
+from seriesml.operators.wide import WideRows
+from seriesml.operators.wide_boxes import box_statistics_of_columns
 from seriesml.schema import MAIN_SIGNALS, SIGNALS, TIME_ORDER
 from seriesml.storage import materialize
 
@@ -141,11 +142,12 @@ def histograms(readings: DataFrame, signals: Sequence[str] = MAIN_SIGNALS, bins:
     return with_names(edged, signals, "signal")
 
 
-def column_boxes(df: DataFrame, columns: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+def column_boxes(df: DataFrame | WideRows, columns: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
     """Box-plot statistics per column, which is named in ``name``, and group."""
     if not by:
         return with_names(box_statistics_of_columns(df, columns), columns, name)
-    return with_names(box_statistics(stacked(df, columns, *by), [POSITION, *by], VALUE), columns, name)
+    rows = df.to_frame() if isinstance(df, WideRows) else df
+    return with_names(box_statistics(stacked(rows, columns, *by), [POSITION, *by], VALUE), columns, name)
 
 
 def boxes_by_class(readings: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from seriesml.functions.columns import is_binary
 from seriesml.ml.examples import balanced_weight, class_counts
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.scaling import ImputingScaler
-from seriesml.operators.features import FeatureSpec, add_features
+from seriesml.operators.features import FeatureSpec, add_features, derive_features
 from seriesml.operators.profiling import column_boxes, statistics_per_fold
 from seriesml.operators.splits import forward_folds
 from seriesml.plans import preparation
 from seriesml.queries.features import STANDARD_FEATURES
 from seriesml.queries.inputs import archive, split_archive
 from seriesml.schema import SIGNALS
-from seriesml.storage import materialize, new_folder
+from seriesml.storage import new_folder
 
 
 def _signals(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
@@ -56,9 +56,9 @@ def fold_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of the filled and scaled standard features on the training rows."""
-    derived = materialize(add_features(split_archive(spark, data_dir, preparation.STUDY_TEST_FRACTION).train))
+    derived = derive_features(split_archive(spark, data_dir, preparation.STUDY_TEST_FRACTION).train)
     scaler = ImputingScaler(STANDARD_FEATURES).fit(derived)
-    return column_boxes(scaler.transform(derived), scaler.kept_columns, "feature")
+    return column_boxes(scaler.transform_wide(derived), scaler.kept_columns, "feature")
 
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:

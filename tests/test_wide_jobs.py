@@ -100,3 +100,11 @@ def test_an_audit_retrains_and_compares_without_a_feature_table(readings, passes
     metrics = retraining.audit_and_retrain(earlier, split_by_time(audits), "forest", output)
     assert dict(metrics.select("model_version", "n_scored").collect()) == {1: 392, 2: 392}
     assert not wide(passes)
+
+
+def test_a_search_counts_all_rows_of_its_folds_without_a_feature_table(readings, passes):
+    grid = {"n_estimators": (3,), "max_depth": (2, 3), "max_training_rows": (200,)}
+    trials = search.search_grid(readings, grid, 2, FeatureStage([3])).trials
+    found = sorted(trials.selectExpr("candidate_id", "fold", "n_fit", "tn + fp + fn + tp").collect())
+    assert found == [(0, 0, 980, 980), (0, 1, 1960, 980), (1, 0, 980, 980), (1, 1, 1960, 980)]
+    assert not wide(passes)

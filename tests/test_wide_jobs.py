@@ -10,7 +10,7 @@ from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import ForestClassifier, ForestSettings
 from seriesml.operators.splits import split_by_time
-from seriesml.plans import retraining, training
+from seriesml.plans import evaluation, retraining, training
 from seriesml.schema import SIGNALS
 from seriesml.storage import materialize
 from tests.support import assert_same_table
@@ -108,3 +108,11 @@ def test_a_search_counts_all_rows_of_its_folds_without_a_feature_table(readings,
     found = sorted(trials.selectExpr("candidate_id", "fold", "n_fit", "tn + fp + fn + tp").collect())
     assert found == [(0, 0, 980, 980), (0, 1, 1960, 980), (1, 0, 980, 980), (1, 1, 1960, 980)]
     assert not wide(passes)
+
+
+def test_held_out_scores_need_no_feature_table(spark, readings, passes, tmp_path):
+    split = split_by_time(readings)
+    model = training.fit_and_store(split.train, "forest", str(tmp_path), SMALL_FOREST).model
+    scores = evaluation.predict(spark, split, "forest", str(tmp_path))
+    assert not wide(passes)
+    assert_same_table(scores.toArrow(), model.score(split.test).select(scores.columns).toArrow())

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureModel, FeatureStage
-from seriesml.ml.scaling import ImputingScaler
+from seriesml.ml.scaling import ImputingScaler, ImputingScalerModel
 from seriesml.operators.cleaning import normalize, placed, unplaced
 from seriesml.operators.features import WINDOWS, rolling_by_size
 from seriesml.operators.lookup import Lookup
-from seriesml.operators.reshape import POSITION, VALUE, stacked, with_names
+from seriesml.operators.reshape import POSITION, with_names
 from seriesml.operators.sampling import configured_plan
 from seriesml.operators.splits import Timeline, TimeSplit, side_sizes, split_by_time
+from seriesml.operators.wide import WideRows, as_lists, as_matrix
 from seriesml.schema import TEST_FRACTION
 from seriesml.sources.tables import load_readings
 from seriesml.storage import replacing, write_table, write_tables
@@ -84,35 +88,64 @@ def prepare_feature_tables(
     pipeline model ``output/preprocessing``. Test rows of providers without training rows go to ``output/set_aside``.
     """
     split = split_by_time(load_readings(spark, source), test_fraction)
-    training = TrainingSet.derive(split.train, stage)
-    features = training.features
-    scaler = ImputingScaler(features.predictors(split.train), scaling).fit(training.derived)
+    features = TrainingSet.derive(split.train, stage).features
+    derived = features.derive(features.known(split.train))
+    scaler = ImputingScaler(features.predictors(split.train), scaling).fit(derived)
     with replacing(spark, f"{output}/preprocessing") as target:
         PipelineModel([features, scaler]).save(target)
-
-    def model_ready(derived: DataFrame) -> DataFrame:
-        beside = {"series": F.col("provider"), "was_filled": scaler.was_filled()}
-        scaled = scaler.transform(derived.withColumns(beside))
-        return scaled.select("row_id", "datetime", "process", *beside, *scaler.kept_columns)
-
     tables = {
-        "train": lambda: model_ready(training.derived),
-        "test": lambda: model_ready(features.transform(features.known(split.test))),
+        "train": lambda: _model_ready(derived, scaler),
+        "test": lambda: _model_ready(features.derive(features.known(split.test)), scaler),
         "set_aside": lambda: features.unknown(split.test),
     }
-    return _summarize_features(_both_sides(write_tables(spark, output, tables)), scaler.kept_columns)
+    return _summarize_features(write_tables(spark, output, tables), scaler.kept_columns)
+
+
+def _model_ready(derived: WideRows, scaler: ImputingScalerModel) -> DataFrame:
+    features, scale = scaler.kept_columns, scaler.on_matrix()
+    beside = {"row_id": "row_id", "datetime": "datetime", "process": "process", "provider": "series"}
+    schema = T.StructType(
+        [
+            *(T.StructField(renamed, derived.schema[name].dataType) for name, renamed in beside.items()),
+            T.StructField("was_filled", T.ArrayType(T.BooleanType())),
+            *(T.StructField(name, T.DoubleType()) for name in features),
+        ]
+    )
 
+    def prepare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values = as_matrix(batch, features)
+        columns = [*batch.select(list(beside)).columns, as_lists(~np.isfinite(values)), *scale(values)]
+        return pa.record_batch(columns, schema.names)
+
+    return derived.map(prepare, schema).to_frame()
+
+
+def _summarize_features(tables: dict[str, DataFrame], features: Sequence[str]) -> DataFrame:
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, was_filled = as_matrix(batch, features), batch["was_filled"].flatten().to_numpy(zero_copy_only=False)
+        return pa.record_batch(
+            {
+                POSITION: np.arange(len(features), dtype=np.int32),
+                "n": np.full(len(features), len(batch)),
+                "filled": was_filled.reshape(len(batch), len(features)).sum(axis=0),
+                "total": values.sum(axis=1),
+                "low": np.fmin.reduce(values, axis=1),
+                "high": values.max(axis=1),
+            }
+        )
 
-def _summarize_features(tables: DataFrame, features: Sequence[str]) -> DataFrame:
+    schema = f"{POSITION} int, n long, filled long, total double, low double, high double"
+    sides = {side: tables[side].drop("row_id", "datetime", "process", "series") for side in ("train", "test")}
+    parts = {side: WideRows(rows, rows.schema).map(measure, schema).to_frame() for side, rows in sides.items()}
     summary = (
-        stacked(tables, features, "split", "was_filled")
+        _both_sides(parts)
         .groupBy("split", POSITION)
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("was_filled")[F.col(POSITION)]).alias("n_filled"),
-            F.avg(VALUE).alias("mean"),
-            F.min(VALUE).alias("min"),
-            F.max(VALUE).alias("max"),
+            F.sum("n").alias("n_rows"),
+            F.sum("filled").alias("n_filled"),
+            (F.sum("total") / F.sum("n")).alias("mean"),
+            F.min("low").alias("min"),
+            F.max("high").alias("max"),
         )
     )
     return with_names(summary, features, "feature")

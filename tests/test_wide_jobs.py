@@ -10,7 +10,7 @@ from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import ForestClassifier, ForestSettings
 from seriesml.operators.splits import split_by_time
-from seriesml.plans import evaluation, retraining, training
+from seriesml.plans import evaluation, preparation, retraining, training
 from seriesml.schema import SIGNALS
 from seriesml.storage import materialize
 from tests.support import assert_same_table
@@ -116,3 +116,11 @@ def test_held_out_scores_need_no_feature_table(spark, readings, passes, tmp_path
     scores = evaluation.predict(spark, split, "forest", str(tmp_path))
     assert not wide(passes)
     assert_same_table(scores.toArrow(), model.score(split.test).select(scores.columns).toArrow())
+
+
+def test_preparation_stores_features_only_in_its_two_tables(spark, readings, monkeypatch, tmp_path):
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: write(self, path) or stored.append(path))
+    summary = preparation.prepare_feature_tables(spark, readings, str(tmp_path))
+    assert dict(summary.select("split", "n_rows").distinct().collect()) == {"train": 1800, "test": 1200}
+    assert len(wide(spark.read.parquet(path).columns for path in stored)) == 2

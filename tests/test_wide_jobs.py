@@ -9,7 +9,7 @@ from seriesml.ml import search
 from seriesml.ml.classifier import TrainingSet
 from seriesml.ml.features import FeatureStage
 from seriesml.ml.forest import ForestClassifier, ForestSettings
-from seriesml.operators.splits import split_by_time
+from seriesml.operators.splits import Timeline, split_by_time
 from seriesml.plans import evaluation, preparation, retraining, training
 from seriesml.schema import SIGNALS
 from seriesml.storage import materialize
@@ -124,3 +124,11 @@ def test_preparation_stores_features_only_in_its_two_tables(spark, readings, mon
     summary = preparation.prepare_feature_tables(spark, readings, str(tmp_path))
     assert dict(summary.select("split", "n_rows").distinct().collect()) == {"train": 1800, "test": 1200}
     assert len(wide(spark.read.parquet(path).columns for path in stored)) == 2
+
+
+def test_a_study_splits_its_readings_once(spark, readings, monkeypatch, tmp_path):
+    cuts, before = [], Timeline.before
+    monkeypatch.setattr(Timeline, "before", lambda self, positions: cuts.append(positions) or before(self, positions))
+    ranked = evaluation.study_model(spark, readings, "forest", str(tmp_path), SMALL_FOREST)
+    assert ranked.agg(F.sum("importance")).first()[0] == approx(1)
+    assert cuts == [[2400]]
